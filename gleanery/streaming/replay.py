@@ -1,0 +1,37 @@
+"""Running a stream on a schedule, and backfilling one from a stored table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from gleanery.storage import Folder
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process what has arrived and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    rows: DataFrame,
+    folder: str,
+    consumer: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = 3,
+) -> None:
+    """Pass all of `rows`, unchanged, through a streaming job as `deliveries` batches of files.
+
+    The stream is stopped after each delivery and restarted from its checkpoint for the next, as a
+    scheduled job is. Rows are dealt out at random, so nothing can depend on their order.
+    """
+    spark, files = rows.sparkSession, Folder(rows.sparkSession, folder)
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    dealt.write.parquet(f"{files.path}/pending", partitionBy="delivery")
+    files.make("landed")
+    arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    writer = consumer(arrivals.parquet(f"{files.path}/landed"))
+    for number in range(deliveries):
+        if files.has(f"pending/delivery={number}"):
+            files.publish(f"pending/delivery={number}", f"landed/{number}")
+            catch_up(writer)
