@@ -19,7 +19,7 @@ def over_batches(function: Callable, result_type: DataType) -> Callable[..., Col
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        values = map(function, *(column.to_pylist() for column in columns))
+        values = map(function, *(column.to_numpy(zero_copy_only=False) for column in columns))
         return pa.array(list(values), arrow_type)
 
     apply.__name__ = function.__name__

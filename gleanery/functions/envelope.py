@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.text import XML_SPACE
-from gleanery.functions.xml import TEXTS, has_doctype, text_of
+from gleanery.functions.xml import TEXTS, has_doctype, local_name, parse_sound, text_of
 from gleanery.schema import IDENTIFY, LIST_FORMATS, LIST_IDENTIFIERS, LIST_SETS
 
 _ERROR = T.StructType().add("code", "string").add("message", "string")
@@ -81,10 +81,10 @@ def read_page(body: bytes | None, verb: str, with_content: bool = False) -> Page
         return None
     try:
         text = _decoded(body)
-        if has_doctype(text):
-            return None
-        root = _EnvelopeBuilder(text.encode(), with_content).build()
-    except (ValueError, LookupError, expat.ExpatError):
+        root = _tree_with_payloads(text) if with_content else _tree_without_payloads(text)
+    except (UnicodeError, LookupError):
+        return None
+    if root is None:
         return None
     errors = [(error.get("code"), text_of(error)) for error in root.findall("error")]
     listing = _last(root, verb)
@@ -101,6 +101,25 @@ def _decoded(body: bytes) -> str:
     return body.decode(declared[1].decode() if declared else "utf-8")
 
 
+def _tree_without_payloads(text: str) -> Element | None:
+    """The tree of a sound page, by local names. Payloads are checked but not visited."""
+    root = parse_sound(text)
+    elements = [] if root is None else [(root, None)]
+    for element, parent_name in elements:
+        element.tag = local_name(element)
+        if (parent_name, element.tag) == ("record", "metadata"):
+            element.clear()
+        elements += [(child, element.tag) for child in element]
+    return root
+
+
+def _tree_with_payloads(text: str) -> Element | None:
+    try:
+        return None if has_doctype(text) else _EnvelopeBuilder(text.encode()).build()
+    except expat.ExpatError:
+        return None
+
+
 def _last(parent: Element, name: str) -> Element:
     """The last child called `name`, or an empty element if there is none."""
     children = parent.findall(name)
@@ -151,9 +170,8 @@ class _EnvelopeBuilder:
     prefixes, which attribute values such as `xsi:type="ext:ISBN"` depend on.
     """
 
-    def __init__(self, source: bytes, with_content: bool):
+    def __init__(self, source: bytes):
         self.source = source
-        self.with_content = with_content
         self.tree = TreeBuilder()
         self.path: list[str] = []
         self.scopes: list[dict] = [{}]
@@ -198,9 +216,8 @@ class _EnvelopeBuilder:
         self.payload_depth -= 1
         if self.payload_depth:
             return
-        if self.with_content:
-            self.tree.start("payload", {}).text = self._payload()
-            self.tree.end("payload")
+        self.tree.start("payload", {}).text = self._payload()
+        self.tree.end("payload")
         self.declared.clear()
         self._listen(self._start, self._end, self.tree.data, self.declared.__setitem__)
 

@@ -43,8 +43,12 @@ def with_ancestors(sets: Column) -> Column:
     Exploding this list turns "has the set or a descendant" into an equality that can be joined on.
     """
 
-    def lineage(levels: Column) -> Column:
-        return F.transform(levels, lambda _, i: F.array_join(F.slice(levels, 1, i + 1), ":"))
-
-    paths = F.transform(F.array_compact(sets), lambda name: F.split(name, ":"))
-    return F.array_distinct(F.flatten(F.transform(paths, lineage)))
+    def lineage(name: Column) -> Column:
+        colon = F.lit(":")
+        levels = F.octet_length(name) - F.octet_length(F.replace(name, colon)) + 1
+        return F.transform(
+            F.array_repeat(name, levels),
+            lambda full, i: F.call_function("substring_index", full, colon, i + 1),
+        )
+
+    return F.array_distinct(F.flatten(F.transform(F.array_compact(sets), lineage)))

@@ -10,7 +10,7 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError, RepositoryError
@@ -33,7 +33,9 @@ from gleanery.workspace import checkpoint, checkpoint_measuring, no_rows
 
 log = logging.getLogger(__name__)
 
-SOURCE_KEY = ("source_name", "identifier")
+# `row_key` is the identifier. For a source without one it is the entry's place in the archive,
+# which no other harvest shares, so such rows are appended by the same upsert.
+SOURCE_KEY = ("source_name", "row_key")
 
 _NODES = [name for name in RECORD_COLUMNS if name != "repo"]
 _WINDOW = ["call_id", "window_no"]
@@ -47,6 +49,7 @@ class Loads:
     """What a table of accepted calls, with their sources' columns, loads from `pages`.
 
     `windows` has one row per planned window; `loaded` is false from a call's first failed one on.
+    `entries` has what the loaded windows take, with null for the nodes a source does not bind.
     """
 
     def __init__(
@@ -56,71 +59,68 @@ class Loads:
         with_content: bool = True,
         include_tail: bool = False,
     ):
-        planned = call_windows(calls).where(F.col("harvested") | include_tail)
-        self._listings = Listings(pages.listings(window_requests(planned)), with_content)
-        self.windows = checkpoint(_mark_loaded(planned, self._listings.steps))
-
-    def entries(self) -> DataFrame:
-        """Every entry that a loaded window takes, with null for nodes its source does not bind."""
-        steps = self._listings.steps.select("first_response_id", "page_id", "page_no")
-        pages = self.windows.where("loaded").join(steps, "first_response_id")
-        datestamp = F.col("datestamp")
-        return (
-            self._listings.records(pages)
-            .where((datestamp >= F.col("window_start")) & (datestamp < F.col("window_end")))
-            .where(F.col("identifier").isNotNull() | ~F.col("bound.identifier"))
-            .select(
-                "source_name",
-                *_WINDOW,
-                "page_no",
-                "response_id",
-                "entry_no",
-                *(F.when(F.col(f"bound.{node}"), F.col(node)).alias(node) for node in _NODES),
-            )
-        )
+        calls = calls.withColumn("bound", F.col("bindings.node")).drop("bindings")
+        planned = checkpoint(call_windows(calls).where(F.col("harvested") | include_tail))
+        listings = Listings(pages.listings(window_requests(planned)), with_content)
+        self.windows = checkpoint(_mark_loaded(planned, listings.steps))
+        self.entries = _loaded_entries(self.windows, listings)
 
     def rows(self) -> DataFrame:
-        """The rows to write: the last entry of each identifier, and all entries without one."""
-        entries, has_identifier = self.entries(), F.col("identifier").isNotNull()
+        """The rows to write: of the entries with one `SOURCE_KEY`, the one loaded last."""
         order = ["call_id", "datestamp", "page_no", "entry_no"]
-        upserts = latest(entries.where(has_identifier), SOURCE_KEY, order)
-        return upserts.unionByName(entries.where(~has_identifier)).drop("window_no", "page_no")
+        return latest(self.entries, SOURCE_KEY, order).drop("window_no", "page_no")
 
     def window_counts(self, stored: DataFrame | None = None) -> DataFrame:
         """`windows` with `inserted` and `updated`, given the `SOURCE_KEY` of the stored rows."""
-        entries = self.entries()
-        stored = no_rows(entries.sparkSession, entries.schema) if stored is None else stored
-        counts = change_counts(entries, stored, SOURCE_KEY, _WINDOW)
+        stored = self.entries.where(F.lit(False)) if stored is None else stored
+        counts = change_counts(self.entries, stored, SOURCE_KEY, _WINDOW)
         windows = self.windows.drop("bound", "first_response_id")
         return windows.join(counts, _WINDOW, "left").fillna(0, ["inserted", "updated"])
 
 
 def _mark_loaded(planned: DataFrame, steps: DataFrame) -> DataFrame:
-    def bounds(since: Column, until: Column) -> list[Column]:
-        return [since.alias("since"), until.alias("until")]
-
-    match = ["call_id", "since", "until"]
-    request = F.col("first_request")
+    """Give each window the newest chain of its call that asked for exactly its bounds."""
+    bounds = {"from": "window_start", "until": "window_end"}
+    match = ["call_id", *bounds]
     chains = steps.where("is_last").select(
         "call_id",
-        *bounds(request_argument(request, "from"), request_argument(request, "until")),
+        *(request_argument(F.col("first_request"), name).alias(name) for name in bounds),
         "first_response_id",
         "end_state",
     )
-    windows = planned.select(
-        "source_name",
-        *_WINDOW,
-        "window_start",
-        "window_end",
-        F.struct(*(binds(node).alias(node) for node in _NODES)).alias("bound"),
-        *bounds(*(encoded(protocol_form(F.col(end))) for end in ("window_start", "window_end"))),
-    ).join(latest(chains, match, ["first_response_id"]), match, "left")
+    asked = {name: encoded(protocol_form(F.col(bound))) for name, bound in bounds.items()}
+    newest = latest(chains, match, ["first_response_id"])
+    windows = planned.withColumns(asked).join(newest, match, "left")
     failed = windows.where(~F.col("end_state").eqNullSafe(COMPLETE))
     stops = failed.groupBy("call_id").agg(F.min("window_no").alias("stop"))
+    return lookup_join(windows, stops, ["call_id"], "left").selectExpr(
+        "source_name",
+        *_WINDOW,
+        *bounds.values(),
+        "stop IS NULL OR window_no < stop AS loaded",
+        "bound",
+        "first_response_id",
+    )
+
+
+def _loaded_entries(windows: DataFrame, listings: Listings) -> DataFrame:
+    steps = listings.steps.select("first_response_id", "page_id", "page_no")
+    row_key = F.when(F.array_contains("bound", "identifier"), F.col("identifier")).otherwise(
+        F.concat_ws("/", "call_id", "response_id", "entry_no")
+    )
     return (
-        lookup_join(windows, stops, ["call_id"], "left")
-        .withColumn("loaded", F.col("stop").isNull() | (F.col("window_no") < F.col("stop")))
-        .drop("since", "until", "end_state", "stop")
+        listings.records(windows.where("loaded").join(steps, "first_response_id"))
+        .where("window_start <= datestamp AND datestamp < window_end")
+        .select(
+            "source_name",
+            row_key.alias("row_key"),
+            *_WINDOW,
+            "page_no",
+            "response_id",
+            "entry_no",
+            *(F.when(F.array_contains("bound", node), F.col(node)).alias(node) for node in _NODES),
+        )
+        .where(F.col("row_key").isNotNull())
     )
 
 

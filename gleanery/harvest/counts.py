@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.harvest.target import has_key
+from gleanery.operators.ordering import top_per_group
 from gleanery.plans.windows import Period
 
 
@@ -16,19 +16,18 @@ def change_counts(
 
     This gives the counts of loading one window after another without doing so. A key counts once
     per window: as inserted in its first window if `stored` lacks it, else as updated, changed or
-    not. A row without a key is always inserted.
+    not. Without a `key`, every row is inserted.
     """
-    inserted = F.lit(1).alias("inserted")
-    tallies = loaded.where(~has_key(key)).select(*window, inserted, F.lit(1).alias("written"))
     if key:
-        written = loaded.where(has_key(key)).select(*key, F.struct(*window).alias("at")).distinct()
-        first_writes = written.groupBy(*key).agg(F.min("at").alias("at"))
-        new = first_writes.join(stored, list(key), "left_anti")
-        tallies = tallies.union(written.select("at.*", F.lit(0), F.lit(1)))
-        tallies = tallies.union(new.select("at.*", inserted, F.lit(0)))
+        written = loaded.select(*key, F.struct(*window).alias("at"))
+        first_writes = top_per_group(written, key, ["at"], 1)
+        new = first_writes.join(stored, list(key), "left_anti").selectExpr("at.*", "1 AS new")
+        all_writes = written.distinct().selectExpr("at.*", "1 AS written")
+        tallies = new.unionByName(all_writes, allowMissingColumns=True)
+    else:
+        tallies = loaded.selectExpr(*window, "1 AS new", "1 AS written")
     return tallies.groupBy(*window).agg(
-        F.sum("inserted").alias("inserted"),
-        (F.sum("written") - F.sum("inserted")).alias("updated"),
+        F.count("new").alias("inserted"), (F.count("written") - F.count("new")).alias("updated")
     )
 
 

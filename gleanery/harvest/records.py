@@ -16,6 +16,7 @@ from gleanery.operators.versions import is_placeable, latest_versions
 from gleanery.plans.selection import Selection
 from gleanery.plans.windows import Period
 from gleanery.schema import RECORD_COLUMNS, RECORD_KEY
+from gleanery.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +100,8 @@ def load_changes(feed: DataFrame, target: Target, until: Moment) -> DataFrame:
     Returns the written deliveries with `harvested_from` and `change_kind`.
     """
     stored, listing = target.read(), ["repo", "metadataprefix"]
-    starts = stored.groupBy(*listing).agg(F.max("datestamp").alias("harvested_from"))
+    last_stored = stored.groupBy(*listing).agg(F.max("datestamp").alias("harvested_from"))
+    starts = stage(last_stored, "starts")
     start = F.col("harvested_from")
     recent = lookup_join(feed.where(Selection(before=until).condition()), starts, listing, "left")
     changes = latest_versions(recent.where(start.isNull() | (F.col("datestamp") >= start)))

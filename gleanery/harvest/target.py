@@ -11,7 +11,6 @@ changed or removed, so a DataFrame that was read earlier keeps showing the same
 
 import json
 import logging
-import operator
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -19,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,12 +49,6 @@ class _Commit:
     progress: dict = field(default_factory=dict)
 
 
-def has_key(key: Sequence[str]) -> Column:
-    """Whether a row has a value in every column of `key`; false if there is no key."""
-    present = (F.col(quoted(name)).isNotNull() for name in key)
-    return reduce(operator.and_, present, F.lit(bool(key)))
-
-
 class Target:
     """A table at `path`, which need not exist yet."""
 
@@ -90,7 +83,7 @@ class Target:
         """Check that the table has this layout, or create it empty. True if it was created.
 
         A written row replaces the stored row with the same `key`, unless that one is greater in
-        the columns `version`. Rows without a key, or with a null in it, are only ever appended.
+        the columns `version`. Key columns must not be null. A table without key is only appended to.
         """
         wanted = _Commit(0, schema.toNullable().jsonValue(), list(key), list(version))
         commit = self._last_commit()
@@ -218,6 +211,5 @@ def _overlay(commit: _Commit, layers: list[DataFrame]) -> DataFrame:
         (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)),
     )
     if commit.key:
-        keyed = latest(rows.where(has_key(commit.key)), commit.key, [*commit.version, "_layer"])
-        rows = keyed.unionByName(rows.where(~has_key(commit.key)))
+        rows = latest(rows, commit.key, [*commit.version, "_layer"])
     return rows.drop("_layer")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from requests import Session
 
 from gleanery.harvest.target import Target
 from gleanery.operators.attempts import health_by_endpoint, replay_attempts
 from gleanery.plans.requests import query_requests
+from gleanery.sources.client import SessionFactory
 from gleanery.sources.live import LivePages
 from gleanery.sources.tables import read_table
 from gleanery.workspace import Output
@@ -97,6 +99,7 @@ def fetch_live_repositories(
     *,
     credentials: str | None = None,
     max_connections: int = 4,
+    session_factory: SessionFactory = Session,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Send every query's request over HTTP, follow its pages, and archive all attempts.
@@ -106,7 +109,8 @@ def fetch_live_repositories(
     requests = _requests(spark, data_dir)
     archive = Target(spark, Output(spark, "fetch_live_repositories", out_dir).path("responses"))
     endpoints = read_table(spark, data_dir, "endpoints")
-    attempts = LivePages(endpoints, archive, credentials, max_connections).listings(requests)
+    pages = LivePages(endpoints, archive, credentials, max_connections, session_factory)
+    attempts = pages.listings(requests)
     outcomes = attempts.groupBy("repo", "request").agg(
         F.count("elapsed_ms").alias("attempts"),
         *(F.max_by(name, "response_id").alias(name) for name in ("http_status", "failure")),

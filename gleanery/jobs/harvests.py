@@ -58,7 +58,7 @@ def harvest_table(
     calls = read_table(spark, data_dir, "harvest_calls")
     call_log = _archive_harvester(spark, data_dir).run(calls, target, create_table, verbose)
     Target(spark, output.path("call_log")).append(call_log)
-    return target.read()
+    return target.read().drop("row_key")
 
 
 def harvest_call_log(spark: SparkSession, data_dir: str) -> DataFrame:

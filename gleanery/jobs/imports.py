@@ -52,7 +52,7 @@ def import_repository(
     output = Output(spark, "import_repository", out_dir)
     tables = _importer(data_dir, records, metadataprefix, [LIST_FORMATS], output).repositories()
     tables.register_function("repository_table")
-    return tables.rows.drop("repo")
+    return tables.rows.drop("repo", "bucket")
 
 
 def import_sets(
@@ -68,7 +68,7 @@ def import_sets(
     importer = _importer(data_dir, records, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
     tables = importer.sets().stored(output)
     tables.register_function("set_table")
-    return tables.rows
+    return tables.rows.drop("bucket")
 
 
 def import_sets_limit_to(

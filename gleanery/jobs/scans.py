@@ -188,5 +188,5 @@ def normalize_datestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_header_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare header listings with the local table, to fetch only what is new or changed."""
-    headers = page_records(read_record_pages(_responses(spark, data_dir, LIST_IDENTIFIERS)))
-    return sync_actions(headers, read_table(spark, data_dir, "local_records"))
+    pages = read_record_pages(_responses(spark, data_dir, LIST_IDENTIFIERS), with_content=False)
+    return sync_actions(page_records(pages), read_table(spark, data_dir, "local_records"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators import summaries
-from gleanery.operators.ordering import in_sequence, number_across_tasks, top_rows
+from gleanery.operators.ordering import in_sequence, number_across_tasks, top_distinct
 from gleanery.operators.versions import distinct_deliveries, is_placeable
 from gleanery.schema import RECORD_KEY
 from gleanery.sources.tables import read_for_parsing, read_table
@@ -65,8 +65,8 @@ def top_k(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the most recent changes to live records, leaving out those dated in the future."""
     plausible = is_placeable() & (F.col("datestamp") <= F.col("fetched_at"))
     live = read_table(spark, data_dir, "record_feed").where(~F.col("status") & plausible)
-    rows = distinct_deliveries(live, *RECORD_KEY, "datestamp")
-    newest = top_rows(rows, [F.desc("datestamp"), "identifier", "feed_id"], count)
+    rows = live.select("feed_id", *RECORD_KEY, "datestamp")
+    newest = top_distinct(rows, [F.desc("datestamp"), "identifier", "feed_id"], count)
     return newest.select("rank_no", *rows.columns)
 
 

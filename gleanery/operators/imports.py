@@ -5,7 +5,7 @@ character. So the imported tables are slices of one DataFrame, and their names s
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,16 @@ from gleanery.workspace import Output, checkpoint
 TABLE = ["repo", "table_name"]
 
 _COLUMNS = [binding.column_name for binding in IMPORT_BINDINGS]
+_BUCKET_OF = "int(pmod(xxhash64({}), 16))"
+_HAS_NAME = f"table_name = name AND bucket = {_BUCKET_OF.format('name')}"
 
 
 @dataclass(frozen=True)
 class ImportedTables:
-    """`names` has a `repo` and `table_name` per table, and `rows` the rows of all of them."""
+    """`names` has a `repo` and `table_name` per table, and `rows` the rows of all of them.
+
+    Every row also has the `bucket` of its table's name, by which stored tables are partitioned.
+    """
 
     names: DataFrame
     rows: DataFrame
@@ -35,7 +40,7 @@ class ImportedTables:
     def table(self, name: str, repo: str | None = None) -> DataFrame:
         """The six columns of the table `name`, from one repository or from all that have it."""
         rows = self.rows if repo is None else self.rows.where(F.col("repo") == repo)
-        return rows.where(F.col("table_name") == name).select(*_COLUMNS)
+        return rows.withColumn("name", F.lit(name)).where(_HAS_NAME).select(*_COLUMNS)
 
     def create_view(self, name: str, repo: str | None = None, view: str | None = None) -> None:
         """Make one table a temporary view, by default under its own name."""
@@ -50,7 +55,7 @@ class ImportedTables:
                 name STRING, repository STRING DEFAULT NULL
             ) RETURNS TABLE RETURN
             SELECT {", ".join(_COLUMNS)} FROM {function}_rows
-            WHERE table_name = name AND (repository IS NULL OR repo = repository)
+            WHERE {_HAS_NAME} AND (repository IS NULL OR repo = repository)
             """
         )
 
@@ -64,14 +69,13 @@ class ImportedTables:
     def stored(self, output: Output) -> "ImportedTables":
         """The same tables, written to `output` so that reading one of them skips the others.
 
-        A folder per set would mean millions of tiny files. Instead, rows are clustered by table,
-        and Parquet's statistics lead a reader to the few row groups that it needs. Rebalancing
-        spreads a large table over several files.
+        A folder per set would mean millions of tiny files. Instead, each task sorts its rows by
+        table into a few bucket folders. A reader opens one bucket, where Parquet's statistics lead
+        it to its rows. The rows are not shuffled by table, so a large set holds up no task.
         """
-        clustered = self.rows.hint("rebalance", *TABLE).sortWithinPartitions("table_name", "repo")
-        return replace(
-            self, names=output.table("names", self.names), rows=output.table("rows", clustered)
-        )
+        clustered = self.rows.sortWithinPartitions("bucket", "table_name", "repo")
+        rows = output.table("rows", clustered, partition_by="bucket")
+        return ImportedTables(output.table("names", self.names), rows)
 
 
 class Importer:
@@ -121,4 +125,6 @@ class Importer:
 
     def _tables(self, names: DataFrame, rows: DataFrame) -> ImportedTables:
         origin = [name for name in self._records.columns if name not in RECORD_COLUMNS]
-        return ImportedTables(names, bind_columns(rows, IMPORT_BINDINGS, keep=[*TABLE, *origin]))
+        bound = bind_columns(rows, IMPORT_BINDINGS, keep=[*TABLE, *origin])
+        bucket = F.expr(_BUCKET_OF.format("table_name"))
+        return ImportedTables(names, bound.withColumn("bucket", bucket))

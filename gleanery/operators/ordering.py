@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import quoted
 from gleanery.operators.skew import by_weight, heavy_groups, lookup_join
-from gleanery.workspace import checkpoint
+from gleanery.workspace import checkpoint, checkpoint_measuring, stage
 
 Order = Sequence[Column | str]
 
+_HEAD_FACTOR = 4
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank_no"
@@ -37,9 +39,15 @@ def one_copy(rows: DataFrame, key: str) -> DataFrame:
     return latest(rows, [key], [key])
 
 
-def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first `count` rows of all, with `rank_no`. Only those rows reach the final window."""
-    first = rows.orderBy(*order).limit(count)
+def top_distinct(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first `count` distinct rows of all, with `rank_no`. Only copies may tie in `order`.
+
+    Taking the first rows needs no shuffle, but removing copies does. So copies are removed from a
+    generous head of the rows, and from all rows only if that leaves too few.
+    """
+    head = rows.orderBy(*order).limit(_HEAD_FACTOR * count).distinct()
+    head, found = checkpoint_measuring(head, F.count("*"))
+    first = (head if found >= count else rows.distinct()).orderBy(*order).limit(count)
     return first.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -61,7 +69,7 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Order) -> D
     # This window sees one row per task and group, however many rows there are.
     through_slice = F.sum("size").over(Window.partitionBy(*keys).orderBy("_slice"))
     shift = through_slice - F.col("size") - F.col("first") + 1
-    shifts = slices.select(*keys, "_slice", shift.alias("_shift"))
+    shifts = stage(slices.select(*keys, "_slice", shift.alias("_shift")), "offsets")
     return (
         lookup_join(ordered, shifts, [*keys, "_slice"])
         .withColumn("position", F.col("_n") + F.col("_shift"))

@@ -9,12 +9,16 @@ from gleanery.functions.protocol import follow_up_request, is_follow_up
 from gleanery.operators.chains import CALL, Listings
 from gleanery.operators.ordering import latest
 from gleanery.operators.pages import answers, page_records, read_record_pages
+from gleanery.operators.skew import lookup_join
 from gleanery.schema import LISTING_VERBS, REQUEST_KEY
 from gleanery.workspace import checkpoint_measuring
 
 # Each step is a Spark job. Listings that are still short after this many pages, because these are
 # tiny or empty, are followed to their end in one go instead.
 _SINGLE_STEPS = 8
+# Up to this many unfinished chains, a few request strings each, are sent to the tasks that scan
+# the archive. More are joined with a shuffle.
+_BROADCAST_CHAINS = 100_000
 
 _HEADER = ("response_id", "identifier", "datestamp", "setspec", "status")
 
@@ -47,18 +51,15 @@ def preview_listings(responses: DataFrame, limit: int) -> DataFrame:
             (F.col("entries_before") + F.size("entries")).alias("entries_before"),
             F.array_append("asked", F.col("next_request")).alias("asked"),
         )
-        attempts = responses.where(follows).join(wanted, _same(responses, wanted, REQUEST_KEY))
-        attempts = attempts.drop(*(wanted[name] for name in REQUEST_KEY))
+        if unfinished <= _BROADCAST_CHAINS:
+            wanted = F.broadcast(wanted)
+        attempts = lookup_join(responses.where(follows), wanted, REQUEST_KEY)
         pages = latest(_take(attempts, limit), ["first_response_id"], ["response_id"])
     else:
         found.append(_remainder(responses, wanted, limit))
     return reduce(DataFrame.unionByName, found)
 
 
-def _same(left: DataFrame, right: DataFrame, columns) -> list:
-    return [left[name].eqNullSafe(right[name]) for name in columns]
-
-
 def _take(attempts: DataFrame, limit: int) -> DataFrame:
     """Parse pages, keep the entries that their chain still needs and say what it asks for next."""
     missing = (limit - F.col("entries_before")).cast("int")
@@ -76,7 +77,7 @@ def _take(attempts: DataFrame, limit: int) -> DataFrame:
 
 
 def _remainder(responses: DataFrame, unfinished: DataFrame, limit: int) -> DataFrame:
-    of_calls = responses.join(unfinished, _same(responses, unfinished, CALL), "left_semi")
+    of_calls = lookup_join(responses, unfinished, CALL, "left_semi")
     listings = Listings(of_calls, with_content=False)
     steps = (
         listings.steps.where((F.col("page_no") > _SINGLE_STEPS) & (F.col("entries_before") < limit))

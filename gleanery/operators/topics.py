@@ -1,92 +1,73 @@
 """Suggesting a topic set for records that lack one, from the words of those that have one.
 
-The model is multinomial naive Bayes with Jelinek-Mercer smoothing: a topic's word distribution is
-mixed with that of all training text. A word that a topic never used then scores the same for every
-such topic, so only the (word, topic) pairs seen in training are stored and joined. The model stays
-a table, and neither the vocabulary nor the number of topics has to fit on one machine.
+The model is multinomial naive Bayes over hashed words. Training is one pre-aggregated pass and
+scoring needs no shuffle. Hashing keeps the model's size independent of the vocabulary.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.errors import DefinitionError
 from gleanery.operators.catalog import DESCRIPTIVE_ELEMENTS
-from gleanery.operators.skew import lookup_join
 from gleanery.operators.versions import live_dublin_core
 from gleanery.schema import ITEM_KEY
-from gleanery.workspace import checkpoint_measuring
 
-# The share of a word's probability that comes from all training text rather than from the topic.
-_BACKGROUND_SHARE = 0.8
-# Every record is given this word once. Counting it per topic counts the topic's records, and its
-# weight is the topic's prior, so priors take no path of their own.
-_EVERY_RECORD = ""
+# The model has one weight per topic and word bucket and is sent to every executor, so many topics
+# get fewer buckets each. These limits keep it within 128 MiB.
+_MAX_WEIGHTS = 2**24
+_MAX_BUCKETS = 2**16
+_MAX_TOPICS = 2**16
 
 
 def topic_examples(feed: DataFrame, prefix: str) -> DataFrame:
     """The live Dublin Core records with their `words` and, if they have just one, `known_set`."""
     topics = F.array_distinct(F.filter("setspec", lambda name: name.startswith(prefix)))
     text = F.lower(F.concat_ws(" ", *(f"dc.{name}" for name in DESCRIPTIVE_ELEMENTS)))
-    words = F.array_union(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), F.array(F.lit(_EVERY_RECORD)))
     return live_dublin_core(feed, DESCRIPTIVE_ELEMENTS).select(
-        "feed_id",
         *ITEM_KEY,
         "datestamp",
         F.when(F.array_size(topics) == 1, topics[0]).alias("known_set"),
-        words.alias("words"),
+        F.split(text, r"[\s\p{Punct}]+").alias("words"),
     )
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """`weights` has, per `word` and `topic`, what the word adds to the topic's log score."""
+    """A trained classifier; `stages` is None if there was nothing to learn from."""
 
-    weights: DataFrame
+    stages: PipelineModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TopicModel":
         """Learn from those `topic_examples` that have a `known_set`."""
-        is_prior, count = F.col("word") == _EVERY_RECORD, F.col("count")
         labelled = examples.where(F.col("known_set").isNotNull())
-        uses = labelled.select(F.col("known_set").alias("topic"), F.explode("words").alias("word"))
-        counts, total = checkpoint_measuring(uses.groupBy("topic", "word").count(), F.sum(count))
-        sized = counts
-        for name in ("topic", "word"):
-            sums = counts.groupBy(name).agg(F.sum(count).alias(f"{name}_total"))
-            sized = lookup_join(sized, sums, [name])
-        own = (1 - _BACKGROUND_SHARE) * count / F.col("topic_total")
-        background = _BACKGROUND_SHARE * F.col("word_total") / F.lit(total)
-        weight = F.when(is_prior, F.log(count)).otherwise(F.log1p(own / background))
-        return cls(sized.select("word", "topic", weight.alias("weight")))
+        names = labelled.select("known_set").distinct().orderBy("known_set")
+        topics = [row.known_set for row in names.take(_MAX_TOPICS + 1)]
+        if len(topics) > _MAX_TOPICS:
+            raise DefinitionError(f"more than {_MAX_TOPICS} topic sets; choose a longer prefix")
+        if not topics:
+            return cls(None)
+        buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(topics))
+        numbered = StringIndexerModel.from_labels(topics, "known_set", "label").transform(labelled)
+        stages = [
+            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
+            NaiveBayes(smoothing=0.5),
+            IndexToString(inputCol="prediction", outputCol="suggested_set", labels=topics),
+        ]
+        return cls(Pipeline(stages=stages).fit(numbered))
 
     def suggest(self, examples: DataFrame) -> DataFrame:
         """`examples` with `suggested_set` and `confidence`, the model's probability for it.
 
         Only `words` are looked at. A model that learned from nothing gives no rows.
         """
-        words = examples.select("feed_id", F.explode("words").alias("word"))
-        scores = (
-            lookup_join(words, self.weights, ["word"])
-            .groupBy("feed_id", "topic")
-            .agg(F.sum(_exact(F.col("weight"))).alias("score"))
-        )
-        ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "topic")))
-        best = F.col("ranked")[0]
-        odds = F.aggregate(
-            "ranked.loss", F.lit(0.0), lambda total, loss: total + F.exp((best.loss - loss) / _SCALE)
-        )
-        suggestions = (
-            scores.groupBy("feed_id")
-            .agg(ranked.alias("ranked"))
-            .select("feed_id", best.topic.alias("suggested_set"), (1 / odds).alias("confidence"))
-        )
-        return examples.drop("words").join(suggestions, "feed_id")
-
-
-_SCALE = 10**9
-
-
-def _exact(weight: Column) -> Column:
-    """A weight in fixed point, whose sums do not depend on the order in which rows arrive."""
-    return (weight * _SCALE).cast("bigint")
+        if self.stages is None:
+            return examples.where("false").selectExpr("*", "'' AS suggested_set", "0D AS confidence")
+        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        return self.stages.transform(examples).select(*examples.columns, "suggested_set", confidence)

@@ -1,14 +1,21 @@
 """Choosing window bounds from the datestamps that repositories delivered before."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gleanery.functions.arrow import over_batches
 from gleanery.functions.datestamps import Moment, as_datetime, moment_literal, whole_seconds
 from gleanery.plans.selection import Selection
+from gleanery.workspace import checkpoint
 
 # A cut's rank is off by at most the repository's rows divided by this.
 _QUANTILE_ACCURACY = 2_000
 
+# A window as seconds since the start of the period.
+_WINDOW = T.StructType().add("low", "long").add("high", "long")
+
 
 def balanced_cuts(records: DataFrame, slices: int) -> DataFrame:
     """Per repository, the datestamps that cut its rows into `slices` parts of about equal size.
@@ -31,67 +38,75 @@ def balanced_cuts(records: DataFrame, slices: int) -> DataFrame:
 def halve_windows(feed: DataFrame, start: Moment, end: Moment, max_rows: int) -> DataFrame:
     """Per repository, halve the period until each window has at most `max_rows` or is one second.
 
-    The halving points do not depend on the data, so no loop is needed: every second with rows is
-    counted into all windows that could contain it. A window is never heavier than its parent, so
-    the result is the halves of heavy windows that need no further cut.
+    The halving points do not depend on the data, so the work is done in two independent tiers
+    instead of one pass per level. The windows halfway down are called spans. The upper tier needs
+    only a repository's count per span, and the lower tier only one heavy span's count per second.
+    Either list is bounded by about the square root of the period's seconds.
     """
     origin = moment_literal(start)
     length = int((as_datetime(end) - as_datetime(start)).total_seconds())
-    low, high, n_rows, second = F.col("low"), F.col("high"), F.col("n_rows"), F.col("second")
-    needs_cut = (n_rows > max_rows) & (high - low > 1)
+    upper_levels = length.bit_length() // 2
 
     # Rows outside the period count nothing, but still give their repository its one window.
     inside = Selection(since=start, before=end).condition()
     deliveries = feed.select(
         "repo",
-        F.when(inside, whole_seconds(origin, F.col("datestamp"))).otherwise(0).alias("second"),
+        F.when(inside, whole_seconds(origin, F.col("datestamp"))).otherwise(0).alias("offset"),
         F.when(inside, F.col("feed_id")).alias("feed_id"),
     )
-    seconds = deliveries.groupBy("repo", "second").agg(F.count_distinct("feed_id").alias("n_rows"))
-    windows = (
-        seconds.select("*", F.inline(_enclosing_windows(second, length)))
-        .groupBy("repo", "low", "high")
-        .agg(
-            F.sum(n_rows).alias("n_rows"),
-            F.sum(F.when(second < _middle(low, high), n_rows).otherwise(0)).alias("n_early"),
-        )
-        .where(needs_cut | (high - low == length))
+    counts = F.sort_array(F.collect_list(F.struct("offset", "n_rows"))).alias("counts")
+    spans = checkpoint(
+        deliveries.groupBy("repo", "offset")
+        .agg(F.count_distinct("feed_id").alias("n_rows"))
+        .withColumn("window", _window_at_level(F.col("offset"), length, upper_levels))
+        .groupBy("repo", "window")
+        .agg(F.sum("n_rows").alias("n_rows"), counts)
     )
-    halves = F.array(
-        _window(low, _middle(low, high), F.col("n_early").alias("n_rows")),
-        _window(_middle(low, high), high, (n_rows - F.col("n_early")).alias("n_rows")),
+    periods = (
+        spans.withColumn("offset", F.col("window.low"))
+        .groupBy("repo")
+        .agg(_window(F.lit(0), F.lit(length)).alias("window"), counts)
     )
-    candidates = F.when(needs_cut, halves).otherwise(F.array(_window(low, high, n_rows)))
-    return (
-        windows.select("repo", F.inline(candidates))
-        .where(~needs_cut)
-        .select(
-            "repo",
-            F.timestamp_add("SECOND", low, origin).alias("window_start"),
-            F.timestamp_add("SECOND", high, origin).alias("window_end"),
-            n_rows,
-            (n_rows > max_rows).alias("too_heavy"),
-        )
+    low, high, too_heavy = F.col("window.low"), F.col("window.high"), F.col("n_rows") > max_rows
+    needs_cut = too_heavy & (high - low > 1)
+    coarse = _halved(periods, max_rows, upper_levels).where(~needs_cut)
+    fine = _halved(spans.where(needs_cut), max_rows, length.bit_length())
+    return coarse.union(fine).select(
+        "repo",
+        F.timestamp_add("SECOND", low, origin).alias("window_start"),
+        F.timestamp_add("SECOND", high, origin).alias("window_end"),
+        "n_rows",
+        too_heavy.alias("too_heavy"),
     )
 
 
-def _window(low: Column, high: Column, *more: Column) -> Column:
-    return F.struct(low.cast("bigint").alias("low"), high.cast("bigint").alias("high"), *more)
+def _window(low: Column, high: Column) -> Column:
+    return F.struct(low, high).cast(_WINDOW)
+
 
+def _window_at_level(offset: Column, length: int, levels: int) -> Column:
+    def descend(window: Column, _level: Column) -> Column:
+        middle = F.shiftright(window.low + window.high, 1)
+        earlier = F.when(offset < middle, _window(window.low, middle))
+        return earlier.otherwise(_window(middle, window.high))
 
-def _middle(low: Column, high: Column) -> Column:
-    return F.shiftright(low + high, 1)
+    return F.aggregate(F.array_repeat(F.lit(0), levels), _window(F.lit(0), F.lit(length)), descend)
 
 
-def _enclosing_windows(second: Column, length: int) -> Column:
-    """The whole period and, in turn, each half that holds `second`, down to two seconds."""
+def _halved(windows: DataFrame, max_rows: int, levels: int) -> DataFrame:
+    """The parts of each `window` after up to `levels` halvings, given its sorted `counts`."""
 
-    def descend(path: Column, _level: Column) -> Column:
-        window = F.element_at(path, -1)
-        middle = _middle(window.low, window.high)
-        half = F.when(second < middle, _window(window.low, middle))
-        return F.array_append(path, half.otherwise(_window(middle, window.high)))
+    def halve(low: int, high: int, offsets: np.ndarray, counts: np.ndarray, levels: int = levels):
+        total = int(counts.sum())
+        if total <= max_rows or high - low == 1 or not levels:
+            return [((low, high), total)]
+        middle = (low + high) // 2
+        cut = offsets.searchsorted(middle)
+        earlier = halve(low, middle, offsets[:cut], counts[:cut], levels - 1)
+        return earlier + halve(middle, high, offsets[cut:], counts[cut:], levels - 1)
 
-    levels = F.array_repeat(F.lit(0), max((length - 1).bit_length() - 1, 0))
-    whole = F.array(_window(F.lit(0), F.lit(length))).cast("array<struct<low bigint, high bigint>>")
-    return F.aggregate(levels, whole, descend)
+    part = T.StructType().add("window", _WINDOW).add("n_rows", "long")
+    parts = over_batches(halve, T.ArrayType(part))
+    return windows.withColumn(
+        "parts", parts("window.low", "window.high", "counts.offset", "counts.n_rows")
+    ).select("repo", F.inline("parts"))

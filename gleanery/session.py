@@ -8,6 +8,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,11 +8,11 @@ that is present on the executors, such as a mounted secret:
 
 import json
 import logging
-import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from time import monotonic, sleep
 from typing import NamedTuple
-from urllib.parse import quote, urljoin, urlsplit
+from urllib.parse import quote, urljoin
 
 import requests
 
@@ -62,7 +62,7 @@ class Client:
         secrets = _read_secrets(credentials, endpoint.url)
         self._session = session
         self._endpoint = endpoint
-        self._host = urlsplit(endpoint.url).hostname
+        self._host = endpoint.host
         self._login = None
         if "user" in secrets:
             self._login = (secrets["user"].encode(), secrets.get("password", "").encode())
@@ -79,14 +79,14 @@ class Client:
             log.warning("attempt %d at %s failed: %s", retry_no + 1, self._host, attempt.failure)
             if retry_no < self._endpoint.retries and attempt.http_status in _BUSY_STATUSES:
                 pause = int(retry_after) if retry_after.isdecimal() else 2**retry_no
-                time.sleep(min(pause, _LONGEST_PAUSE_SECONDS))
+                sleep(min(pause, _LONGEST_PAUSE_SECONDS))
 
     def _attempt(self, request: str) -> tuple[Attempt, str]:
-        attempt, retry_after, started = Attempt.begin(request), "", time.monotonic()
+        attempt, retry_after, started = Attempt.begin(request), "", monotonic()
         limit = self._endpoint.request_timeout
         try:
             response, body = self._post(request, started + limit if limit else None)
-        except requests.RequestException as error:
+        except (requests.RequestException, ValueError) as error:
             # Only the kind of error is kept: its text may quote a proxy URL with a password.
             attempt = attempt._replace(failure=type(error).__name__)
         else:
@@ -100,7 +100,7 @@ class Client:
                 attempt = attempt._replace(body=body)
                 if content_type and not content_type.lower().startswith(XML_CONTENT_TYPES):
                     log.warning("%s answered with content type %s", self._host, content_type)
-        return attempt._replace(elapsed_ms=int(1000 * (time.monotonic() - started))), retry_after
+        return attempt._replace(elapsed_ms=int(1000 * (monotonic() - started))), retry_after
 
     def _post(self, request: str, deadline: float | None) -> tuple[requests.Response, bytes]:
         """Post, and post again on a redirect; `requests` would turn that into an empty GET."""
@@ -128,7 +128,7 @@ class Client:
 def _seconds_left(deadline: float | None) -> float | None:
     if deadline is None:
         return None
-    left = deadline - time.monotonic()
+    left = deadline - monotonic()
     if left <= 0:
         raise requests.Timeout
     return left

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from gleanery.errors import DefinitionError
 from gleanery.plans.selection import Scope
@@ -73,6 +74,13 @@ def options_of(scope: Scope) -> dict[str, str]:
     return {name: value for name, value in values.items() if value is not None}
 
 
+def _is_url(text: str) -> bool:
+    try:
+        return bool(re.fullmatch(URL_PATTERN, text) and urlsplit(text).hostname)
+    except ValueError:
+        return False
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """Where a repository answers and how to talk to it. Times are seconds; None is no limit."""
@@ -85,13 +93,18 @@ class Endpoint:
     follow_redirects: bool = False
     max_redirects: int | None = None
 
+    @property
+    def host(self) -> str:
+        """The part of the URL that is safe to log."""
+        return urlsplit(self.url).hostname
+
     @classmethod
     def from_options(cls, options: Mapping[str, object]) -> "Endpoint":
         """Read the `ENDPOINT_OPTIONS` among `options`. For every number, 0 selects the default."""
         own = {name: options.get(name) for name in ENDPOINT_OPTIONS}
         given = checked_options(own, ENDPOINT_OPTIONS, required=["url"])
         for name in URL_OPTIONS:
-            if name in given and not re.fullmatch(URL_PATTERN, given[name]):
+            if name in given and not _is_url(given[name]):
                 raise DefinitionError(f"option {name!r} is not a URL")
         if not re.match(HTTP_PATTERN, given["url"]):
             raise DefinitionError("option 'url' must start with http:// or https://")

@@ -50,9 +50,9 @@ def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
 
 
 def write_counting(rows: DataFrame, path: str) -> int:
-    """Write `rows` to a new Parquet folder and return their number."""
+    """Add `rows` to a Parquet folder and return their number."""
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path, mode="append")
     return observation.get["rows"]
 
 
@@ -63,7 +63,11 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, for wide rows of which later steps read only some columns."""
+    """Like `checkpoint`, but as a Parquet table.
+
+    Later steps then read only the columns they need. Spark also learns the real size, so it
+    broadcasts a small table without first shuffling the other side of the join.
+    """
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 

@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward,sf0.01",
-        help="table sets to run the jobs on: 'awkward' or folders under TEST_DATA_DIR",
+        help="tables to run the jobs on: 'awkward', other seeds for it, folders in TEST_DATA_DIR",
     )
 
 
@@ -28,6 +28,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any datestamp that passes through it.
@@ -38,22 +40,28 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> Tables:
+def awkward_tables(tmp_path_factory, seed: int) -> Tables:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
+    write_awkward_tables(folder, seed)
     return Tables(folder)
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Tables:
+    return awkward_tables(tmp_path_factory, seed=1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tables(request) -> Tables:
+def tables(request, tmp_path_factory) -> Tables:
     if request.param == "awkward":
         return request.getfixturevalue("awkward")
+    if request.param.isdigit():
+        return awkward_tables(tmp_path_factory, seed=int(request.param))
     return Tables(request.getfixturevalue("data_root") / request.param)
 
 

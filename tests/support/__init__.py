@@ -1 +1,7 @@
 """Made-up inputs, plain-Python versions of the jobs, and ways to compare results."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -86,7 +86,7 @@ _TYPES = {
 }
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
+def write_awkward_tables(folder: Path, seed: int) -> None:
     for name, rows in _Maker(seed).tables().items():
         types = _TYPES | {"setspec": pa.string()} if name == "source_tables" else _TYPES
         columns = {key: pa.array([row[key] for row in rows], types.get(key)) for key in rows[0]}
@@ -100,6 +100,7 @@ class _Maker(random.Random):
         calls = [self.call(number) for number in range(1, 41)] + self.extreme_calls()
         lookups = [self.lookup(number) for number in range(60)]
         responses = [row for call in calls[:40] for row in self.call_pages(call)]
+        responses += self.tangled_pages("ListRecords") + self.tangled_pages("ListIdentifiers")
         responses += [row for wish in lookups[:40] for row in self.single_page(wish)]
         local = {tuple(row.values())[:3]: row for row in (self.stored() for _ in range(70))}
         return {
@@ -173,6 +174,8 @@ class _Maker(random.Random):
         moment = self.choice(MOMENTS)
         delay = timedelta(days=self.choice([0, 0, 1, 7, 30]), microseconds=self.randint(-1, 1))
         changed = {"identifier": self.choice(IDENTIFIERS), "datestamp": self.maybe(moment, 0.95)}
+        if number % 4 == 0:
+            changed["repo"] = f"far{number % 5}"
         if number % 100 == 7:
             changed |= {"repo": "quiet", "datestamp": None}
         return {"feed_id": number, **self.stored(), **changed, "fetched_at": moment + delay}
@@ -301,6 +304,18 @@ class _Maker(random.Random):
                 )
         return rows
 
+    def tangled_pages(self, verb: str) -> list[dict]:
+        """Chains that merge, run into a loop from two sides, and lead to themselves."""
+        starts = {"A": "a", "B": "b", "C": "x", "D": "z", "E": "self"}
+        follow_ups = {"a": "b", "b": "c", "c": None, "x": "y", "y": "z", "z": "x", "self": "self"}
+        requests = {f"verb={verb}&set={s}&metadataPrefix=oai_dc": t for s, t in starts.items()}
+        requests |= {f"verb={verb}&resumptionToken={s}": t for s, t in follow_ups.items()}
+        fixed, rows = dict(call_id=77, repo="north", verb=verb, metadataprefix="oai_dc"), []
+        for request, token in requests.items():
+            entries = [self.entry(verb, "oai_dc", MOMENTS) for _ in range(self.randint(0, 4))]
+            rows += self.attempts(fixed, request, pages.page(verb, entries, token), odds=1)
+        return rows
+
     def lookup(self, number: int) -> dict:
         return {
             "lookup_id": number,
