@@ -16,7 +16,8 @@ from gleanery.workspace import Output
 def all_jobs() -> dict[str, Callable]:
     """The public functions of the modules in `gleanery.jobs`, by name."""
     modules = [
-        import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)
+        import_module(f"{jobs.__name__}.{found.name}")
+        for found in pkgutil.iter_modules(jobs.__path__)
     ]
     return {
         name: function

@@ -1,6 +1,6 @@
 """Reading one response page: its errors, its entries and its resumption token.
 
-This only transcribes what a page says. Judging pages and following their tokens is done on
+This only transcribes what a page says. Classifying pages and following their tokens is done on
 DataFrames, in `gleanery.operators.pages` and `gleanery.operators.chains`.
 """
 

@@ -68,7 +68,7 @@ def dublin_core(content: Column, elements: Sequence[str] = DUBLIN_CORE_ELEMENTS)
 
 
 def subject_headings(content: Column) -> Column:
-    """A payload's distinct subjects in lower case and NFC, so that spellings of one compare equal."""
+    """A payload's distinct subjects in lower case and NFC, which unites their spellings."""
 
     def read_subjects(text: str | None) -> list[str] | None:
         values = _values(text, ["subject"])

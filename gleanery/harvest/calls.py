@@ -23,7 +23,7 @@ from gleanery.harvest.target import Target
 from gleanery.operators.chains import COMPLETE, Listings
 from gleanery.operators.ordering import latest
 from gleanery.operators.skew import lookup_join
-from gleanery.plans.bindings import bind_columns, binds, checked_bindings
+from gleanery.plans.bindings import bind_columns, checked_bindings
 from gleanery.plans.requests import window_requests
 from gleanery.plans.validation import OK, call_verdicts
 from gleanery.plans.windows import Period, Step, call_windows
@@ -39,6 +39,7 @@ SOURCE_KEY = ("source_name", "row_key")
 
 _NODES = [name for name in RECORD_COLUMNS if name != "repo"]
 _WINDOW = ["call_id", "window_no"]
+_LOG_LINE = "{source_name} [{window_start}, {window_end}): {inserted} inserted, {updated} updated"
 _REFUSALS = {
     "unknown_source": "there is no source {!r}",
     "no_datestamp": "source {!r} has no datestamp column, so it cannot be cut into windows",
@@ -231,9 +232,8 @@ def _report(counts: DataFrame, target: Target, verbose: bool) -> tuple[DataFrame
         ),
     )
     if verbose:
-        line = "{source_name} [{window_start}, {window_end}): {inserted} inserted, {updated} updated"
         for window in counts.where("loaded").orderBy(*_WINDOW).toLocalIterator():
-            log.info(line.format_map(window))
+            log.info(_LOG_LINE.format_map(window))
     log.info("%s: %d inserted, %d updated", target.path, inserted or 0, updated or 0)
     if failed:
         log.error("%s: %d windows failed or came after one that did", target.path, failed)

@@ -83,7 +83,7 @@ class Target:
         """Check that the table has this layout, or create it empty. True if it was created.
 
         A written row replaces the stored row with the same `key`, unless that one is greater in
-        the columns `version`. Key columns must not be null. A table without key is only appended to.
+        the columns `version`. Keys must not be null. A table without key is only appended to.
         """
         wanted = _Commit(0, schema.toNullable().jsonValue(), list(key), list(version))
         commit = self._last_commit()

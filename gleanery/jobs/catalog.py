@@ -105,7 +105,11 @@ def resolve_part_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_topic_sets(
-    spark: SparkSession, data_dir: str, *, prefix: str = "topic:", train_before: Moment = "2024-04-01"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = "topic:",
+    train_before: Moment = "2024-04-01",
 ) -> DataFrame:
     """Suggest a topic set for records, learning from older ones that are in exactly one.
 

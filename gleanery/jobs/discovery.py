@@ -53,4 +53,5 @@ def audit_repository_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered records that contradict what their repository claims about itself."""
     discovery = Discovery(read_table(spark, data_dir, "discovery_responses"), [IDENTIFY])
     feed = read_table(spark, data_dir, "record_feed")
-    return check_claims(discovery.claims(), distinct_deliveries(feed, "repo", "datestamp", "status"))
+    deliveries = distinct_deliveries(feed, "repo", "datestamp", "status")
+    return check_claims(discovery.claims(), deliveries)

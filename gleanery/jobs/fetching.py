@@ -1,4 +1,4 @@
-"""Building requests, sending them, and judging how well repositories answer."""
+"""Building requests, sending them, and measuring how well repositories answer."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

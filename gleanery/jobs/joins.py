@@ -50,7 +50,8 @@ def join_local(
 
 JOIN_LOCAL_SQL = """
 SELECT h.*, datestamp, setspec,
-       CASE WHEN status THEN 'deleted' WHEN NOT status THEN 'live' ELSE 'missing' END AS record_state
+       CASE WHEN status THEN 'deleted' WHEN NOT status THEN 'live'
+            ELSE 'missing' END AS record_state
 FROM holdings h LEFT JOIN (
     FROM record_feed WHERE metadataprefix = 'oai_dc' AND datestamp IS NOT NULL
     QUALIFY row_number() OVER (

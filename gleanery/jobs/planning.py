@@ -130,5 +130,9 @@ def forecast_daily_changes(
     days = forecast.predict_days(forecast.fit_weekly_rhythm(feed, train_from, start), start, end)
     compared = days.join(forecast.daily_counts(feed, start, end), ["repo", "change_day"], "left")
     return compared.selectExpr(
-        "repo", "change_day", "coalesce(n_rows, 0) AS actual_rows", "baseline_rows", "predicted_rows"
+        "repo",
+        "change_day",
+        "coalesce(n_rows, 0) AS actual_rows",
+        "baseline_rows",
+        "predicted_rows",
     )

@@ -103,7 +103,7 @@ WHERE identifier IS NOT NULL AND datestamp IS NOT NULL
 def stream_daily_changes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep running counts of changes and deletions per repository and day, however late they come."""
+    """Keep running counts of changes and deletions per repository and day, late ones included."""
     output = Output(spark, "stream_daily_changes", out_dir)
     target = Target(spark, output.path("counts"))
     feed = read_table(spark, data_dir, "record_feed")

@@ -49,7 +49,8 @@ FROM (SELECT DISTINCT feed_id, repo, identifier, fetched_at FROM record_feed)
 
 def sort_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all deliveries by the bytes of their identifier, and then newest first."""
-    rows = distinct_deliveries(read_table(spark, data_dir, "record_feed"), "identifier", "datestamp")
+    feed = read_table(spark, data_dir, "record_feed")
+    rows = distinct_deliveries(feed, "identifier", "datestamp")
     order = [F.asc_nulls_last("identifier"), F.desc_nulls_first("datestamp"), "feed_id"]
     return number_across_tasks(rows, [], order).withColumnRenamed("position", "sort_no")
 

@@ -30,7 +30,8 @@ def replay_attempts(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
             return F.coalesce(F.min(F.when(F.col("succeeded"), F.col(name))), F.max(name))
 
         return made.groupBy(*REQUEST_KEY).agg(
-            final("response_id").alias("response_id"), final("position").cast("int").alias("attempts")
+            final("response_id").alias("response_id"),
+            final("position").cast("int").alias("attempts"),
         )
 
     succeeded, body = is_success(F.col("http_status")), F.col("body")

@@ -59,7 +59,10 @@ def common_fields(feed: DataFrame) -> DataFrame:
     elements = [element for element, _, _ in CROSSWALK.values()]
     tags = {tag for _, field_tags, _ in CROSSWALK.values() for tag in field_tags}
     parsed = live_records(feed, DUBLIN_CORE, MARC).withColumns(
-        {"dc": dublin_core(payload(DUBLIN_CORE), elements), "marc": marc_fields(payload(MARC), tags)}
+        {
+            "dc": dublin_core(payload(DUBLIN_CORE), elements),
+            "marc": marc_fields(payload(MARC), tags),
+        }
     )
     values = {
         name: F.coalesce(f"dc.{element}", _subfield_values(F.col("marc"), field_tags, code))
@@ -92,7 +95,7 @@ def _shaped(values: Mapping[str, Column]) -> list[Column]:
 
 
 def one_per_item(described: DataFrame) -> DataFrame:
-    """From `common_fields`, each item's sound MARC row, which is richer, else its Dublin Core one."""
+    """From `common_fields`, each item's sound MARC row, or else its plainer Dublin Core row."""
     marc_first = [F.col("metadataprefix") != MARC]
     chosen = top_per_group(described.where("is_sound"), ITEM_KEY, marc_first, 1)
     return chosen.drop("is_sound", "rank_no")
@@ -123,7 +126,7 @@ def facet_counts(feed: DataFrame) -> DataFrame:
 
 
 def search(feed: DataFrame, words: Sequence[str]) -> DataFrame:
-    """The live Dublin Core records that have all `words` in their title, subjects or description."""
+    """The live Dublin Core records with all `words` in their title, subjects or description."""
 
     def has_all(values: Column) -> Column:
         return reduce(operator.and_, (mentions(values, word) for word in words), F.lit(True))

@@ -46,7 +46,7 @@ _STEPS_PER_BATCH = 10_000
 def follow_chains(pages: DataFrame) -> DataFrame:
     """One row for each page that each chain reaches, a final unusable page included.
 
-    `pages` are judged pages, attempts and copies included. A row has
+    `pages` are classified pages, attempts and copies included. A row has
 
     - of the chain: `first_response_id`, `first_request`, `first_metadataprefix`, `declared_size`
       and `end_state`;
@@ -204,7 +204,7 @@ def _walk_with_joins(links: DataFrame) -> DataFrame:
 
 
 def _reach_by_doubling(linked: DataFrame) -> DataFrame:
-    """The pages of each chain. Knowing its first n pages and all jumps over n gives its first 2n."""
+    """The pages of each chain: its first n pages and all jumps over n give its first 2n."""
     reached = linked.where("page.is_first").selectExpr(
         "node AS chain", "node", "1L AS page_no", "0L AS entries_before"
     )

@@ -61,7 +61,10 @@ class Discovery:
         steps = self._set_steps.where(F.col("end_state") == COMPLETE)
         pages = self._pages.join(steps.select("response_id", "entries_before"), "response_id")
         return page_entries(pages).selectExpr(
-            "repo", "int(entries_before + entry_no) AS set_no", "name AS setspec", "detail AS setname"
+            "repo",
+            "int(entries_before + entry_no) AS set_no",
+            "name AS setspec",
+            "detail AS setname",
         )
 
     def repos_with_set_list(self) -> DataFrame:

@@ -88,7 +88,7 @@ class Importer:
         self._records = records.where(F.col("metadataprefix") == given["metadataprefix"])
 
     def problems(self) -> DataFrame:
-        """Each `repo` that does not list the format or whose discovery failed, and the `problem`."""
+        """Each `repo` that does not list the format or whose discovery failed, with `problem`."""
         others = self._discovery.repos.join(self._repos, "repo", "left_anti")
         unlisted = others.withColumn("problem", F.lit("format_not_listed"))
         return unlisted.unionByName(self._discovery.failures(), allowMissingColumns=True)

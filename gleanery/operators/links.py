@@ -28,7 +28,9 @@ def group_works(feed: DataFrame) -> DataFrame:
     """
     records = checkpoint(
         live_dublin_core(feed, ["identifier"]).select(
-            *ITEM_KEY, F.col("feed_id").alias("node"), work_keys(F.col("dc.identifier")).alias("keys")
+            *ITEM_KEY,
+            F.col("feed_id").alias("node"),
+            work_keys(F.col("dc.identifier")).alias("keys"),
         )
     )
     uses = records.select(F.col("node").alias("a"), F.explode("keys").alias("key"))

@@ -1,4 +1,4 @@
-"""From raw responses to judged pages, and from pages to records."""
+"""From raw responses to classified pages, and from pages to records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +25,26 @@ def answers(attempts: DataFrame) -> DataFrame:
 
 
 def read_record_pages(responses: DataFrame, with_content: bool = True) -> DataFrame:
-    """Parse and judge responses to the three record verbs, row by row and without a shuffle.
+    """Parse and classify responses to the three record verbs, row by row and without a shuffle.
 
     Adds `outcome`, `error_code`, `error_message`, `usable`, `token`, `declared_size`, `n_entries`
     and `entries`. The outcomes 'ok' and 'empty' are usable. 'transport_error', 'http_error',
     'bad_xml' and 'protocol_error' are not; such pages have neither entries nor token, and only
     they keep their `body`.
     """
-    return _judged(responses, record_page(_delivered_body(), F.col("verb"), with_content))
+    return _classified(responses, record_page(_delivered_body(), F.col("verb"), with_content))
 
 
 def read_discovery_pages(responses: DataFrame) -> DataFrame:
     """As `read_record_pages`, for the verbs with which repositories describe themselves."""
-    return _judged(responses, discovery_page(_delivered_body(), F.col("verb")))
+    return _classified(responses, discovery_page(_delivered_body(), F.col("verb")))
 
 
 def _delivered_body() -> Column:
     return F.when(is_success(F.col("http_status")), F.col("body"))
 
 
-def _judged(responses: DataFrame, parsed: Column) -> DataFrame:
+def _classified(responses: DataFrame, parsed: Column) -> DataFrame:
     page, status, usable = F.col("page"), F.col("http_status"), F.col("usable")
     failures = F.filter(page.errors, lambda e: e.code.isNull() | ~e.code.isin(*EMPTY_RESULT_CODES))
     outcome = (

@@ -15,7 +15,7 @@ from gleanery.workspace import checkpoint_measuring
 
 
 def element_completeness(feed: DataFrame) -> DataFrame:
-    """Per repository and Dublin Core element: how many live records fill it, with how many values."""
+    """Per repository and Dublin Core element: the live records that fill it, and their values."""
     sizes = F.array(*(F.size(f"dc.{name}") for name in DUBLIN_CORE_ELEMENTS))
     filled = F.count_if(F.col("size") > 0)
     return (

@@ -1,6 +1,6 @@
 """Joining records to tables of set lists and scopes, always on an equality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.datestamps import parse_datestamp, parse_until
@@ -18,7 +18,7 @@ def join_contained(records: DataFrame, lists: DataFrame) -> DataFrame:
     anchored = records.where(F.col("setspec").isNotNull()).withColumn(
         "_anchor", F.array_min("setspec")
     )
-    anchors = F.array_distinct(F.array_append("set_list", F.lit(None).cast("string")))
+    anchors = F.array_distinct(_with_null(F.col("set_list")))
     offers = lists.where(F.col("repo").isNotNull()).withColumn("_anchor", F.explode(anchors))
     pairs = lookup_join(anchored, offers, ["repo", "_anchor"]).drop("_anchor")
     return pairs.where(contained_in(F.col("setspec"), F.col("set_list")))
@@ -52,10 +52,14 @@ def join_scopes(records: DataFrame, scopes: DataFrame) -> DataFrame:
     )
     sets = F.coalesce(with_ancestors(F.col("setspec")), set_list([]))
     # The null stands for "any set" and meets the scopes that name none.
-    members = records.withColumn("_set", F.explode(F.array_append(sets, F.lit(None).cast("string"))))
+    members = records.withColumn("_set", F.explode(_with_null(sets)))
     return (
         lookup_join(members, bounded, ["repo", "metadataprefix", "_set"])
         .where(F.col("from_date").isNull() | (F.col("datestamp") >= F.col("_low")))
         .where(F.col("until_date").isNull() | (F.col("datestamp") <= F.col("_high")))
         .drop("_set", "_low", "_high")
     )
+
+
+def _with_null(names: Column) -> Column:
+    return F.array_append(names, F.lit(None).cast("string"))

@@ -68,6 +68,7 @@ class TopicModel:
         Only `words` are looked at. A model that learned from nothing gives no rows.
         """
         if self.stages is None:
-            return examples.where("false").selectExpr("*", "'' AS suggested_set", "0D AS confidence")
+            return examples.selectExpr("*", "'' AS suggested_set", "0D AS confidence").limit(0)
         confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-        return self.stages.transform(examples).select(*examples.columns, "suggested_set", confidence)
+        scored = self.stages.transform(examples)
+        return scored.select(*examples.columns, "suggested_set", confidence)

@@ -20,7 +20,12 @@ ACCEPTED_TYPES = {
 }
 
 # Declared types that Spark spells differently.
-_SPARK_TYPES = {"text": "string", "varchar": "string", "xml": "string", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "text": "string",
+    "varchar": "string",
+    "xml": "string",
+    "timestamp": "timestamp_ntz",
+}
 
 
 class Binding(NamedTuple):

@@ -148,7 +148,8 @@ def call_windows(calls: DataFrame) -> DataFrame:
 
     def bound(number: Column) -> Column:
         fixed = F.timestamp_add("HOUR", number * hours, start)
-        return F.when(by_month, _month_bound(start, step, number, F.col("_clamps"))).otherwise(fixed)
+        clamped = _month_bound(start, step, number, F.col("_clamps"))
+        return F.when(by_month, clamped).otherwise(fixed)
 
     block_end = F.least(F.col("_block") + _WINDOWS_PER_BLOCK - 1, last)
     following = F.when(index < last, bound(index + 1))

@@ -40,7 +40,7 @@ class ArchivedPages:
         return archived.join(requests, ["repo", "request"], "left_semi")
 
     def listings(self, requests: DataFrame) -> DataFrame:
-        """The pages of the range of calls that asked. A range reaches the scan; a join would not."""
+        """The pages of the range of calls that asked. Unlike a join, a range reaches the scan."""
         first, last = requests.agg(F.min("call_id"), F.max("call_id")).first()
         of_calls = F.col("call_id").between(first, last)
         return self.responses.where(of_calls & F.col("verb").isin(*LISTING_VERBS))

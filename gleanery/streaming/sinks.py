@@ -114,7 +114,7 @@ def append_windows(
 def _writer(
     stream: DataFrame, writes: Callable[[DataFrame], _Writes], checkpoint_dir: str
 ) -> DataStreamWriter:
-    """Commit each batch's `writes` with its number, so that a replayed batch writes nothing twice."""
+    """Commit each batch's `writes` with its number, so that a replay writes nothing twice."""
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         # The id survives restarts and changes with a new checkpoint, as the batch numbers do.

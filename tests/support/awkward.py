@@ -22,7 +22,9 @@ HOT = "oai:central.example:rec/0"
 IDENTIFIERS = [HOT] * 6 + [f"rec/{n}" for n in range(24)]
 IDENTIFIERS += [None, "", " rec/1", "REC/1", "a&v=2", "a&v=x", "ｘ", "𝔵", "a b+~*é"]
 SETS = ["type:book", "type:book", "open_access", "lang:en", "lang:en", "lang:de", "type:book:rare"]
-SETS += ["type:bookish", "Type:Book", "type", "type:map", "topic:sea", "topic:land", "", ":a", "a::b/'"]
+SETS += [
+    "type:bookish", "Type:Book", "type", "type:map", "topic:sea", "topic:land", "", ":a", "a::b/'"
+]
 MOMENTS = [
     datetime(1969, 12, 31, 23, 59, 59, 500000),
     datetime(2023, 12, 31, 23, 59, 59, 999999),
@@ -44,7 +46,12 @@ MOMENTS = [
 DATESTAMP_TEXTS = [None, "", "unknown", "2024-02-30", "2024-01-03", "2024-1-3", "2024-01-03Z"]
 DATESTAMP_TEXTS += ["2024-01-10T00:00:00Z", "2024-01-10T00:00:00.001Z", "\n 2024-01-05 10:00:00 "]
 DATESTAMP_TEXTS += ["2024-03-31T02:30:00.999999+05:00", "2024-01-04T24:00:00Z", "2024-01-04T10:00Z"]
-DATESTAMP_TEXTS += ["2024-04-30T23:59:59.5", "2024-01-04T10:00:00.1234567Z", "0000-01-01", "٢٠٢٤-01-01"]
+DATESTAMP_TEXTS += [
+    "2024-04-30T23:59:59.5",
+    "2024-01-04T10:00:00.1234567Z",
+    "0000-01-01",
+    "٢٠٢٤-01-01",
+]
 TOKENS = ["t1", "t2", "a=1&b 2", "+~*é", " "]
 NODES = {
     "identifier": "text",
@@ -63,7 +70,11 @@ ODD_MARKUP = [
     "<dc:rights><![CDATA[<!DOCTYPE a>]]></dc:rights>",
 ]
 BROKEN_PAYLOADS = [None, "", "no markup", "<a>", "<a/><a/>", "<a/>x", "<a>&</a>", "<a>&nbsp;</a>"]
-BROKEN_PAYLOADS += ["<p:a/>", ' <?xml version="1.0"?><a/>', '<!-- c --><!DOCTYPE a SYSTEM "a.dtd"><a/>']
+BROKEN_PAYLOADS += [
+    "<p:a/>",
+    ' <?xml version="1.0"?><a/>',
+    '<!-- c --><!DOCTYPE a SYSTEM "a.dtd"><a/>',
+]
 BROKEN_BODIES = [
     None,
     b"",
@@ -134,7 +145,9 @@ class _Maker(random.Random):
         if metadataprefix == "MARC21-xml":
             tags = ["041", "100", "245", "260", "264", "650", "700", "999"]
             fields = [
-                pages.datafield(tag, *zip(self.choices("aabc", k=3), self.choices(words + dates, k=3)))
+                pages.datafield(
+                    tag, *zip(self.choices("aabc", k=3), self.choices(words + dates, k=3))
+                )
                 for tag in self.choices(tags, k=self.randint(0, 6))
             ]
             fields += self.sample(
@@ -146,7 +159,8 @@ class _Maker(random.Random):
                 self.randint(0, 2),
             )
             return pages.marc(*self.sample(fields, len(fields)))
-        keys = [f"urn:isbn:{n}" for n in range(12)] + ["URN:ISBN:1-0", "doi:", "doi:-", "DOI:A", "x"]
+        keys = [f"urn:isbn:{n}" for n in range(12)]
+        keys += ["URN:ISBN:1-0", "doi:", "doi:-", "DOI:A", "x"]
         return pages.dc(
             self.maybe(self.choice(ODD_MARKUP), 0.4) or "",
             title=self.choices(words, k=self.randint(0, 2)),
@@ -231,7 +245,9 @@ class _Maker(random.Random):
     def attempts(self, fixed: dict, request: str, body: bytes, odds: float = 0.93) -> list[dict]:
         outcomes = [(503, b"x" * 900), (None, None), (200, self.choice(BROKEN_BODIES)), (400, body)]
         tries = self.choices([*outcomes, (200, body)], k=self.choice([0, 0, 0, 1, 2, 6]))
-        tries.append((self.choice([200, 302]), body) if self.random() < odds else self.choice(outcomes))
+        tries.append(
+            (self.choice([200, 302]), body) if self.random() < odds else self.choice(outcomes)
+        )
         return [
             {
                 "response_id": next(self.response_ids),
@@ -261,7 +277,8 @@ class _Maker(random.Random):
         inside = self.choice(
             [
                 '<metadata> <metadata a=">"/><second/></metadata>',
-                '<metadata><a/></metadata><metadata><m:a m:b="m:c"><title>t/></title></m:a ></metadata>',
+                '<metadata><a/></metadata>'
+                '<metadata><m:a m:b="m:c"><title>t/></title></m:a ></metadata>',
                 f"<metadata>text only</metadata><about>{pages.header('other', near)}</about>",
                 pages.header("the last header counts", near),
             ]
@@ -272,7 +289,9 @@ class _Maker(random.Random):
         verb, rows = fixed["verb"], []
         tokens = [f"{self.choice(TOKENS)}{self.random()}" for _ in sizes[1:]]
         # The shared tokens make chains of one call run into each other, or into nothing.
-        tokens.append(self.choice([None, ""] if self.random() < odds else [*tokens, "shared", "lost"]))
+        tokens.append(
+            self.choice([None, ""] if self.random() < odds else [*tokens, "shared", "lost"])
+        )
         for size, token in zip(sizes, tokens):
             body = pages.page(
                 verb,
@@ -288,7 +307,9 @@ class _Maker(random.Random):
     def call_pages(self, call: dict) -> list[dict]:
         verb = self.choice(["ListRecords", "ListRecords", "ListIdentifiers"])
         prefix, bounds = self.choice(FORMATS), call_bounds(call)
-        fixed = dict(call_id=call["call_id"], repo=self.choice(REPOS), verb=verb, metadataprefix=prefix)
+        fixed = dict(
+            call_id=call["call_id"], repo=self.choice(REPOS), verb=verb, metadataprefix=prefix
+        )
         tail = pages.page(verb, [self.entry(verb, prefix, bounds or MOMENTS)])
         rows = self.attempts(fixed, f"verb={verb}&resumptionToken=shared", tail)
         for low, high in zip(bounds, bounds[1:]):
@@ -317,24 +338,29 @@ class _Maker(random.Random):
         return rows
 
     def lookup(self, number: int) -> dict:
-        return {
-            "lookup_id": number,
-            "repo": "central" if number < 2 else self.maybe(self.choice(REPOS), 0.95),
-            "identifier": HOT if number < 2 else self.choice(IDENTIFIERS),
-            "metadataprefix": FORMATS[3 * number] if number < 2 else self.choice([*FORMATS, "a b", None]),
-        }
+        wish = "central", HOT, "MARC21-xml" if number else "oai_dc"
+        if number > 1:
+            repo = self.maybe(self.choice(REPOS), 0.95)
+            wish = repo, self.choice(IDENTIFIERS), self.choice([*FORMATS, "a b", None])
+        return dict(zip(("lookup_id", "repo", "identifier", "metadataprefix"), (number, *wish)))
 
     def single_page(self, wish: dict) -> list[dict]:
         _, repo, identifier, prefix = wish.values()
         if None in (repo, identifier, prefix):
             return []
-        own = pages.record(identifier, "2024-01-03", ["a"], self.random() < 0.3, self.payload(prefix))
+        own = pages.record(
+            identifier, "2024-01-03", ["a"], self.random() < 0.3, self.payload(prefix)
+        )
         other = self.entry("GetRecord", prefix, MOMENTS)
         bodies = [pages.page("GetRecord", entries) for entries in ([own], [own], [other, own], [])]
         bodies += [pages.error_page("idDoesNotExist", "none"), pages.page("ListRecords", [own])]
-        fixed = dict(call_id=self.maybe(1, 0.05), repo=repo, verb="GetRecord", metadataprefix=prefix)
+        fixed = dict(
+            call_id=self.maybe(1, 0.05), repo=repo, verb="GetRecord", metadataprefix=prefix
+        )
         request = f"verb=GetRecord&identifier={quote(identifier, safe='')}&metadataPrefix={prefix}"
-        return self.attempts(fixed, request, self.choice(bodies[: 3 if identifier == HOT else None]))
+        return self.attempts(
+            fixed, request, self.choice(bodies[: 3 if identifier == HOT else None])
+        )
 
     def discovery(self):
         def a_set() -> str:
@@ -349,22 +375,33 @@ class _Maker(random.Random):
                 pages.element("granularity", self.choice([" YYYY-MM-DD\n", None])),
                 pages.element("deletedRecord", self.choice(["no", " no ", "No", None])),
                 "<compression/><adminEmail> </adminEmail>",
-                "<description>\n <a xmlns='urn:a'>\n  <b> x </b>\n  <c>y</c>\n </a>\n</description>",
+                "<description>\n <a xmlns='urn:a'>\n  <b> x </b>\n  <c>y</c></a>\n</description>",
             ]
+            offered = FORMATS if repo == "central" else self.choices([*FORMATS, None], k=3)
             formats = [
-                f"<metadataFormat>{pages.element('metadataPrefix', prefix)}<schema/></metadataFormat>"
-                for prefix in (FORMATS if repo == "central" else self.choices([*FORMATS, None], k=3))
+                f"<metadataFormat>{pages.element('metadataPrefix', name)}<schema/></metadataFormat>"
+                for name in offered
             ]
             for verb, entries in (("Identify", facts), ("ListMetadataFormats", formats)):
                 fixed = {"repo": repo, "verb": verb}
                 yield from self.attempts(fixed, f"verb={verb}", pages.page(verb, entries), odds)
             fixed = {"repo": repo, "verb": "ListSets"}
-            yield from self.chain(fixed, "verb=ListSets", a_set, self.choice([[9], [6, 0, 9]]), odds)
+            yield from self.chain(
+                fixed, "verb=ListSets", a_set, self.choice([[9], [6, 0, 9]]), odds
+            )
             if repo == "North":
-                yield from self.attempts(fixed, "verb=ListSets", pages.error_page("noSetHierarchy"), 1)
+                yield from self.attempts(
+                    fixed, "verb=ListSets", pages.error_page("noSetHierarchy"), 1
+                )
 
     def endpoints(self):
-        urls = ["https://a.example/oai", "HTTP://a.example", "ftp://a.example", "https:///a", "a.example"]
+        urls = [
+            "https://a.example/oai",
+            "HTTP://a.example",
+            "ftp://a.example",
+            "https:///a",
+            "a.example",
+        ]
         urls += ["https://a.example/ b", "https://a.example\n", "h2://a.example", "", None]
         numbers = [None, None, "0", "1", "05", "9" * 30, "-1", "1.5", "2\n", "٣", ""]
         for repo in [*dict.fromkeys(REPOS[:-1]), *(f"far{n}" for n in range(4, 30))]:
@@ -375,7 +412,9 @@ class _Maker(random.Random):
                 "http_proxy": self.maybe(self.choice(urls), 0.5),
                 "connect_timeout": self.choice(numbers),
                 "request_timeout": self.choice(numbers),
-                "connect_retry": {"central": "1", "north": "9" * 30}.get(repo, self.choice(numbers)),
+                "connect_retry": {"central": "1", "north": "9" * 30}.get(
+                    repo, self.choice(numbers)
+                ),
                 "request_redirect": self.choice(["true", "perhaps", "", None]),
                 "request_max_redirect": self.choice(numbers),
             }

@@ -20,7 +20,9 @@ def dc(markup: str = "", **elements: str | list[str]) -> str:
 
 
 def datafield(tag: str, *subfields: tuple[str, str]) -> str:
-    parts = "".join(f'<subfield code="{code}">{escape(text)}</subfield>' for code, text in subfields)
+    parts = "".join(
+        f'<subfield code="{code}">{escape(text)}</subfield>' for code, text in subfields
+    )
     return f'<datafield tag="{tag}" ind1=" " ind2="0">{parts}</datafield>'
 
 

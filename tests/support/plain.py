@@ -88,7 +88,8 @@ def values(root, name: str) -> list[str]:
 
 
 def datestamp(raw: str | None) -> datetime | None:
-    pattern = r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z|[-+]\d\d:\d\d)?)?"
+    clock = r"[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z|[-+]\d\d:\d\d)?"
+    pattern = rf"(\d\d\d\d)-(\d\d)-(\d\d)(?:{clock})?"
     match = re.fullmatch(pattern, (raw or "").strip(SPACE), re.ASCII)
     if match is None:
         return None
@@ -208,10 +209,13 @@ def record_versions(tables, metadataprefix: str) -> list[list[dict]]:
     rows = [
         row
         for row in tables["record_feed"]
-        if row["metadataprefix"] == metadataprefix and None not in pick(row, "identifier", "datestamp")
+        if row["metadataprefix"] == metadataprefix
+        and None not in pick(row, "identifier", "datestamp")
     ]
     rows.sort(key=lambda row: pick(row, "datestamp", "feed_id"))
-    return [once(versions, "datestamp") for versions in grouped(rows, "repo", "identifier").values()]
+    return [
+        once(versions, "datestamp") for versions in grouped(rows, "repo", "identifier").values()
+    ]
 
 
 def sound_and_live(rows) -> list[dict]:

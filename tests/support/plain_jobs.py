@@ -9,6 +9,7 @@ from itertools import groupby, product
 from urllib.parse import quote
 
 from tests.support import plain
+from tests.support.pages import DC
 from tests.support.plain import SPACE, attribute, children, grouped, last, once, pick, text, values
 
 HEADER = ("repo", "metadataprefix", "identifier", "datestamp", "setspec", "status")
@@ -43,13 +44,15 @@ def normalize_datestamps(tables):
         forms = [None] * 4
         if moment:
             granularity = "second" if ":" in raw else "day"
-            forms = granularity, moment, f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y-%m-%d %H:%M:%S}"
+            day, clock = f"{moment:%Y-%m-%d}", f"{moment:%H:%M:%S}"
+            forms = granularity, moment, f"{day}T{clock}Z", f"{day} {clock}"
         yield *pick(entry, *PLACE), raw, *forms
 
 
 def set_week_titles(tables):
     for entry in _entries(tables, verb="ListRecords", metadataprefix="oai_dc"):
-        in_week = datetime(2024, 1, 3) <= (entry["datestamp"] or datetime.min) <= datetime(2024, 1, 10)
+        stamp = entry["datestamp"] or datetime.min
+        in_week = datetime(2024, 1, 3) <= stamp <= datetime(2024, 1, 10)
         if in_week and not entry["status"] and "lang:en" in (entry["setspec"] or []):
             yield *pick(entry, *PLACE, *ITEM, "datestamp"), _first(values(entry["root"], "title"))
 
@@ -65,7 +68,8 @@ def _complete_entries(tables, verb, **first_page):
 
 def scan_records(tables):
     for entry in _complete_entries(tables, "ListRecords", metadataprefix="oai_dc"):
-        in_period = datetime(2024, 1, 1) <= (entry["datestamp"] or datetime.min) < datetime(2024, 5, 1)
+        stamp = entry["datestamp"] or datetime.min
+        in_period = datetime(2024, 1, 1) <= stamp < datetime(2024, 5, 1)
         if in_period and plain.is_under(entry["setspec"], "type:book"):
             yield pick(entry, *RECORD)
 
@@ -76,10 +80,10 @@ def scan_headers(tables):
 
 def scan_paged(tables):
     for chain in plain.chains(tables, *LISTINGS):
-        before = 0
+        first, before = chain.first["response_id"], 0
         for number, page in enumerate(chain.pages, 1):
             size = len(page["entries"])
-            yield chain.first["response_id"], number, page["response_id"], size, before, page["token"]
+            yield first, number, page["response_id"], size, before, page["token"]
             before += size
 
 
@@ -101,7 +105,8 @@ def audit_chains(tables):
 def limit_records(tables):
     for chain in plain.chains(tables, *LISTINGS):
         for number, e in enumerate(chain.entries[:15], 1):
-            yield chain.first["response_id"], number, *pick(e, "response_id", "identifier", "datestamp")
+            header = pick(e, "response_id", "identifier", "datestamp")
+            yield chain.first["response_id"], number, *header
 
 
 def _single_page(tables, repo, identifier, prefix):
@@ -167,7 +172,9 @@ def _run_calls(tables):
         bounds = plain.call_bounds(call) if "datestamp" in nodes else []
         windows, loaded, restart, counts = list(zip(bounds, bounds[1:])), 0, None, Counter()
         for low, high in windows:
-            chain = chain_of.get((call_id, *(quote(f"{b:%Y-%m-%dT%H:%M:%SZ}") for b in (low, high))))
+            chain = chain_of.get(
+                (call_id, *(quote(f"{b:%Y-%m-%dT%H:%M:%SZ}") for b in (low, high)))
+            )
             if chain is None or chain.end_state != "complete":
                 restart = low
                 break
@@ -339,7 +346,7 @@ def extract_xpath(tables):
         for is_text, run in groupby(node.childNodes, plain.is_text):
             if not is_text:
                 found += [match for child in run for match in matches(child, name)]
-            elif (node.namespaceURI, node.localName) == ("http://ns.example/dc/elements/1.1/", name):
+            elif (node.namespaceURI, node.localName) == (DC, name):
                 found.append("".join(part.data for part in run))
         return found
 
@@ -429,7 +436,9 @@ def marc_field_usage(tables):
 def catalog_facets(tables):
     counts = Counter()
     for row in plain.current(tables):
-        kind, language, date = (_first(values(row["root"], n)) for n in ("type", "language", "date"))
+        kind, language, date = (
+            _first(values(row["root"], n)) for n in ("type", "language", "date")
+        )
         facets = _lower(kind), _lower(language), _year(date) and _year(date) // 10 * 10
         for level in range(8):
             counts[level, *(None if level & bit else f for bit, f in zip((4, 2, 1), facets))] += 1
@@ -443,7 +452,8 @@ def search_catalog(tables):
 
     for row in plain.current(tables):
         if has_both(root := row["root"], "title", "subject", "description"):
-            yield *pick(row, *ITEM, "datestamp"), _first(values(root, "title")), has_both(root, "title")
+            title = _first(values(root, "title"))
+            yield *pick(row, *ITEM, "datestamp"), title, has_both(root, "title")
 
 
 def _subjects(row) -> set:

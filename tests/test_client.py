@@ -29,7 +29,8 @@ def pauses(monkeypatch):
 def fetch(tmp_path, pauses):
     def run(replies, secrets=None, **options):
         (tmp_path / "secrets.json").write_text(json.dumps({URL: secrets or {}}))
-        network, endpoint = Network(tmp_path, replies), Endpoint.from_options({"url": URL} | options)
+        network = Network(tmp_path, replies)
+        endpoint = Endpoint.from_options({"url": URL} | options)
         client = Client(network.session(), endpoint, str(tmp_path / "secrets.json"))
         return list(client.attempts(REQUEST)), network
 
@@ -43,7 +44,11 @@ def moved(location):
 def test_a_busy_server_is_retried_after_the_pause_it_asks_for(fetch, pauses):
     replies = [(503, {"Retry-After": "7"}, b"x" * 900), (500, {}, b""), b"<ok/>"]
     attempts, network = fetch({REQUEST: replies})
-    assert [(a.http_status, a.body) for a in attempts] == [(503, None), (500, None), (200, b"<ok/>")]
+    assert [(a.http_status, a.body) for a in attempts] == [
+        (503, None),
+        (500, None),
+        (200, b"<ok/>"),
+    ]
     assert attempts[0].failure == "HTTP 503: " + "x" * 512
     assert pauses == [7, 2]
     assert network.sent("method") == ["POST"] * 3
@@ -57,7 +62,8 @@ def test_retries_are_limited(fetch, option, expected):
 
 def test_timeouts_reach_the_transport(fetch):
     assert fetch({REQUEST: b""})[1].sent("timeout") == [[300, None]]
-    ((connect, read),) = fetch({REQUEST: b""}, connect_timeout=5, request_timeout=60)[1].sent("timeout")
+    _, network = fetch({REQUEST: b""}, connect_timeout=5, request_timeout=60)
+    ((connect, read),) = network.sent("timeout")
     assert connect == 5 and 50 < read <= 60
 
 
@@ -98,7 +104,10 @@ def test_redirect_limits(fetch, second_hop, limit, failure):
 def test_the_login_goes_to_its_own_host_only(fetch):
     replies = {URL: moved("https://other.example/"), "https://other.example/": b""}
     _, network = fetch(replies, SECRETS, request_redirect="true")
-    assert network.sent("login") == ["Basic " + base64.b64encode("reader:pä:ss".encode()).decode(), None]
+    assert network.sent("login") == [
+        "Basic " + base64.b64encode("reader:pä:ss".encode()).decode(),
+        None,
+    ]
 
 
 def test_proxy_credentials_are_used_but_never_recorded(fetch, caplog):

@@ -19,7 +19,9 @@ WITH_AND_WITHOUT_CONTENT = pytest.mark.parametrize("with_content", [True, False]
 )
 def test_a_written_page_reads_back_exactly(headers, token, encoding):
     records = [pages.record(*header, payload=pages.dc(title=header[0])) for header in headers]
-    page = read_page(pages.page("ListRecords", records, token, encoding=encoding), "ListRecords", True)
+    page = read_page(
+        pages.page("ListRecords", records, token, encoding=encoding), "ListRecords", True
+    )
     assert page.token == (token or None)
     assert [entry[:4] for entry in page.entries] == headers
     assert [plain.text(plain.sound_root(e[4])) for e in page.entries] == [h[0] for h in headers]
@@ -38,10 +40,19 @@ def test_a_payload_keeps_its_prefixes_and_gains_the_nearest_declarations():
     payload = '<m:a xmlns:own="urn:own" m:type="ext:ISBN"><!-- </m:a> --><b/></m:a>'
     record = f'<record xmlns:m="urn:inner"><metadata>{payload}</metadata></record>'
     outer = 'xmlns:m="urn:outer" xmlns:ext="urn:a&amp;b" xmlns:own="urn:unused"'
-    body = pages.page("GetRecord", [record, pages.record("x", "y", payload="<m:c/>")], attributes=outer)
+    body = pages.page(
+        "GetRecord", [record, pages.record("x", "y", payload="<m:c/>")], attributes=outer
+    )
     first, second = (plain.sound_root(e[4]) for e in read_page(body, "GetRecord", True).entries)
-    assert (first.tagName, first.namespaceURI, second.namespaceURI) == ("m:a", "urn:inner", "urn:outer")
-    assert (first.getAttribute("xmlns:ext"), first.getAttribute("xmlns:own")) == ("urn:a&b", "urn:own")
+    assert (first.tagName, first.namespaceURI, second.namespaceURI) == (
+        "m:a",
+        "urn:inner",
+        "urn:outer",
+    )
+    assert (first.getAttribute("xmlns:ext"), first.getAttribute("xmlns:own")) == (
+        "urn:a&b",
+        "urn:own",
+    )
     assert plain.last(first, "b").namespaceURI == pages.ENVELOPE
 
 

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from gleanery.jobs import catalog, planning, summaries
 from gleanery.operators.summaries import estimate_changed_items
@@ -71,7 +70,9 @@ def test_sketches_hold_their_accuracy_when_they_are_full(spark):
     estimates = [row[2] for row in rows_of(estimate_changed_items(feed))]
     assert estimates == pytest.approx([count] * 3, rel=0.05)
     for _, number, _, cut in rows_of(balanced_cuts(feed, 16)):
-        assert (cut - APRIL).total_seconds() == pytest.approx(count * number / 16, abs=0.005 * count)
+        assert (cut - APRIL).total_seconds() == pytest.approx(
+            count * number / 16, abs=0.005 * count
+        )
 
 
 def test_forecast_rows_and_their_yardsticks(spark, tables):
@@ -79,7 +80,9 @@ def test_forecast_rows_and_their_yardsticks(spark, tables):
     daily = Counter((row["repo"], row["datestamp"].date()) for row in dated)
     trained = Counter(r["repo"] for r in dated if datetime(2024, 1, 1) <= r["datestamp"] < APRIL)
     days = [date(2024, 4, number) for number in range(1, 31)]
-    expected = [(repo, day, daily[repo, day], trained[repo] / 91) for repo in trained for day in days]
+    expected = [
+        (repo, day, daily[repo, day], trained[repo] / 91) for repo in trained for day in days
+    ]
     rows = rows_of(planning.forecast_daily_changes(spark, tables.folder))
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row[4] < float("inf") for row in rows)
@@ -95,7 +98,9 @@ def test_neither_a_bulk_change_nor_later_rows_shape_the_rhythm(spark):
     mondays = [datetime(2024, 1, number) for number in (1, 8, 15, 22)]
     stamps = mondays * 20 + [datetime(2024, 1, 10)] * 900 + [datetime(2024, 1, 30)] * 500
     rows = [{"feed_id": n, "repo": "repo", "datestamp": stamp} for n, stamp in enumerate(stamps)]
-    rhythm = fit_weekly_rhythm(frame(spark, "record_feed", rows), date(2024, 1, 1), date(2024, 1, 29))
+    rhythm = fit_weekly_rhythm(
+        frame(spark, "record_feed", rows), date(2024, 1, 1), date(2024, 1, 29)
+    )
     assert rhythm.first().weekday_rows == pytest.approx([20, 0, 0, 0, 0, 0, 0], abs=2)
 
 
@@ -103,14 +108,17 @@ def labelled_records(tables):
     for row in plain.current(tables):
         topics = {name for name in row["setspec"] or [] if name and name.startswith("topic:")}
         label = topics.pop() if len(topics) == 1 else None
-        yield (row["repo"], row["identifier"], label), label is not None and row["datestamp"] < APRIL
+        trains = label is not None and row["datestamp"] < APRIL
+        yield (row["repo"], row["identifier"], label), trains
 
 
 def test_every_record_outside_training_gets_a_trained_topic(spark, tables):
     records = list(labelled_records(tables))
     topics = {record[2] for record, trains in records if trains}
     rows = rows_of(catalog.suggest_topic_sets(spark, tables.folder))
-    assert_same_rows([row[:3] for row in rows], [record for record, trains in records if not trains])
+    assert_same_rows(
+        [row[:3] for row in rows], [record for record, trains in records if not trains]
+    )
     assert all(row[3] in topics and 0 <= row[4] <= 1 for row in rows)
 
 
@@ -120,7 +128,8 @@ def test_suggestions_beat_the_commonest_topic_on_held_out_records(spark, data_ro
     with caplog.at_level(logging.INFO, "gleanery"):
         rows = [row for row in rows_of(catalog.suggest_topic_sets(spark, tables.folder)) if row[2]]
     accuracy = sum(row[2] == row[3] for row in rows) / len(rows)
-    assert accuracy >= sum(row[2] == max(trained, key=trained.get) for row in rows) / len(rows) + 0.25
+    commonest = max(trained, key=trained.get)
+    assert accuracy >= sum(row[2] == commonest for row in rows) / len(rows) + 0.25
     assert f"{accuracy:.3f}" in caplog.text
 
 
@@ -133,6 +142,8 @@ def test_known_topics_do_not_leak_into_suggestions(spark):
 
 
 def test_a_single_topic_is_suggested_with_certainty(spark):
-    examples = frame(spark, "known_set string, words array<string>", [("sea", ["wave"]), (None, [])])
+    examples = frame(
+        spark, "known_set string, words array<string>", [("sea", ["wave"]), (None, [])]
+    )
     suggested = TopicModel.fit(examples).suggest(examples)
     assert rows_of(suggested.select("suggested_set", "confidence")) == [("sea", 1.0)] * 2

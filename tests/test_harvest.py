@@ -57,7 +57,11 @@ def harvester(spark, network, tmp_path):
         bindings = [binding._asdict() for binding in IMPORT_BINDINGS if binding.node != without]
         return name, "repo", "oai_dc", "maps", None, None, bindings
 
-    sources = [source("maps", None), source("keyless", "identifier"), source("undated", "datestamp")]
+    sources = [
+        source("maps", None),
+        source("keyless", "identifier"),
+        source("undated", "datestamp"),
+    ]
     endpoints = frame(spark, "endpoints", [("repo", "https://repo.example/oai")])
     archive = Target(spark, str(tmp_path / "archive"))
     live = LivePages(endpoints, archive, session_factory=network.session)
@@ -99,8 +103,12 @@ def test_a_failed_window_keeps_the_earlier_ones_and_names_the_restart(harvester,
     assert archive.select("response_id").distinct().count() == len(network.sent())
 
 
-def test_a_source_without_identifier_warns_and_a_tail_is_loaded_on_request(harvester, target, caplog):
-    counts = harvester.harvest("keyless", target, "1 week", "2024-01-01", "2024-01-02", include_tail=True)
+def test_a_source_without_identifier_warns_and_a_tail_is_loaded_on_request(
+    harvester, target, caplog
+):
+    counts = harvester.harvest(
+        "keyless", target, "1 week", "2024-01-01", "2024-01-02", include_tail=True
+    )
     assert changes(counts) == [(2, 0)]
     assert target.read().count() == 2 and "id" not in target.read().columns
     assert "has no identifier" in caplog.text
@@ -149,7 +157,9 @@ def test_merging_live_records_counts_what_changed(spark):
     feed = [row("stale", 1, True), row("changed", 2), row("gone", 3, True), row("back", 3)]
     feed = [(number, *values) for number, values in enumerate([*feed, row("new", 1)])]
     tally = Observation()
-    merged = merge_live(frame(spark, "record_feed", feed), frame(spark, "local_records", local), tally)
+    merged = merge_live(
+        frame(spark, "record_feed", feed), frame(spark, "local_records", local), tally
+    )
     assert sorted(r.identifier for r in merged.collect()) == ["back", "changed", "new", "stale"]
     assert tally.get == {"inserted": 2, "updated": 1, "removed": 1}
 
@@ -172,4 +182,5 @@ def test_the_largest_step_does_not_overflow(spark):
     start, end = datetime(2024, 1, 31), datetime(9999, 12, 31)
     rows = [(1, "s", 2**31 - 1, unit, start, end, end) for unit in ("hour", "day", "month")]
     windows = call_windows(frame(spark, "harvest_calls", rows))
-    assert rows_of(windows.select("window_start", "window_end", "harvested")) == [(start, end, False)] * 3
+    remainders = rows_of(windows.select("window_start", "window_end", "harvested"))
+    assert remainders == [(start, end, False)] * 3

@@ -73,10 +73,16 @@ def archive_of(spark, request, body, status=200):
     ("request_text", "conditions", "code"),
     [
         ("verb=ListRecords&metadataPrefix=oai_dc", {}, "noRecordsMatch"),
-        ("verb=GetRecord&identifier=x&metadataPrefix=oai_dc", {"identifier": "x"}, "idDoesNotExist"),
+        (
+            "verb=GetRecord&identifier=x&metadataPrefix=oai_dc",
+            {"identifier": "x"},
+            "idDoesNotExist",
+        ),
     ],
 )
-def test_an_empty_answer_warns_and_a_failed_one_raises(spark, caplog, request_text, conditions, code):
+def test_an_empty_answer_warns_and_a_failed_one_raises(
+    spark, caplog, request_text, conditions, code
+):
     assert rows_of(archive_of(spark, request_text, pages.error_page(code)).scan(**conditions)) == []
     assert [r.levelno for r in caplog.records if r.name.startswith("gleanery")] == [logging.WARNING]
     with pytest.raises(RepositoryError):
@@ -98,8 +104,12 @@ def test_live_fetching_records_an_outcome_for_every_query(spark, tmp_path):
     repos = {"up": "https://up.example/", "down": "https://down.example/", "typo": "up.example"}
     made = {
         "endpoints": list(repos.items()),
-        "source_tables": [(r, r, "oai_dc", None, None, None, bindings) for r in [*repos, "unlisted"]],
-        "scan_queries": [(n, r, str(n)) for n, r in enumerate(["up", "typo", "unlisted"] + ["down"] * 5)],
+        "source_tables": [
+            (r, r, "oai_dc", None, None, None, bindings) for r in [*repos, "unlisted"]
+        ],
+        "scan_queries": [
+            (n, r, str(n)) for n, r in enumerate(["up", "typo", "unlisted"] + ["down"] * 5)
+        ],
     }
     for name, rows in made.items():
         frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -136,7 +146,9 @@ def test_a_record_that_is_wished_for_often_is_requested_once(spark, tmp_path):
 def test_discovery_works_on_live_pages(spark, tmp_path):
     replies = {
         "verb=ListSets": pages.page("ListSets", ["<set><setSpec>a</setSpec></set>"], "2"),
-        "verb=ListSets&resumptionToken=2": pages.page("ListSets", ["<set><setSpec>b</setSpec></set>"]),
+        "verb=ListSets&resumptionToken=2": pages.page(
+            "ListSets", ["<set><setSpec>b</setSpec></set>"]
+        ),
         "verb=Identify": pages.page("Identify", ["<repositoryName>Maps</repositoryName>"]),
     }
     source = live(spark, Network(tmp_path, replies))
@@ -147,7 +159,9 @@ def test_discovery_works_on_live_pages(spark, tmp_path):
 
 
 def test_broken_set_lists_are_reported_but_having_no_sets_is_not(run, awkward):
-    broken = {c.first["repo"] for c in plain.chains(awkward, "ListSets") if c.end_state != "complete"}
+    broken = {
+        c.first["repo"] for c in plain.chains(awkward, "ListSets") if c.end_state != "complete"
+    }
     reported = run(discovery.list_sets)[1]("failed_repositories")
     assert sorted(row.repo for row in reported.collect()) == sorted(broken - {"North"})
     assert {"North"} < broken
@@ -192,7 +206,8 @@ def test_imports_check_their_options_and_offer_views(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    "binding", [("id", "integer", "identifier"), ("sets", "text", "setspec"), ("x", "text", "Status")]
+    "binding",
+    [("id", "integer", "identifier"), ("sets", "text", "setspec"), ("x", "text", "Status")],
 )
 def test_bad_bindings_are_refused(spark, awkward, binding):
     with pytest.raises(DefinitionError):
@@ -218,7 +233,9 @@ def test_an_upsert_sets_aside_what_it_cannot_place_and_can_be_repeated(run, awkw
     assert_same_rows(rows_of(run(harvests.harvest_upsert, step="1 day")[0]), rows_of(first))
 
 
-def test_an_incremental_harvest_writes_whole_records_and_keeps_the_rest(spark, run, awkward, tmp_path):
+def test_an_incremental_harvest_writes_whole_records_and_keeps_the_rest(
+    spark, run, awkward, tmp_path
+):
     columns = (*plain_jobs.HEADER, "content")
     written = {row.feed_id for row in run(harvests.harvest_incremental)[0].collect()}
     rows = awkward["local_records"] + [r for r in awkward["record_feed"] if r["feed_id"] in written]
@@ -228,7 +245,9 @@ def test_an_incremental_harvest_writes_whole_records_and_keeps_the_rest(spark, r
 
 def test_the_union_catalogue_reports_unreadable_records(run, awkward):
     newest = [v[-1] for p in ("oai_dc", "MARC21-xml") for v in plain.record_versions(awkward, p)]
-    unreadable = [row for row in newest if not row["status"] and not plain.sound_root(row["content"])]
+    unreadable = [
+        row for row in newest if not row["status"] and not plain.sound_root(row["content"])
+    ]
     report = run(catalog.build_union_catalog)[1]("unreadable_records")
     assert_same_rows(rows_of(report), [plain.pick(row, *report.columns) for row in unreadable])
 

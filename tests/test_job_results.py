@@ -63,7 +63,9 @@ def check(spark, tables, name):
     if name in CUT_PAYLOADS:
         i = result.columns.index(CUT_PAYLOADS[name])
         assert all(plain.sound_root(row[i]) for row in actual if row[i] is not None)
-        actual = [(*row[:i], plain.shape(plain.sound_root(row[i])), *row[i + 1 :]) for row in actual]
+        actual = [
+            (*row[:i], plain.shape(plain.sound_root(row[i])), *row[i + 1 :]) for row in actual
+        ]
     assert expected, "these tables do not exercise the job"
     assert_same_rows(actual, expected)
 

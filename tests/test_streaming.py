@@ -55,7 +55,10 @@ def test_late_rows_never_replace_newer_ones(spark, tmp_path):
     first = delivery(5, "a", 2), delivery(6, "b", 2), delivery(7, None, 2)
     rig.deliver_and_crash(writer, rig.target, *first)
     rig.deliver(writer, delivery(9, "a", 1), delivery(4, "a", 2), delivery(8, "b", 2))
-    assert sorted(rows_of(rig.target.read().select("identifier", "feed_id"))) == [("a", 5), ("b", 8)]
+    assert sorted(rows_of(rig.target.read().select("identifier", "feed_id"))) == [
+        ("a", 5),
+        ("b", 8),
+    ]
     assert rows_of(rig.aside.read().select("feed_id")) == [(7,)]
 
 
