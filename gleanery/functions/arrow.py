@@ -1,12 +1,14 @@
-"""The one bridge from column expressions to Python, used where Spark has no built-in."""
+"""The bridge from column expressions to Python, used where Spark has no built-in."""
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType
 
 
 def over_batches(function: Callable, result_type: DataType) -> Callable[..., Column]:
@@ -24,3 +26,15 @@ def over_batches(function: Callable, result_type: DataType) -> Callable[..., Col
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
+def is_first_in_batch(*key: Column | str) -> Column:
+    """Whether a row is the first with its `key` in its Arrow batch. Only the key is transferred."""
+
+    def is_first(*columns: pa.Array) -> pa.Array:
+        keys = {f"key_{number}": column for number, column in enumerate(columns)}
+        rows = pa.array(np.arange(len(columns[0])))
+        groups = pa.table(keys | {"row": rows}).group_by(list(keys), use_threads=False)
+        return pc.is_in(rows, groups.aggregate([("row", "min")])["row_min"])
+
+    return F.arrow_udf(is_first, BooleanType()).asNondeterministic()(*key)

@@ -1,44 +1,27 @@
-"""Harvests from raw pages: one call, or a whole queue of calls as a single Spark job.
-
-A call loads its windows in order and stops before the first one whose listing is missing or
-broken; calls take effect in the order of their ids. Neither needs a loop. All windows are read
-side by side, a minimum per call finds where it stops, and the order only decides which entry of
-a record is kept.
-"""
+"""Harvests from raw pages: one call, or a whole queue of calls at once."""
 
 import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError, RepositoryError
-from gleanery.functions.datestamps import Moment, protocol_form
-from gleanery.functions.protocol import encoded, request_argument
+from gleanery.functions.datestamps import Moment
 from gleanery.functions.text import quoted
-from gleanery.harvest.counts import change_counts
+from gleanery.harvest.loads import SOURCE_KEY, Loads
 from gleanery.harvest.records import NO_IDENTIFIER
 from gleanery.harvest.target import Target
-from gleanery.operators.chains import COMPLETE, Listings
-from gleanery.operators.ordering import latest
-from gleanery.operators.skew import lookup_join
 from gleanery.plans.bindings import bind_columns, checked_bindings
-from gleanery.plans.requests import window_requests
 from gleanery.plans.validation import OK, call_verdicts
-from gleanery.plans.windows import Period, Step, call_windows
-from gleanery.schema import NODE_SCHEMA, RECORD_COLUMNS
+from gleanery.plans.windows import Period, Step
+from gleanery.schema import NODE_SCHEMA
 from gleanery.sources.archive import PageSource
-from gleanery.workspace import checkpoint, checkpoint_measuring, no_rows
+from gleanery.workspace import checkpoint_measuring, no_rows
 
 log = logging.getLogger(__name__)
 
-# `row_key` is the identifier. For a source without one it is the entry's place in the archive,
-# which no other harvest shares, so such rows are appended by the same upsert.
-SOURCE_KEY = ("source_name", "row_key")
-
-_NODES = [name for name in RECORD_COLUMNS if name != "repo"]
-_WINDOW = ["call_id", "window_no"]
 _LOG_LINE = "{source_name} [{window_start}, {window_end}): {inserted} inserted, {updated} updated"
 _REFUSALS = {
     "unknown_source": "there is no source {!r}",
@@ -46,97 +29,6 @@ _REFUSALS = {
 }
 
 
-class Loads:
-    """What a table of accepted calls, with their sources' columns, loads from `pages`.
-
-    `windows` has one row per planned window; `loaded` is false from a call's first failed one on.
-    `entries` has what the loaded windows take, with null for the nodes a source does not bind.
-    """
-
-    def __init__(
-        self,
-        calls: DataFrame,
-        pages: PageSource,
-        with_content: bool = True,
-        include_tail: bool = False,
-    ):
-        calls = calls.withColumn("bound", F.col("bindings.node")).drop("bindings")
-        planned = checkpoint(call_windows(calls).where(F.col("harvested") | include_tail))
-        listings = Listings(pages.listings(window_requests(planned)), with_content)
-        self.windows = checkpoint(_mark_loaded(planned, listings.steps))
-        self.entries = _loaded_entries(self.windows, listings)
-
-    def rows(self) -> DataFrame:
-        """The rows to write: of the entries with one `SOURCE_KEY`, the one loaded last."""
-        order = ["call_id", "datestamp", "page_no", "entry_no"]
-        return latest(self.entries, SOURCE_KEY, order).drop("window_no", "page_no")
-
-    def window_counts(self, stored: DataFrame | None = None) -> DataFrame:
-        """`windows` with `inserted` and `updated`, given the `SOURCE_KEY` of the stored rows."""
-        stored = self.entries.where(F.lit(False)) if stored is None else stored
-        counts = change_counts(self.entries, stored, SOURCE_KEY, _WINDOW)
-        windows = self.windows.drop("bound", "first_response_id")
-        return windows.join(counts, _WINDOW, "left").fillna(0, ["inserted", "updated"])
-
-
-def _mark_loaded(planned: DataFrame, steps: DataFrame) -> DataFrame:
-    """Give each window the newest chain of its call that asked for exactly its bounds."""
-    bounds = {"from": "window_start", "until": "window_end"}
-    match = ["call_id", *bounds]
-    chains = steps.where("is_last").select(
-        "call_id",
-        *(request_argument(F.col("first_request"), name).alias(name) for name in bounds),
-        "first_response_id",
-        "end_state",
-    )
-    asked = {name: encoded(protocol_form(F.col(bound))) for name, bound in bounds.items()}
-    newest = latest(chains, match, ["first_response_id"])
-    windows = planned.withColumns(asked).join(newest, match, "left")
-    failed = windows.where(~F.col("end_state").eqNullSafe(COMPLETE))
-    stops = failed.groupBy("call_id").agg(F.min("window_no").alias("stop"))
-    return lookup_join(windows, stops, ["call_id"], "left").selectExpr(
-        "source_name",
-        *_WINDOW,
-        *bounds.values(),
-        "stop IS NULL OR window_no < stop AS loaded",
-        "bound",
-        "first_response_id",
-    )
-
-
-def _loaded_entries(windows: DataFrame, listings: Listings) -> DataFrame:
-    steps = listings.steps.select("first_response_id", "page_id", "page_no")
-    row_key = F.when(F.array_contains("bound", "identifier"), F.col("identifier")).otherwise(
-        F.concat_ws("/", "call_id", "response_id", "entry_no")
-    )
-    return (
-        listings.records(windows.where("loaded").join(steps, "first_response_id"))
-        .where("window_start <= datestamp AND datestamp < window_end")
-        .select(
-            "source_name",
-            row_key.alias("row_key"),
-            *_WINDOW,
-            "page_no",
-            "response_id",
-            "entry_no",
-            *(F.when(F.array_contains("bound", node), F.col(node)).alias(node) for node in _NODES),
-        )
-        .where(F.col("row_key").isNotNull())
-    )
-
-
-def call_log(calls: DataFrame, window_counts: DataFrame) -> DataFrame:
-    """One row per call, refused ones included: how far it got and where to restart it."""
-    totals = window_counts.groupBy("call_id").agg(
-        F.count("*").alias("planned_windows"),
-        F.count_if("loaded").alias("loaded_windows"),
-        F.min(F.when(~F.col("loaded"), F.col("window_start"))).alias("restart_from"),
-        F.sum("inserted").alias("inserted"),
-        F.sum("updated").alias("updated"),
-    )
-    return calls.select("call_id", "source_name").join(totals, "call_id", "left").fillna(0)
-
-
 @dataclass(frozen=True)
 class Harvester:
     """Harvests the tables defined in `sources` from live or archived `pages`."""
@@ -155,86 +47,104 @@ class Harvester:
         verbose: bool = False,
         *,
         include_tail: bool = False,
+        windows_per_commit: int | None = None,
         call_id: int | None = None,
-    ) -> DataFrame:
+    ) -> tuple[int, int]:
         """Copy one period of `source` into `target`, under the source's own column names.
 
-        `end` defaults to now. Returns the counts per window, and logs them too if `verbose`. If a
-        window fails, the earlier ones are committed and then a `RepositoryError` names the
+        `end` defaults to now. Returns how many rows were inserted and updated; `verbose` logs that
+        for each window too. Windows are fetched and committed all at once, or `windows_per_commit`
+        at a time. If one fails, the earlier ones are committed and a `RepositoryError` names the
         datestamp to start again from. `call_id` labels the fetched pages, or picks the archived
         ones; it defaults to the time of the call.
         """
-        spark = self.sources.sparkSession
-        period = Period(step, start, end)
+        period = Period(step, start, end, include_tail)
         call_id = time.time_ns() // 1000 if call_id is None else call_id
-        call = period.as_call(spark).select(
-            F.lit(call_id).cast("bigint").alias("call_id"), F.lit(source).alias("source_name"), "*"
-        )
-        call = call_verdicts(call, self.sources)
-        verdict, bindings = call.select("verdict", "bindings").first()
-        if verdict != OK:
-            raise DefinitionError(_REFUSALS[verdict].format(source))
+        checked = self._one_call(call_id, source, period).first()
+        if checked.verdict != OK:
+            raise DefinitionError(_REFUSALS[checked.verdict].format(source))
 
-        bindings = checked_bindings(bindings)
+        bindings = checked_bindings(checked.bindings)
         key = [binding.column_name for binding in bindings if binding.node == "identifier"][:1]
-        schema = bind_columns(no_rows(spark, NODE_SCHEMA), bindings).schema
+        schema = bind_columns(no_rows(target.spark, NODE_SCHEMA), bindings).schema
         if target.ensure(schema, key, create=create_table) and not key:
             log.warning(NO_IDENTIFIER, source)
-        stored = None
-        if key:
-            stored = target.read().select(F.lit(source), quoted(key[0])).toDF(*SOURCE_KEY)
 
-        loads = Loads(call, self.pages, include_tail=include_tail)
-        target.write(bind_columns(loads.rows(), bindings))
-        counts, restart_from = _report(loads.window_counts(stored), target, verbose)
-        if restart_from is not None:
-            raise RepositoryError(f"harvesting {source!r} failed; start again from {restart_from}")
-        return counts
+        inserted = updated = 0
+        for part in period.parts(windows_per_commit):
+            stored = None
+            if key:
+                stored = target.read().select(F.lit(source), quoted(key[0])).toDF(*SOURCE_KEY)
+            loads = Loads(self._one_call(call_id, source, part), self.pages, include_tail=True)
+            target.write(bind_columns(loads.rows(), bindings))
+            _, totals = _summed_up(loads.window_counts(stored), target, verbose)
+            if totals.restart_from is not None:
+                raise RepositoryError(f"{source!r} failed; start again from {totals.restart_from}")
+            inserted, updated = inserted + totals.inserted, updated + totals.updated
+        return inserted, updated
 
     def run(
         self, calls: DataFrame, target: Target, create_table: bool = True, verbose: bool = False
     ) -> DataFrame:
-        """Run a queue of calls in one commit and return their `call_log`.
+        """Run a queue of calls in one commit, and return the log that `dry_run` describes.
 
         `target` holds the tables of all sources, told apart by `source_name`, under the names of
-        the nodes and with the call, page and entry that each row came from. Calls that
-        `call_verdicts` refuses are skipped, and one call's failure does not affect the others.
+        the nodes and with the call, page and entry that each row came from. A call that is refused
+        or fails does not affect the others.
         """
-        accepted = self._accepted(calls)
-        loads = Loads(accepted, self.pages)
+        calls, (refused, appending) = checkpoint_measuring(
+            call_verdicts(calls, self.sources),
+            F.expr(f"struct(count_if(verdict != '{OK}'), count_if(write_mode = 'append'))"),
+        )
+        if refused:
+            log.error("%d calls were refused; the call log has their verdicts", refused)
+        loads = Loads(calls, self.pages)
         rows = loads.rows()
-        if target.ensure(rows.schema, SOURCE_KEY, create=create_table):
-            appending = accepted.where(F.col("write_mode") == "append")
-            if count := appending.select("source_name").distinct().count():
-                log.warning(NO_IDENTIFIER, f"each of {count} sources")
+        if target.ensure(rows.schema, SOURCE_KEY, create=create_table) and appending:
+            log.warning(NO_IDENTIFIER, f"the source of {appending} calls")
         stored = target.read()
         target.write(rows)
-        return call_log(calls, _report(loads.window_counts(stored), target, verbose)[0])
+        counts, _ = _summed_up(loads.window_counts(stored), target, verbose)
+        return _call_log(calls, counts)
 
     def dry_run(self, calls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The `call_log` that `run` would give for a target with the rows `stored`, or none."""
-        loads = Loads(self._accepted(calls), self.pages, with_content=False)
-        return call_log(calls, loads.window_counts(stored))
-
-    def _accepted(self, calls: DataFrame) -> DataFrame:
-        return call_verdicts(calls, self.sources).where(F.col("verdict") == OK)
-
-
-def _report(counts: DataFrame, target: Target, verbose: bool) -> tuple[DataFrame, Moment | None]:
-    """Log a harvest's counts. Returns them, and the start of the earliest window not loaded."""
-    counts, (inserted, updated, failed, restart_from) = checkpoint_measuring(
-        counts,
-        F.struct(
-            F.sum("inserted"),
-            F.sum("updated"),
-            F.count_if(~F.col("loaded")),
-            F.min(F.when(~F.col("loaded"), F.col("window_start"))).cast("string"),
-        ),
-    )
+        """What `run` would do to a target with the rows `stored`, or to a new one.
+
+        One row per call: its `verdict`, `planned_windows`, `loaded_windows`, `restart_from`, and
+        the rows `inserted` and `updated`.
+        """
+        calls = call_verdicts(calls, self.sources)
+        return _call_log(calls, Loads(calls, self.pages, with_content=False).window_counts(stored))
+
+    def _one_call(self, call_id: int, source: str, period: Period) -> DataFrame:
+        names = {"call_id": F.lit(call_id).cast("bigint"), "source_name": F.lit(source)}
+        call = period.as_call(self.sources.sparkSession).withColumns(names)
+        return call_verdicts(call, self.sources)
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("planned_windows"),
+        F.count_if("loaded").alias("loaded_windows"),
+        F.min(F.when(~F.col("loaded"), F.col("window_start"))).alias("restart_from"),
+        F.sum("inserted").alias("inserted"),
+        F.sum("updated").alias("updated"),
+    ]
+
+
+def _call_log(calls: DataFrame, window_counts: DataFrame) -> DataFrame:
+    totals = window_counts.groupBy("call_id").agg(*_totals())
+    listed = calls.select("call_id", "source_name", "verdict")
+    return listed.join(totals, "call_id", "left").fillna(0)
+
+
+def _summed_up(window_counts: DataFrame, target: Target, verbose: bool) -> tuple[DataFrame, Row]:
+    """Compute and log the counts of one commit. Returns them per window and in total."""
+    counts, totals = checkpoint_measuring(window_counts, F.struct(*_totals()))
     if verbose:
-        for window in counts.where("loaded").orderBy(*_WINDOW).toLocalIterator():
+        for window in counts.where("loaded").orderBy("call_id", "window_no").toLocalIterator():
             log.info(_LOG_LINE.format_map(window))
-    log.info("%s: %d inserted, %d updated", target.path, inserted or 0, updated or 0)
-    if failed:
-        log.error("%s: %d windows failed or came after one that did", target.path, failed)
-    return counts, restart_from
+    log.info("%s: %d inserted, %d updated", target.path, totals.inserted or 0, totals.updated or 0)
+    if left_out := totals.planned_windows - totals.loaded_windows:
+        log.error("%s: %d windows failed or came after one that did", target.path, left_out)
+    return counts, totals

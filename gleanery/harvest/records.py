@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -77,18 +76,19 @@ def load_period(
         log.warning(NO_IDENTIFIER, target.path)
 
     label = f"harvest from {period.start.isoformat()} by {period.step}"
-    start = as_datetime(target.progress.get(label, period.start)) if resume else period.start
-    bounds = [bound for bound in period.bounds() if bound >= start] or [start]
-    commit_bounds = sorted({*bounds[:: windows_per_commit or len(bounds)], bounds[-1]})
+    start = period.start
+    if resume:
+        start = min(as_datetime(target.progress.get(label, start)), period.end)
+    remaining = Period(period.step, start, period.end, period.include_tail)
     stored, reached = target.read(), start
-    for low, high in pairwise(commit_bounds):
-        if should_stop and should_stop(low):
-            log.warning("the harvest into %s stopped at %s", target.path, low)
+    for part in remaining.parts(windows_per_commit):
+        if should_stop and should_stop(reached):
+            log.warning("the harvest into %s stopped at %s", target.path, reached)
             break
-        rows = feed.where(Selection(since=low, before=high).condition())
+        rows = feed.where(Selection(since=part.start, before=part.end).condition())
         rows = latest_versions(rows) if key else rows
-        target.write(rows.select(*columns), {label: high.isoformat()}, merge)
-        reached = high
+        target.write(rows.select(*columns), {label: part.end.isoformat()}, merge)
+        reached = part.end
     loaded = Period(period.step, start, reached, include_tail=True)
     return count_changes(feed, stored, loaded, by=["repo"])
 

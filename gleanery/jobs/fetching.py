@@ -53,14 +53,13 @@ WHERE list_has_any(
 def fetch_responses(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fetch every recorded request with its endpoint's retries, replaying the recorded attempts.
 
-    One pass writes `responses/kind=archive`, which scans can replay, and `responses/kind=failed`,
+    One pass writes `responses/kind=good`, which scans can replay, and `responses/kind=failed`,
     where only an excerpt of each body is kept. Neither holds a URL or a credential.
     """
     responses = read_table(spark, data_dir, "responses")
     final = replay_attempts(responses, read_table(spark, data_dir, "endpoints"))
-    final = final.withColumn("kind", F.when(F.col("succeeded"), "archive").otherwise("failed"))
-    stored = Output(spark, "fetch_responses", out_dir).table("responses", final, "kind")
-    return stored.select(
+    output = Output(spark, "fetch_responses", out_dir)
+    return output.sort_out("responses", final, F.col("succeeded")).select(
         "response_id",
         "repo",
         "call_id",

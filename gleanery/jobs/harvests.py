@@ -1,6 +1,7 @@
 """Harvests into local tables: from the archive of raw pages, and from the feed of records."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from gleanery.functions.datestamps import Moment, as_datetime
 from gleanery.harvest import records
 from gleanery.harvest.calls import Harvester
 from gleanery.harvest.counts import period_report
+from gleanery.harvest.loads import Loads, coverage_gaps
 from gleanery.harvest.target import Target
 from gleanery.operators.versions import is_placeable
+from gleanery.plans.validation import call_verdicts
 from gleanery.plans.windows import Period
 from gleanery.schema import HEADER_COLUMNS, RECORD_KEY
 from gleanery.sources.archive import ArchivedPages
@@ -64,7 +67,14 @@ def harvest_table(
 def harvest_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every call how far it gets, what it inserts and updates, and where to restart it."""
     calls = read_table(spark, data_dir, "harvest_calls")
-    return _archive_harvester(spark, data_dir).dry_run(calls)
+    return _archive_harvester(spark, data_dir).dry_run(calls).drop("verdict")
+
+
+def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the holes in each source's harvested time span, which no call has loaded."""
+    harvester = _archive_harvester(spark, data_dir)
+    calls = call_verdicts(read_table(spark, data_dir, "harvest_calls"), harvester.sources)
+    return coverage_gaps(Loads(calls, harvester.pages, with_content=False).windows)
 
 
 def harvest_upsert(
@@ -101,7 +111,7 @@ def harvest_append(
     data_dir: str,
     *,
     step: str = "1 month",
-    periods: tuple = ((START, "2024-04-01"), ("2024-03-01", END)),
+    periods: Sequence[tuple[Moment, Moment]] = ((START, "2024-04-01"), ("2024-03-01", END)),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Harvest a source without identifier for each of `periods`; overlaps are stored twice."""

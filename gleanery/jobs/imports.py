@@ -23,10 +23,10 @@ from gleanery.workspace import Output
 
 
 def _importer(
-    data_dir: str, records: DataFrame, metadataprefix: str, verbs: Sequence[str], output: Output
+    spark: SparkSession, data_dir: str, metadataprefix: str, verbs: Sequence[str], output: Output
 ) -> Importer:
-    responses = read_table(records.sparkSession, data_dir, "discovery_responses")
-    importer = Importer(Discovery(responses, verbs), records, {"metadataprefix": metadataprefix})
+    responses = read_table(spark, data_dir, "discovery_responses")
+    importer = Importer(Discovery(responses, verbs), {"metadataprefix": metadataprefix})
     output.report("skipped_repositories", importer.problems())
     return importer
 
@@ -50,7 +50,8 @@ def import_repository(
     )
     records = page_records(read_record_pages(distinct_responses(listed))).select(*LOCATED_RECORD)
     output = Output(spark, "import_repository", out_dir)
-    tables = _importer(data_dir, records, metadataprefix, [LIST_FORMATS], output).repositories()
+    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS], output)
+    tables = importer.repositories(records)
     tables.register_function("repository_table")
     return tables.rows.drop("repo", "bucket")
 
@@ -65,8 +66,8 @@ def import_sets(
     """Write a table for every declared set, readable as `set_table('<set>', '<repo>')`."""
     records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets", out_dir)
-    importer = _importer(data_dir, records, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
-    tables = importer.sets().stored(output)
+    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
+    tables = importer.sets(records).stored(output)
     tables.register_function("set_table")
     return tables.rows.drop("bucket")
 
@@ -82,7 +83,8 @@ def import_sets_limit_to(
     """Expose only `sets` through `set_table`, declared or not, and return each table's size."""
     records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets_limit_to", out_dir)
-    tables = _importer(data_dir, records, metadataprefix, [LIST_FORMATS], output).sets(only=sets)
+    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS], output)
+    tables = importer.sets(records, only=sets)
     tables.register_function("set_table")
     return tables.sizes()
 
@@ -98,7 +100,7 @@ def import_sets_except(
     """Expose all declared sets but `sets` through `set_table`, and return each table's size."""
     records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets_except", out_dir)
-    importer = _importer(data_dir, records, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
-    tables = importer.sets(without=sets)
+    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
+    tables = importer.sets(records, without=sets)
     tables.register_function("set_table")
     return tables.sizes()

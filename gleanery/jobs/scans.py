@@ -23,13 +23,14 @@ from gleanery.plans.selection import Scope, Selection
 from gleanery.schema import (
     DUBLIN_CORE,
     GET_RECORD,
+    HEADER_COLUMNS,
     LIST_IDENTIFIERS,
     LIST_RECORDS,
     LISTING_VERBS,
     MARC,
 )
 from gleanery.sources.archive import ArchivedPages, ArchiveReader
-from gleanery.sources.table import archive_table
+from gleanery.sources.table import SourceTable, archive_table
 from gleanery.sources.tables import read_for_parsing, read_table
 from gleanery.workspace import Output, checkpoint
 
@@ -93,7 +94,7 @@ def scan_records(
 def scan_headers(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Read the headers of all complete header-only listings. Broken listings are reported."""
     reader = ArchiveReader(_responses(spark, data_dir), Output(spark, "scan_headers", out_dir))
-    return reader.read(Scope(), with_content=False).drop("content")
+    return SourceTable(reader, Scope()).scan(["response_id", "entry_no", *HEADER_COLUMNS])
 
 
 def get_record(
@@ -148,15 +149,14 @@ def limit_records(spark: SparkSession, data_dir: str, *, limit: int = 15) -> Dat
 def parse_responses(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn all raw pages into a table of records, and quarantine the unusable ones.
 
-    One pass writes both: `pages/kind=records` and `pages/kind=quarantine`.
+    One pass writes the records to `pages/kind=good` and the quarantine to `pages/kind=failed`.
     """
     pages = read_record_pages(distinct_responses(read_table(spark, data_dir, "responses")))
-    kind = F.when(~F.col("usable"), "quarantine").when(F.col("entry_no").isNotNull(), "records")
+    rows = page_records(pages, keep_empty=True).where("entry_no IS NOT NULL OR NOT usable")
     columns = dict.fromkeys([*LOCATED_RECORD, *QUARANTINE_COLUMNS])
-    rows = page_records(pages, keep_empty=True).select(*columns, kind.alias("kind"))
     output = Output(spark, "parse_responses", out_dir)
-    stored = output.table("pages", rows.dropna(subset="kind"), partition_by="kind")
-    return stored.where(F.col("kind") == "records").select(*LOCATED_RECORD)
+    stored = output.sort_out("pages", rows.select(*columns), F.col("entry_no").isNotNull())
+    return stored.where(F.col("kind") == "good").select(*LOCATED_RECORD)
 
 
 def classify_responses(

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.sets import set_list, with_ancestors
@@ -18,7 +19,8 @@ from gleanery.operators.skew import lookup_join
 from gleanery.plans.bindings import IMPORT_BINDINGS, bind_columns
 from gleanery.schema import RECORD_COLUMNS
 from gleanery.sources.options import checked_options
-from gleanery.workspace import Output, checkpoint
+from gleanery.sources.tables import TABLE_SCHEMAS
+from gleanery.workspace import Output, stage
 
 TABLE = ["repo", "table_name"]
 
@@ -79,13 +81,17 @@ class ImportedTables:
 
 
 class Importer:
-    """Imports from the repositories that offer the format named by the option `metadataprefix`."""
+    """Imports from the repositories that offer the format named by the option `metadataprefix`.
 
-    def __init__(self, discovery: Discovery, records: DataFrame, options: Mapping[str, str]):
+    `repositories` and `sets` make tables of records at hand. `definitions` makes source
+    definitions instead, which can be read or harvested from the live repositories.
+    """
+
+    def __init__(self, discovery: Discovery, options: Mapping[str, str]):
         given = checked_options(options, ["metadataprefix"], required=["metadataprefix"])
         self._discovery = discovery
-        self._repos = discovery.repos_offering(given["metadataprefix"])
-        self._records = records.where(F.col("metadataprefix") == given["metadataprefix"])
+        self._format = given["metadataprefix"]
+        self._repos = discovery.repos_offering(self._format)
 
     def problems(self) -> DataFrame:
         """Each `repo` that does not list the format or whose discovery failed, with `problem`."""
@@ -93,38 +99,56 @@ class Importer:
         unlisted = others.withColumn("problem", F.lit("format_not_listed"))
         return unlisted.unionByName(self._discovery.failures(), allowMissingColumns=True)
 
-    def repositories(self) -> ImportedTables:
+    def repository_names(self) -> DataFrame:
         """One table `<repo>_repository` per repository, across all its sets."""
-        name = F.concat("repo", F.lit("_repository"))
-        rows = self._records.join(self._repos, "repo", "left_semi")
-        return self._tables(
-            self._repos.withColumn("table_name", name), rows.withColumn("table_name", name)
-        )
+        return self._repos.withColumn("table_name", F.concat("repo", F.lit("_repository")))
 
-    def sets(
+    def set_names(
         self, only: Sequence[str] | None = None, without: Sequence[str] = ()
-    ) -> ImportedTables:
+    ) -> DataFrame:
         """One table per declared set except those in `without`, or per name in `only`.
 
-        The names in `only` are not checked against the declared sets. A table also holds the
-        records of its set's descendants.
+        The names in `only` are not checked against the declared sets.
         """
-        memberships = with_ancestors(F.col("setspec"))
         if only is None:
             declared = self._discovery.sets().selectExpr("repo", "setspec AS table_name").dropna()
             wanted = declared.where(~F.col("table_name").isin(*without)).distinct()
-            names = checkpoint(lookup_join(wanted, self._repos, ["repo"], "left_semi"))
-        elif without:
+            return stage(lookup_join(wanted, self._repos, ["repo"], "left_semi"), "sets")
+        if without:
             raise DefinitionError("list either the sets to import or the sets to leave out")
+        return self._repos.withColumn("table_name", F.explode(F.array_distinct(set_list(only))))
+
+    def repositories(self, records: DataFrame) -> ImportedTables:
+        """The tables of `repository_names`."""
+        return self._tables(self.repository_names(), records, ["repo"])
+
+    def sets(
+        self, records: DataFrame, only: Sequence[str] | None = None, without: Sequence[str] = ()
+    ) -> ImportedTables:
+        """The tables of `set_names`. Each also holds the records of its set's descendants."""
+        members = records.withColumn("table_name", F.explode(with_ancestors(F.col("setspec"))))
+        if only is not None:
+            members = members.where(F.col("table_name").isin(*only))
+        return self._tables(self.set_names(only, without), members, TABLE)
+
+    def definitions(self, set_names: DataFrame | None = None) -> DataFrame:
+        """Rows for `source_tables`: one per repository, or `<repo>/<set>` for `set_names`."""
+        if set_names is None:
+            sources = self.repository_names().withColumnRenamed("table_name", "source_name")
         else:
-            listed = F.array_distinct(set_list(only))
-            names = self._repos.withColumn("table_name", F.explode(listed))
-            memberships = F.array_intersect(memberships, listed)
-        rows = self._records.withColumn("table_name", F.explode(memberships))
-        return self._tables(names, lookup_join(rows, names, TABLE, "left_semi"))
-
-    def _tables(self, names: DataFrame, rows: DataFrame) -> ImportedTables:
-        origin = [name for name in self._records.columns if name not in RECORD_COLUMNS]
+            name = F.concat_ws("/", *TABLE).alias("source_name")
+            sources = set_names.select(name, "repo", F.col("table_name").alias("setspec"))
+        bindings = F.array(*(F.struct(*map(F.lit, binding)) for binding in IMPORT_BINDINGS))
+        layout = StructType.fromDDL(TABLE_SCHEMAS["source_tables"])
+        return (
+            sources.withColumn("metadataprefix", F.lit(self._format))
+            .withColumn("bindings", bindings.cast(layout["bindings"].dataType))
+            .to(layout)
+        )
+
+    def _tables(self, names: DataFrame, records: DataFrame, on: list[str]) -> ImportedTables:
+        origin = [name for name in records.columns if name not in (*RECORD_COLUMNS, *TABLE)]
+        rows = lookup_join(records.where(F.col("metadataprefix") == self._format), names, on)
         bound = bind_columns(rows, IMPORT_BINDINGS, keep=[*TABLE, *origin])
         bucket = F.expr(_BUCKET_OF.format("table_name"))
         return ImportedTables(names, bound.withColumn("bucket", bucket))

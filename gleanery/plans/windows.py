@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ class Period:
         if self.include_tail and bound < self.end:
             yield self.end
 
+    def parts(self, windows: int | None) -> list["Period"]:
+        """The period's windows as consecutive periods of `windows` each, or as a single one."""
+        bounds = list(self.bounds())
+        cuts = sorted({*bounds[:: windows or len(bounds)], bounds[-1]})
+        return [Period(self.step, low, high, self.include_tail) for low, high in pairwise(cuts)]
+
     def window_start(self, datestamp: Column) -> Column:
         """The start of the window that holds a datestamp of the period, found without a join."""
         start = moment_literal(self.start)

@@ -59,7 +59,10 @@ class ArchiveReader:
     strict: bool = False
 
     def read(self, scope: Scope, with_content: bool = True, limit: int | None = None) -> DataFrame:
-        """The records within `scope`; in all formats if it names none."""
+        """The records within `scope`; in all formats if it names none.
+
+        The archive answers like a repository: without content, from its header listings.
+        """
         if scope.identifier is not None:
             return self.records(scope)
         responses = self.responses.where(F.col("verb") == scope.verb(with_content))

@@ -8,6 +8,7 @@ import requests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gleanery.errors import DefinitionError
 from gleanery.functions.text import quoted
 from gleanery.plans.bindings import bind_columns, checked_bindings
 from gleanery.plans.selection import Scope, Selection
@@ -15,7 +16,14 @@ from gleanery.schema import NODE_SCHEMA, NODE_TYPES
 from gleanery.sources import datasource
 from gleanery.sources.archive import ArchiveReader
 from gleanery.sources.client import SessionFactory
-from gleanery.sources.options import SCOPE_OPTIONS, Endpoint, checked_options, options_of, scope_of
+from gleanery.sources.options import (
+    ENDPOINT_OPTIONS,
+    SCOPE_OPTIONS,
+    Endpoint,
+    checked_options,
+    options_of,
+    scope_of,
+)
 from gleanery.workspace import Output
 
 
@@ -80,6 +88,23 @@ def repository_table(
     return SourceTable(_LiveReader(spark, transport, session_factory), scope_of(given), bindings)
 
 
+def defined_table(
+    name: str,
+    sources: DataFrame,
+    endpoints: DataFrame,
+    options: Mapping[str, object] | None = None,
+    session_factory: SessionFactory = requests.Session,
+) -> SourceTable:
+    """The `repository_table` that a row of `sources` defines, with any further `options`."""
+    chosen = sources.where(sources.source_name == name)
+    row = chosen.join(endpoints.select("repo", *ENDPOINT_OPTIONS), "repo", "left").first()
+    if row is None:
+        raise DefinitionError(f"there is no source {name!r}")
+    stored = {option: row[option] for option in (*ENDPOINT_OPTIONS, "metadataprefix", "setspec")}
+    stored |= {"from": row.from_date, "until": row.until_date, **(options or {})}
+    return repository_table(sources.sparkSession, stored, row.bindings or [], session_factory)
+
+
 def archive_table(
     responses: DataFrame,
     options: Mapping[str, object],

@@ -6,12 +6,13 @@ remove duplicates therefore keep one small key per change or page for good, and
 the RocksDB state store once those outgrow executor memory.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gleanery.functions.arrow import is_first_in_batch
 from gleanery.harvest.target import Target
 from gleanery.operators.pages import (
     LOCATED_RECORD,
@@ -26,7 +27,7 @@ from gleanery.schema import RECORD_COLUMNS, RECORD_KEY, VERSION_ORDER
 
 _CHANGE = (*RECORD_KEY, "datestamp", "status")
 
-_Writes = Iterator[tuple[Target, DataFrame]]
+_Writes = Iterable[tuple[Target, DataFrame]]
 
 
 def upsert_records(
@@ -65,14 +66,14 @@ def append_page_records(
 
     for table, rows in split(read_record_pages(responses)):
         table.ensure(rows.schema)
-    return _writer(responses.dropDuplicates(["response_id"]), writes, checkpoint_dir)
+    return _writer(_first_seen(responses, "response_id"), writes, checkpoint_dir)
 
 
 def append_new_changes(feed: DataFrame, target: Target, checkpoint_dir: str) -> DataStreamWriter:
     """Append each distinct (record, datestamp, status) to `target` when it is first seen."""
-    changes = feed.where(is_placeable()).select(*_CHANGE).dropDuplicates()
+    changes = _first_seen(feed.where(is_placeable()).select(*_CHANGE), *_CHANGE)
     target.ensure(changes.schema)
-    return _writer(changes, lambda batch: iter([(target, batch)]), checkpoint_dir)
+    return _writer(changes, lambda batch: [(target, batch)], checkpoint_dir)
 
 
 def update_daily_counts(feed: DataFrame, target: Target, checkpoint_dir: str) -> DataStreamWriter:
@@ -87,8 +88,7 @@ def update_daily_counts(feed: DataFrame, target: Target, checkpoint_dir: str) ->
         )
     )
     target.ensure(counts.schema, ["repo", "change_day"])
-    writer = _writer(counts, lambda batch: iter([(target, batch)]), checkpoint_dir)
-    return writer.outputMode("update")
+    return _writer(counts, lambda batch: [(target, batch)], checkpoint_dir).outputMode("update")
 
 
 def append_windows(
@@ -111,6 +111,11 @@ def append_windows(
     return _writer(windows, writes, checkpoint_dir)
 
 
+def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
+    """Drop duplicates. Spark would shuffle every copy to one task, so most are dropped before."""
+    return stream.where(is_first_in_batch(*key)).dropDuplicates(list(key))
+
+
 def _writer(
     stream: DataFrame, writes: Callable[[DataFrame], _Writes], checkpoint_dir: str
 ) -> DataStreamWriter:

@@ -97,3 +97,16 @@ class Output:
         if count:
             log.log(level, "%s: %d, see %s", name.replace("_", " "), count, self.path(name))
         return count
+
+    def sort_out(self, name: str, rows: DataFrame, is_good: Column) -> DataFrame:
+        """A `table` and a `report` from one pass: `<name>/kind=good` and `<name>/kind=failed`.
+
+        Returns the stored rows of both kinds.
+        """
+        observation = Observation()
+        watched = rows.observe(observation, F.count_if(~is_good).alias("failed"))
+        kind = F.when(is_good, "good").otherwise("failed")
+        stored = self.table(name, watched.withColumn("kind", kind), partition_by="kind")
+        if failed := observation.get["failed"]:
+            log.warning("failed %s: %d, see %s/kind=failed", name, failed, self.path(name))
+        return stored

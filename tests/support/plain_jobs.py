@@ -201,6 +201,20 @@ def harvest_call_log(tables):
     return _run_calls(tables)[1]
 
 
+def harvest_gaps(tables):
+    calls, spans = {call["call_id"]: call for call in tables["harvest_calls"]}, defaultdict(list)
+    for call_id, source, _, loaded, *_ in harvest_call_log(tables):
+        if loaded:
+            bounds = plain.call_bounds(calls[call_id])
+            spans[source].append((bounds[0], bounds[loaded]))
+    for source, periods in spans.items():
+        reached = min(periods)[0]
+        for start, end in sorted(periods):
+            if start > reached:
+                yield source, reached, start
+            reached = max(reached, end)
+
+
 def _discovered(tables, verb) -> dict:
     pages = plain.answers(tables, "discovery_responses").values()
     return {p["repo"]: p["data"] for p in pages if p["request"] == f"verb={verb}" and p["usable"]}

@@ -72,21 +72,18 @@ def stored(target):
     return sorted(rows_of(target.read().select("id", F.day("updatedate"))))
 
 
-def changes(counts):
-    return rows_of(counts.orderBy("window_no").select("inserted", "updated"))
-
-
 def test_a_harvest_upserts_and_its_archive_can_be_replayed(harvester, target, network, caplog):
     period = "1 day", "2024-01-01", "2024-01-03 12:00:00"
     with caplog.at_level(logging.INFO, "gleanery"):
         first = harvester.harvest("maps", target, *period, verbose=True, call_id=7)
-    assert changes(first) == [(2, 0), (1, 1)]
+    assert first == (3, 1)
+    assert "2024-01-02 00:00:00): 2 inserted, 0 updated" in caplog.text
     assert "2024-01-03 00:00:00): 1 inserted, 1 updated" in caplog.text
     assert "3 inserted, 1 updated" in caplog.text
 
     replayer = Harvester(harvester.sources, ArchivedPages(harvester.pages.archive.read()))
     again = replayer.harvest("maps", target, *period, create_table=False, call_id=7)
-    assert changes(again) == [(0, 2), (0, 2)]
+    assert again == (0, 4)
     assert stored(target) == [("a", 2), ("b", 1), ("edge", 2)]
     assert len(network.sent()) == 4
 
@@ -97,7 +94,8 @@ def test_a_failed_window_keeps_the_earlier_ones_and_names_the_restart(harvester,
     assert stored(target) == [("a", 2), ("edge", 2)]
 
     network.replies[day(3)] = pages.error_page("noRecordsMatch")
-    harvester.harvest("maps", target, "1 day", "2024-01-03", "2024-01-05")
+    rest = "1 day", "2024-01-03", "2024-01-05"
+    assert harvester.harvest("maps", target, *rest, windows_per_commit=1) == (1, 0)
     assert stored(target) == [("a", 2), ("c", 4), ("edge", 2)]
     archive = harvester.pages.archive.read()
     assert archive.select("response_id").distinct().count() == len(network.sent())
@@ -109,7 +107,7 @@ def test_a_source_without_identifier_warns_and_a_tail_is_loaded_on_request(
     counts = harvester.harvest(
         "keyless", target, "1 week", "2024-01-01", "2024-01-02", include_tail=True
     )
-    assert changes(counts) == [(2, 0)]
+    assert counts == (2, 0)
     assert target.read().count() == 2 and "id" not in target.read().columns
     assert "has no identifier" in caplog.text
 

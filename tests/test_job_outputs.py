@@ -15,7 +15,7 @@ from gleanery.operators.imports import Importer
 from gleanery.operators.lookups import fetch_records
 from gleanery.plans.requests import discovery_requests
 from gleanery.sources.live import LivePages
-from gleanery.sources.table import archive_table
+from gleanery.sources.table import archive_table, defined_table
 from gleanery.sources.tables import read_table
 from tests.support import pages, plain, plain_jobs
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
@@ -38,7 +38,7 @@ def run(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "folder"),
-    [(scans.parse_responses, "pages/kind=quarantine"), (scans.classify_responses, "quarantine")],
+    [(scans.parse_responses, "pages/kind=failed"), (scans.classify_responses, "quarantine")],
 )
 def test_unusable_pages_are_quarantined_with_their_body(run, awkward, job, folder):
     unusable = [page for page in plain.read_pages(awkward) if not page["usable"]]
@@ -92,7 +92,7 @@ def test_an_empty_answer_warns_and_a_failed_one_raises(
 def test_fetched_pages_are_archived_and_failed_ones_only_quoted(run, awkward):
     result, read = run(fetching.fetch_responses)
     bodies = {row["response_id"]: row["body"] for row in awkward["responses"]}
-    archive, failed = read("responses/kind=archive"), read("responses/kind=failed")
+    archive, failed = read("responses/kind=good"), read("responses/kind=failed")
     assert all(bodies[row.response_id] == row.body for row in archive.collect())
     assert archive.count() + failed.count() == result.count()
     assert failed.selectExpr("count(body)", "max(length(excerpt))").first()[:] == (0, 512)
@@ -199,12 +199,27 @@ def test_imports_check_their_options_and_offer_views(spark, awkward):
     feed = read_table(spark, awkward.folder, "record_feed")
     for options in ({}, {"metadataprefix": "oai_dc", "setspec": "a"}):
         with pytest.raises(DefinitionError):
-            Importer(found, feed, options)
-    tables = Importer(found, feed, {"metadataprefix": "oai_dc"}).sets(only=["a::b/'"])
+            Importer(found, options)
+    tables = Importer(found, {"metadataprefix": "oai_dc"}).sets(feed, only=["a::b/'"])
     tables.create_view("a::b/'", "central")
     assert spark.table("`a::b/'`").count() > 0
 
 
+def test_imported_definitions_are_read_from_the_live_repository(spark, awkward, tmp_path):
+    found = Discovery(read_table(spark, awkward.folder, "discovery_responses"))
+    importer = Importer(found, {"metadataprefix": "mods"})
+    sources = importer.definitions().union(importer.definitions(importer.set_names(only=["a:b"])))
+    endpoints = frame(spark, "endpoints", [("central", "https://repo.example/")])
+    network = Network(tmp_path, {"https://repo.example/": pages.page("ListRecords")})
+    for name in ("central_repository", "central/a:b"):
+        rows = defined_table(name, sources, endpoints, session_factory=network.session).scan()
+        assert (rows.columns, rows.count()) == (SIX_COLUMNS, 0)
+    assert network.sent() == [
+        "verb=ListRecords&metadataPrefix=mods",
+        "verb=ListRecords&set=a%3Ab&metadataPrefix=mods",
+    ]
+
+
 @pytest.mark.parametrize(
     "binding",
     [("id", "integer", "identifier"), ("sets", "text", "setspec"), ("x", "text", "Status")],

@@ -40,6 +40,7 @@ SIZE_SENSITIVE = [
     "audit_chains",
     "dublin_core_changes",
     "fetch_responses",
+    "harvest_gaps",
     "harvest_table",
     "lead_intervals",
     "link_same_works",
