@@ -31,10 +31,11 @@ from gleanery.workspace import no_rows, write_counting
 log = logging.getLogger(__name__)
 
 _NAME_PART = r'"(?:[^"]|"")+"|[^."]+'
-# Beyond this many folders the newer ones are merged; together with the oldest if they have
-# reached this share of its rows.
+_COMMIT_FILE = "commits/{:012d}.json"
+# Beyond this many data folders, a write merges the newest ones.
 _MAX_LAYERS = 16
-_REWRITE_SHARE = 0.25
+# Later writes count as few while they have less than this share of the first one's rows.
+_FEW_CHANGES = 0.25
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class Target:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._known: _Commit | None = None
         self.path = self._folder.path
 
     @classmethod
@@ -130,9 +132,8 @@ class Target:
             progress={**commit.progress, **(progress or {})},
         )
         self._publish(commit)
-        if commit.key and len(commit.layers) > _MAX_LAYERS:
-            oldest, *newer = commit.layers.values()
-            self.compact(keep_oldest=sum(newer) < _REWRITE_SHARE * oldest)
+        if len(commit.layers) > _MAX_LAYERS:
+            self.compact(keep=_settled_layers(list(commit.layers.values())))
         return self._scan(commit, list(added))
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -140,13 +141,13 @@ class Target:
         self.ensure(rows.schema)
         return self.write(rows)
 
-    def compact(self, keep_oldest: bool = False) -> None:
-        """Merge the table's folders into one, so that reading it is a plain scan."""
+    def compact(self, keep: int = 0) -> None:
+        """Merge all folders but the oldest `keep`. One folder is read by a plain scan."""
         commit = self._existing_commit()
         layers = list(commit.layers)
-        kept = {name: commit.layers[name] for name in layers[: int(keep_oldest)]}
-        if len(layers) - len(kept) > 1:
-            merged = self._add_layer(self._merged(commit, layers[len(kept) :]))
+        if len(layers) - keep > 1:
+            kept = {name: commit.layers[name] for name in layers[:keep]}
+            merged = self._add_layer(self._merged(commit, layers[keep:]))
             self._publish(replace(commit, number=commit.number + 1, layers=kept | merged))
 
     def data_folders(self) -> list[str]:
@@ -158,7 +159,7 @@ class Target:
             return self._scan(commit, layers)
         oldest, *newer = (self._scan(commit, [layer]) for layer in layers)
         newer_rows = sum(commit.layers[layer] for layer in layers[1:])
-        if newer_rows >= _REWRITE_SHARE * commit.layers[layers[0]]:
+        if newer_rows >= _FEW_CHANGES * commit.layers[layers[0]]:
             return _overlay(commit, [oldest, *newer])
         # Few changes to a large table: most rows only have to pass an anti join, which needs no
         # shuffle while the changed keys are small enough for Spark to broadcast.
@@ -180,8 +181,10 @@ class Target:
         return {layer: count} if count else {}
 
     def _last_commit(self) -> _Commit | None:
-        name = self._folder.last_match("commits/*.json")
-        return name and _Commit(**json.loads(self._folder.read_text(f"commits/{name}")))
+        if self._known is None or self._folder.has(_COMMIT_FILE.format(self._known.number + 1)):
+            name = self._folder.last_match("commits/*.json")
+            self._known = name and _Commit(**json.loads(self._folder.read_text(f"commits/{name}")))
+        return self._known
 
     def _existing_commit(self) -> _Commit:
         commit = self._last_commit()
@@ -192,8 +195,18 @@ class Target:
     def _publish(self, commit: _Commit) -> None:
         draft = f"commits/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(commit)))
-        if not self._folder.publish(draft, f"commits/{commit.number:012d}.json"):
+        if not self._folder.publish(draft, _COMMIT_FILE.format(commit.number)):
             raise TargetError(f"another writer has changed {self.path}")
+        self._known = commit
+
+
+def _settled_layers(sizes: list[int]) -> int:
+    """How many of the oldest layers each outweigh all later ones, and are left out of a merge.
+
+    So a large table is rewritten only after as many rows again have been written to it.
+    """
+    outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+    return next(outweighed, len(sizes))
 
 
 def _check_columns(path: str, commit: _Commit, schema: StructType) -> list[str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from gleanery.workspace import stage
 
 _ATTEMPTS = pa.schema(
     {
+        "response_id": pa.int64(),
         "call_id": pa.int64(),
         "repo": pa.string(),
         "verb": pa.string(),
@@ -70,19 +71,22 @@ class LivePages:
     def _fetch(self, requests: DataFrame, follow_tokens: bool) -> DataFrame:
         host = F.lower(F.try_parse_url("url", F.lit("HOST")))
         lane = F.pmod(F.xxhash64("call_id", "request"), self.max_connections)
+        tasks = requests.sparkSession.sparkContext.defaultParallelism
         work = (
             requests.select(*REQUEST_COLUMNS)
             .distinct()
             .join(self.endpoints.select("repo", *ENDPOINT_OPTIONS), "repo", "left")
-            .repartition(requests.sparkSession.sparkContext.defaultParallelism, host, lane)
+            .repartition(tasks, host, lane)
             .sortWithinPartitions("repo")
         )
         task = _FetchTask(self.session_factory, self.credentials, follow_tokens)
-        # Ids rise within a task, and all attempts at a request are made by one task.
-        response_id = F.monotonically_increasing_id() + self._last_response_id() + 1
+        # The tasks' own counts are interleaved. One task makes all attempts at a request, so a
+        # later attempt has a greater id.
+        first_id = self._last_response_id() + 1
+        response_id = first_id + F.col("response_id") * tasks + F.spark_partition_id()
         attempts = work.mapInArrow(task.run, from_arrow_schema(_ATTEMPTS, True))
         # Stored at once, so that no later action asks the repositories again.
-        return self._store(attempts.select(response_id.alias("response_id"), "*"))
+        return self._store(attempts.withColumn("response_id", response_id))
 
     def _last_response_id(self) -> int:
         if self.archive is None or not self.archive.exists():
@@ -103,9 +107,10 @@ class _FetchTask:
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = (order for batch in batches for order in batch.to_pylist())
+        numbers = count()
         with self.session_factory() as session:
             yield from _in_batches(
-                order | attempt._asdict()
+                {"response_id": next(numbers)} | order | attempt._asdict()
                 for _, group in groupby(orders, itemgetter("repo"))
                 for order, attempt in self._repository(session, group)
             )

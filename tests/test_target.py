@@ -35,6 +35,19 @@ def test_a_run_of_writes_behaves_like_a_dictionary(spark, tmp_path, monkeypatch,
     assert len(table.data_folders()) == 1
 
 
+def test_many_small_appends_are_merged_without_rewriting_a_large_table(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("gleanery.harvest.target._MAX_LAYERS", 3)
+    table = Target(spark, str(tmp_path))
+    table.append(spark.range(100))
+    (large,) = table.data_folders()
+    for number in range(100, 106):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert table.data_folders()[0] == large and len(table.data_folders()) <= 3
+    assert_same_rows(rows_of(table.read()), rows_of(spark.range(106)))
+
+
 def test_a_failed_write_leaves_neither_rows_nor_progress(spark, target):
     target.write(frame(spark, LAYOUT, [(1, 1, "kept")]), {"reached": 1})
     failing = spark.range(8, numPartitions=4).selectExpr(
