@@ -11,13 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, DataType
 
 
-def over_batches(function: Callable, result_type: DataType) -> Callable[..., Column]:
-    """Turn a function of plain values into a column function that works on Arrow batches.
-
-    The UDF is declared non-deterministic although it is not: Catalyst would otherwise copy it
-    into every filter on its result and parse each document twice. The price is that filters on
-    other columns are not moved below it either, so apply those first.
-    """
+def batch_udf(function: Callable, result_type: DataType) -> Callable[..., Column]:
+    """Turn a function of plain values into a UDF that works on Arrow batches."""
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -25,7 +20,17 @@ def over_batches(function: Callable, result_type: DataType) -> Callable[..., Col
         return pa.array(list(values), arrow_type)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply, result_type)
+
+
+def over_batches(function: Callable, result_type: DataType) -> Callable[..., Column]:
+    """A `batch_udf` that is evaluated once per row.
+
+    It is declared non-deterministic although it is not: Catalyst would otherwise copy it into
+    every filter on its result and parse each document twice. The price is that filters on other
+    columns are not moved below it either, so apply those first.
+    """
+    return batch_udf(function, result_type).asNondeterministic()
 
 
 def is_first_in_batch(*key: Column | str) -> Column:

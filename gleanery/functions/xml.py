@@ -62,17 +62,18 @@ def check_document(content: Column) -> Column:
     A document is well-formed XML with one root and all prefixes declared. Unlike a sound one it
     may have a DOCTYPE.
     """
+    return over_batches(check_xml, _DOCUMENT_CHECK)(content)
 
-    def check_xml(text: str | None) -> tuple[bool, bool | None] | None:
-        if text is None:
-            return None
-        try:
-            expat.ParserCreate(namespace_separator="}").Parse(text, True)
-        except expat.ExpatError:
-            return False, None
-        return True, has_doctype(text)
 
-    return over_batches(check_xml, _DOCUMENT_CHECK)(content)
+def check_xml(text: str | None) -> tuple[bool, bool | None] | None:
+    """`check_document` for one value. No tree is built."""
+    if text is None:
+        return None
+    try:
+        expat.ParserCreate(namespace_separator="}").Parse(text, True)
+    except expat.ExpatError:
+        return False, None
+    return True, has_doctype(text)
 
 
 def select_paths(
@@ -85,22 +86,27 @@ def select_paths(
     `namespaces` binds the prefixes used in the paths, whatever prefixes the payload uses. The
     payload is parsed once for all paths.
     """
-    selectors = [_Path(path, namespaces or {}) for path in paths.values()]
+    selectors = [XmlPath(path, namespaces or {}) for path in paths.values()]
 
     def select_xml(text: str | None) -> tuple[list[str], ...] | None:
-        # Comments and processing instructions are kept because they separate text nodes.
-        root = parse_sound(text, ElementTree.TreeBuilder(insert_comments=True, insert_pis=True))
-        if root is None:
-            return None
-        document = Element("document")
-        document.append(root)
-        return tuple(selector.matches(document) for selector in selectors)
+        document = parse_for_paths(text)
+        return None if document is None else tuple(path.matches(document) for path in selectors)
 
     result_type = T.StructType([T.StructField(name, TEXTS) for name in paths])
     return over_batches(select_xml, result_type)(content)
 
 
-class _Path:
+def parse_for_paths(text: str | None) -> Element | None:
+    """A node above the root of a sound document. Comments stay, as they separate text nodes."""
+    root = parse_sound(text, ElementTree.TreeBuilder(insert_comments=True, insert_pis=True))
+    if root is None:
+        return None
+    document = Element("document")
+    document.append(root)
+    return document
+
+
+class XmlPath:
     """An ElementTree path with the two XPath endings that ElementTree lacks."""
 
     def __init__(self, path: str, namespaces: Mapping[str, str]):
@@ -119,6 +125,7 @@ class _Path:
             raise DefinitionError(f"cannot use path {path!r}: {error}") from None
 
     def matches(self, document: Element) -> list[str]:
+        """The matches in the result of `parse_for_paths`."""
         found = list(dict.fromkeys(document.iterfind(self.elements, self.namespaces)))
         if self.attribute:
             return [e.get(self.attribute) for e in found if self.attribute in e.attrib]

@@ -122,8 +122,7 @@ class Target:
         commit = self._existing_commit()
         rows = rows.select(*map(quoted, _check_columns(self.path, commit, rows.schema)))
         if merge and commit.layers:
-            stored = [self._scan(commit, [layer]) for layer in commit.layers]
-            rows, commit = _overlay(commit, [*stored, rows]), replace(commit, layers={})
+            rows, commit = _written_over(commit, self.read(), rows), replace(commit, layers={})
         added = self._add_layer(rows)
         commit = replace(
             commit,
@@ -223,6 +222,16 @@ def _overlay(commit: _Commit, layers: list[DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)),
     )
-    if commit.key:
-        rows = latest(rows, commit.key, [*commit.version, "_layer"])
-    return rows.drop("_layer")
+    return latest(rows, commit.key, [*commit.version, "_layer"]).drop("_layer")
+
+
+def _written_over(commit: _Commit, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """`_overlay` for rows that were just made unique by key. A join reuses that shuffle."""
+    if not commit.key:
+        return stored.union(rows)
+    if commit.version:
+        return _overlay(commit, [stored, rows])
+    key = [quoted(name) for name in commit.key]
+    new = rows.select(*key, F.struct("*").alias("_new"))
+    pairs = new.join(stored.select(*key, F.struct("*").alias("_old")), commit.key, "full")
+    return pairs.select(F.coalesce("_new", "_old").alias("row")).select("row.*")

@@ -16,9 +16,9 @@ from gleanery.workspace import checkpoint_measuring
 # Each step is a Spark job. Listings that are still short after this many pages, because these are
 # tiny or empty, are followed to their end in one go instead.
 _SINGLE_STEPS = 8
-# Up to this many unfinished chains, a few request strings each, are sent to the tasks that scan
-# the archive. More are joined with a shuffle.
-_BROADCAST_CHAINS = 100_000
+# While the unfinished chains take no more than this, they are sent to the tasks that scan the
+# archive. Beyond it they are joined with a shuffle.
+_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _HEADER = ("response_id", "identifier", "datestamp", "setspec", "status")
 
@@ -40,39 +40,37 @@ def preview_listings(responses: DataFrame, limit: int) -> DataFrame:
     )
     pages, found = answers(_take(first_pages, limit)), []
     for _ in range(_SINGLE_STEPS):
-        pages, unfinished = checkpoint_measuring(pages, F.count("next_request"))
+        pages, size = checkpoint_measuring(pages, F.sum(F.octet_length(F.to_json("next"))))
         found.append(_numbered(page_records(pages)))
-        if not unfinished:
-            break
-        wanted = pages.where(F.col("next_request").isNotNull()).select(
-            *CALL,
-            F.col("next_request").alias("request"),
-            "first_response_id",
-            (F.col("entries_before") + F.size("entries")).alias("entries_before"),
-            F.array_append("asked", F.col("next_request")).alias("asked"),
-        )
-        if unfinished <= _BROADCAST_CHAINS:
-            wanted = F.broadcast(wanted)
-        attempts = lookup_join(responses.where(follows), wanted, REQUEST_KEY)
+        if not size:
+            return reduce(DataFrame.union, found)
+        unfinished = pages.where(F.col("next").isNotNull()).select("next.*")
+        if size <= _BROADCAST_BYTES:
+            unfinished = F.broadcast(unfinished)
+        attempts = lookup_join(responses.where(follows), unfinished, REQUEST_KEY)
         pages = latest(_take(attempts, limit), ["first_response_id"], ["response_id"])
-    else:
-        found.append(_remainder(responses, wanted, limit))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.union, found, _remainder(responses, unfinished, limit))
 
 
 def _take(attempts: DataFrame, limit: int) -> DataFrame:
-    """Parse pages, keep the entries that their chain still needs and say what it asks for next."""
+    """Parse pages and keep the entries that their chain needs. `next` is set if it needs more."""
     missing = (limit - F.col("entries_before")).cast("int")
     request = follow_up_request(F.col("verb"), F.col("token"))
     goes_on = (F.col("n_entries") < missing) & ~F.array_contains("asked", request)
+    next_step = F.struct(
+        *CALL,
+        request.alias("request"),
+        "first_response_id",
+        (F.col("entries_before") + F.col("n_entries")).alias("entries_before"),
+        F.array_append("asked", request).alias("asked"),
+    )
     return read_record_pages(attempts, with_content=False).select(
         *REQUEST_KEY,
         "response_id",
         "first_response_id",
         "entries_before",
-        "asked",
         F.slice("entries", 1, missing).alias("entries"),
-        F.when(goes_on, request).alias("next_request"),
+        F.when(goes_on, next_step).alias("next"),
     )
 
 

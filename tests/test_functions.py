@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError
-from gleanery.functions import datestamps, protocol, sets, text
+from gleanery.functions import datestamps, protocol, sets, sql, text
 from gleanery.functions.xml import check_document, select_paths
 from tests.support import pages, plain
 from tests.support.awkward import DATESTAMP_TEXTS
-from tests.support.frames import evaluate
+from tests.support.compare import rows_of
+from tests.support.frames import evaluate, frame
 
 
 def test_datestamps_are_read_alike_in_spark_and_in_python(spark):
@@ -110,3 +111,28 @@ def test_paths_select_text_attributes_and_elements(spark):
 def test_unusable_paths_are_refused_before_the_job_starts(spark, path):
     with pytest.raises(DefinitionError):
         select_paths(F.col("content"), {"matches": path})
+
+
+def test_xml_and_set_functions_in_sql(spark):
+    sql.register_functions(spark)
+    rows = [
+        (1, ["a"], pages.dc(title=["One", "Two"])),
+        (2, ["a", "b"], "<cut"),
+        (3, ["a", None], None),
+        (4, None, pages.dc()),
+    ]
+    frame(spark, "id int, sets array<string>, xml string", rows).createOrReplaceTempView("items")
+
+    def query(statement):
+        return rows_of(spark.sql(statement))
+
+    titles = f"xml_path(xml, '//t:title/text()', map('t', '{pages.DC}'))"
+    assert query(f"SELECT {titles} FROM items") == [(["One", "Two"],), (None,), (None,), ([],)]
+    assert query("SELECT xml_path('<a b=\"c\"/>', '/a/@b', map())") == [(["c"],)]
+    assert query("SELECT count(*) FILTER (WHERE is_document(xml)) FROM items") == [(2,)]
+    assert query("SELECT id FROM items WHERE sets_contain(sets, array('b', 'a'))") == [(2,)]
+    correlated = """
+        SELECT name, (SELECT count(*) FROM items WHERE sets_within(sets, array(wanted.name)))
+        FROM VALUES ('a'), ('a'), ('c') wanted(name)
+    """
+    assert sorted(query(correlated)) == [("a", 1), ("a", 1), ("c", 0)]
