@@ -12,7 +12,7 @@ Only a few short columns per page take part; bodies and entries are never shuffl
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, count, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleanery.functions.protocol import follow_up_request, is_follow_up
+from gleanery.operators.graphs import find_roots
 from gleanery.operators.pages import answers, page_records, read_record_pages
-from gleanery.operators.skew import by_weight, heavy_groups, lookup_join
+from gleanery.operators.skew import by_weight, heavy_groups, lookup_join, max_group_rows
 from gleanery.workspace import checkpoint, checkpoint_measuring, stage
 
 COMPLETE = "complete"
@@ -54,7 +55,7 @@ def follow_chains(pages: DataFrame) -> DataFrame:
       `page_id` is passed through if `pages` has it, and is the response_id otherwise.
 
     The pages of an ordinary call are walked in one task. Calls too large for that are followed
-    with joins, in a number of passes that is logarithmic in the length of their longest chain.
+    with joins, in a number of passes that is at most logarithmic in the length of a chain.
     """
     if "page_id" not in pages.columns:
         pages = pages.withColumn("page_id", F.col("response_id"))
@@ -194,43 +195,79 @@ def _walk_with_joins(links: DataFrame) -> DataFrame:
             F.col("response_id").alias("node"), "target", F.struct(*links.columns).alias("page")
         )
     )
-    steps = checkpoint(lookup_join(_reach_by_doubling(linked), linked, ["node"]))
-    ends = steps.groupBy("chain").agg(
-        F.min_by("page", "page_no").alias("first"),
-        F.max_by("page", "page_no").alias("last"),
-        F.bool_and(F.col("target").isNotNull()).alias("loops"),
+    placed = checkpoint(_placed_in_runs(linked))
+    runs = placed.groupBy("run").agg(
+        F.min_by("page", "depth").alias("first"),
+        F.max_by("page", "depth").alias("last"),
+        F.max_by("target", "depth").alias("target"),
+        F.count("*").alias("pages"),
+        F.sum("page.n_entries").alias("entries"),
     )
-    return lookup_join(steps, ends, ["chain"]).drop("chain", "node", "target")
+    runs = checkpoint(runs)
+    visits = _visits(runs)
+    ends = (
+        visits.join(runs, "run")
+        .groupBy("chain")
+        .agg(
+            F.min_by("first", "hops").alias("first"),
+            F.max_by("last", "hops").alias("last"),
+            F.bool_and(F.col("target").isNotNull()).alias("loops"),
+        )
+    )
+    return lookup_join(placed, lookup_join(visits, ends, ["chain"]), ["run"]).selectExpr(
+        "first",
+        "page",
+        "last",
+        "pages + depth + 1 AS page_no",
+        "entries + distance AS entries_before",
+        "loops",
+    )
+
+
+def _placed_in_runs(linked: DataFrame) -> DataFrame:
+    """Each page with its `run`, and the pages (`depth`) and entries (`distance`) before it there.
+
+    A run is a stretch of pages that can only be entered at its first, after which it is named.
+    Unless tokens are shared or loop, each chain is one run.
+    """
+    only_ways_in = (
+        linked.groupBy("target")
+        .agg(F.count("*"), F.min("node"), F.min("page.n_entries"))
+        .toDF("node", "ways_in", "parent", "parent_entries")
+        .where("ways_in = 1")
+    )
+    # Pages that follow each other were fetched soon after one another.
+    batch = F.floor(F.col("node") / max_group_rows(linked))
+    links = linked.select("node", batch.alias("batch")).join(only_ways_in, "node", "left")
+    places = find_roots(links, locality="batch", weight="parent_entries").dropna()
+    return linked.join(places.withColumnRenamed("root", "run"), "node")
+
 
+def _visits(runs: DataFrame) -> DataFrame:
+    """The runs of each `chain`, with the `hops`, `pages` and `entries` before their first visit.
+
+    A chain's first n runs and all jumps over n runs give its first 2n.
+    """
+    sums = ("hops", "pages", "entries")
 
-def _reach_by_doubling(linked: DataFrame) -> DataFrame:
-    """The pages of each chain: its first n pages and all jumps over n give its first 2n."""
-    reached = linked.where("page.is_first").selectExpr(
-        "node AS chain", "node", "1L AS page_no", "0L AS entries_before"
+    def extended(paths: DataFrame, jumps: DataFrame) -> DataFrame:
+        onward = jumps.selectExpr("chain AS run", "struct(*) AS jump")
+        added = (f"{name} + jump.{name} AS {name}" for name in sums)
+        return paths.join(onward, "run").selectExpr("chain", "jump.run", *added)
+
+    visits = runs.where("first.is_first").selectExpr(
+        "run AS chain", "run", *(f"0L AS {name}" for name in sums)
     )
-    jumps = linked.where(F.col("target").isNotNull()).select(
-        "node", "target", F.col("page.n_entries").alias("skipped")
+    jumps = runs.dropna(subset="target").selectExpr(
+        "run AS chain", "target AS run", "1L AS hops", "pages", "entries"
     )
-    stride = 1
-    while True:
-        further = reached.join(jumps, "node").select(
-            "chain",
-            F.col("target").alias("node"),
-            (F.col("page_no") + stride).alias("page_no"),
-            (F.col("entries_before") + F.col("skipped")).alias("entries_before"),
-        )
+    for doublings in count(1):
         first_visits = (
-            reached.unionByName(further)
-            .groupBy("chain", "node")
-            .agg(F.min("page_no").alias("page_no"), F.min("entries_before").alias("entries_before"))
-        )
-        reached, longest = checkpoint_measuring(first_visits, F.max("page_no"))
-        stride *= 2
-        if (longest or 0) < stride:
-            return reached
-        onward = jumps.toDF("target", "final", "also_skipped")
-        jumps = checkpoint(
-            jumps.join(onward, "target").selectExpr(
-                "node", "final AS target", "skipped + also_skipped AS skipped"
-            )
+            visits.union(extended(visits, jumps))
+            .groupBy("chain", "run")
+            .agg(*(F.min(name).alias(name) for name in sums))
         )
+        visits, most_hops = checkpoint_measuring(first_visits, F.max("hops"))
+        if (most_hops or 0) + 1 < 2**doublings:
+            return visits
+        jumps = checkpoint(extended(jumps, jumps))

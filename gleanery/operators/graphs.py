@@ -43,34 +43,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def find_roots(links: DataFrame, locality: str) -> DataFrame:
-    """For each bigint `node` and its `parent` or null: `node`, `root` and `depth`.
+def find_roots(links: DataFrame, locality: str, weight: str | None = None) -> DataFrame:
+    """For each bigint `node` and its `parent` or null: `node`, `root`, `depth` and `distance`.
 
-    Both are null for a node whose path runs into a cycle. Every parent must be a node too.
-    `locality` names a column that a node usually shares with its parent.
+    `distance` sums the column `weight`, if one is named, over the links up to the root. All three
+    are null for a node whose path runs into a cycle. Every parent must be a node too. `locality`
+    names a column that a node usually shares with its parent.
     """
+    is_root = F.col("parent").isNull()
+    length = F.when(is_root, 0).otherwise(F.col(weight) if weight else 0).cast("bigint")
     pointers = links.hint("rebalance", locality).select(
-        "node", F.coalesce("parent", "node"), F.col("parent").isNull()
+        "node", F.coalesce("parent", "node"), length, is_root
     )
-    schema = "node long, ancestor long, depth long, settled boolean, cyclic boolean"
+    schema = "node long, ancestor long, depth long, distance long, settled boolean, cyclic boolean"
     count_open = F.count_if(~F.col("settled"))
     state, unsettled = checkpoint_measuring(_per_chunk(pointers, _climb, schema), count_open)
-    # Each pass doubles the distance covered, and settles at least the open node nearest to each
+    # Each pass doubles the stretch covered, and settles at least the open node nearest to each
     # root. Once a pass settles nothing, only cycles are left.
     before = None
     while unsettled not in (0, before):
-        ahead = state.toDF("ancestor", "further", "distance", "reached", "loops")
-        jumped = lookup_join(state.where(~F.col("settled")), ahead, ["ancestor"]).select(
-            "node", "further", F.col("depth") + F.col("distance"), "reached", "loops"
+        ahead = state.selectExpr("node AS ancestor", "struct(*) AS ahead")
+        jumped = lookup_join(state.where(~F.col("settled")), ahead, ["ancestor"]).selectExpr(
+            "node",
+            "ahead.ancestor",
+            "depth + ahead.depth",
+            "distance + ahead.distance",
+            "ahead.settled",
+            "ahead.cyclic",
         )
         before = unsettled
         state, unsettled = checkpoint_measuring(state.where("settled").union(jumped), count_open)
     rooted = F.col("settled") & ~F.col("cyclic")
-    return state.select(
-        "node",
-        F.when(rooted, F.col("ancestor")).alias("root"),
-        F.when(rooted, F.col("depth")).alias("depth"),
-    )
+    found = F.struct(F.col("ancestor").alias("root"), "depth", "distance")
+    return state.select("node", F.when(rooted, found).alias("found")).select("node", "found.*")
 
 
 def _per_chunk(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
@@ -119,7 +124,9 @@ def _scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
-def _climb(node: np.ndarray, ancestor: np.ndarray, settled: np.ndarray) -> dict:
+def _climb(
+    node: np.ndarray, ancestor: np.ndarray, distance: np.ndarray, settled: np.ndarray
+) -> dict:
     """Follow parents by pointer doubling until they reach a root, leave the chunk or loop."""
     depth = (~settled).astype(np.int64)
     order = np.argsort(node)
@@ -128,8 +135,10 @@ def _climb(node: np.ndarray, ancestor: np.ndarray, settled: np.ndarray) -> dict:
     for _ in range(len(node).bit_length()):
         rows = np.flatnonzero(~settled & (row_of_ancestor >= 0))
         via = row_of_ancestor[rows]
-        depth[rows] += depth[via]
+        for sums in (depth, distance):
+            sums[rows] += sums[via]
         for values in (ancestor, settled, row_of_ancestor):
             values[rows] = values[via]
     cyclic = ~settled & (row_of_ancestor >= 0)
-    return dict(node=node, ancestor=ancestor, depth=depth, settled=settled | cyclic, cyclic=cyclic)
+    climbed = {"node": node, "ancestor": ancestor, "depth": depth, "distance": distance}
+    return climbed | {"settled": settled | cyclic, "cyclic": cyclic}

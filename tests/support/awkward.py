@@ -326,9 +326,11 @@ class _Maker(random.Random):
         return rows
 
     def tangled_pages(self, verb: str) -> list[dict]:
-        """Chains that merge, run into a loop from two sides, and lead to themselves."""
+        """Chains that merge once or often, enter a loop from two sides, or lead to themselves."""
         starts = {"A": "a", "B": "b", "C": "x", "D": "z", "E": "self"}
         follow_ups = {"a": "b", "b": "c", "c": None, "x": "y", "y": "z", "z": "x", "self": "self"}
+        starts |= {f"L{n}": f"l{n}" for n in range(5)}
+        follow_ups |= {f"l{n}": f"l{n + 1}" for n in range(5)}
         requests = {f"verb={verb}&set={s}&metadataPrefix=oai_dc": t for s, t in starts.items()}
         requests |= {f"verb={verb}&resumptionToken={s}": t for s, t in follow_ups.items()}
         fixed, rows = dict(call_id=77, repo="north", verb=verb, metadataprefix="oai_dc"), []
