@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.discovery import Discovery
-from gleanery.operators.imports import Importer
+from gleanery.operators.imports import ImportedTables, Importer
 from gleanery.operators.pages import (
     LOCATED_RECORD,
     distinct_responses,
@@ -23,18 +23,27 @@ from gleanery.workspace import Output
 
 
 def _importer(
-    spark: SparkSession, data_dir: str, metadataprefix: str, verbs: Sequence[str], output: Output
+    rows: DataFrame, data_dir: str, metadataprefix: str, verbs: Sequence[str], output: Output
 ) -> Importer:
-    responses = read_table(spark, data_dir, "discovery_responses")
+    responses = read_table(rows.sparkSession, data_dir, "discovery_responses")
     importer = Importer(Discovery(responses, verbs), {"metadataprefix": metadataprefix})
-    output.report("skipped_repositories", importer.problems())
+    output.report("skipped_repositories", importer.problems(expected=rows))
     return importer
 
 
-def _deliveries(spark: SparkSession, data_dir: str, metadataprefix: str) -> DataFrame:
+def _import_sets(
+    spark: SparkSession,
+    data_dir: str,
+    metadataprefix: str,
+    output: Output,
+    only: Sequence[str] | None = None,
+    without: Sequence[str] = (),
+) -> ImportedTables:
     feed = read_table(spark, data_dir, "record_feed")
-    in_format = feed.where(F.col("metadataprefix") == metadataprefix)
-    return distinct_deliveries(in_format, *RECORD_COLUMNS)
+    feed = feed.where(F.col("metadataprefix") == metadataprefix)
+    verbs = [LIST_FORMATS, LIST_SETS] if only is None else [LIST_FORMATS]
+    importer = _importer(feed, data_dir, metadataprefix, verbs, output)
+    return importer.sets(distinct_deliveries(feed, *RECORD_COLUMNS), only, without)
 
 
 def import_repository(
@@ -50,7 +59,7 @@ def import_repository(
     )
     records = page_records(read_record_pages(distinct_responses(listed))).select(*LOCATED_RECORD)
     output = Output(spark, "import_repository", out_dir)
-    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS], output)
+    importer = _importer(listed, data_dir, metadataprefix, [LIST_FORMATS], output)
     tables = importer.repositories(records)
     tables.register_function("repository_table")
     return tables.rows.drop("repo", "bucket")
@@ -64,10 +73,8 @@ def import_sets(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write a table for every declared set, readable as `set_table('<set>', '<repo>')`."""
-    records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets", out_dir)
-    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
-    tables = importer.sets(records).stored(output)
+    tables = _import_sets(spark, data_dir, metadataprefix, output).stored(output)
     tables.register_function("set_table")
     return tables.rows.drop("bucket")
 
@@ -81,10 +88,8 @@ def import_sets_limit_to(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Expose only `sets` through `set_table`, declared or not, and return each table's size."""
-    records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets_limit_to", out_dir)
-    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS], output)
-    tables = importer.sets(records, only=sets)
+    tables = _import_sets(spark, data_dir, metadataprefix, output, only=sets)
     tables.register_function("set_table")
     return tables.sizes()
 
@@ -98,9 +103,7 @@ def import_sets_except(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Expose all declared sets but `sets` through `set_table`, and return each table's size."""
-    records = _deliveries(spark, data_dir, metadataprefix)
     output = Output(spark, "import_sets_except", out_dir)
-    importer = _importer(spark, data_dir, metadataprefix, [LIST_FORMATS, LIST_SETS], output)
-    tables = importer.sets(records, without=sets)
+    tables = _import_sets(spark, data_dir, metadataprefix, output, without=sets)
     tables.register_function("set_table")
     return tables.sizes()

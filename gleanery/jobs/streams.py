@@ -36,7 +36,8 @@ def stream_records(
     records = read_table(spark, data_dir, "record_feed").select("feed_id", *RECORD_COLUMNS)
     for end in run_ends:
         windows = window_stream(spark, step, start, end)
-        catch_up(sinks.append_windows(windows, records, step, target, output.path("checkpoint")))
+        writer = sinks.append_windows(windows, records, step, target, output.path("checkpoint"))
+        catch_up(spark, writer)
     return target.read()
 
 

@@ -93,9 +93,13 @@ class Importer:
         self._format = given["metadataprefix"]
         self._repos = discovery.repos_offering(self._format)
 
-    def problems(self) -> DataFrame:
-        """Each `repo` that does not list the format or whose discovery failed, with `problem`."""
-        others = self._discovery.repos.join(self._repos, "repo", "left_anti")
+    def problems(self, expected: DataFrame) -> DataFrame:
+        """Each `repo` that does not list the format or whose discovery failed, with `problem`.
+
+        The repositories in `expected` are checked too, even if they were never asked.
+        """
+        repos = self._discovery.repos.union(expected.select("repo")).distinct()
+        others = repos.join(self._repos, "repo", "left_anti")
         unlisted = others.withColumn("problem", F.lit("format_not_listed"))
         return unlisted.unionByName(self._discovery.failures(), allowMissingColumns=True)
 

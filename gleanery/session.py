@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,3 +19,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. No result depends on the settings chosen here."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("gleanery").config(map=chosen).getOrCreate()
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Register or replace a Python data source, making `spark` this thread's active session.
+
+    Spark looks for a name clash in the active session, and refuses a name that another one has.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)

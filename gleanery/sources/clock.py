@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.datestamps import Moment, as_datetime, utc_now
 from gleanery.plans.windows import Period, Step
+from gleanery.session import register_source
 from gleanery.sources.options import checked_options, number_option
 
 CLOCK_OPTIONS = ("from", "until", "step", "lag")
@@ -68,7 +69,7 @@ def window_stream(
     spark: SparkSession, step: Step | str, start: Moment, end: Moment | None = None, lag: int = 0
 ) -> DataFrame:
     """A stream of the whole windows from `start`, each emitted once it is `lag` seconds past."""
-    spark.dataSource.register(WindowSource)
+    register_source(spark, WindowSource)
     options = {"step": str(step), "from": as_datetime(start).isoformat(), "lag": str(lag)}
     if end is not None:
         options["until"] = as_datetime(end).isoformat()

@@ -40,6 +40,7 @@ from gleanery.functions.protocol import TOKEN_ARGUMENT, request_text
 from gleanery.plans.selection import Scope, Selection
 from gleanery.plans.windows import Period, Step
 from gleanery.schema import EMPTY_RESULT_CODES, IDENTIFY, NODE_SCHEMA, NODE_TYPES
+from gleanery.session import register_source
 from gleanery.sources import options as opts
 from gleanery.sources.client import Client, SessionFactory
 from gleanery.sources.clock import WindowStreamReader
@@ -70,7 +71,7 @@ def register(spark: SparkSession, session_factory: SessionFactory = requests.Ses
     class ConfiguredSource(RepositorySource):
         new_session = staticmethod(session_factory)
 
-    spark.dataSource.register(ConfiguredSource)
+    register_source(spark, ConfiguredSource)
 
 
 class RepositorySource(ds.DataSource):

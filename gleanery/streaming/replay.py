@@ -8,10 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.storage import Folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process what has arrived and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process what has arrived and stop.
+
+    Adaptive execution does not size a stream's state partitions. Unless the session chooses their
+    number, the stream gets one per core instead of a fixed 200.
+    """
+    is_chosen = spark.conf.get(_PARTITIONS, None) is not None
+    if not is_chosen:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_PARTITIONS)
+    query.awaitTermination()
 
 
 def replay(
@@ -34,4 +48,4 @@ def replay(
     for number in range(deliveries):
         if files.has(f"pending/delivery={number}"):
             files.publish(f"pending/delivery={number}", f"landed/{number}")
-            catch_up(writer)
+            catch_up(spark, writer)

@@ -184,7 +184,8 @@ def test_an_imported_set_is_read_from_its_own_bucket(spark, run, awkward):
     assert table.columns == SIX_COLUMNS
     assert_same_rows(rows_of(table), expected)
     assert "PartitionFilters: [isnotnull(bucket" in executed_plan(table)
-    assert "format_not_listed" in {row.problem for row in read("skipped_repositories").collect()}
+    skipped = rows_of(read("skipped_repositories").select("repo", "problem"))
+    assert ("quiet", "format_not_listed") in skipped
 
 
 def test_an_imported_repository_is_queried_by_its_table_name(spark, run):

@@ -25,7 +25,7 @@ class Rig:
 
     def deliver(self, writer, *rows):
         frame(self.spark, self.table, rows).write.parquet(f"{self.folder}/in", mode="append")
-        catch_up(writer)
+        catch_up(self.spark, writer)
 
     def deliver_and_crash(self, writer, last_written: Target, *rows):
         """Fail the batch after all its writes, so that Spark runs it again on the next start."""
@@ -93,7 +93,7 @@ def test_a_page_counts_once_even_if_a_crash_comes_between_the_two_writes(spark,
 def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
     rig = Rig(spark, tmp_path, "record_feed")
     rig.deliver(sinks.append_new_changes(rig.stream, rig.target, rig.state), delivery(1, "a", 1))
-    catch_up(sinks.append_new_changes(rig.stream, rig.target, f"{rig.state}-new"))
+    catch_up(spark, sinks.append_new_changes(rig.stream, rig.target, f"{rig.state}-new"))
     assert rig.target.read().count() == 2
     assert not any(str(tmp_path) in label for label in rig.target.progress)
 
