@@ -32,7 +32,6 @@ _LINK_COLUMNS = (
     *CALL,
     "page_id",
     "response_id",
-    "metadataprefix",
     "request",
     "usable",
     "outcome",
@@ -49,8 +48,7 @@ def follow_chains(pages: DataFrame) -> DataFrame:
 
     `pages` are classified pages, attempts and copies included. A row has
 
-    - of the chain: `first_response_id`, `first_request`, `first_metadataprefix`, `declared_size`
-      and `end_state`;
+    - of the chain: `first_response_id`, `first_request`, `declared_size` and `end_state`;
     - of the page: `page_no`, `is_last`, `entries_before`, and the page's own short columns.
       `page_id` is passed through if `pages` has it, and is the response_id otherwise.
 
@@ -68,20 +66,16 @@ def follow_chains(pages: DataFrame) -> DataFrame:
     if is_heavy is not None:
         links = checkpoint(links)
     steps = by_weight(links, is_heavy, _walk_in_task, _walk_with_joins)
-    end_state = (
-        F.when(~F.col("last.usable"), "failed_page")
-        .when(F.col("last.token").isNull(), COMPLETE)
-        .when(F.col("loops"), "token_loop")
-        .otherwise("missing_page")
-    )
-    return steps.select(
-        F.col("first.response_id").alias("first_response_id"),
-        F.col("first.request").alias("first_request"),
-        F.col("first.metadataprefix").alias("first_metadataprefix"),
+    return steps.selectExpr(
+        "first.response_id AS first_response_id",
+        "first.request AS first_request",
         "first.declared_size",
-        end_state.alias("end_state"),
-        F.col("page_no").cast("int"),
-        (F.col("page.response_id") == F.col("last.response_id")).alias("is_last"),
+        f"""CASE WHEN NOT last.usable THEN 'failed_page'
+                 WHEN last.token IS NULL THEN '{COMPLETE}'
+                 WHEN loops THEN 'token_loop'
+                 ELSE 'missing_page' END AS end_state""",
+        "int(page_no) AS page_no",
+        "page.response_id = last.response_id AS is_last",
         "entries_before",
         *(f"page.{name}" for name in _LINK_COLUMNS if name != "declared_size"),
     )
@@ -89,16 +83,15 @@ def follow_chains(pages: DataFrame) -> DataFrame:
 
 def summarise_chains(steps: DataFrame) -> DataFrame:
     """One row per chain of `follow_chains`: how it ended, its size and what to request again."""
-    n_entries = F.col("entries_before") + F.col("n_entries")
-    return steps.where("is_last").select(
+    return steps.where("is_last").selectExpr(
         "first_response_id",
         *CALL,
         "end_state",
-        (F.col("page_no") - (~F.col("usable")).cast("bigint")).alias("n_pages"),
-        n_entries.alias("n_entries"),
+        "page_no - if(usable, 0L, 1L) AS n_pages",
+        "entries_before + n_entries AS n_entries",
         "declared_size",
-        (F.col("declared_size") - n_entries).alias("shortfall"),
-        F.when(F.col("end_state") != COMPLETE, F.col("first_request")).alias("restart_request"),
+        "declared_size - entries_before - n_entries AS shortfall",
+        f"if(end_state = '{COMPLETE}', NULL, first_request) AS restart_request",
     )
 
 
@@ -127,6 +120,7 @@ class Listings:
             F.monotonically_increasing_id().alias("page_id"),
             *(name for name in _LINK_COLUMNS if name != "page_id"),
             "verb",
+            "metadataprefix",
             "entries",
         )
         entries = page_records(pages, keep_empty=True).drop("raw_datestamp")

@@ -35,9 +35,8 @@ class Discovery:
     def __init__(self, responses: DataFrame, verbs: Sequence[str] = DISCOVERY_VERBS):
         self.verbs = tuple(verbs)
         self.repos = responses.select("repo").distinct()
-        asked = responses.where(F.col("verb").isin(*verbs)).withColumns(
-            {"call_id": F.lit(None).cast("bigint"), "metadataprefix": F.lit(None).cast("string")}
-        )
+        asked = responses.where(F.col("verb").isin(*verbs))
+        asked = asked.withColumn("call_id", F.lit(None).cast("bigint"))
         self._pages = checkpoint(read_discovery_pages(answers(asked)).drop("body"))
 
     def identity(self) -> DataFrame:

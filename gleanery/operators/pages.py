@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.datestamps import parse_datestamp
 from gleanery.functions.envelope import discovery_page, record_page
-from gleanery.functions.protocol import is_success
+from gleanery.functions.protocol import FIRST_ERROR_STATUS
 from gleanery.operators.ordering import latest, one_copy
 from gleanery.schema import EMPTY_RESULT_CODES, RECORD_COLUMNS, REQUEST_KEY
 
@@ -41,36 +41,31 @@ def read_discovery_pages(responses: DataFrame) -> DataFrame:
 
 
 def _delivered_body() -> Column:
-    return F.when(is_success(F.col("http_status")), F.col("body"))
+    return F.expr(f"if(http_status < {FIRST_ERROR_STATUS}, body, NULL)")
 
 
 def _classified(responses: DataFrame, parsed: Column) -> DataFrame:
-    page, status, usable = F.col("page"), F.col("http_status"), F.col("usable")
-    failures = F.filter(page.errors, lambda e: e.code.isNull() | ~e.code.isin(*EMPTY_RESULT_CODES))
-    outcome = (
-        F.when(status.isNull(), "transport_error")
-        .when(~is_success(status), "http_error")
-        .when(page.isNull(), "bad_xml")
-        .when(F.size(failures) > 0, "protocol_error")
-        .when(F.size(page.errors) > 0, "empty")
-        .otherwise("ok")
+    failures = f"filter(page.errors, e -> e.code IS NULL OR e.code NOT IN {EMPTY_RESULT_CODES})"
+    verdicts = responses.withColumn("page", parsed).selectExpr(
+        "*",
+        f"""CASE WHEN http_status IS NULL THEN 'transport_error'
+                 WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
+                 WHEN page IS NULL THEN 'bad_xml'
+                 WHEN size({failures}) > 0 THEN 'protocol_error'
+                 WHEN size(page.errors) > 0 THEN 'empty'
+                 ELSE 'ok' END AS outcome""",
+        f"get({failures} || page.errors, 0) AS error",
     )
-    error = F.get(F.concat(failures, page.errors), 0)
-    has_size = usable & page.list_size.rlike(r"\A[0-9]{1,18}\z")
-    return (
-        responses.withColumn("page", parsed)
-        .withColumns({"outcome": outcome, "error_code": error.code, "error_message": error.message})
-        .withColumn("usable", F.col("outcome").isin("ok", "empty"))
-        .withColumns(
-            {
-                "token": F.when(usable, page.token),
-                "declared_size": F.when(has_size, page.list_size).cast("bigint"),
-                "n_entries": F.when(usable, F.size(page.entries)).otherwise(0).cast("bigint"),
-                "entries": F.when(usable, page.entries),
-                "body": F.when(~usable, F.col("body")),
-            }
-        )
-        .drop("page")
+    return verdicts.withColumn("usable", F.expr("outcome IN ('ok', 'empty')")).selectExpr(
+        "* EXCEPT (page, error, body)",
+        "error.code AS error_code",
+        "error.message AS error_message",
+        "if(usable, page.token, NULL) AS token",
+        r"if(usable AND page.list_size RLIKE r'\A[0-9]{1,18}\z', bigint(page.list_size), NULL)"
+        " AS declared_size",
+        "if(usable, size(page.entries), 0L) AS n_entries",
+        "if(usable, page.entries, NULL) AS entries",
+        "if(usable, NULL, body) AS body",
     )
 
 
@@ -79,12 +74,9 @@ def page_entries(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a page without entries stays as one row whose `entry_no` is null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        pages.select("*", explode("entries").alias("index", "entry"))
-        .select("*", (F.col("index") + 1).alias("entry_no"), "entry.*")
-        .drop("entries", "index", "entry")
-    )
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    entries = pages.selectExpr("* EXCEPT (entries)", f"{explode}(entries) AS (index, entry)")
+    return entries.selectExpr("* EXCEPT (index, entry)", "index + 1 AS entry_no", "entry.*")
 
 
 def page_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -56,6 +56,6 @@ def lookup_join(
     partitioning of its own, so it can always be split. Whether `table` is small enough to
     broadcast instead is left to Spark's size check.
     """
-    packed = F.struct(*keys).alias("_key")
-    values = [name for name in table.columns if name not in keys]
-    return rows.select("*", packed).join(table.select(packed, *values), "_key", how).drop("_key")
+    packed = F.expr(f"struct({', '.join(keys)})")
+    values = table.withColumn("_key", packed).drop(*keys)
+    return rows.withColumn("_key", packed).join(values, "_key", how).drop("_key")
