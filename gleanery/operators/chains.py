@@ -135,6 +135,7 @@ class Listings:
 
 
 def _walk_in_task(links: DataFrame) -> DataFrame:
+    """Each page reached, with its chain's first and last. No call exceeds `max_group_rows`."""
     link = links.schema.toNullable()
     step = (
         T.StructType()
@@ -180,6 +181,7 @@ def _steps(links: pa.StructArray, call_sizes: list[int]) -> Iterator[tuple]:
 
 
 def _walk_with_joins(links: DataFrame) -> DataFrame:
+    """The same rows as `_walk_in_task`, for calls and chains of any size."""
     pages = checkpoint(answers(links))
     successors = pages.select(
         *CALL, F.col("request").alias("next_request"), F.col("response_id").alias("target")

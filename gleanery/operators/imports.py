@@ -25,7 +25,8 @@ from gleanery.workspace import Output, stage
 TABLE = ["repo", "table_name"]
 
 _COLUMNS = [binding.column_name for binding in IMPORT_BINDINGS]
-_BUCKET_OF = "int(pmod(xxhash64({}), 16))"
+# About as many buckets as a record has sets, so that a task writes files the size of its input.
+_BUCKET_OF = "int(pmod(xxhash64({}), 8))"
 _HAS_NAME = f"table_name = name AND bucket = {_BUCKET_OF.format('name')}"
 
 
