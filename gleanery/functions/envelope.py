@@ -39,6 +39,8 @@ _UTF16_STARTS = {
     b"<\x00": "utf-16-le",
     b"\x00<": "utf-16-be",
 }
+# The node that holds a payload's source text. No XML element can have this name.
+_PAYLOAD = "#payload"
 _START_TAG = re.compile(rb"""(<[^\s/>]+)(?:[^>"']++|"[^"]*"|'[^']*')*>""")
 
 
@@ -107,9 +109,8 @@ def _tree_without_payloads(text: str) -> Element | None:
     elements = [] if root is None else [(root, None)]
     for element, parent_name in elements:
         element.tag = local_name(element)
-        if (parent_name, element.tag) == ("record", "metadata"):
-            element.clear()
-        elements += [(child, element.tag) for child in element]
+        if (parent_name, element.tag) != ("record", "metadata"):
+            elements += [(child, element.tag) for child in element]
     return root
 
 
@@ -142,7 +143,7 @@ def _entries(listing: Element, verb: str) -> list[tuple]:
     if verb == LIST_IDENTIFIERS:
         return [_record(header, None) for header in listing.findall("header")]
     return [
-        _record(_last(record, "header"), _last(record, "metadata").findtext("*"))
+        _record(_last(record, "header"), _last(record, "metadata").findtext(_PAYLOAD))
         for record in listing.findall("record")
     ]
 
@@ -216,8 +217,8 @@ class _EnvelopeBuilder:
         self.payload_depth -= 1
         if self.payload_depth:
             return
-        self.tree.start("payload", {}).text = self._payload()
-        self.tree.end("payload")
+        self.tree.start(_PAYLOAD, {}).text = self._payload()
+        self.tree.end(_PAYLOAD)
         self.declared.clear()
         self._listen(self._start, self._end, self.tree.data, self.declared.__setitem__)
 

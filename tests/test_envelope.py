@@ -76,3 +76,9 @@ def test_a_byte_order_mark_and_very_deep_payloads_are_read(with_content):
 )
 def test_pages_that_are_not_sound(body, with_content):
     assert read_page(body, "ListRecords", with_content) is None
+
+
+def test_identity_facts_keep_the_text_of_elements_that_look_like_records():
+    fact = "<description><record><metadata><a>sample</a></metadata> record</record></description>"
+    page = read_page(pages.page("Identify", [fact]), "Identify")
+    assert page.entries == [("description", "sample record", None)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError
 from gleanery.functions import datestamps, protocol, sets, sql, text
+from gleanery.functions.arrow import is_first_in_batch
 from gleanery.functions.xml import check_document, select_paths
 from tests.support import pages, plain
 from tests.support.awkward import DATESTAMP_TEXTS
@@ -136,3 +137,10 @@ def test_xml_and_set_functions_in_sql(spark):
         FROM VALUES ('a'), ('a'), ('c') wanted(name)
     """
     assert sorted(query(correlated)) == [("a", 1), ("a", 1), ("c", 0)]
+
+
+def test_copies_of_a_hot_key_are_thinned_to_one_per_batch(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    rows = spark.range(1000, numPartitions=1).selectExpr("if(id = 555, 'rare', NULL) AS key")
+    thinned = rows.where(is_first_in_batch("key")).groupBy("key").count()
+    assert dict(rows_of(thinned)) == {None: 10, "rare": 1}
