@@ -2,7 +2,7 @@
 
 A job takes a session and the folder that holds those tables, and returns a DataFrame. Jobs that
 write tables or problem reports put them under `out_dir`, by default a new folder under
-`spark.checkpoint.dir`. No job changes its input.
+`workspace.output_root`. No job changes its input.
 
 A constant `<JOB>_SQL` states the result of that job, with its default arguments, in DuckDB SQL.
 """

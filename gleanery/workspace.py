@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
 
+OUTPUT_SETTING = "spark.gleanery.outputDir"
+
 log = logging.getLogger(__name__)
 
 
@@ -23,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise DefinitionError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gleanery-")
     if context.getCheckpointDir() is None:
@@ -36,6 +38,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where results go unless a job is told otherwise. Unlike the shared root, it must not expire.
+
+    It is the folder named by `spark.gleanery.outputDir`, or else the session's warehouse. A local
+    session without a checkpoint folder is taken for a trial, and gets a temporary one.
+    """
+    if root := spark.conf.get(OUTPUT_SETTING, None):
+        return root.rstrip("/")
+    if _is_local(spark) and not spark.conf.get("spark.checkpoint.dir", None):
+        return tempfile.mkdtemp(prefix="gleanery-output-")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gleanery-output"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the stored result."""
     shared_root(rows.sparkSession)
@@ -80,7 +99,7 @@ class Output:
     """The folder that receives the tables and problem reports of one run of a job."""
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
-        self.folder = (folder or new_folder(spark, job)).rstrip("/")
+        self.folder = (folder or f"{output_root(spark)}/{job}-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the table or report called `name` lies."""
