@@ -216,7 +216,7 @@ def _tiles() -> Column:
 
 def _bridges(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]:
     """Pairs of groups of one tile that have a link, as few as will connect them."""
-    groups, blocks = np.array(tile["group"]), np.asarray(tile["block"])
+    groups, blocks = np.asarray(tile["group"]).copy(), np.asarray(tile["block"])
     band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
     rows, columns = np.flatnonzero(blocks == high), np.flatnonzero(blocks == low)
     differ = np.less if low == high else np.not_equal
