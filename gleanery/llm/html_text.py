@@ -149,7 +149,7 @@ class _LineReader(HTMLParser):
         self.lines, self.blocks = [], [_Block("html")]
         self._block, self._open, self._depth = 0, [], Counter()
         self._text, self._link_chars, self._tags, self._hiding = [], 0, 0, 0
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<!", html)))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<! [", html)))
         # What is left of a tag or comment that the page's end cut off is no text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
