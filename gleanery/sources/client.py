@@ -8,8 +8,11 @@ that is present on the executors, such as a mounted secret:
 
 import json
 import logging
+import math
+import socket
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from time import monotonic, sleep
 from typing import NamedTuple
 from urllib.parse import quote, urljoin
@@ -17,7 +20,11 @@ from urllib.parse import quote, urljoin
 import requests
 
 from gleanery import __version__
-from gleanery.functions.protocol import FIRST_ERROR_STATUS
+from gleanery.errors import RepositoryError
+from gleanery.functions.datestamps import as_datetime
+from gleanery.functions.envelope import Page, read_page
+from gleanery.functions.protocol import FIRST_ERROR_STATUS, TOKEN_ARGUMENT, request_text
+from gleanery.schema import EMPTY_RESULT_CODES
 from gleanery.sources.options import Endpoint, checked_options
 
 log = logging.getLogger(__name__)
@@ -34,6 +41,7 @@ _HEADERS = {
     "User-Agent": f"gleanery/{__version__}",
 }
 _BUSY_STATUSES = (429, 500, 502, 503, 504)
+_RECONNECT_PAUSE_SECONDS = 0.25
 _LONGEST_PAUSE_SECONDS = 300
 _CHUNK_BYTES = 16 * 1024
 
@@ -52,7 +60,7 @@ class Attempt(NamedTuple):
     @classmethod
     def begin(cls, request: str, failure: str | None = None) -> "Attempt":
         """An attempt made now that has no answer, or none yet."""
-        return cls(request, datetime.now(timezone.utc).replace(tzinfo=None), failure=failure)
+        return cls(request, _now(), failure=failure)
 
 
 class Client:
@@ -72,35 +80,57 @@ class Client:
     def attempts(self, request: str) -> Iterator[Attempt]:
         """Try `request` until it succeeds or the retries are used up, yielding every attempt."""
         for retry_no in range(self._endpoint.retries + 1):
-            attempt, retry_after = self._attempt(request)
+            attempt, pause = self._attempt(request, backoff=2 ** min(retry_no, 16))
             yield attempt
             if attempt.failure is None:
                 return
             log.warning("attempt %d at %s failed: %s", retry_no + 1, self._host, attempt.failure)
-            if retry_no < self._endpoint.retries and attempt.http_status in _BUSY_STATUSES:
-                pause = int(retry_after) if retry_after.isdecimal() else 2**retry_no
+            if retry_no < self._endpoint.retries and pause:
                 sleep(min(pause, _LONGEST_PAUSE_SECONDS))
 
-    def _attempt(self, request: str) -> tuple[Attempt, str]:
-        attempt, retry_after, started = Attempt.begin(request), "", monotonic()
+    def pages(self, verb: str, request: str, with_content: bool = True) -> Iterator[Page]:
+        """Follow a listing to its end, or raise. A page is asked for only when it is needed."""
+        asked = set()
+        while request not in asked:
+            asked.add(request)
+            *_, answer = self.attempts(request)
+            page = read_page(answer.body, verb, with_content)
+            if page is None:
+                raise RepositoryError(f"{request}: {answer.failure or 'the XML is not sound'}")
+            for code, message in page.errors:
+                if code not in EMPTY_RESULT_CODES:
+                    raise RepositoryError(f"{request}: {code or 'error without code'}: {message}")
+                log.warning("%s: %s: %s", request, code, message)
+            yield page
+            if page.token is None:
+                return
+            request = request_text(verb, {TOKEN_ARGUMENT: page.token})
+        raise RepositoryError(f"{request}: the repository repeats this token")
+
+    def _attempt(self, request: str, backoff: int) -> tuple[Attempt, float]:
+        """One attempt, and the seconds to wait before another."""
+        attempt, pause, started = Attempt.begin(request), 0, monotonic()
         limit = self._endpoint.request_timeout
         try:
             response, body = self._post(request, started + limit if limit else None)
         except (requests.RequestException, ValueError) as error:
             # Only the kind of error is kept: its text may quote a proxy URL with a password.
             attempt = attempt._replace(failure=type(error).__name__)
+            pause = 0 if _has_waited(error) else backoff * _RECONNECT_PAUSE_SECONDS
         else:
             status, content_type = response.status_code, response.headers.get("Content-Type")
             attempt = attempt._replace(http_status=status, content_type=content_type)
             if status >= FIRST_ERROR_STATUS:
                 excerpt = body[:EXCERPT_BYTES].decode(errors="ignore")
                 attempt = attempt._replace(failure=f"HTTP {status}: {excerpt}")
-                retry_after = response.headers.get("Retry-After", "")
+                if status in _BUSY_STATUSES:
+                    asked = _asked_pause(response.headers.get("Retry-After", ""))
+                    pause = backoff if asked is None else asked
             else:
                 attempt = attempt._replace(body=body)
                 if content_type and not content_type.lower().startswith(XML_CONTENT_TYPES):
                     log.warning("%s answered with content type %s", self._host, content_type)
-        return attempt._replace(elapsed_ms=int(1000 * (monotonic() - started))), retry_after
+        return attempt._replace(elapsed_ms=int(1000 * (monotonic() - started))), pause
 
     def _post(self, request: str, deadline: float | None) -> tuple[requests.Response, bytes]:
         """Post, and post again on a redirect; `requests` would turn that into an empty GET."""
@@ -125,6 +155,28 @@ class Client:
             visited.append(target)
 
 
+def _has_waited(error: BaseException | None) -> bool:
+    """Whether a failure comes from a timeout or a name lookup, which do their own waiting."""
+    while error and not isinstance(error, (requests.Timeout, socket.gaierror)):
+        error = error.__cause__ or error.__context__
+    return error is not None
+
+
+def _asked_pause(retry_after: str) -> int | None:
+    """The seconds that a Retry-After header names, as a number or a date; None if it is junk."""
+    try:
+        if retry_after.isdecimal():
+            return int(retry_after)
+        wait = as_datetime(parsedate_to_datetime(retry_after)) - _now()
+    except (ValueError, OverflowError):
+        return None
+    return max(0, math.ceil(wait.total_seconds()))
+
+
+def _now() -> datetime:
+    return as_datetime(datetime.now(timezone.utc))
+
+
 def _seconds_left(deadline: float | None) -> float | None:
     if deadline is None:
         return None

@@ -7,14 +7,14 @@ Besides the endpoint and table options of `gleanery.sources.options` it takes:
                      parallel; without `from`, they start at the repository's earliest datestamp
     max_connections  the most tasks that share those windows (default 4)
     granularity      'day' for a repository that accepts no time of day in its bounds
-    max_records      a task asks for no further page once it has this many records
+    max_records      tables only: a task asks for no further page once it has this many records
     lag              streams only: seconds by which the offset stays behind now
-    pushdown         'true' to let SQL conditions narrow the request; see `_PushdownReader`
 
-A schema without `content` asks for headers only.
+A schema without `content` asks for headers only. A filter on the loaded DataFrame does not narrow
+the request: Spark 4.1 would keep a narrowed reader for later queries, which then miss rows. Use
+`SourceTable.scan` or the SQL function of `gleanery.sources.sql_scan` for that.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -27,7 +27,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gleanery.errors import DefinitionError, RepositoryError
+from gleanery.errors import DefinitionError
 from gleanery.functions.datestamps import (
     as_datetime,
     last_instant,
@@ -35,18 +35,16 @@ from gleanery.functions.datestamps import (
     read_datestamp,
     utc_now,
 )
-from gleanery.functions.envelope import Page, read_page
-from gleanery.functions.protocol import TOKEN_ARGUMENT, request_text
-from gleanery.plans.selection import Scope, Selection
+from gleanery.functions.envelope import Page
+from gleanery.functions.protocol import request_text
+from gleanery.plans.selection import Scope
 from gleanery.plans.windows import Period, Step
-from gleanery.schema import EMPTY_RESULT_CODES, IDENTIFY, NODE_SCHEMA, NODE_TYPES
+from gleanery.schema import IDENTIFY, NODE_SCHEMA, NODE_TYPES
 from gleanery.session import register_source
 from gleanery.sources import options as opts
 from gleanery.sources.client import Client, SessionFactory
 from gleanery.sources.clock import WindowStreamReader
 
-log = logging.getLogger(__name__)
-
 FORMAT = "oaipmh"
 READER_OPTIONS = (
     *opts.ENDPOINT_OPTIONS,
@@ -56,7 +54,6 @@ READER_OPTIONS = (
     "granularity",
     "max_records",
     "lag",
-    "pushdown",
 )
 
 _DEFAULT_CONNECTIONS = 4
@@ -92,8 +89,7 @@ class RepositorySource(ds.DataSource):
         return NODE_SCHEMA
 
     def reader(self, schema: StructType) -> ds.DataSourceReader:
-        reader = _PushdownReader if opts.flag_option(self.options, "pushdown") else _BatchReader
-        return reader(_Scan(self.options, schema, self.new_session))
+        return _BatchReader(_Scan(self.options, schema, self.new_session))
 
     def streamReader(self, schema: StructType) -> ds.DataSourceStreamReader:
         return _StreamReader(self.options, _Scan(self.options, schema, self.new_session))
@@ -165,23 +161,8 @@ class _Scan:
             yield [record for record in records if low <= (record["datestamp"] or low) < high]
 
     def _pages(self, session: requests.Session, verb: str, request: str) -> Iterator[Page]:
-        """Follow a listing to its end. The next page is asked for only when it is needed."""
-        client, asked = Client(session, self.endpoint, self.credentials), set()
-        while request not in asked:
-            asked.add(request)
-            *_, answer = client.attempts(request)
-            page = read_page(answer.body, verb, "content" in self.schema.names)
-            if page is None:
-                raise RepositoryError(f"{request}: {answer.failure or 'the XML is not sound'}")
-            for code, message in page.errors:
-                if code not in EMPTY_RESULT_CODES:
-                    raise RepositoryError(f"{request}: {code or 'error without code'}: {message}")
-                log.warning("%s: %s: %s", request, code, message)
-            yield page
-            if page.token is None:
-                return
-            request = request_text(verb, {TOKEN_ARGUMENT: page.token})
-        raise RepositoryError(f"{request}: the repository repeats this token")
+        client = Client(session, self.endpoint, self.credentials)
+        return client.pages(verb, request, "content" in self.schema.names)
 
 
 def _day_of(bound: str | None) -> str | None:
@@ -217,37 +198,10 @@ class _BatchReader(ds.DataSourceReader):
         return self.scan.read(partition.value)
 
 
-class _PushdownReader(_BatchReader):
-    """Narrows the request by the comparisons in a query; Spark still checks all of them.
-
-    It needs `spark.sql.python.filterPushdown.enabled`. Spark 4.1 keeps the narrowed reader for
-    later queries on the same loaded DataFrame, which then miss rows. So this is opt-in, and is
-    only for a DataFrame that is loaded for one query. `SourceTable.scan` is always safe.
-    """
-
-    _FIELDS = {
-        ("identifier", ds.EqualTo): "identifier",
-        ("metadataprefix", ds.EqualTo): "metadataprefix",
-        ("datestamp", ds.EqualTo): "at",
-        ("datestamp", ds.GreaterThanOrEqual): "since",
-        ("datestamp", ds.LessThanOrEqual): "until",
-        ("datestamp", ds.GreaterThan): "after",
-        ("datestamp", ds.LessThan): "before",
-    }
-
-    def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        conditions = {
-            field: condition.value
-            for condition in filters
-            for (column, kind), field in self._FIELDS.items()
-            if isinstance(condition, kind) and condition.attribute == (column,)
-        }
-        self.scan.scope = Selection(**conditions).narrow(self.scan.scope)
-        return filters
-
-
 class _StreamReader(WindowStreamReader):
     def __init__(self, options: Mapping[str, str], scan: _Scan):
+        if scan.max_records:
+            raise DefinitionError("a stream reads whole windows, so it cannot take 'max_records'")
         super().__init__(options)
         self.scan = scan
 

@@ -39,9 +39,6 @@ _ATTEMPTS = pa.schema(
 )
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 1_000
-# After this many requests in a row without any HTTP answer, a task stops waiting for that
-# repository and records its other requests as failed.
-_GIVE_UP_AFTER = 3
 
 
 @dataclass(frozen=True)
@@ -118,7 +115,7 @@ class _FetchTask:
     def _repository(
         self, session: http.Session, orders: Iterable[dict]
     ) -> Iterator[tuple[dict, Attempt]]:
-        client, obstacle, unanswered = None, None, 0
+        client = obstacle = None
         for order in orders:
             if client is None and obstacle is None:
                 try:
@@ -130,9 +127,6 @@ class _FetchTask:
                 continue
             for attempt in self._listing(client, order["verb"], order["request"]):
                 yield order, attempt
-            unanswered = unanswered + 1 if attempt.http_status is None else 0
-            if unanswered == _GIVE_UP_AFTER:
-                obstacle = "the repository is unreachable"
 
     def _listing(self, client: Client, verb: str, request: str) -> Iterator[Attempt]:
         asked = set()

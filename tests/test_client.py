@@ -1,7 +1,9 @@
 import base64
 import json
 import logging
+import socket
 import time
+from email.utils import formatdate
 from itertools import count
 
 import pytest
@@ -54,6 +56,20 @@ def test_a_busy_server_is_retried_after_the_pause_it_asks_for(fetch, pauses):
     assert network.sent("method") == ["POST"] * 3
 
 
+def test_a_pause_may_be_asked_for_as_a_date(fetch, pauses):
+    dates = [formatdate(time.time() + 100, usegmt=True), formatdate(0, usegmt=True), "soon"]
+    fetch({REQUEST: [*((503, {"Retry-After": date}, b"") for date in dates), b"<ok/>"]})
+    assert pauses == [pytest.approx(100, abs=5), 4]
+
+
+def test_a_refused_connection_is_retried_after_growing_pauses(fetch, pauses):
+    unknown_host = requests.ConnectionError()
+    unknown_host.__cause__ = socket.gaierror()
+    for error in (unknown_host, requests.Timeout(), requests.ConnectionError()):
+        fetch({REQUEST: error})
+    assert pauses == [0.25, 0.5, 1]
+
+
 @pytest.mark.parametrize(("option", "expected"), [(None, 4), ("0", 4), ("1", 2)])
 def test_retries_are_limited(fetch, option, expected):
     attempts, _ = fetch({REQUEST: requests.ConnectionError()}, connect_retry=option)
