@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.datestamps import Moment, moment_literal
 from gleanery.operators import catalog, links, profiles
 from gleanery.operators.discovery import Discovery
-from gleanery.operators.topics import TopicModel, topic_examples
+from gleanery.operators.topics import DEFAULT_FEATURES, TopicModel, topic_examples
 from gleanery.schema import DUBLIN_CORE, ITEM_KEY, LIST_SETS, RECORD_KEY
 from gleanery.sources.tables import read_table
 from gleanery.workspace import Output, checkpoint, checkpoint_measuring
@@ -110,6 +110,7 @@ def suggest_topic_sets(
     *,
     prefix: str = "topic:",
     train_before: Moment = "2024-04-01",
+    features: int = DEFAULT_FEATURES,
 ) -> DataFrame:
     """Suggest a topic set for records, learning from older ones that are in exactly one.
 
@@ -117,7 +118,7 @@ def suggest_topic_sets(
     """
     examples = checkpoint(topic_examples(read_table(spark, data_dir, "record_feed"), prefix))
     trains = F.col("known_set").isNotNull() & (F.col("datestamp") < moment_literal(train_before))
-    suggested = TopicModel.fit(examples.where(trains)).suggest(examples.where(~trains))
+    suggested = TopicModel.fit(examples.where(trains), features).suggest(examples.where(~trains))
     suggested, (right, held_out) = checkpoint_measuring(
         suggested.select(*ITEM_KEY, "known_set", "suggested_set", "confidence"),
         F.struct(F.count_if(F.col("known_set") == F.col("suggested_set")), F.count("known_set")),

@@ -13,16 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.errors import DefinitionError
 from gleanery.operators.catalog import DESCRIPTIVE_ELEMENTS
 from gleanery.operators.versions import live_dublin_core
 from gleanery.schema import ITEM_KEY
 
-# The model has one weight per topic and word bucket and is sent to every executor, so many topics
-# get fewer buckets each. These limits keep it within 128 MiB.
-_MAX_WEIGHTS = 2**24
-_MAX_BUCKETS = 2**16
-_MAX_TOPICS = 2**16
+DEFAULT_FEATURES = 2**16
 
 
 def topic_examples(feed: DataFrame, prefix: str) -> DataFrame:
@@ -44,19 +39,20 @@ class TopicModel:
     stages: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "TopicModel":
-        """Learn from those `topic_examples` that have a `known_set`."""
+    def fit(cls, examples: DataFrame, features: int = DEFAULT_FEATURES) -> "TopicModel":
+        """Learn from those `topic_examples` that have a `known_set`.
+
+        Words are hashed into `features` buckets, however many topics there are. The model has eight
+        bytes per topic and bucket, half a megabyte per topic by default, on every executor.
+        """
         labelled = examples.where(F.col("known_set").isNotNull())
         names = labelled.select("known_set").distinct().orderBy("known_set")
-        topics = [row.known_set for row in names.take(_MAX_TOPICS + 1)]
-        if len(topics) > _MAX_TOPICS:
-            raise DefinitionError(f"more than {_MAX_TOPICS} topic sets; choose a longer prefix")
+        topics = [row.known_set for row in names.collect()]
         if not topics:
             return cls(None)
-        buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(topics))
         numbered = StringIndexerModel.from_labels(topics, "known_set", "label").transform(labelled)
         stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
             NaiveBayes(smoothing=0.5),
             IndexToString(inputCol="prediction", outputCol="suggested_set", labels=topics),
         ]

@@ -10,7 +10,7 @@ import pytest
 
 from gleanery.jobs import catalog, planning, summaries
 from gleanery.operators.summaries import estimate_changed_items
-from gleanery.operators.topics import TopicModel
+from gleanery.operators.topics import DEFAULT_FEATURES, TopicModel
 from gleanery.plans.forecast import fit_weekly_rhythm
 from gleanery.plans.sizing import balanced_cuts
 from tests.support import plain
@@ -141,6 +141,12 @@ def test_known_topics_do_not_leak_into_suggestions(spark):
     assert [row.suggested_set for row in suggested.collect()] == ["sea", "land"]
 
 
+def test_the_features_do_not_depend_on_the_number_of_topics(spark):
+    training = [(f"topic {n}", [f"word {n}"]) for n in range(300)]
+    model = TopicModel.fit(frame(spark, "known_set string, words array<string>", training))
+    assert model.stages.stages[0].getNumFeatures() == DEFAULT_FEATURES
+
+
 def test_a_single_topic_is_suggested_with_certainty(spark):
     examples = frame(
         spark, "known_set string, words array<string>", [("sea", ["wave"]), (None, [])]
