@@ -1,7 +1,8 @@
-"""Backfills of the streaming jobs from stored tables.
+"""The streaming jobs, to be run on a schedule.
 
-Each passes a whole table through its stream in several batches, stopping and restarting from the
-checkpoint in between as a scheduled job does, and returns the rows read back from the target.
+Each catches up with what has arrived, stops, and returns the rows read back from its target. A run
+with the `out_dir` of an earlier one restarts from that checkpoint and takes only what is new. Files
+are read where they land, in batches of at most `batch_bytes`.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from gleanery.schema import RECORD_COLUMNS, RECORD_KEY
 from gleanery.sources.clock import window_stream
 from gleanery.sources.tables import read_table
 from gleanery.streaming import sinks
-from gleanery.streaming.replay import catch_up, replay
+from gleanery.streaming.running import BATCH_BYTES, catch_up, landed_files
 from gleanery.workspace import Output
 
 
@@ -47,15 +48,18 @@ WHERE datestamp >= '2024-01-01' AND datestamp < '2024-05-01'
 """
 
 
-def stream_harvest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_harvest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Keep a table at each record's latest delivery, with one commit per batch."""
     output = Output(spark, "stream_harvest", out_dir)
     target, rejects = Target(spark, output.path("records")), Target(spark, output.path("rejects"))
-    replay(
-        read_table(spark, data_dir, "record_feed"),
-        output.path("arrivals"),
-        lambda feed: sinks.upsert_records(feed, target, rejects, output.path("checkpoint")),
-    )
+    feed = landed_files(spark, data_dir, "record_feed", batch_bytes)
+    catch_up(spark, sinks.upsert_records(feed, target, rejects, output.path("checkpoint")))
     return target.read()
 
 
@@ -68,30 +72,32 @@ QUALIFY row_number() OVER (
 
 
 def stream_responses(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Parse raw pages as they land, appending their records once and quarantining bad pages."""
     output = Output(spark, "stream_responses", out_dir)
     target, bad = Target(spark, output.path("records")), Target(spark, output.path("quarantine"))
-    replay(
-        read_table(spark, data_dir, "responses"),
-        output.path("arrivals"),
-        lambda pages: sinks.append_page_records(pages, target, bad, output.path("checkpoint")),
-    )
+    pages = landed_files(spark, data_dir, "responses", batch_bytes)
+    catch_up(spark, sinks.append_page_records(pages, target, bad, output.path("checkpoint")))
     return target.read()
 
 
 def stream_distinct_changes(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Publish each change once, although overlapping harvests deliver it again and again."""
     output = Output(spark, "stream_distinct_changes", out_dir)
     target = Target(spark, output.path("changes"))
-    replay(
-        read_table(spark, data_dir, "record_feed").select(*RECORD_KEY, "datestamp", "status"),
-        output.path("arrivals"),
-        lambda feed: sinks.append_new_changes(feed, target, output.path("checkpoint")),
-    )
+    feed = landed_files(spark, data_dir, "record_feed", batch_bytes)
+    catch_up(spark, sinks.append_new_changes(feed, target, output.path("checkpoint")))
     return target.read()
 
 
@@ -102,17 +108,17 @@ WHERE identifier IS NOT NULL AND datestamp IS NOT NULL
 
 
 def stream_daily_changes(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep running counts of changes and deletions per repository and day, late ones included."""
     output = Output(spark, "stream_daily_changes", out_dir)
     target = Target(spark, output.path("counts"))
-    feed = read_table(spark, data_dir, "record_feed")
-    replay(
-        feed.select("repo", "datestamp", "status", "fetched_at"),
-        output.path("arrivals"),
-        lambda rows: sinks.update_daily_counts(rows, target, output.path("checkpoint")),
-    )
+    feed = landed_files(spark, data_dir, "record_feed", batch_bytes)
+    catch_up(spark, sinks.update_daily_counts(feed, target, output.path("checkpoint")))
     return target.read()
 
 

@@ -21,7 +21,8 @@ Window = tuple[datetime, datetime]
 class WindowStreamReader(DataSourceStreamReader):
     """Advances from the option `from` in whole windows of `step`, up to now or `until`.
 
-    `lag` holds the offset back by that many seconds, for records that are published late.
+    `lag` holds the offset back by that many seconds, for records that are published late. The
+    offset never goes back, even if a restart has an earlier `until` or a longer `lag`.
     """
 
     def __init__(self, options: Mapping[str, str]):
@@ -41,8 +42,13 @@ class WindowStreamReader(DataSourceStreamReader):
         return {"datestamp": self.reached.isoformat()}
 
     def windows(self, start: dict, end: dict) -> list[Window]:
-        """The windows between two offsets."""
-        return list(pairwise(Period(self.step, start["datestamp"], end["datestamp"]).bounds()))
+        """The windows of the batch between two offsets.
+
+        After a restart Spark plans the checkpoint's last batch before it asks for a new offset,
+        which is how the reader learns where the stream stands.
+        """
+        self.reached = as_datetime(end["datestamp"])
+        return list(pairwise(Period(self.step, start["datestamp"], self.reached).bounds()))
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         return [InputPartition(self.windows(start, end))]

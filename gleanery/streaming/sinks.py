@@ -1,22 +1,21 @@
 """Streams that write to targets exactly once.
 
 Each function returns a configured writer; the caller picks the trigger and starts it. None uses a
-watermark, because repositories deliver changes weeks late and none may be dropped. The two that
-remove duplicates therefore keep one small key per change or page for good, and should run with
-the RocksDB state store once those outgrow executor memory.
+watermark, because repositories deliver changes weeks late and none may be dropped. State is
+therefore kept for good, and goes to RocksDB on the executors' disks instead of their heap.
 """
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gleanery.functions.arrow import is_first_in_batch
 from gleanery.harvest.target import Target
 from gleanery.operators.pages import (
     LOCATED_RECORD,
     QUARANTINE_COLUMNS,
+    distinct_responses,
     page_records,
     read_record_pages,
 )
@@ -26,6 +25,12 @@ from gleanery.plans.windows import Period, Step
 from gleanery.schema import RECORD_COLUMNS, RECORD_KEY, VERSION_ORDER
 
 _CHANGE = (*RECORD_KEY, "datestamp", "status")
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _Writes = Iterable[tuple[Target, DataFrame]]
 
@@ -51,14 +56,22 @@ def upsert_records(
 def append_page_records(
     responses: DataFrame, target: Target, quarantine: Target, checkpoint_dir: str
 ) -> DataStreamWriter:
-    """Append the records of each new page to `target`, and unusable pages to `quarantine`."""
+    """Append the records of each new page to `target`, and unusable pages to `quarantine`.
+
+    The stream has no state. A page is new unless one of the two tables has its id, and only the
+    stored ids within the batch's range are read to find out.
+    """
 
     def split(pages: DataFrame) -> _Writes:
         yield target, page_records(pages).select(*LOCATED_RECORD)
         yield quarantine, pages.where(~F.col("usable")).select(*QUARANTINE_COLUMNS)
 
     def writes(batch: DataFrame) -> _Writes:
-        pages = read_record_pages(batch).persist()
+        first, last = batch.agg(F.min("response_id"), F.max("response_id")).first()
+        stored = target.read().select("response_id").union(quarantine.read().select("response_id"))
+        seen = stored.where(F.col("response_id").between(first, last)).distinct()
+        new = distinct_responses(batch.join(seen, "response_id", "left_anti"))
+        pages = read_record_pages(new).persist()
         try:
             yield from split(pages)
         finally:
@@ -66,18 +79,26 @@ def append_page_records(
 
     for table, rows in split(read_record_pages(responses)):
         table.ensure(rows.schema)
-    return _writer(_first_seen(responses, "response_id"), writes, checkpoint_dir)
+    return _writer(responses, writes, checkpoint_dir)
 
 
 def append_new_changes(feed: DataFrame, target: Target, checkpoint_dir: str) -> DataStreamWriter:
-    """Append each distinct (record, datestamp, status) to `target` when it is first seen."""
-    changes = _first_seen(feed.where(is_placeable()).select(*_CHANGE), *_CHANGE)
+    """Append each distinct (record, datestamp, status) to `target` when it is first seen.
+
+    A change is new if the first and the last batch that had it are the same. Unlike dropping
+    duplicates, this aggregation merges the copies of a hot change before the shuffle.
+    """
+    _keep_state_on_disk(feed.sparkSession)
+    timed = feed.where(is_placeable()).withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    changes = timed.groupBy(*_CHANGE).agg(is_new).where("is_new").drop("is_new")
     target.ensure(changes.schema)
-    return _writer(changes, lambda batch: [(target, batch)], checkpoint_dir)
+    return _writer(changes, lambda batch: [(target, batch)], checkpoint_dir).outputMode("update")
 
 
 def update_daily_counts(feed: DataFrame, target: Target, checkpoint_dir: str) -> DataStreamWriter:
     """Keep rows and tombstones per repository and day in `target`, writing only changed days."""
+    _keep_state_on_disk(feed.sparkSession)
     counts = (
         feed.where(F.col("datestamp").isNotNull())
         .groupBy("repo", F.col("datestamp").cast("date").alias("change_day"))
@@ -111,9 +132,10 @@ def append_windows(
     return _writer(windows, writes, checkpoint_dir)
 
 
-def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
-    """Drop duplicates. Spark would shuffle every copy to one task, so most are dropped before."""
-    return stream.where(is_first_in_batch(*key)).dropDuplicates(list(key))
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    for name, value in _STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def _writer(

@@ -4,12 +4,13 @@ import pytest
 
 from gleanery.functions.datestamps import utc_now
 from gleanery.harvest.target import Target
+from gleanery.jobs import streams
 from gleanery.sources.clock import WindowStreamReader
 from gleanery.sources.tables import TABLE_SCHEMAS
 from gleanery.streaming import sinks
-from gleanery.streaming.replay import catch_up
+from gleanery.streaming.running import catch_up
 from tests.support import pages
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import frame
 
 
@@ -102,3 +103,27 @@ def test_the_offset_stays_behind_now_by_the_lag():
     reader = WindowStreamReader({"from": "2024-01-01", "step": "1 day", "lag": str(3 * 86400)})
     reached = datetime.fromisoformat(reader.latestOffset()["datestamp"])
     assert (utc_now() - reached).days in (3, 4) and reached.hour == 0
+
+
+def test_the_offset_does_not_go_back_when_a_run_has_an_earlier_end(spark, awkward):
+    ends = ["2024-03-01", "2024-02-28", "2024-05-01"]
+    rows = streams.stream_records(spark, awkward.folder, run_ends=ends)
+    assert_same_rows(rows_of(rows), awkward.query(streams.STREAM_RECORDS_SQL)[1])
+
+
+def test_a_job_reads_files_in_place_in_bounded_batches_and_each_once(spark, tmp_path):
+    def run(*feed_ids):
+        for feed_id in feed_ids:
+            rows = frame(spark, "record_feed", [delivery(feed_id, "a", 1)]).coalesce(1)
+            rows.write.parquet(f"{tmp_path}/record_feed.parquet", mode="append")
+        options = {"batch_bytes": 1, "out_dir": f"{tmp_path}/out"}
+        return streams.stream_daily_changes(spark, str(tmp_path), **options).first().n_rows
+
+    assert [run(1, 2), run(), run(3)] == [2, 2, 3]
+    assert list(Target(spark, f"{tmp_path}/out/counts").progress.values()) == [2]
+
+
+def test_the_keys_of_published_changes_are_kept_off_the_heap(spark, tmp_path):
+    rig = Rig(spark.newSession(), tmp_path, "record_feed")
+    rig.deliver(sinks.append_new_changes(rig.stream, rig.target, rig.state), delivery(1, "a", 1))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state/offsets/0").read_text()
