@@ -25,7 +25,12 @@ _DOCUMENT_CHECK = T.StructType().add("is_document", "boolean").add("has_doctype"
 _PROLOG_WITH_DOCTYPE = re.compile(
     r"\N{BYTE ORDER MARK}?(?:\s|<\?(?:(?!\?>).)*\?>|<!--(?:(?!-->).)*-->)*<!DOCTYPE", re.DOTALL
 )
-_PATH = re.compile(r"(?P<elements>/.+?)(?:/(?P<text>text\(\))|/@(?P<attribute>[\w.:-]+))?")
+_NAME = r"(?:[^\W\d][\w.-]*:)?[^\W\d][\w.-]*"
+_CONDITION = rf"""\[(?:{_NAME}|@{_NAME}(?:!?=(?:'[^']*'|"[^"]*"))?)\]"""
+# ElementTree counts positions among the siblings of one name, so they may only follow a name.
+_STEP = rf"//?(?:\*|{_NAME}(?:\[(?:[1-9][0-9]*|last\(\))\])?)(?:{_CONDITION})*"
+_ENDING = rf"(?P<text>//?)text\(\)|/@(?P<attribute>{_NAME})"
+_PATH = re.compile(rf"(?P<elements>(?:{_STEP})+)(?:{_ENDING})?")
 _XML_NAMESPACE = "http://www.w3.org/XML/1998/namespace"
 
 
@@ -81,8 +86,10 @@ def select_paths(
 ) -> Column:
     """A struct with the list of matches of each named path; null unless `content` is sound.
 
-    A path starts with `/` or `//`, has the steps and predicates that ElementTree supports, and may
-    end in `/text()` or `/@attribute`; otherwise the matching elements are returned as XML.
+    A path is a series of steps `/name` or `//name`, where `*` is any name. A name may take a
+    position, `[2]` or `[last()]`, and any step the conditions `[child]`, `[@a]`, `[@a='x']` or
+    `[@a!='x']`. It may end in `/text()`, `//text()` or `/@attribute`; otherwise the matching
+    elements are returned as XML. Matches are in document order, and any other XPath is refused.
     `namespaces` binds the prefixes used in the paths, whatever prefixes the payload uses. The
     payload is parsed once for all paths.
     """
@@ -107,15 +114,17 @@ def parse_for_paths(text: str | None) -> Element | None:
 
 
 class XmlPath:
-    """An ElementTree path with the two XPath endings that ElementTree lacks."""
+    """An ElementTree path with the XPath endings that ElementTree lacks."""
 
     def __init__(self, path: str, namespaces: Mapping[str, str]):
         parts = _PATH.fullmatch(path)
         if parts is None:
-            raise DefinitionError(f"path {path!r} must start with '/' and name an element")
+            raise DefinitionError(f"path {path!r} is not in the supported subset of XPath")
         self.namespaces = {"xml": _XML_NAMESPACE, **namespaces}
         self.elements = "." + parts["elements"]
-        self.wants_text = parts["text"] is not None
+        self.text_step = parts["text"]
+        # Below elements that nest in each other, ElementTree finds matches out of order.
+        self.may_nest = any(s.startswith("//") for s in re.findall(_STEP, parts["elements"])[:-1])
         prefix, _, self.attribute = (parts["attribute"] or "").rpartition(":")
         try:
             if prefix:
@@ -126,12 +135,17 @@ class XmlPath:
 
     def matches(self, document: Element) -> list[str]:
         """The matches in the result of `parse_for_paths`."""
-        found = list(dict.fromkeys(document.iterfind(self.elements, self.namespaces)))
+        found = dict.fromkeys(document.iterfind(self.elements, self.namespaces))
+        if self.may_nest:
+            found = [element for element in document.iter() if element in found]
         if self.attribute:
             return [e.get(self.attribute) for e in found if self.attribute in e.attrib]
         elements = [element for element in found if isinstance(element.tag, str)]
-        if not self.wants_text:
+        if not self.text_step:
             return [_serialised(element) for element in elements]
+        if self.text_step == "//":
+            inner = (node for element in elements for node in element.iter())
+            elements = [node for node in inner if isinstance(node.tag, str)]
         if any(len(element) for element in elements):
             return list(filter(None, _text_nodes(document, set(elements))))
         return [element.text for element in elements if element.text]

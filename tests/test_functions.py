@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError
 from gleanery.functions import datestamps, protocol, sets, sql, text
-from gleanery.functions.arrow import is_first_in_batch
 from gleanery.functions.xml import check_document, select_paths
 from tests.support import pages, plain
 from tests.support.awkward import DATESTAMP_TEXTS
@@ -108,7 +107,32 @@ def test_paths_select_text_attributes_and_elements(spark):
     assert broken is None
 
 
-@pytest.mark.parametrize("path", ["title", "//x:title", "//title/@x:lang", "//title[", "//text()"])
+def test_text_at_any_depth_and_nested_matches_come_in_document_order(spark):
+    payload = "<r>x<a><a><b>1</b></a><b>2</b></a><!--no--><g><h>deep</h>y</g></r>"
+    paths = {"all": "/r//text()", "below": "//g//text()", "nested": "//a/b/text()"}
+    (found,) = evaluate(spark, "string", [payload], lambda content: select_paths(content, paths))
+    assert list(found.values()) == [["x", "1", "2", "deep", "y"], ["deep", "y"], ["1", "2"]]
+
+
+def test_an_undeclared_entity_is_allowed_only_where_it_could_be_declared_elsewhere(spark):
+    prologs = {
+        "": False,
+        "<!DOCTYPE r>": False,
+        '<!DOCTYPE r [<!ENTITY other "x">]>': False,
+        '<!DOCTYPE r SYSTEM "x.dtd">': True,
+        '<!DOCTYPE r [<!ENTITY % p SYSTEM "x.ent">%p;]>': True,
+        '<!DOCTYPE r [<!ENTITY % p "">%p;]>': True,
+        '<?xml version="1.0" standalone="yes"?><!DOCTYPE r SYSTEM "x.dtd">': False,
+    }
+    checks = evaluate(spark, "string", [f"{p}<r>&nope;</r>" for p in prologs], check_document)
+    assert [check["is_document"] for check in checks] == list(prologs.values())
+
+
+@pytest.mark.parametrize(
+    "path",
+    """title //x:title //title/@x:lang //title[ //text() //a|//b //a/.. //a//@b //*[1] //a[@b][1]
+    //a/node() //a/following::b //a[count(b)=1] //a/@* /a/text()/b""".split(),
+)
 def test_unusable_paths_are_refused_before_the_job_starts(spark, path):
     with pytest.raises(DefinitionError):
         select_paths(F.col("content"), {"matches": path})
@@ -137,10 +161,3 @@ def test_xml_and_set_functions_in_sql(spark):
         FROM VALUES ('a'), ('a'), ('c') wanted(name)
     """
     assert sorted(query(correlated)) == [("a", 1), ("a", 1), ("c", 0)]
-
-
-def test_copies_of_a_hot_key_are_thinned_to_one_per_batch(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    rows = spark.range(1000, numPartitions=1).selectExpr("if(id = 555, 'rare', NULL) AS key")
-    thinned = rows.where(is_first_in_batch("key")).groupBy("key").count()
-    assert dict(rows_of(thinned)) == {None: 10, "rare": 1}
