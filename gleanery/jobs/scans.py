@@ -19,6 +19,7 @@ from gleanery.operators.pages import (
     read_record_pages,
 )
 from gleanery.operators.preview import preview_listings
+from gleanery.operators.vanished import vanished_records
 from gleanery.plans.selection import Scope, Selection
 from gleanery.schema import (
     DUBLIN_CORE,
@@ -93,7 +94,8 @@ def scan_records(
 
 def scan_headers(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Read the headers of all complete header-only listings. Broken listings are reported."""
-    reader = ArchiveReader(_responses(spark, data_dir), Output(spark, "scan_headers", out_dir))
+    output = Output(spark, "scan_headers", out_dir)
+    reader = ArchiveReader(_responses(spark, data_dir), output, verb=LIST_IDENTIFIERS)
     return SourceTable(reader, Scope()).scan(["response_id", "entry_no", *HEADER_COLUMNS])
 
 
@@ -142,7 +144,7 @@ def audit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_records(spark: SparkSession, data_dir: str, *, limit: int = 15) -> DataFrame:
     """Preview every listing: take its first `limit` entries and leave its later pages unread."""
-    first = preview_listings(read_table(spark, data_dir, "responses"), limit)
+    first = preview_listings(_responses(spark, data_dir), limit)
     return first.select("first_response_id", "row_no", "response_id", "identifier", "datestamp")
 
 
@@ -190,3 +192,9 @@ def plan_header_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare header listings with the local table, to fetch only what is new or changed."""
     pages = read_record_pages(_responses(spark, data_dir, LIST_IDENTIFIERS), with_content=False)
     return sync_actions(page_records(pages), read_table(spark, data_dir, "local_records"))
+
+
+def find_vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each stored live record against the archive, to find deletions without a tombstone."""
+    stored = read_table(spark, data_dir, "local_records")
+    return vanished_records(stored, _responses(spark, data_dir))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from gleanery.functions.protocol import follow_up_request, is_follow_up
 from gleanery.operators.graphs import find_roots
-from gleanery.operators.pages import answers, page_records, read_record_pages
+from gleanery.operators.pages import answers, answers_to_parse, page_records, read_record_pages
 from gleanery.operators.skew import by_weight, heavy_groups, lookup_join, max_group_rows
 from gleanery.workspace import checkpoint, checkpoint_measuring, stage
 
@@ -30,7 +30,6 @@ CALL = ("repo", "call_id")
 
 _LINK_COLUMNS = (
     *CALL,
-    "page_id",
     "response_id",
     "request",
     "usable",
@@ -50,13 +49,10 @@ def follow_chains(pages: DataFrame) -> DataFrame:
 
     - of the chain: `first_response_id`, `first_request`, `declared_size` and `end_state`;
     - of the page: `page_no`, `is_last`, `entries_before`, and the page's own short columns.
-      `page_id` is passed through if `pages` has it, and is the response_id otherwise.
 
     The pages of an ordinary call are walked in one task. Calls too large for that are followed
     with joins, in a number of passes that is at most logarithmic in the length of a chain.
     """
-    if "page_id" not in pages.columns:
-        pages = pages.withColumn("page_id", F.col("response_id"))
     links = pages.select(
         *_LINK_COLUMNS,
         (~is_follow_up(F.col("request"))).alias("is_first"),
@@ -103,10 +99,11 @@ def broken_chains(steps: DataFrame) -> DataFrame:
 
 
 class Listings:
-    """The paged record listings in an archive, each page parsed once.
+    """The paged record listings in an archive. Only the answers are parsed, each of them once.
 
-    `steps` is the result of `follow_chains`, and `records` gives the entries on chosen steps.
-    `wanted` is a condition on those entries; the others are dropped before anything is stored.
+    `steps` is the result of `follow_chains`, `n_empty` counts those that matched no records, and
+    `records` gives the entries on chosen steps. `wanted` is a condition on those entries; the
+    others are dropped before anything is stored.
     """
 
     def __init__(
@@ -114,24 +111,20 @@ class Listings:
     ):
         wanted = F.lit(True) if wanted is None else wanted
         opens_page = F.col("entry_no").isNull() | (F.col("entry_no") == 1)
-        # Every physical row gets its own id. A chain picks one copy of a repeated response, so
-        # the join in `records` drops the other copies without a shuffle of its own.
-        pages = read_record_pages(responses, with_content).select(
-            F.monotonically_increasing_id().alias("page_id"),
-            *(name for name in _LINK_COLUMNS if name != "page_id"),
-            "verb",
-            "metadataprefix",
-            "entries",
+        pages = read_record_pages(answers_to_parse(responses), with_content).select(
+            *_LINK_COLUMNS, "verb", "metadataprefix", "entries"
         )
         entries = page_records(pages, keep_empty=True).drop("raw_datestamp")
         parsed = stage(entries.where(opens_page | wanted), "pages")
         self._entries = parsed.where(F.col("entry_no").isNotNull() & wanted)
-        self.steps = checkpoint(follow_chains(parsed.where(opens_page)))
+        self.steps, self.n_empty = checkpoint_measuring(
+            follow_chains(parsed.where(opens_page)), F.count_if(F.col("outcome") == "empty")
+        )
 
     def records(self, steps: DataFrame) -> DataFrame:
-        """The entries of the pages that `steps` names by `page_id`, with its other columns."""
-        entries = self._entries.drop(*(name for name in steps.columns if name != "page_id"))
-        return entries.join(steps, "page_id")
+        """The entries of the pages that `steps` names by `response_id`, with its other columns."""
+        entries = self._entries.drop(*(name for name in steps.columns if name != "response_id"))
+        return entries.join(steps, "response_id")
 
 
 def _walk_in_task(links: DataFrame) -> DataFrame:

@@ -24,6 +24,15 @@ def answers(attempts: DataFrame) -> DataFrame:
     return latest(attempts, REQUEST_KEY, ["response_id"])
 
 
+def answers_to_parse(responses: DataFrame) -> DataFrame:
+    """`answers` for raw pages. They are chosen by the short columns, and bodies move only by id.
+
+    So a request with very many attempts holds up no task, and nothing superseded is parsed.
+    """
+    last = responses.groupBy(*REQUEST_KEY).agg(F.max("response_id").alias("response_id"))
+    return distinct_responses(responses.join(last, "response_id", "left_semi"))
+
+
 def read_record_pages(responses: DataFrame, with_content: bool = True) -> DataFrame:
     """Parse and classify responses to the three record verbs, row by row and without a shuffle.
 

@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.protocol import follow_up_request, is_follow_up
-from gleanery.operators.chains import CALL, Listings
-from gleanery.operators.ordering import latest
-from gleanery.operators.pages import answers, page_records, read_record_pages
+from gleanery.operators.chains import CALL
+from gleanery.operators.pages import answers_to_parse, page_records, read_record_pages
 from gleanery.operators.skew import lookup_join
 from gleanery.schema import LISTING_VERBS, REQUEST_KEY
-from gleanery.workspace import checkpoint_measuring
+from gleanery.workspace import checkpoint_measuring, stage
 
-# Each step is a Spark job. Listings that are still short after this many pages, because these are
-# tiny or empty, are followed to their end in one go instead.
-_SINGLE_STEPS = 8
 # While the unfinished chains take no more than this, they are sent to the tasks that scan the
-# archive. Beyond it they are joined with a shuffle.
+# pages. Beyond it they are joined with a shuffle.
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
 _HEADER = ("response_id", "identifier", "datestamp", "setspec", "status")
@@ -27,33 +23,31 @@ def preview_listings(responses: DataFrame, limit: int) -> DataFrame:
     """The headers of each chain's first `limit` entries, with `first_response_id` and `row_no`.
 
     All chains advance together, one page per step. A chain asks for no further page once it has
-    enough entries, ends or breaks.
+    enough entries, ends or breaks. After the first step, the follow-up answers of the calls that
+    are still short are set aside, so that later steps do not scan the archive.
     """
     responses = responses.where(F.col("verb").isin(*LISTING_VERBS))
     follows = is_follow_up(F.col("request"))
-    first_pages = responses.where(~follows).withColumns(
+    first_pages = answers_to_parse(responses.where(~follows)).withColumns(
         {
             "first_response_id": F.col("response_id"),
             "entries_before": F.lit(0).cast("bigint"),
             "asked": F.array("request"),
         }
     )
-    pages, found = answers(_take(first_pages, limit)), []
-    for _ in range(_SINGLE_STEPS):
-        pages, size = checkpoint_measuring(pages, F.sum(F.octet_length(F.to_json("next"))))
-        found.append(_numbered(page_records(pages)))
-        if not size:
-            return reduce(DataFrame.union, found)
-        unfinished = pages.where(F.col("next").isNotNull()).select("next.*")
-        if size <= _BROADCAST_BYTES:
-            unfinished = F.broadcast(unfinished)
-        attempts = lookup_join(responses.where(follows), unfinished, REQUEST_KEY)
-        pages = latest(_take(attempts, limit), ["first_response_id"], ["response_id"])
-    return reduce(DataFrame.union, found, _remainder(responses, unfinished, limit))
+    records, unfinished = _step(first_pages, limit)
+    if unfinished is None:
+        return records
+    of_calls = lookup_join(responses.where(follows), unfinished, CALL, "left_semi")
+    follow_ups, found = stage(answers_to_parse(of_calls), "follow-ups"), [records]
+    while unfinished is not None:
+        records, unfinished = _step(lookup_join(follow_ups, unfinished, REQUEST_KEY), limit)
+        found.append(records)
+    return reduce(DataFrame.union, found)
 
 
-def _take(attempts: DataFrame, limit: int) -> DataFrame:
-    """Parse pages and keep the entries that their chain needs. `next` is set if it needs more."""
+def _step(pages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Parse one page per chain: the entries that it needs, and the next requests if any."""
     missing = (limit - F.col("entries_before")).cast("int")
     request = follow_up_request(F.col("verb"), F.col("token"))
     goes_on = (F.col("n_entries") < missing) & ~F.array_contains("asked", request)
@@ -64,27 +58,17 @@ def _take(attempts: DataFrame, limit: int) -> DataFrame:
         (F.col("entries_before") + F.col("n_entries")).alias("entries_before"),
         F.array_append("asked", request).alias("asked"),
     )
-    return read_record_pages(attempts, with_content=False).select(
-        *REQUEST_KEY,
+    taken = read_record_pages(pages, with_content=False).select(
         "response_id",
         "first_response_id",
         "entries_before",
         F.slice("entries", 1, missing).alias("entries"),
         F.when(goes_on, next_step).alias("next"),
     )
-
-
-def _remainder(responses: DataFrame, unfinished: DataFrame, limit: int) -> DataFrame:
-    of_calls = lookup_join(responses, unfinished, CALL, "left_semi")
-    listings = Listings(of_calls, with_content=False)
-    steps = (
-        listings.steps.where((F.col("page_no") > _SINGLE_STEPS) & (F.col("entries_before") < limit))
-        .join(unfinished, "first_response_id", "left_semi")
-        .select("page_id", "first_response_id", "entries_before")
-    )
-    return _numbered(listings.records(steps)).where(F.col("row_no") <= limit)
-
-
-def _numbered(records: DataFrame) -> DataFrame:
+    taken, size = checkpoint_measuring(taken, F.sum(F.octet_length(F.to_json("next"))))
     row_no = (F.col("entries_before") + F.col("entry_no")).cast("int")
-    return records.select("first_response_id", row_no.alias("row_no"), *_HEADER)
+    records = page_records(taken).select("first_response_id", row_no.alias("row_no"), *_HEADER)
+    if not size:
+        return records, None
+    unfinished = taken.where(F.col("next").isNotNull()).select("next.*")
+    return records, F.broadcast(unfinished) if size <= _BROADCAST_BYTES else unfinished

@@ -114,11 +114,12 @@ class Selection:
             ]
         )
 
-    def narrow(self, defaults: Scope) -> Scope:
+    def narrow(self, defaults: Scope, empty_set_lists: bool = False) -> Scope:
         """A table's default scope with this query's values in place of the table's.
 
         A value replaces its default instead of adding to it, so a query can reach records that
-        the bare table does not show.
+        the bare table does not show. Stored records, unlike a repository's, may have
+        `empty_set_lists`. Those are within any list and in no set, so `sets_within` names none.
         """
         lower = [as_datetime(m) for m in (self.at, self.since, self.after) if m is not None]
         upper = [as_datetime(m) for m in (self.at, self.until, self.before) if m is not None]
@@ -128,14 +129,16 @@ class Selection:
             metadataprefix=self.metadataprefix or defaults.metadataprefix,
             since=protocol_text(max(lower)) if lower else defaults.since,
             until=protocol_text(min(upper)) if upper else defaults.until,
-            setspec=self._one_set(defaults.setspec),
+            setspec=self._one_set(defaults.setspec, empty_set_lists),
         )
 
-    def _one_set(self, default: str | None) -> str | None:
+    def _one_set(self, default: str | None, empty_set_lists: bool) -> str | None:
         lists = [names for names in (self.sets_within, self.sets_all, self.sets_any) if names]
         if not lists:
             return default
-        shortest = min(lists, key=len)
+        if empty_set_lists and self.sets_within:
+            del lists[0]
+        shortest = min(lists, key=len, default=[None])
         if len(shortest) > 1:
             log.warning(SEVERAL_SETS)
             return None

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import RepositoryError
 from gleanery.functions.protocol import is_follow_up
-from gleanery.operators.chains import COMPLETE, Listings, broken_chains
+from gleanery.operators.chains import CALL, COMPLETE, Listings, broken_chains
+from gleanery.operators.ordering import number_across_tasks
 from gleanery.operators.pages import LOCATED_RECORD, answers, page_records, read_record_pages
+from gleanery.operators.skew import lookup_join
 from gleanery.plans.selection import Scope
-from gleanery.schema import GET_RECORD, LISTING_VERBS
-from gleanery.workspace import Output, checkpoint_measuring
+from gleanery.schema import GET_RECORD, LIST_RECORDS, LISTING_VERBS
+from gleanery.workspace import Output, checkpoint_measuring, stage, stage_measuring
 
 log = logging.getLogger(__name__)
 
+_CALLS_GROWTH = 8
+
 
 class PageSource(Protocol):
     """Answers a table of requests with rows in the layout of the responses table."""
@@ -40,41 +45,57 @@ class ArchivedPages:
         return archived.join(requests, ["repo", "request"], "left_semi")
 
     def listings(self, requests: DataFrame) -> DataFrame:
-        """The pages of the range of calls that asked. Unlike a join, a range reaches the scan."""
-        first, last = requests.agg(F.min("call_id"), F.max("call_id")).first()
-        of_calls = F.col("call_id").between(first, last)
-        return self.responses.where(of_calls & F.col("verb").isin(*LISTING_VERBS))
+        """The pages of the calls that asked. Their range reaches the scan, unlike the join."""
+        calls, (first, last) = stage_measuring(
+            requests.select("call_id").distinct(), "calls", F.expr("(min(call_id), max(call_id))")
+        )
+        in_range = F.col("call_id").between(first, last) & F.col("verb").isin(*LISTING_VERBS)
+        return self.responses.where(in_range).join(calls, "call_id", "left_semi")
 
 
 @dataclass(frozen=True)
 class ArchiveReader:
     """Reads records from `responses`, with the `response_id` and `entry_no` of each.
 
-    A listing that is not complete contributes no rows, because part of a list would pass for the
-    whole. Such failures are written to `output` and logged as errors; `strict` raises them too.
+    The listings of `verb` are read, whichever columns a scan wants. One that is not complete
+    contributes no rows, because part of a list would pass for the whole. Such failures are written
+    to `output` and logged as errors; `strict` raises them too.
     """
 
     responses: DataFrame
     output: Output
     strict: bool = False
+    verb: str = LIST_RECORDS
 
     def read(self, scope: Scope, with_content: bool = True, limit: int | None = None) -> DataFrame:
         """The records within `scope`; in all formats if it names none.
 
-        The archive answers like a repository: without content, from its header listings.
+        Without content, no payload is cut out. With a `limit`, more and more harvest calls are
+        read until they have that many records, and the pages of the others stay unparsed.
         """
         if scope.identifier is not None:
             return self.records(scope)
-        responses = self.responses.where(F.col("verb") == scope.verb(with_content))
+        responses = self.responses.where(F.col("verb") == self.verb)
+        if scope.metadataprefix is None and limit is None:
+            return self._listed(responses, scope, with_content)
+        follows = is_follow_up(F.col("request"))
         if scope.metadataprefix is not None:
-            in_format = F.col("metadataprefix") == scope.metadataprefix
-            responses = responses.where(in_format | is_follow_up(F.col("request")))
-        listings = Listings(responses, with_content, scope.covers())
-        self._report("broken_chains", broken_chains(listings.steps))
-        if empty := listings.steps.where(F.col("outcome") == "empty").count():
-            log.warning("%d requests matched no records", empty)
-        complete = listings.steps.where(F.col("end_state") == COMPLETE)
-        return listings.records(complete.select("page_id").distinct()).select(*LOCATED_RECORD)
+            responses = responses.where(follows | (F.col("metadataprefix") == scope.metadataprefix))
+        calls = responses.where(~follows).select(*CALL).distinct()
+
+        def records_of(some_calls: DataFrame) -> DataFrame:
+            pages = lookup_join(responses, stage(some_calls, "calls"), CALL, "left_semi")
+            return self._listed(pages, scope, with_content)
+
+        if limit is None:
+            return records_of(calls)
+        calls = number_across_tasks(calls, [], CALL)
+        n_calls, done, found = calls.count(), 0, []
+        while not found or (limit > 0 and done < n_calls):
+            first, done = done + 1, _CALLS_GROWTH * done + 1
+            found.append(records_of(calls.where(F.col("position").between(first, done))))
+            limit -= found[-1].count()
+        return reduce(DataFrame.union, found)
 
     def records(self, *scopes: Scope) -> DataFrame:
         """The single records that `scopes` name. Only the pages that answer them are parsed."""
@@ -101,6 +122,14 @@ class ArchiveReader:
         records = page_records(pages).where(F.col("identifier") == asked_for[F.col("request")])
         return records.select(*LOCATED_RECORD)
 
+    def _listed(self, responses: DataFrame, scope: Scope, with_content: bool) -> DataFrame:
+        listings = Listings(responses, with_content, scope.covers())
+        self._report("broken_chains", broken_chains(listings.steps))
+        if listings.n_empty:
+            log.warning("%d requests matched no records", listings.n_empty)
+        complete = listings.steps.where(F.col("end_state") == COMPLETE)
+        return listings.records(complete.select("response_id").distinct()).select(*LOCATED_RECORD)
+
     def _report(self, name: str, problems: DataFrame) -> None:
         if self.output.report(name, problems, logging.ERROR) and self.strict:
             raise RepositoryError(f"the scan is incomplete, see {self.output.path(name)}")

@@ -51,8 +51,8 @@ class SourceTable:
         """The rows that meet `conditions`, which are the arguments of `Selection`.
 
         The conditions narrow the request and are then checked exactly. If none of `columns` shows
-        the content, only headers are requested. With a `limit`, no page is requested beyond those
-        needed, unless a condition could still reject rows.
+        the content, a live repository is asked only for headers. With a `limit`, reading stops when
+        there are enough rows, unless a condition could still reject some.
         """
         selection = Selection(**conditions)
         nodes = {node: node for node in NODE_TYPES}
@@ -60,7 +60,7 @@ class SourceTable:
             nodes = {binding.column_name: binding.node for binding in self.bindings}
         with_content = any(nodes.get(name) == "content" for name in columns or nodes)
         keeps_all = conditions.keys() <= {"metadataprefix"}
-        scope = selection.narrow(self.defaults)
+        scope = selection.narrow(self.defaults, isinstance(self.reader, _StoredReader))
         rows = self.reader.read(scope, with_content, limit if keeps_all else None)
         rows = rows.where(selection.condition())
         if self.bindings is not None:
@@ -112,10 +112,16 @@ def archive_table(
     output: Output | None = None,
     strict: bool = False,
 ) -> SourceTable:
-    """A table over archived pages of one repository (option `repo`) or of all of them."""
+    """A table over archived pages of one repository (option `repo`) or of all of them.
+
+    It shows the header listings if its `bindings` leave out the content, else the record listings.
+    """
     responses, scope = _within_options(responses, options)
     output = output or Output(responses.sparkSession, "scan")
-    return SourceTable(ArchiveReader(responses, output, strict), scope, bindings)
+    bindings = None if bindings is None else checked_bindings(bindings)
+    has_content = bindings is None or any(binding.node == "content" for binding in bindings)
+    reader = ArchiveReader(responses, output, strict, Scope().verb(has_content))
+    return SourceTable(reader, scope, bindings)
 
 
 def stored_table(

@@ -90,6 +90,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
+def stage_measuring(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Stage `rows` and evaluate one aggregate over them in the same pass."""
+    observation = Observation()
+    stored = stage(rows.observe(observation, aggregate.alias("value")), label)
+    return stored, observation.get["value"]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select().to(schema.toNullable()).where(F.lit(False))
