@@ -1,6 +1,7 @@
 """Importing repositories and their sets as tables with six standard columns.
 
-Each job defines a SQL table function for its tables, and reports the repositories left out.
+Each job defines the SQL table function named by `function` for its tables, so several imports can
+be used side by side, and reports the repositories left out.
 """
 
 from collections.abc import Sequence
@@ -18,8 +19,8 @@ from gleanery.operators.pages import (
 )
 from gleanery.operators.versions import distinct_deliveries
 from gleanery.schema import DUBLIN_CORE, LIST_FORMATS, LIST_RECORDS, LIST_SETS, MARC, RECORD_COLUMNS
-from gleanery.sources.tables import read_table
-from gleanery.workspace import Output
+from gleanery.sources.tables import read_for_parsing, read_table
+from gleanery.workspace import Output, stage
 
 
 def _importer(
@@ -51,18 +52,23 @@ def import_repository(
     data_dir: str,
     *,
     metadataprefix: str = DUBLIN_CORE,
+    function: str = "repository_table",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Expose each repository's archived records as `repository_table('<repo>_repository')`."""
-    listed = read_table(spark, data_dir, "responses").where(
+    """Store each repository's archived records, readable as `<function>('<repo>_repository')`.
+
+    Only the pages of imported repositories are parsed, and only once: queries read what is stored.
+    """
+    listed = read_for_parsing(spark, data_dir, "responses").where(
         (F.col("verb") == LIST_RECORDS) & (F.col("metadataprefix") == metadataprefix)
     )
-    records = page_records(read_record_pages(distinct_responses(listed))).select(*LOCATED_RECORD)
     output = Output(spark, "import_repository", out_dir)
     importer = _importer(listed, data_dir, metadataprefix, [LIST_FORMATS], output)
-    tables = importer.repositories(records)
-    tables.register_function("repository_table")
-    return tables.rows.drop("repo", "bucket")
+    pages = distinct_responses(listed.join(importer.repository_names(), "repo", "left_semi"))
+    records = stage(page_records(read_record_pages(pages)).select(*LOCATED_RECORD), "records")
+    tables = importer.repositories(records).stored(output)
+    tables.register_function(function)
+    return tables.rows.drop("repo")
 
 
 def import_sets(
@@ -70,13 +76,14 @@ def import_sets(
     data_dir: str,
     *,
     metadataprefix: str = DUBLIN_CORE,
+    function: str = "set_table",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write a table for every declared set, readable as `set_table('<set>', '<repo>')`."""
+    """Write a table for every declared set, readable as `<function>('<set>', '<repo>')`."""
     output = Output(spark, "import_sets", out_dir)
     tables = _import_sets(spark, data_dir, metadataprefix, output).stored(output)
-    tables.register_function("set_table")
-    return tables.rows.drop("bucket")
+    tables.register_function(function)
+    return tables.rows
 
 
 def import_sets_limit_to(
@@ -85,12 +92,13 @@ def import_sets_limit_to(
     *,
     sets: Sequence[str] = ("type:book", "open_access", "no_such_set"),
     metadataprefix: str = DUBLIN_CORE,
+    function: str = "listed_set_table",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Expose only `sets` through `set_table`, declared or not, and return each table's size."""
+    """Expose only `sets` through `function`, declared or not, and return each table's size."""
     output = Output(spark, "import_sets_limit_to", out_dir)
     tables = _import_sets(spark, data_dir, metadataprefix, output, only=sets)
-    tables.register_function("set_table")
+    tables.register_function(function)
     return tables.sizes()
 
 
@@ -100,10 +108,11 @@ def import_sets_except(
     *,
     sets: Sequence[str] = ("type", "type:book", "open_access"),
     metadataprefix: str = MARC,
+    function: str = "other_set_table",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Expose all declared sets but `sets` through `set_table`, and return each table's size."""
+    """Expose all declared sets but `sets` through `function`, and return each table's size."""
     output = Output(spark, "import_sets_except", out_dir)
     tables = _import_sets(spark, data_dir, metadataprefix, output, without=sets)
-    tables.register_function("set_table")
+    tables.register_function(function)
     return tables.sizes()

@@ -25,17 +25,11 @@ from gleanery.workspace import Output, stage
 TABLE = ["repo", "table_name"]
 
 _COLUMNS = [binding.column_name for binding in IMPORT_BINDINGS]
-# About as many buckets as a record has sets, so that a task writes files the size of its input.
-_BUCKET_OF = "int(pmod(xxhash64({}), 8))"
-_HAS_NAME = f"table_name = name AND bucket = {_BUCKET_OF.format('name')}"
 
 
 @dataclass(frozen=True)
 class ImportedTables:
-    """`names` has a `repo` and `table_name` per table, and `rows` the rows of all of them.
-
-    Every row also has the `bucket` of its table's name, by which stored tables are partitioned.
-    """
+    """`names` has a `repo` and `table_name` per table, and `rows` the rows of all of them."""
 
     names: DataFrame
     rows: DataFrame
@@ -43,7 +37,7 @@ class ImportedTables:
     def table(self, name: str, repo: str | None = None) -> DataFrame:
         """The six columns of the table `name`, from one repository or from all that have it."""
         rows = self.rows if repo is None else self.rows.where(F.col("repo") == repo)
-        return rows.withColumn("name", F.lit(name)).where(_HAS_NAME).select(*_COLUMNS)
+        return rows.where(F.col("table_name") == name).select(*_COLUMNS)
 
     def create_view(self, name: str, repo: str | None = None, view: str | None = None) -> None:
         """Make one table a temporary view, by default under its own name."""
@@ -58,7 +52,7 @@ class ImportedTables:
                 name STRING, repository STRING DEFAULT NULL
             ) RETURNS TABLE RETURN
             SELECT {", ".join(_COLUMNS)} FROM {function}_rows
-            WHERE {_HAS_NAME} AND (repository IS NULL OR repo = repository)
+            WHERE table_name = name AND (repository IS NULL OR repo = repository)
             """
         )
 
@@ -72,13 +66,12 @@ class ImportedTables:
     def stored(self, output: Output) -> "ImportedTables":
         """The same tables, written to `output` so that reading one of them skips the others.
 
-        A folder per set would mean millions of tiny files. Instead, each task sorts its rows by
-        table into a few bucket folders. A reader opens one bucket, where Parquet's statistics lead
-        it to its rows. The rows are not shuffled by table, so a large set holds up no task.
+        A folder per set would mean millions of tiny files. Instead, the rows are range-sorted by
+        table, so that Parquet's statistics lead a reader to the few files that hold it. The columns
+        that tell where a row came from are part of the order, which spreads a large table.
         """
-        clustered = self.rows.sortWithinPartitions("bucket", "table_name", "repo")
-        rows = output.table("rows", clustered, partition_by="bucket")
-        return ImportedTables(output.table("names", self.names), rows)
+        rows = self.rows.orderBy("table_name", *self.rows.drop("table_name", *_COLUMNS).columns)
+        return ImportedTables(output.table("names", self.names), output.table("rows", rows))
 
 
 class Importer:
@@ -154,6 +147,4 @@ class Importer:
     def _tables(self, names: DataFrame, records: DataFrame, on: list[str]) -> ImportedTables:
         origin = [name for name in records.columns if name not in (*RECORD_COLUMNS, *TABLE)]
         rows = lookup_join(records.where(F.col("metadataprefix") == self._format), names, on)
-        bound = bind_columns(rows, IMPORT_BINDINGS, keep=[*TABLE, *origin])
-        bucket = F.expr(_BUCKET_OF.format("table_name"))
-        return ImportedTables(names, bound.withColumn("bucket", bucket))
+        return ImportedTables(names, bind_columns(rows, IMPORT_BINDINGS, keep=[*TABLE, *origin]))

@@ -55,3 +55,11 @@ def executed_plan(frame) -> str:
     """The physical plan as it was after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def scanned_rows(frame) -> int:
+    """How many rows a query without shuffles takes from its files, before it filters them."""
+    fresh = frame.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
