@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from gleanery.errors import DefinitionError, RepositoryError
 from gleanery.functions.datestamps import Moment
 from gleanery.functions.text import quoted
-from gleanery.harvest.loads import SOURCE_KEY, Loads
+from gleanery.harvest.loads import SOURCE_KEY, Loads, planned_windows
 from gleanery.harvest.records import NO_IDENTIFIER
 from gleanery.harvest.target import Target
+from gleanery.operators.ordering import number_across_tasks
 from gleanery.plans.bindings import bind_columns, checked_bindings
+from gleanery.plans.selection import Scope
 from gleanery.plans.validation import OK, call_verdicts
 from gleanery.plans.windows import Period, Step
 from gleanery.schema import NODE_SCHEMA
@@ -23,10 +25,8 @@ from gleanery.workspace import checkpoint_measuring, no_rows
 log = logging.getLogger(__name__)
 
 _LOG_LINE = "{source_name} [{window_start}, {window_end}): {inserted} inserted, {updated} updated"
-_REFUSALS = {
-    "unknown_source": "there is no source {!r}",
-    "no_datestamp": "source {!r} has no datestamp column, so it cannot be cut into windows",
-}
+# A step that no period exceeds, which leaves the whole period as the remainder.
+_ENDLESS_STEP = {"step_count": 2**31 - 1, "step_unit": "hour"}
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,21 @@ class Harvester:
         """
         period = Period(step, start, end, include_tail)
         call_id = time.time_ns() // 1000 if call_id is None else call_id
-        checked = self._one_call(call_id, source, period).first()
-        if checked.verdict != OK:
-            raise DefinitionError(_REFUSALS[checked.verdict].format(source))
+        definition = self.sources.where(F.col("source_name") == source).first()
+        if definition is None:
+            raise DefinitionError(f"there is no source {source!r}")
+        bindings = checked_bindings(definition.bindings or [])
+        nodes = [binding.node for binding in bindings if binding.node]
+        if "datestamp" not in nodes:
+            raise DefinitionError(f"source {source!r} has no datestamp column to cut windows by")
+        call = {
+            "call_id": F.lit(call_id).cast("bigint"),
+            "verb": F.lit(Scope().verb("content" in nodes)),
+            "bound": F.lit(nodes),
+        }
+        for name in ("source_name", "repo", "metadataprefix", "setspec"):
+            call[name] = F.lit(definition[name]).cast("string")
 
-        bindings = checked_bindings(checked.bindings)
         key = [binding.column_name for binding in bindings if binding.node == "identifier"][:1]
         schema = bind_columns(no_rows(target.spark, NODE_SCHEMA), bindings).schema
         if target.ensure(schema, key, create=create_table) and not key:
@@ -75,7 +85,7 @@ class Harvester:
             stored = None
             if key:
                 stored = target.read().select(F.lit(source), quoted(key[0])).toDF(*SOURCE_KEY)
-            loads = Loads(self._one_call(call_id, source, part), self.pages, include_tail=True)
+            loads = Loads(part.windows(target.spark).withColumns(call), self.pages)
             target.write(bind_columns(loads.rows(), bindings))
             _, totals = _summed_up(loads.window_counts(stored), target, verbose)
             if totals.restart_from is not None:
@@ -84,13 +94,19 @@ class Harvester:
         return inserted, updated
 
     def run(
-        self, calls: DataFrame, target: Target, create_table: bool = True, verbose: bool = False
+        self,
+        calls: DataFrame,
+        target: Target,
+        create_table: bool = True,
+        verbose: bool = False,
+        *,
+        include_tail: bool = False,
     ) -> DataFrame:
         """Run a queue of calls in one commit, and return the log that `dry_run` describes.
 
-        `target` holds the tables of all sources, told apart by `source_name`, under the names of
-        the nodes and with the call, page and entry that each row came from. A call that is refused
-        or fails does not affect the others.
+        `target` holds the tables of all sources, sorted by `source_name`, under the names of the
+        nodes and with the call, page and entry that each row came from. `publish_sources` shows
+        each under its own names. A call that is refused or fails does not affect the others.
         """
         calls, (refused, appending) = checkpoint_measuring(
             call_verdicts(calls, self.sources),
@@ -98,8 +114,8 @@ class Harvester:
         )
         if refused:
             log.error("%d calls were refused; the call log has their verdicts", refused)
-        loads = Loads(calls, self.pages)
-        rows = loads.rows()
+        loads = Loads(planned_windows(calls, include_tail), self.pages)
+        rows = loads.rows().orderBy(*SOURCE_KEY)
         if target.ensure(rows.schema, SOURCE_KEY, create=create_table) and appending:
             log.warning(NO_IDENTIFIER, f"the source of {appending} calls")
         stored = target.read()
@@ -107,6 +123,22 @@ class Harvester:
         counts, _ = _summed_up(loads.window_counts(stored), target, verbose)
         return _call_log(calls, counts)
 
+    def run_windows(self, windows: DataFrame, target: Target) -> DataFrame:
+        """`run` for ready-made windows of `source_name`, `window_start` and `window_end`.
+
+        Each window is a call of its own, with a new id, so one that fails holds up no other.
+        Later windows take effect later.
+        """
+        bounds = ["window_start", "window_end", "source_name"]
+        calls = number_across_tasks(windows.select(*bounds).distinct(), [], bounds).select(
+            (F.col("position") + time.time_ns() // 1000).alias("call_id"),
+            "source_name",
+            *(F.lit(value).alias(name) for name, value in _ENDLESS_STEP.items()),
+            F.when(F.col("window_end").isNotNull(), F.col("window_start")).alias("start_date"),
+            *(F.col("window_end").alias(name) for name in ("end_date", "called_at")),
+        )
+        return self.run(calls, target, include_tail=True)
+
     def dry_run(self, calls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """What `run` would do to a target with the rows `stored`, or to a new one.
 
@@ -114,12 +146,8 @@ class Harvester:
         the rows `inserted` and `updated`.
         """
         calls = call_verdicts(calls, self.sources)
-        return _call_log(calls, Loads(calls, self.pages, with_content=False).window_counts(stored))
-
-    def _one_call(self, call_id: int, source: str, period: Period) -> DataFrame:
-        names = {"call_id": F.lit(call_id).cast("bigint"), "source_name": F.lit(source)}
-        call = period.as_call(self.sources.sparkSession).withColumns(names)
-        return call_verdicts(call, self.sources)
+        loads = Loads(planned_windows(calls), self.pages, with_content=False)
+        return _call_log(calls, loads.window_counts(stored))
 
 
 def _totals() -> list[Column]:

@@ -6,7 +6,9 @@ side by side, a minimum per call finds where it stops, and the order only decide
 a record is kept.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.datestamps import protocol_form
@@ -22,31 +24,40 @@ from gleanery.schema import RECORD_COLUMNS
 from gleanery.sources.archive import PageSource
 from gleanery.workspace import checkpoint
 
-# `row_key` is the identifier. For a source without one it is the entry's place in the archive,
-# which no other call shares, so such rows are appended by the same upsert.
+# `row_key` is the identifier. For a source without one it is a label that no other row of any
+# harvest has, so such rows are appended by the same upsert.
 SOURCE_KEY = ("source_name", "row_key")
 
 _NODES = [name for name in RECORD_COLUMNS if name != "repo"]
 _WINDOW = ["call_id", "window_no"]
 
 
+def planned_windows(calls: DataFrame, include_tail: bool = False) -> DataFrame:
+    """The windows that the accepted calls of a `call_verdicts` table ask for."""
+    accepted = calls.where(F.col("verdict") == OK).withColumn("bound", F.col("bindings.node"))
+    return call_windows(accepted.drop("bindings")).where(F.col("harvested") | include_tail)
+
+
+def bound_nodes() -> list[Column]:
+    """A record's six values, each null unless the column `bound` lists its node."""
+    return [F.when(F.array_contains("bound", node), F.col(node)).alias(node) for node in _NODES]
+
+
+def row_key(*origin: str) -> Column:
+    """The `row_key` of a record, given the columns that tell it from the others of this harvest."""
+    label = F.concat_ws("/", F.lit(uuid.uuid4().hex), *origin)
+    return F.when(F.array_contains("bound", "identifier"), F.col("identifier")).otherwise(label)
+
+
 class Loads:
-    """What the accepted calls of a `call_verdicts` table load from `pages`.
+    """What some `planned_windows` load from `pages`.
 
     `windows` has one row per planned window; `loaded` is false from a call's first failed one on.
     `entries` has what the loaded windows take, with null for the nodes a source does not bind.
     """
 
-    def __init__(
-        self,
-        calls: DataFrame,
-        pages: PageSource,
-        with_content: bool = True,
-        include_tail: bool = False,
-    ):
-        accepted = calls.where(F.col("verdict") == OK).withColumn("bound", F.col("bindings.node"))
-        windows = call_windows(accepted.drop("bindings"))
-        planned = checkpoint(windows.where(F.col("harvested") | include_tail))
+    def __init__(self, planned: DataFrame, pages: PageSource, with_content: bool = True):
+        planned = checkpoint(planned)
         listings = Listings(pages.listings(window_requests(planned)), with_content)
         self.windows = checkpoint(_mark_loaded(planned, listings.steps))
         self.entries = _loaded_entries(self.windows, listings)
@@ -90,21 +101,18 @@ def _mark_loaded(planned: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _loaded_entries(windows: DataFrame, listings: Listings) -> DataFrame:
-    steps = listings.steps.select("first_response_id", "page_id", "page_no")
-    row_key = F.when(F.array_contains("bound", "identifier"), F.col("identifier")).otherwise(
-        F.concat_ws("/", "call_id", "response_id", "entry_no")
-    )
+    steps = listings.steps.select("first_response_id", "response_id", "page_no")
     return (
         listings.records(windows.where("loaded").join(steps, "first_response_id"))
         .where("window_start <= datestamp AND datestamp < window_end")
         .select(
             "source_name",
-            row_key.alias("row_key"),
+            row_key("call_id", "response_id", "entry_no").alias("row_key"),
             *_WINDOW,
             "page_no",
             "response_id",
             "entry_no",
-            *(F.when(F.array_contains("bound", node), F.col(node)).alias(node) for node in _NODES),
+            *bound_nodes(),
         )
         .where(F.col("row_key").isNotNull())
     )

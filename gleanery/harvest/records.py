@@ -32,7 +32,7 @@ def start_from(records: DataFrame, target: Target) -> Target:
 
 def in_windows(feed: DataFrame, period: Period) -> DataFrame:
     """The rows of `feed` that a harvest of `period` loads, each with its `window_start`."""
-    rows = feed.where(Selection(since=period.start, before=max(period.bounds())).condition())
+    rows = feed.where(Selection(since=period.start, before=period.last_bound()).condition())
     if "identifier" in feed.columns:
         rows = rows.where(is_placeable())
     return rows.withColumn("window_start", period.window_start(F.col("datestamp")))

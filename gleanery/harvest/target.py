@@ -57,6 +57,7 @@ class Target:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._known: _Commit | None = None
+        self._views: set[str] = set()
         self.path = self._folder.path
 
     @classmethod
@@ -111,6 +112,12 @@ class Target:
         commit = self._existing_commit()
         return self._merged(commit, list(commit.layers))
 
+    def create_view(self, name: str) -> None:
+        """Offer the table to SQL as a temporary view, which follows this object's commits."""
+        self._views.add(name)
+        if self.exists():
+            self.read().createOrReplaceTempView(quoted(name))
+
     def write(
         self, rows: DataFrame, progress: Mapping | None = None, merge: bool = False
     ) -> DataFrame:
@@ -197,6 +204,8 @@ class Target:
         if not self._folder.publish(draft, _COMMIT_FILE.format(commit.number)):
             raise TargetError(f"another writer has changed {self.path}")
         self._known = commit
+        for name in self._views:
+            self.create_view(name)
 
 
 def _settled_layers(sizes: list[int]) -> int:

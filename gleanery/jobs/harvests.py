@@ -10,10 +10,12 @@ from gleanery.functions.datestamps import Moment, as_datetime
 from gleanery.harvest import records
 from gleanery.harvest.calls import Harvester
 from gleanery.harvest.counts import period_report
-from gleanery.harvest.loads import Loads, coverage_gaps
+from gleanery.harvest.loads import Loads, coverage_gaps, planned_windows
+from gleanery.harvest.planned import load_windows, window_verdicts
+from gleanery.harvest.publishing import column_counts, has_table_columns, publish_sources
 from gleanery.harvest.target import Target
 from gleanery.operators.versions import is_placeable
-from gleanery.plans.validation import call_verdicts
+from gleanery.plans.validation import OK, call_verdicts
 from gleanery.plans.windows import Period
 from gleanery.schema import HEADER_COLUMNS, RECORD_KEY
 from gleanery.sources.archive import ArchivedPages
@@ -74,7 +76,81 @@ def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in each source's harvested time span, which no call has loaded."""
     harvester = _archive_harvester(spark, data_dir)
     calls = call_verdicts(read_table(spark, data_dir, "harvest_calls"), harvester.sources)
-    return coverage_gaps(Loads(calls, harvester.pages, with_content=False).windows)
+    return coverage_gaps(Loads(planned_windows(calls), harvester.pages, with_content=False).windows)
+
+
+def publish_source_tables(
+    spark: SparkSession, data_dir: str, *, prefix: str = "", out_dir: str | None = None
+) -> DataFrame:
+    """Harvest every call into one SQL table per source, and count each table's stored values.
+
+    A table is named `prefix` plus its source's name and has the source's own columns. Sources
+    whose column names cannot form a table are reported and not harvested.
+    """
+    output = Output(spark, "publish_source_tables", out_dir)
+    harvester, target = _archive_harvester(spark, data_dir), Target(spark, output.path("records"))
+    misnamed = harvester.sources.where(~has_table_columns()).select("source_name")
+    output.report("sources_with_unusable_column_names", misnamed)
+    calls = read_table(spark, data_dir, "harvest_calls").join(misnamed, "source_name", "left_anti")
+    call_log = Target(spark, output.path("call_log"))
+    call_log.append(harvester.run(calls, target))
+    harvested = call_log.read().where("planned_windows > 0")
+    sources = harvester.sources.join(harvested, "source_name", "left_semi")
+    publish_sources(target, sources, prefix)
+    return column_counts(target.read(), sources)
+
+
+def harvest_window_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    plan: str | None = None,
+    source: str | None = None,
+    step: str = "1 day",
+    start: Moment = START,
+    end: Moment | None = END,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load ready-made windows of any length from the feed into their sources' tables.
+
+    The windows are the first three columns (source, start, end) of the Parquet table at `plan`; or
+    those that `step` cuts from the period for one `source`; or else the bounds of the stored
+    queries. Windows that cannot be harvested are reported.
+    """
+    if plan is not None:
+        windows = spark.read.parquet(plan)
+    elif source is not None:
+        bounds = Period(step, start, end).windows(spark)
+        windows = bounds.select(F.lit(source), "window_start", "window_end")
+    else:
+        queries = read_table(spark, data_dir, "scan_queries")
+        windows = queries.select("source_name", "lower_bound", "upper_bound")
+    output = Output(spark, "harvest_window_plan", out_dir)
+    sources = read_table(spark, data_dir, "source_tables")
+    checked = window_verdicts(windows, sources)
+    output.report("rejected_windows", checked.where(F.col("verdict") != OK))
+    target = Target(spark, output.path("records"))
+    load_windows(read_table(spark, data_dir, "record_feed"), checked, sources, target)
+    return target.read().drop("row_key")
+
+
+HARVEST_WINDOW_PLAN_SQL = """
+WITH sources AS (SELECT *, [b.node FOR b IN bindings] AS nodes FROM source_tables)
+SELECT source_name, feed_id,
+       if('metadataprefix' IN nodes, f.metadataprefix, NULL) AS metadataprefix,
+       if('identifier' IN nodes, f.identifier, NULL) AS identifier, datestamp,
+       if('setspec' IN nodes, f.setspec, NULL) AS setspec,
+       if('status' IN nodes, f.status, NULL) AS status,
+       if('content' IN nodes, f.content, NULL) AS content
+FROM (SELECT DISTINCT * FROM record_feed) f JOIN sources s USING (repo, metadataprefix)
+WHERE 'datestamp' IN nodes AND (f.identifier IS NOT NULL OR NOT list_contains(nodes, 'identifier'))
+  AND (s.setspec IS NULL
+       OR len([x FOR x IN f.setspec IF starts_with(x || ':', s.setspec || ':')]) > 0)
+  AND EXISTS (FROM scan_queries q WHERE q.source_name = s.source_name
+              AND lower_bound <= datestamp AND datestamp < upper_bound)
+QUALIFY NOT list_contains(nodes, 'identifier') OR row_number() OVER (
+    PARTITION BY source_name, f.identifier ORDER BY datestamp DESC, feed_id DESC) = 1
+"""
 
 
 def harvest_upsert(
@@ -88,13 +164,14 @@ def harvest_upsert(
 ) -> DataFrame:
     """Bring a copy of the local table up to date, and return it.
 
-    Feed rows without identifier or datestamp cannot be loaded and are set aside.
+    Feed rows without identifier or datestamp cannot be loaded and are set aside. Only the harvested
+    rows are written; the stored ones stay in their files.
     """
     output = Output(spark, "harvest_upsert", out_dir)
     feed = read_table(spark, data_dir, "record_feed")
     target = _local_copy(spark, data_dir, output)
     output.report("unplaceable_rows", feed.where(~is_placeable()))
-    records.load_period(feed, target, Period(step, start, end), merge=True)
+    records.load_period(feed, target, Period(step, start, end))
     return target.read()
 
 

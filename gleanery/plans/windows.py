@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,46 +25,49 @@ from gleanery.functions.datestamps import (
 
 STEP_UNITS = ("hour", "day", "month")
 
-_LONGER_UNITS = {"week": (7, "day"), "year": (12, "month")}
+_UNIT_SECONDS = {"week": 604_800, "day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
+_UNIT_MONTHS = {"year": 12, "month": 1}
+_STEP_PART = rf"\s*([0-9]+)\s*({'|'.join([*_UNIT_SECONDS, *_UNIT_MONTHS])})s?"
 _CALENDAR_CYCLE_MONTHS = 400 * 12
 _WINDOWS_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
 class Step:
-    """The size of a window: a number of hours, days or months."""
+    """The size of a window: a number of months, and then of seconds."""
 
-    count: int
-    unit: str
+    months: int = 0
+    seconds: int = 0
 
     def __post_init__(self):
-        if self.count < 1 or self.unit not in STEP_UNITS:
-            raise DefinitionError(f"'{self}' is not a positive number of hours, days or months")
+        if min(self.months, self.seconds) < 0 or not (self.months or self.seconds):
+            raise DefinitionError(f"the step '{self}' is not positive")
 
     def __str__(self) -> str:
-        return f"{self.count} {self.unit}"
+        unit, size = next(item for item in _UNIT_SECONDS.items() if self.seconds % item[1] == 0)
+        parts = {"month": self.months, unit: self.seconds // size}
+        return " ".join(f"{count} {name}" for name, count in parts.items() if count) or "0 second"
 
     @classmethod
     def parse(cls, step: "Step | str") -> "Step":
-        """Read a step such as '6 hours', '1 day', '2 weeks' or '1 month'."""
-        parts = re.fullmatch(r"\s*([0-9]+)\s*([a-z]+?)s?\s*", str(step).lower())
-        if parts is None:
-            raise DefinitionError(f"cannot read the step {step!r}")
-        factor, unit = _LONGER_UNITS.get(parts[2], (1, parts[2]))
-        return cls(int(parts[1]) * factor, unit)
-
-    @property
-    def hours(self) -> int | None:
-        """The length of the step, or None if it varies with the month."""
-        return {"hour": self.count, "day": 24 * self.count}.get(self.unit)
+        """Read a step such as '90 seconds', '2 weeks', '1 month' or '1 day 12 hours'."""
+        text = str(step).lower().strip()
+        if not re.fullmatch(f"(?:{_STEP_PART})+", text):
+            units = "seconds, minutes, hours, days or months"
+            raise DefinitionError(f"cannot read the step {step!r} as {units}")
+        parts = re.findall(_STEP_PART, text)
+        return cls(
+            sum(int(count) * _UNIT_MONTHS.get(unit, 0) for count, unit in parts),
+            sum(int(count) * _UNIT_SECONDS.get(unit, 0) for count, unit in parts),
+        )
 
     def after(self, moment: datetime) -> datetime:
         """The bound that follows `moment`."""
-        if self.hours:
-            return moment + timedelta(hours=self.hours)
-        year, month = divmod(12 * moment.year + moment.month - 1 + self.count, 12)
-        day = min(moment.day, calendar.monthrange(year, month + 1)[1])
-        return moment.replace(year=year, month=month + 1, day=day)
+        if self.months:
+            year, month = divmod(12 * moment.year + moment.month - 1 + self.months, 12)
+            day = min(moment.day, calendar.monthrange(year, month + 1)[1])
+            moment = moment.replace(year=year, month=month + 1, day=day)
+        return moment + timedelta(seconds=self.seconds)
 
 
 class Period:
@@ -93,38 +96,48 @@ class Period:
         if self.include_tail and bound < self.end:
             yield self.end
 
+    def last_bound(self) -> datetime:
+        """Where the last window ends, or the start if there is none."""
+        if self.include_tail:
+            return self.end
+        if self.step.months:
+            return max(self.bounds())
+        return self.end - (self.end - self.start) % timedelta(seconds=self.step.seconds)
+
     def parts(self, windows: int | None) -> list["Period"]:
         """The period's windows as consecutive periods of `windows` each, or as a single one."""
-        bounds = list(self.bounds())
-        cuts = sorted({*bounds[:: windows or len(bounds)], bounds[-1]})
+        starts = islice(self.bounds(), 0, None, windows) if windows else [self.start]
+        cuts = sorted({*starts, self.last_bound()})
         return [Period(self.step, low, high, self.include_tail) for low, high in pairwise(cuts)]
 
     def window_start(self, datestamp: Column) -> Column:
         """The start of the window that holds a datestamp of the period, found without a join."""
-        start = moment_literal(self.start)
-        if hours := self.step.hours:
-            index = _quotient(whole_seconds(start, datestamp), F.lit(3600 * hours))
-            return F.timestamp_add("HOUR", index * hours, start)
-        bounds = F.array(*map(moment_literal, self.bounds()))
-        index = _quotient(_month_no(datestamp) - _month_no(start), F.lit(self.step.count))
-        nearest, earlier = F.get(bounds, index.cast("int")), F.get(bounds, index.cast("int") - 1)
-        return F.when(nearest <= datestamp, nearest).otherwise(earlier)
-
-    def as_call(self, spark: SparkSession) -> DataFrame:
-        """The period as one row in the layout of harvest calls."""
-        return spark.range(1, numPartitions=1).select(
-            F.lit(self.step.count).alias("step_count"),
-            F.lit(self.step.unit).alias("step_unit"),
-            moment_literal(self.start).alias("start_date"),
-            moment_literal(self.end).alias("end_date"),
-            moment_literal(self.end).alias("called_at"),
-        )
+        if self.step.months:
+            return F.array_max(F.filter(self._listed_bounds(), lambda bound: bound <= datestamp))
+        elapsed = whole_seconds(moment_literal(self.start), datestamp)
+        return self._bound(_quotient(elapsed, F.lit(self.step.seconds)))
 
     def windows(self, spark: SparkSession) -> DataFrame:
-        """One row per window: `window_start` and `window_end`."""
-        windows = call_windows(self.as_call(spark))
-        wanted = windows.where(F.col("harvested") | self.include_tail)
-        return wanted.select("window_start", "window_end")
+        """One row per window: `window_no` from 1, `window_start` and `window_end`."""
+        if self.step.months:
+            count = sum(1 for _ in self.bounds()) - 1
+        else:
+            count = -((self.start - self.last_bound()) // timedelta(seconds=self.step.seconds))
+        number = F.col("id")
+        return spark.range(count).select(
+            (number + 1).alias("window_no"),
+            self._bound(number).alias("window_start"),
+            F.least(self._bound(number + 1), moment_literal(self.end)).alias("window_end"),
+        )
+
+    def _bound(self, number: Column) -> Column:
+        if self.step.months:
+            return F.get(self._listed_bounds(), number.cast("int"))
+        return F.timestamp_add("SECOND", number * self.step.seconds, moment_literal(self.start))
+
+    def _listed_bounds(self) -> Column:
+        listed = ",".join(bound.isoformat() for bound in self.bounds())
+        return F.split(F.lit(listed), ",").cast("array<timestamp_ntz>")
 
 
 def call_end() -> Column:

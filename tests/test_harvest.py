@@ -1,6 +1,8 @@
 """Harvests from a scripted live repository and from a feed: errors, failures and restarts."""
 
 import logging
+import re
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError, RepositoryError, TargetError
 from gleanery.harvest.calls import Harvester
+from gleanery.harvest.publishing import publish_sources
 from gleanery.harvest.records import load_period, merge_live
 from gleanery.harvest.target import Target
+from gleanery.jobs.harvests import harvest_window_plan
 from gleanery.plans.bindings import IMPORT_BINDINGS
 from gleanery.plans.windows import Period, Step, call_windows
 from gleanery.sources.archive import ArchivedPages
@@ -112,6 +116,63 @@ def test_a_source_without_identifier_warns_and_a_tail_is_loaded_on_request(
     assert "has no identifier" in caplog.text
 
 
+def one_day(spark, source, first_day, call_id=7):
+    start, end = datetime(2024, 1, first_day), datetime(2024, 1, first_day + 1)
+    return frame(spark, "harvest_calls", [(call_id, source, 1, "day", start, end, end)])
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_continued_call_without_identifier_only_appends(spark, harvester, target, archived):
+    if not archived:
+        harvester = replace(harvester, pages=replace(harvester.pages, archive=None))
+    logs = [harvester.run(one_day(spark, "keyless", first), target) for first in (2, 4, 4)]
+    assert [log.select("inserted", "updated").first() for log in logs] == [(2, 0), (1, 0), (1, 0)]
+    assert target.read().count() == 4
+
+
+def test_a_step_may_be_shorter_than_a_minute(harvester, target, network):
+    network.replies["https://repo.example/oai"] = listing(a=1)
+    period = "45 seconds", "2024-01-01", "2024-01-01 00:02:00"
+    assert harvester.harvest("maps", target, *period) == (1, 0)
+    ends = sorted(re.search("until=.*T(.*)Z", request)[1] for request in network.sent())
+    assert ends == ["00%3A00%3A45", "00%3A01%3A30"]
+
+
+def test_ready_made_windows_are_harvested_each_by_itself(spark, harvester, target):
+    plan = [("maps", datetime(2024, 1, n), datetime(2024, 1, n + 1)) for n in (4, 3, 2, 2)]
+    layout = "source_name string, window_start timestamp_ntz, window_end timestamp_ntz"
+    log = harvester.run_windows(frame(spark, layout, [*plan, ("maps", None, None)]), target)
+    assert sorted(row.identifier for row in target.read().collect()) == ["a", "c", "edge"]
+    outcomes = [("bad_arguments", 0), ("ok", 1), ("ok", 0), ("ok", 1)]
+    assert rows_of(log.orderBy("call_id").select("verdict", "loaded_windows")) == outcomes
+
+
+def test_a_plan_may_be_a_table_or_a_period_with_any_step(spark, awkward, tmp_path):
+    source = max(rows_of(harvest_window_plan(spark, awkward.folder).select("source_name")))[0]
+    start, end = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    plan = [(source, start, end), (source, end, start), (source, None, end), ("?", start, end)]
+    frame(spark, "a string, b timestamp_ntz, c timestamp_ntz", plan).write.parquet(f"{tmp_path}/p")
+    whole = harvest_window_plan(spark, awkward.folder, plan=f"{tmp_path}/p", out_dir=str(tmp_path))
+    cut = harvest_window_plan(spark, awkward.folder, source=source, step="90 seconds", end=end)
+    assert whole.count() > 0
+    assert_same_rows(rows_of(cut), rows_of(whole))
+    rejected = {row.verdict for row in spark.read.parquet(f"{tmp_path}/rejected_windows").collect()}
+    assert rejected == {"reversed_period", "missing_bound", "unknown_source"}
+
+
+def test_views_show_the_current_rows_after_every_harvest(spark, harvester, target):
+    target.create_view("all sources")
+    harvester.run(one_day(spark, "maps", 1), target)
+    publish_sources(target, harvester.sources, prefix="library.`a/")
+    table = "`library.``a/maps`"
+    assert spark.table(table).columns == [binding.column_name for binding in IMPORT_BINDINGS]
+    harvester.run(one_day(spark, "maps", 2, call_id=8), target)
+    current = spark.sql(f"SELECT id, day(updatedate) FROM {table} ORDER BY id")
+    assert rows_of(current) == [("a", 2), ("b", 1), ("edge", 2)]
+    assert spark.table("`all sources`").count() == 3
+    assert spark.table("`library.``a/keyless`").count() == 0
+
+
 @pytest.mark.parametrize(
     ("arguments", "error", "message"),
     [
@@ -162,17 +223,20 @@ def test_merging_live_records_counts_what_changed(spark):
     assert tally.get == {"inserted": 2, "updated": 1, "removed": 1}
 
 
-@pytest.mark.parametrize("step", ["7 hours", "2 weeks", "1 month", "5 months", "1 year"])
-def test_one_period_is_cut_like_a_table_of_calls(spark, step):
+@pytest.mark.parametrize(
+    "step",
+    ["7 hours", "2 weeks", "1 month", "5 months", "1 year", "1 day 90 seconds", "1 month 12 hours"],
+)
+def test_a_period_is_cut_alike_in_python_and_in_spark(spark, step):
     period = Period(step, "2023-01-31 02:30:00", "2024-04-29", include_tail=True)
     bounds = list(period.bounds())
-    assert sorted(rows_of(period.windows(spark))) == list(pairwise(bounds))
+    assert sorted(rows_of(period.windows(spark).drop("window_no"))) == list(pairwise(bounds))
     moments = bounds[:-1] + [bound - datetime.resolution for bound in bounds[1:]]
     assert evaluate(spark, "timestamp_ntz", moments, period.window_start) == bounds[:-1] * 2
 
 
 def test_month_steps_keep_a_clamped_day():
-    bounds = Period(Step(1, "month"), "2024-01-31", "2024-04-01").bounds()
+    bounds = Period(Step(months=1), "2024-01-31", "2024-04-01").bounds()
     assert [bound.day for bound in bounds] == [31, 29, 29]
 
 

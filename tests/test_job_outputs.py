@@ -1,6 +1,7 @@
 """What jobs leave behind besides their result: tables, reports, log lines and SQL functions."""
 
 import logging
+from types import SimpleNamespace
 
 import pytest
 import requests
@@ -17,8 +18,9 @@ from gleanery.plans.requests import discovery_requests
 from gleanery.sources.live import LivePages
 from gleanery.sources.table import archive_table, defined_table
 from gleanery.sources.tables import read_table
+from gleanery.workspace import Output
 from tests.support import pages, plain, plain_jobs
-from tests.support.compare import assert_same_rows, executed_plan, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of, scanned_rows
 from tests.support.frames import frame
 from tests.support.network import Network
 
@@ -113,7 +115,7 @@ def test_live_fetching_records_an_outcome_for_every_query(spark, tmp_path):
     }
     for name, rows in made.items():
         frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
-    replies = {repos["up"]: pages.page("GetRecord"), repos["down"]: requests.ConnectionError()}
+    replies = {repos["up"]: pages.page("GetRecord"), repos["down"]: requests.ConnectTimeout()}
     result = fetching.fetch_live_repositories(
         spark, str(tmp_path), max_connections=1, session_factory=Network(tmp_path, replies).session
     )
@@ -123,15 +125,25 @@ def test_live_fetching_records_an_outcome_for_every_query(spark, tmp_path):
             ("up", 1, None),
             ("typo", 0, "not sent: option 'url' is not a URL"),
             ("unlisted", 0, "not sent: option 'url' is required"),
-            *[("down", 4, "ConnectionError")] * 3,
-            *[("down", 0, "not sent: the repository is unreachable")] * 2,
+            *[("down", 4, "ConnectTimeout")] * 5,
         ],
     )
 
 
-def live(spark, network):
+def live(spark, network, **options):
     endpoints = frame(spark, "endpoints", [("repo", "https://repo.example/")])
-    return LivePages(endpoints, session_factory=network.session)
+    return LivePages(endpoints, session_factory=network.session, **options)
+
+
+@pytest.mark.parametrize("connections", [1, 4])
+def test_requests_that_time_out_do_not_keep_others_from_being_sent(spark, tmp_path, connections):
+    found = pages.page("GetRecord", [pages.record("a", "2024-01-01")])
+    silent = {f"verb=GetRecord&identifier={n}&metadataPrefix=oai_dc" for n in range(60)}
+    replies = {"https://repo.example/": found} | dict.fromkeys(silent, requests.Timeout())
+    source = live(spark, Network(tmp_path, replies), max_connections=connections)
+    wishes = frame(spark, "lookups", [(n, "repo", str(n), "oai_dc") for n in range(200)])
+    outcomes = fetch_records(wishes, source).groupBy("outcome").count()
+    assert dict(rows_of(outcomes)) == {"found": 140, "failed": 60}
 
 
 def test_a_record_that_is_wished_for_often_is_requested_once(spark, tmp_path):
@@ -176,14 +188,15 @@ def test_discovery_functions_take_constants_and_refuse_unknown_names(spark, awkw
         spark.sql("FROM VALUES ('far0') t(repo), LATERAL repository_identity(t.repo)").collect()
 
 
-def test_an_imported_set_is_read_from_its_own_bucket(spark, run, awkward):
+def test_an_imported_set_is_read_from_the_files_that_hold_it(spark, run, awkward, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result, read = run(imports.import_sets)
     repo, name = result.where("contains(table_name, ':')").select("repo", "table_name").first()
     table = spark.sql("SELECT * FROM set_table(:name, :repo)", {"name": name, "repo": repo})
     expected = [row[3:] for row in plain_jobs.import_sets(awkward) if row[:2] == (repo, name)]
     assert table.columns == SIX_COLUMNS
     assert_same_rows(rows_of(table), expected)
-    assert "PartitionFilters: [isnotnull(bucket" in executed_plan(table)
+    assert 0 < scanned_rows(table) < result.count() / 3
     skipped = rows_of(read("skipped_repositories").select("repo", "problem"))
     assert ("quiet", "format_not_listed") in skipped
 
@@ -193,6 +206,20 @@ def test_an_imported_repository_is_queried_by_its_table_name(spark, run):
     table = spark.sql("SELECT * FROM repository_table('central_repository')")
     assert table.columns == SIX_COLUMNS
     assert table.count() == result.where("table_name = 'central_repository'").count() > 0
+    assert "EqualTo(table_name" in executed_plan(table) and "Python" not in executed_plan(table)
+
+
+def test_several_imports_can_be_used_side_by_side(spark, awkward):
+    def size(function, name):
+        return spark.sql(f"FROM {function}('{name}')").count()
+
+    imports.import_sets(spark, awkward.folder)
+    name = next(iter(plain_jobs.import_sets(awkward)))[1].replace("'", "\\'")
+    before = size("set_table", name)
+    imports.import_sets_limit_to(spark, awkward.folder, sets=["lang:en"])
+    imports.import_sets_except(spark, awkward.folder, sets=[name])
+    assert size("set_table", name) == before > 0 == size("other_set_table", name)
+    assert size("listed_set_table", "lang:en") > 0
 
 
 def test_imports_check_their_options_and_offer_views(spark, awkward):
@@ -249,6 +276,21 @@ def test_an_upsert_sets_aside_what_it_cannot_place_and_can_be_repeated(run, awkw
     assert_same_rows(rows_of(run(harvests.harvest_upsert, step="1 day")[0]), rows_of(first))
 
 
+def test_an_upsert_of_one_day_writes_only_that_day(spark, run, tmp_path):
+    run(harvests.harvest_upsert, step="1 day", start="2024-02-15", end="2024-02-16")
+    _, written = Target(spark, f"{tmp_path}/records").data_folders()
+    days = spark.read.parquet(written).selectExpr("string(date(datestamp))").distinct()
+    assert rows_of(days) == [("2024-02-15",)]
+
+
+def test_outputs_do_not_go_to_the_folder_that_expires(spark, configure, tmp_path):
+    conf = {"spark.checkpoint.dir": "hdfs:///work", "spark.sql.warehouse.dir": "hdfs:///tables"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf)
+    assert Output(cluster, "job").folder.startswith("hdfs:///tables/")
+    configure({"spark.gleanery.outputDir": str(tmp_path)})
+    assert Output(spark, "job").folder.startswith(f"{tmp_path}/job-")
+
+
 def test_an_incremental_harvest_writes_whole_records_and_keeps_the_rest(
     spark, run, awkward, tmp_path
 ):
