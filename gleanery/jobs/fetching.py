@@ -1,5 +1,7 @@
 """Building requests, sending them, and measuring how well repositories answer."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from requests import Session
@@ -9,8 +11,10 @@ from gleanery.operators.attempts import health_by_endpoint, replay_attempts
 from gleanery.plans.requests import query_requests
 from gleanery.sources.client import SessionFactory
 from gleanery.sources.live import LivePages
+from gleanery.sources.recorded import RecordedFetches
+from gleanery.sources.sql_scan import register_recorded_scan
 from gleanery.sources.tables import read_table
-from gleanery.workspace import Output
+from gleanery.workspace import Output, stage
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,32 @@ def fetch_live_repositories(
     )
 
 
+def answer_sql_queries(
+    spark: SparkSession, data_dir: str, *, function: str = "scan_source", out_dir: str | None = None
+) -> DataFrame:
+    """Answer every stored query through the SQL scan `function`, from the recorded replies.
+
+    Queries on unknown sources and those whose fetch is incomplete give no rows and are reported.
+    """
+    output = Output(spark, "answer_sql_queries", out_dir)
+    queries, sources, endpoints, replies = (
+        read_table(spark, data_dir, name)
+        for name in ("scan_queries", "source_tables", "endpoints", "recorded_replies")
+    )
+    requests = stage(query_requests(queries, sources), "requests")
+    fetches = RecordedFetches(replies, endpoints, requests)
+    unknown = queries.join(sources, "source_name", "left_anti")
+    failed = fetches.failures(requests).unionByName(
+        unknown.selectExpr("query_id", "'unknown_source' AS problem"), allowMissingColumns=True
+    )
+    output.report("failed_queries", failed.drop("call_id"), logging.ERROR)
+
+    register_recorded_scan(sources, fetches, function, strict=False)
+    arguments = "source_name, q.metadataprefix, set_list, lower_bound, upper_bound, q.identifier"
+    statement = f"SELECT query_id, scan.* FROM {{queries}} q, LATERAL {function}({arguments}) scan"
+    return spark.sql(statement, queries=queries)
+
+
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report failures, volume and response times per repository, to tune retries and timeouts."""
     return health_by_endpoint(read_table(spark, data_dir, "responses"))

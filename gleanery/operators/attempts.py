@@ -39,7 +39,7 @@ def replay_attempts(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
         *REQUEST_KEY,
         "response_id",
         succeeded.alias("succeeded"),
-        _retries(F.col("connect_retry")).alias("retries"),
+        count_option("connect_retry", DEFAULT_RETRIES).alias("retries"),
     )
     stops = in_sequence(tries, REQUEST_KEY, stop).select("response_id", "attempts")
     content_type = ascii_lower(F.col("content_type"))
@@ -59,10 +59,11 @@ def replay_attempts(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
-def _retries(option: Column) -> Column:
+def count_option(name: str, default: float) -> Column:
+    """An endpoint's option as a number, or `default` unless it is all digits and above 0."""
     # A double holds any number of digits, and is exact for every count of attempts that can occur.
-    number = F.when(is_digits(option), option).cast("double")
-    return F.when(number > 0, number).otherwise(DEFAULT_RETRIES)
+    number = F.when(is_digits(F.col(name)), F.col(name)).cast("double")
+    return F.when(number > 0, number).otherwise(default)
 
 
 def _body_bytes() -> Column:

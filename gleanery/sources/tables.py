@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "responses": f"""response_id bigint, call_id bigint, repo string, verb string,
         metadataprefix string, {_ATTEMPT}""",
     "discovery_responses": f"response_id bigint, repo string, verb string, {_ATTEMPT}",
+    "recorded_replies": f"""reply_id bigint, repo string, url string, {_ATTEMPT},
+        location string, retry_after string""",
     "endpoints": """repo string, url string, metadataprefix string, http_proxy string,
         connect_timeout string, request_timeout string, connect_retry string,
         request_redirect string, request_max_redirect string""",

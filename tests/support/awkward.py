@@ -14,11 +14,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import pages
-from tests.support.plain import call_bounds
+from tests.support.plain import call_bounds, first_request
 
 REPOS = ["central", "central", "central", "north", "North", "o'dd repo"]
 FORMATS = ["oai_dc", "oai_dc", "oai_dc", "MARC21-xml", "MARC21-xml", "mods", "OAI_DC"]
 HOT = "oai:central.example:rec/0"
+HOME = "https://a.example/x/oai"
 IDENTIFIERS = [HOT] * 6 + [f"rec/{n}" for n in range(24)]
 IDENTIFIERS += [None, "", " rec/1", "REC/1", "a&v=2", "a&v=x", "ｘ", "𝔵", "a b+~*é"]
 SETS = ["type:book", "type:book", "open_access", "lang:en", "lang:en", "lang:de", "type:book:rare"]
@@ -114,7 +115,7 @@ class _Maker(random.Random):
         responses += self.tangled_pages("ListRecords") + self.tangled_pages("ListIdentifiers")
         responses += [row for wish in lookups[:40] for row in self.single_page(wish)]
         local = {tuple(row.values())[:3]: row for row in (self.stored() for _ in range(70))}
-        return {
+        tables = {
             "record_feed": self.with_copies([self.delivery(number) for number in range(700)]),
             "local_records": list(local.values()),
             "responses": self.with_copies(responses),
@@ -127,6 +128,55 @@ class _Maker(random.Random):
             "holdings": [self.holding(number) for number in range(80)],
             "subscriptions": self.with_copies([self.subscription(number) for number in range(50)]),
         }
+        return self.with_recorded_replies(tables)
+
+    def with_recorded_replies(self, tables: dict) -> dict:
+        """Add repositories that can be reached, queries on them, and what the network answers."""
+        options = [("On", "2", "1"), ("true", None, "9" * 30), (None, "1", None)]
+        for number, (redirect, most, retries) in enumerate(options):
+            own = {"repo": f"web{number}", "url": HOME, "connect_retry": retries}
+            redirects = {"request_redirect": redirect, "request_max_redirect": most}
+            tables["endpoints"].append(tables["endpoints"][0] | own | redirects)
+        for number in range(20, 26):
+            tables["source_tables"].append(self.source(number) | {"repo": f"web{number % 3}"})
+        for number in range(100, 220):
+            sets = self.maybe(self.choices(SETS[:5], k=self.randint(1, 2)), 0.3)
+            own = {"source_name": f"s{20 + number % 6}", "set_list": sets}
+            tables["scan_queries"].append(self.query(number) | own)
+        sources = {source["source_name"]: source for source in tables["source_tables"]}
+        asked = {
+            (source["repo"], request): query["identifier"]
+            for query in tables["scan_queries"]
+            if (source := sources.get(query["source_name"]))
+            if (request := first_request(query, source))
+        }
+        replies = [row for key, item in asked.items() for row in self.replies(*key, item)]
+        return tables | {"recorded_replies": self.with_copies(replies)}
+
+    def replies(self, repo: str, first: str, identifier: str | None):
+        verb = first.removeprefix("verb=").partition("&")[0]
+
+        def entry() -> str:
+            if identifier and self.random() < 0.7:
+                return pages.record(identifier, "2024-02-15", ["type:book"], payload=pages.dc())
+            return self.entry(verb, "oai_dc", MOMENTS)
+
+        detours = [
+            [("../b", "https://a.example/b")],
+            [("HTTP://c.example", "HTTP://c.example"), ("d?e", "HTTP://c.example/d?e")],
+            [("oai", HOME)] * 3,
+            [("ftp://a.example/", "ftp://a.example/")],
+            [("", HOME)],
+        ]
+        sizes = self.choice([[0], [3], [9], [4, 0, 5]])
+        for row in self.chain({"repo": repo, "verb": verb}, first, entry, sizes, odds=0.85):
+            del row["response_id"], row["verb"]
+            reply = row | {"url": HOME, "location": self.maybe("/no", 0.02), "retry_after": None}
+            for location, url in self.maybe(self.choice(detours), 0.25) or []:
+                moved = {"http_status": 301, "location": location, "body": b"moved"}
+                yield {"reply_id": next(self.response_ids)} | reply | moved
+                reply["url"] = url
+            yield {"reply_id": next(self.response_ids)} | reply
 
     def maybe(self, value, odds: float = 0.8):
         return value if self.random() < odds else None

@@ -11,6 +11,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 SPACE = " \t\r\n"
+NODES = ("metadataprefix", "identifier", "datestamp", "setspec", "status", "content")
 HARMLESS = ("noRecordsMatch", "idDoesNotExist")
 
 
@@ -120,6 +121,31 @@ def call_bounds(call: dict) -> list[datetime]:
     return bounds
 
 
+def bound_nodes(source: dict) -> set[str]:
+    return {binding["node"] for binding in source["bindings"] or [] if binding} & set(NODES)
+
+
+def given(*values):
+    return next((value for value in values if value is not None), None)
+
+
+def first_request(query: dict, source: dict) -> str | None:
+    prefix, names = given(query["metadataprefix"], source["metadataprefix"]), query["set_list"]
+    if not bound_nodes(source):
+        return None
+    if query["identifier"] is not None:
+        return f"verb=GetRecord&identifier={quote(query['identifier'], '')}&metadataPrefix={prefix}"
+    low, high = (m and f"{m:%Y-%m-%dT%H:%M:%SZ}" for m in pick(query, "lower_bound", "upper_bound"))
+    arguments = {
+        "verb": "ListRecords" if "content" in bound_nodes(source) else "ListIdentifiers",
+        "set": source["setspec"] if not names else names[0] if len(names) == 1 else None,
+        "from": given(low, source["from_date"]),
+        "until": given(high, source["until_date"]),
+        "metadataPrefix": prefix,
+    }
+    return "&".join(f"{n}={quote(text, '')}" for n, text in arguments.items() if text is not None)
+
+
 def read_response(response: dict) -> dict:
     """The response with its verdict, its data element, its token and its entries."""
     status, root = response["http_status"], sound_root(response["body"])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
 from functools import cache
 from itertools import groupby, product
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urljoin
 
 from tests.support import plain
 from tests.support.pages import DC
@@ -215,6 +215,107 @@ def harvest_gaps(tables):
             reached = max(reached, end)
 
 
+def publish_source_tables(tables):
+    harvested = {source for _, source, planned, *_ in harvest_call_log(tables) if planned}
+    for source in tables["source_tables"]:
+        name, bindings = source["source_name"], source["bindings"] or []
+        columns = [(binding and binding["column_name"] or "").lower() for binding in bindings]
+        if name not in harvested or "" in columns or len(set(columns)) < len(columns):
+            continue
+        rows = [dict(zip(plain.NODES, row[4:])) for row in harvest_table(tables) if row[0] == name]
+        for number, binding in enumerate(bindings, 1):
+            node = binding["node"]
+            filled = [repr(row[node]) for row in rows if row.get(node) is not None]
+            distinct = None if node == "content" else len(set(filled))
+            yield name, number, binding["column_name"], len(rows), len(filled), distinct
+
+
+def find_vanished_records(tables):
+    listings = defaultdict(list)
+    for chain in plain.chains(tables, *LISTINGS):
+        asked = dict(pair.split("=", 1) for pair in chain.first["request"].split("&"))
+        bounds = [plain.datestamp(unquote(asked.get(name, ""))) for name in ("from", "until")]
+        if chain.end_state == "complete" and "set" not in asked and all(bounds):
+            listings[pick(chain.first, *HEADER[:2])].append((*bounds, chain))
+    entries = grouped(_entries(tables), *HEADER[:3])
+    for row in (row for row in tables["local_records"] if not row["status"]):
+        key, stamp = pick(row, *HEADER[:3]), row["datestamp"]
+        covering = {c.first["response_id"]: c for a, b, c in listings[key[:2]] if a <= stamp < b}
+        newest = max(covering, default=None)
+        if newest is None:
+            verdict = "unchecked"
+        elif any(entry["identifier"] == key[2] for entry in covering[newest].entries):
+            verdict = "listed"
+        else:
+            later = any((entry["datestamp"] or stamp) > stamp for entry in entries[key])
+            verdict = "changed" if later else "vanished"
+        yield *key, stamp, verdict, newest
+
+
+def _positive(option: str | None) -> int | None:
+    return int(option) or None if re.fullmatch("[0-9]+", option or "") else None
+
+
+def _is_web(url: str | None) -> bool:
+    return (url or "").lower().startswith(("http://", "https://"))
+
+
+def _successful_reply(recorded: list[dict], endpoint: dict) -> dict | None:
+    left = grouped(sorted(once(recorded, "reply_id"), key=lambda row: row["reply_id"]), "url")
+    follows = (endpoint["request_redirect"] or "").lower() in ("true", "on")
+
+    def attempt(url: str, followed: int) -> dict | None:
+        reply = left[url,].pop(0) if left[url,] else {"http_status": None}
+        if reply["http_status"] is None or reply["http_status"] >= 400:
+            return None
+        if not (follows and reply["http_status"] >= 300 and reply["location"]):
+            return reply
+        target = reply["location"]
+        if "://" not in target:
+            target = url.partition(":")[0] + ":" + urljoin(url, target).partition(":")[2]
+        may_follow = _is_web(target) and followed != _positive(endpoint["request_max_redirect"])
+        return attempt(target, followed + 1) if may_follow else None
+
+    tries = min(len(recorded), 1 + (_positive(endpoint["connect_retry"]) or 3))
+    return next(filter(None, (attempt(endpoint["url"], 0) for _ in range(tries))), None)
+
+
+def answer_sql_queries(tables):
+    sources = {source["source_name"]: source for source in tables["source_tables"]}
+    endpoints = {row["repo"]: row for row in tables["endpoints"] if _is_web(row["url"])}
+    recorded = grouped(tables["recorded_replies"], "repo", "request")
+
+    def fetch(repo: str, request: str) -> list[dict]:
+        verb, pages = request.removeprefix("verb=").partition("&")[0], []
+        while reply := _successful_reply(recorded[repo, request], endpoints[repo]):
+            page = plain.read_response(reply | {"verb": verb})
+            if not page["usable"] or page["token"] in [seen["token"] for seen in pages]:
+                break
+            pages.append(page)
+            if page["token"] is None:
+                return pages
+            request = f"verb={verb}&resumptionToken={quote(page['token'], safe='')}"
+        return []
+
+    for query in tables["scan_queries"]:
+        source = sources.get(query["source_name"])
+        request = source and source["repo"] in endpoints and plain.first_request(query, source)
+        item, names, low, high = pick(query, "identifier", "set_list", "lower_bound", "upper_bound")
+        for page_no, page in enumerate(fetch(source["repo"], request) if request else [], 1):
+            prefix = plain.given(query["metadataprefix"], source["metadataprefix"])
+            for entry in page["entries"]:
+                entry, stamp = entry | {"metadataprefix": prefix}, entry["datestamp"]
+                if (
+                    (item is None or item == entry["identifier"])
+                    and (low is None or (stamp and low <= stamp))
+                    and (high is None or (stamp and stamp <= high))
+                    and (names is None or set(names) & set(entry["setspec"] or []))
+                ):
+                    bound = plain.bound_nodes(source)
+                    shown = (entry[node] if node in bound else None for node in plain.NODES)
+                    yield query["query_id"], page_no, entry["entry_no"], *shown
+
+
 def _discovered(tables, verb) -> dict:
     pages = plain.answers(tables, "discovery_responses").values()
     return {p["repo"]: p["data"] for p in pages if p["request"] == f"verb={verb}" and p["usable"]}

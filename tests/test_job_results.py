@@ -26,6 +26,7 @@ TESTED_ELSEWHERE = {
 
 # Payloads that were cut out of a page must mean the same, but may be written differently.
 CUT_PAYLOADS = {
+    "answer_sql_queries": "content",
     "get_record": "content",
     "harvest_table": "content",
     "import_repository": "xmldoc",
@@ -37,6 +38,7 @@ CUT_PAYLOADS = {
 
 # Jobs that do something else once a group, a graph or a join side is large.
 SIZE_SENSITIVE = [
+    "answer_sql_queries",
     "audit_chains",
     "dublin_core_changes",
     "fetch_responses",
