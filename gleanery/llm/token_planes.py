@@ -13,9 +13,9 @@ safely by tasks that may be repeated:
 - `index`: per block its `start` in the whole stream, its size, its documents' range and its file.
 """
 
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import batch_udf
@@ -45,8 +45,8 @@ _CHUNK_FILE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.enable.dictionary": False,
 }
-_CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 2_000
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
 
 
 def to_planes(ids: np.ndarray, plane_bits: int, level: int = 3) -> list[bytes]:
@@ -98,7 +98,8 @@ class TokenStore:
         """
         if plane_bits not in (1, 8) or block_ids < 1:
             raise DefinitionError("a plane has 1 or 8 bits of each id, and a block some ids")
-        encoder = FromFile(self._spark, tokenizer_path, partial(_Encoder, by_word=word_by_word))
+        encoder_type = _WordEncoder if word_by_word else _TextEncoder
+        encoder = FromFile(self._spark, tokenizer_path, encoder_type)
         ending = np.array([end_id], "<u4").tobytes()
         schema = to_arrow_schema(StructType.fromDDL(_CHUNK_SCHEMA))
 
@@ -186,32 +187,52 @@ class TokenStore:
         )
 
 
-class _Encoder:
-    def __init__(self, content: bytes, by_word: bool):
+class _TextEncoder:
+    def __init__(self, content: bytes):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = {} if by_word else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        if self._known is None:
-            return [self._packed([text])[0] for text in texts.to_pylist()]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+class _WordEncoder(_TextEncoder):
+    """Remembers the ids of words, and gives the tokenizer only new ones, one to a line."""
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._line_end = self._tokenizer.token_to_id("\n")
+        self._known = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in distinct if word not in self._known]
+        packed = list(map(self._known.get, distinct))
+        unknown = [number for number, ids in enumerate(packed) if ids is None]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._packed(some)))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
+            numbers = unknown[start : start + _WORDS_PER_CALL]
+            for number, ids in zip(numbers, self._each([distinct[n] for n in numbers])):
+                packed[number] = self._known[distinct[number]] = ids
+        # The words that were met last are, on the whole, the rarest.
+        if len(self._known) > _CACHED_WORDS:
+            for _ in range(len(self._known) - 3 * _CACHED_WORDS // 4):
+                self._known.popitem()
+        ids = pa.array(packed, pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _each(self, words: list[str]) -> list[bytes]:
+        ids = self._ids("\n".join(words))
+        ends = (4 * np.flatnonzero(ids == self._line_end)).tolist()
+        packed = ids.tobytes()
+        return [packed[before + 4 : end] for before, end in pairwise([-4, *ends, len(packed)])]
 
 
 def _blocks(documents: Iterable[tuple], size: int) -> Iterator[tuple[np.ndarray, list[tuple]]]:
