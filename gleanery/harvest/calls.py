@@ -11,6 +11,7 @@ from gleanery.errors import DefinitionError, RepositoryError
 from gleanery.functions.datestamps import Moment
 from gleanery.functions.text import quoted
 from gleanery.harvest.loads import SOURCE_KEY, Loads, planned_windows
+from gleanery.harvest.planned import as_plan
 from gleanery.harvest.records import NO_IDENTIFIER
 from gleanery.harvest.target import Target
 from gleanery.operators.ordering import number_across_tasks
@@ -124,18 +125,18 @@ class Harvester:
         return _call_log(calls, counts)
 
     def run_windows(self, windows: DataFrame, target: Target) -> DataFrame:
-        """`run` for ready-made windows of `source_name`, `window_start` and `window_end`.
+        """`run` for ready-made windows, whose first three columns are source, start and end.
 
         Each window is a call of its own, with a new id, so one that fails holds up no other.
         Later windows take effect later.
         """
-        bounds = ["window_start", "window_end", "source_name"]
-        calls = number_across_tasks(windows.select(*bounds).distinct(), [], bounds).select(
+        order = ["range_start", "range_end", "source_name"]
+        calls = number_across_tasks(as_plan(windows).distinct(), [], order).select(
             (F.col("position") + time.time_ns() // 1000).alias("call_id"),
             "source_name",
             *(F.lit(value).alias(name) for name, value in _ENDLESS_STEP.items()),
-            F.when(F.col("window_end").isNotNull(), F.col("window_start")).alias("start_date"),
-            *(F.col("window_end").alias(name) for name in ("end_date", "called_at")),
+            F.when(F.col("range_end").isNotNull(), F.col("range_start")).alias("start_date"),
+            *(F.col("range_end").alias(name) for name in ("end_date", "called_at")),
         )
         return self.run(calls, target, include_tail=True)
 

@@ -10,15 +10,20 @@ from gleanery.operators.ranges import with_covering
 from gleanery.operators.set_joins import join_scopes
 from gleanery.operators.versions import distinct_deliveries
 from gleanery.plans.bindings import binds
+from gleanery.plans.selection import Selection
 from gleanery.plans.validation import OK
 from gleanery.schema import HEADER_COLUMNS, RECORD_COLUMNS, VERSION_ORDER
-from gleanery.workspace import stage
+from gleanery.workspace import stage, stage_measuring
 
 
-def window_verdicts(windows: DataFrame, sources: DataFrame) -> DataFrame:
-    """The first three columns as `source_name`, `range_start` and `range_end`, with a `verdict`."""
+def as_plan(windows: DataFrame) -> DataFrame:
+    """The first three columns of any table as `source_name`, `range_start` and `range_end`."""
     bounds = (windows[number].cast("timestamp_ntz") for number in (1, 2))
-    named = windows.select(windows[0], *bounds).toDF("source_name", "range_start", "range_end")
+    return windows.select(windows[0], *bounds).toDF("source_name", "range_start", "range_end")
+
+
+def window_verdicts(windows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The windows `as_plan`, each with a `verdict`: 'ok' or why it cannot be harvested."""
     start, end = F.col("range_start"), F.col("range_end")
     verdict = (
         F.when(start.isNull() | end.isNull(), "missing_bound")
@@ -28,7 +33,8 @@ def window_verdicts(windows: DataFrame, sources: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     known = sources.select("source_name", binds("datestamp").alias("is_dated"))
-    return named.join(known, "source_name", "left").withColumn("verdict", verdict).drop("is_dated")
+    joined = as_plan(windows).join(known, "source_name", "left")
+    return joined.withColumn("verdict", verdict).drop("is_dated")
 
 
 def load_windows(feed: DataFrame, windows: DataFrame, sources: DataFrame, target: Target) -> None:
@@ -38,7 +44,9 @@ def load_windows(feed: DataFrame, windows: DataFrame, sources: DataFrame, target
     each once, so neither the order of the windows nor their overlaps matter. With an identifier it
     keeps each record's latest one. Payloads are joined only to the deliveries that are kept.
     """
-    accepted = windows.where(F.col("verdict") == OK)
+    reach = F.expr("(min(range_start), max(range_end))")
+    accepted, (start, end) = stage_measuring(windows.where(F.col("verdict") == OK), "plan", reach)
+    feed = feed.where(Selection(since=start, before=end).condition())
     spans = accepted.groupBy("source_name").agg(
         F.min("range_start").cast("string").alias("from_date"),
         F.max("range_end").cast("string").alias("until_date"),

@@ -1,9 +1,16 @@
-"""Showing a target that holds many sources as one SQL table per source."""
+"""Showing targets to SQL by name, and a target of many sources as one table per source.
+
+Each table is a view that follows the commits of its target. With a `schema` it is stored in the
+catalog, where other sessions find it too. Without one it is a temporary view, whose name may have
+any characters and is quoted whole, like `Maps / 2024`. Spark's catalog refuses such names, so with
+a schema they give a temporary view too, like `library.Maps / 2024`.
+"""
 
 import hashlib
 import logging
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import quoted
@@ -20,22 +27,34 @@ def has_table_columns() -> Column:
     return F.array_size(usable).eqNullSafe(F.array_size(names))
 
 
-def publish_sources(target: Target, sources: DataFrame, prefix: str = "") -> None:
-    """Give each of `sources` a temporary view of its rows in `target`, with its own columns.
+def publish_table(target: Target, name: str, schema: str | None = None) -> None:
+    """Make the current rows of `target` a view, from its creation on."""
+
+    def show(key: list[str], version: list[str]) -> None:
+        if _is_in_catalog(name, schema):
+            _create_view(target.spark, name, schema, _current_rows(target, key, version))
+        else:
+            target.read().createOrReplaceTempView(_identifier(name, schema))
+
+    if schema:
+        target.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+    target.watch(show)
+
 
-    The views follow the later commits of `target`. Each is named `prefix` plus the source's name,
-    as one identifier that SQL quotes whole, like `library.Maps / 2024`. Spark ignores the case of
-    such names, so of those that differ in nothing else the later ones get a tilde appended.
-    A column without a known node is null.
+def publish_sources(target: Target, sources: DataFrame, schema: str | None = None) -> None:
+    """Give each of `sources` a view of its rows in `target`, with its own name and columns.
+
+    A column without a known node is null. Spark ignores the case of names, so of those that differ
+    in nothing else the later ones get an underscore appended.
     """
     stored = f"harvested_{hashlib.sha256(target.path.encode()).hexdigest()[:16]}"
-    target.create_view(stored)
+    publish_table(target, stored, schema)
     taken = set()
     definitions = sources.select("source_name", "bindings").orderBy("source_name")
     for source, bindings in definitions.toLocalIterator():
-        name = prefix + source
+        name = source
         while name.lower() in taken:
-            name += "~"
+            name += "_"
             log.warning("the table of source %r is named %r", source, name)
         taken.add(name.lower())
         columns = ", ".join(
@@ -43,10 +62,9 @@ def publish_sources(target: Target, sources: DataFrame, prefix: str = "") -> Non
             for column, _, node in bindings
         )
         # A view takes no parameters. In hexadecimal, the name needs no escaping.
-        target.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT {columns}"
-            f" FROM {stored} WHERE source_name = string(X'{source.encode().hex()}')"
-        )
+        own = f"source_name = string(X'{source.encode().hex()}')"
+        rows = f"SELECT {columns} FROM {_identifier(stored, schema)} WHERE {own}"
+        _create_view(target.spark, name, schema, rows)
 
 
 def column_counts(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -74,3 +92,32 @@ def column_counts(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _by_node(values: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+
+def _is_in_catalog(name: str, schema: str | None) -> bool:
+    return bool(schema and re.fullmatch(r"\w+", name, re.ASCII))
+
+
+def _identifier(name: str, schema: str | None) -> str:
+    if _is_in_catalog(name, schema):
+        return f"{quoted(schema)}.{quoted(name)}"
+    return quoted(f"{schema}.{name}" if schema else name)
+
+
+def _create_view(spark: SparkSession, name: str, schema: str | None, query: str) -> None:
+    kind = "VIEW" if _is_in_catalog(name, schema) else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {_identifier(name, schema)} AS {query}")
+
+
+def _current_rows(target: Target, key: list[str], version: list[str]) -> str:
+    """`Target.read` as SQL, which a catalog can store."""
+    layers = [f"parquet.{quoted(folder)}" for folder in target.data_folders()]
+    if not layers:
+        return f"SELECT inline(CAST(array() AS array<struct<{target.read().schema.toDDL()}>>))"
+    if not key or len(layers) == 1:
+        return " UNION ALL ".join(f"SELECT * FROM {layer}" for layer in layers)
+    numbered = (f"SELECT *, {number} AS _layer FROM {layer}" for number, layer in enumerate(layers))
+    order = ", ".join(f"{quoted(name)} DESC" for name in [*version, "_layer"])
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {order})"
+    ranked = f"SELECT *, {rank} AS _rank FROM ({' UNION ALL '.join(numbered)})"
+    return f"SELECT * EXCEPT (_layer, _rank) FROM ({ranked}) WHERE _rank = 1"

@@ -57,7 +57,6 @@ def load_period(
     windows_per_commit: int | None = None,
     resume: bool = False,
     create_table: bool = True,
-    merge: bool = False,
     should_stop: Callable[[datetime], bool] | None = None,
 ) -> DataFrame:
     """Harvest `period` from `feed` into `target`; return the counts per window and repository.
@@ -68,7 +67,7 @@ def load_period(
     Windows are committed whole: all at once, or `windows_per_commit` at a time, each time with the
     datestamp reached. With `resume`, a harvest with the same start and step continues from there.
     `should_stop` is asked before each commit with the datestamp reached so far, and can end a run
-    that is out of time. For `merge`, see `Target.write`.
+    that is out of time.
     """
     key = RECORD_KEY if "identifier" in feed.columns else ()
     columns = [name for name in RECORD_COLUMNS if name in feed.columns]
@@ -87,7 +86,7 @@ def load_period(
             break
         rows = feed.where(Selection(since=part.start, before=part.end).condition())
         rows = latest_versions(rows) if key else rows
-        target.write(rows.select(*columns), {label: part.end.isoformat()}, merge)
+        target.write(rows.select(*columns), {label: part.end.isoformat()})
         reached = part.end
     loaded = Period(period.step, start, reached, include_tail=True)
     return count_changes(feed, stored, loaded, by=["repo"])

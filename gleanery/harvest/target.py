@@ -13,7 +13,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import quote
@@ -57,7 +57,7 @@ class Target:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._known: _Commit | None = None
-        self._views: set[str] = set()
+        self._watchers: list[Callable] = []
         self.path = self._folder.path
 
     @classmethod
@@ -112,24 +112,16 @@ class Target:
         commit = self._existing_commit()
         return self._merged(commit, list(commit.layers))
 
-    def create_view(self, name: str) -> None:
-        """Offer the table to SQL as a temporary view, which follows this object's commits."""
-        self._views.add(name)
-        if self.exists():
-            self.read().createOrReplaceTempView(quoted(name))
+    def watch(self, show: Callable[[list[str], list[str]], None]) -> None:
+        """Call `show` with the key and version columns now, and after each commit made here."""
+        self._watchers.append(show)
+        if commit := self._last_commit():
+            show(commit.key, commit.version)
 
-    def write(
-        self, rows: DataFrame, progress: Mapping | None = None, merge: bool = False
-    ) -> DataFrame:
-        """Commit `rows`, at most one per key, together with `progress`; return what was written.
-
-        With `merge`, the stored rows are rewritten along with them into one folder, which is the
-        cheaper way when `rows` are a large part of the table.
-        """
+    def write(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
+        """Commit `rows`, at most one per key, together with `progress`; return what was written."""
         commit = self._existing_commit()
         rows = rows.select(*map(quoted, _check_columns(self.path, commit, rows.schema)))
-        if merge and commit.layers:
-            rows, commit = _written_over(commit, self.read(), rows), replace(commit, layers={})
         added = self._add_layer(rows)
         commit = replace(
             commit,
@@ -204,8 +196,8 @@ class Target:
         if not self._folder.publish(draft, _COMMIT_FILE.format(commit.number)):
             raise TargetError(f"another writer has changed {self.path}")
         self._known = commit
-        for name in self._views:
-            self.create_view(name)
+        for show in self._watchers:
+            show(commit.key, commit.version)
 
 
 def _settled_layers(sizes: list[int]) -> int:
@@ -232,15 +224,3 @@ def _overlay(commit: _Commit, layers: list[DataFrame]) -> DataFrame:
         (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)),
     )
     return latest(rows, commit.key, [*commit.version, "_layer"]).drop("_layer")
-
-
-def _written_over(commit: _Commit, stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """`_overlay` for rows that were just made unique by key. A join reuses that shuffle."""
-    if not commit.key:
-        return stored.union(rows)
-    if commit.version:
-        return _overlay(commit, [stored, rows])
-    key = [quoted(name) for name in commit.key]
-    new = rows.select(*key, F.struct("*").alias("_new"))
-    pairs = new.join(stored.select(*key, F.struct("*").alias("_old")), commit.key, "full")
-    return pairs.select(F.coalesce("_new", "_old").alias("row")).select("row.*")

@@ -80,12 +80,12 @@ def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_source_tables(
-    spark: SparkSession, data_dir: str, *, prefix: str = "", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, schema: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Harvest every call into one SQL table per source, and count each table's stored values.
 
-    A table is named `prefix` plus its source's name and has the source's own columns. Sources
-    whose column names cannot form a table are reported and not harvested.
+    A table has its source's name and columns, and lies in `schema` if one is given. Sources whose
+    column names cannot form a table are reported and not harvested.
     """
     output = Output(spark, "publish_source_tables", out_dir)
     harvester, target = _archive_harvester(spark, data_dir), Target(spark, output.path("records"))
@@ -96,7 +96,7 @@ def publish_source_tables(
     call_log.append(harvester.run(calls, target))
     harvested = call_log.read().where("planned_windows > 0")
     sources = harvester.sources.join(harvested, "source_name", "left_semi")
-    publish_sources(target, sources, prefix)
+    publish_sources(target, sources, schema)
     return column_counts(target.read(), sources)
 
 

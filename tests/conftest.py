@@ -23,7 +23,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -31,6 +31,7 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any datestamp that passes through it.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError, RepositoryError, TargetError
 from gleanery.harvest.calls import Harvester
-from gleanery.harvest.publishing import publish_sources
+from gleanery.harvest.publishing import publish_sources, publish_table
 from gleanery.harvest.records import load_period, merge_live
 from gleanery.harvest.target import Target
 from gleanery.jobs.harvests import harvest_window_plan
@@ -160,17 +160,24 @@ def test_a_plan_may_be_a_table_or_a_period_with_any_step(spark, awkward, tmp_pat
     assert rejected == {"reversed_period", "missing_bound", "unknown_source"}
 
 
-def test_views_show_the_current_rows_after_every_harvest(spark, harvester, target):
-    target.create_view("all sources")
-    harvester.run(one_day(spark, "maps", 1), target)
-    publish_sources(target, harvester.sources, prefix="library.`a/")
-    table = "`library.``a/maps`"
+@pytest.mark.parametrize(
+    ("schema", "table", "everything"),
+    [(None, "maps", "`all ``of`` it`"), ("library", "library.maps", "`library.all ``of`` it`")],
+)
+def test_views_show_the_current_rows_after_every_harvest(
+    spark, harvester, target, schema, table, everything
+):
+    publish_table(target, "all `of` it", schema)
+    harvester.run(one_day(spark, "unknown", 1), target)
+    publish_sources(target, harvester.sources, schema)
     assert spark.table(table).columns == [binding.column_name for binding in IMPORT_BINDINGS]
-    harvester.run(one_day(spark, "maps", 2, call_id=8), target)
-    current = spark.sql(f"SELECT id, day(updatedate) FROM {table} ORDER BY id")
+    assert spark.table(table).count() == 0
+    for first_day in (1, 2):
+        harvester.run(one_day(spark, "maps", first_day), target)
+    session = spark.newSession() if schema else spark
+    current = session.sql(f"SELECT id, day(updatedate) FROM {table} ORDER BY id")
     assert rows_of(current) == [("a", 2), ("b", 1), ("edge", 2)]
-    assert spark.table("`all sources`").count() == 3
-    assert spark.table("`library.``a/keyless`").count() == 0
+    assert spark.table(everything).count() == 3
 
 
 @pytest.mark.parametrize(

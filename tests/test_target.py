@@ -26,7 +26,9 @@ def test_a_run_of_writes_behaves_like_a_dictionary(spark, tmp_path, monkeypatch,
     table.ensure(frame(spark, LAYOUT, []).schema, ["the.key"], version)
     for number, size in enumerate([150, 9, 0, 9, 9, 100, 9, 9]):
         rows = [(key, dice.randrange(3), str(number)) for key in dice.sample(range(size + 9), size)]
-        table.write(frame(spark, LAYOUT, rows), merge=number == 7)
+        table.write(frame(spark, LAYOUT, rows))
+        if number == 7:
+            table.compact()
         for row in rows:
             if not version or row[1] >= expected.get(row[0], row)[1]:
                 expected[row[0]] = row
