@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from requests import Session
 
 from gleanery.harvest.target import Target
-from gleanery.operators.attempts import health_by_endpoint, replay_attempts
+from gleanery.operators.attempts import (
+    health_by_endpoint,
+    moved_endpoints,
+    replay_attempts,
+    throttling_by_endpoint,
+)
 from gleanery.plans.requests import query_requests
 from gleanery.sources.client import SessionFactory
 from gleanery.sources.live import LivePages
@@ -172,3 +177,38 @@ FROM (
     GROUP BY repo, verb
 )
 """
+
+
+def throttling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which repositories ask the harvester to wait, and how long, to tune its connections."""
+    return throttling_by_endpoint(read_table(spark, data_dir, "recorded_replies"))
+
+
+THROTTLING_REPORT_SQL = """
+SELECT repo, count(*) AS n_replies, count(pause) AS n_throttled,
+       coalesce(sum(pause), 0)::BIGINT AS pause_seconds, max(pause) AS longest_pause
+FROM (
+    SELECT DISTINCT reply_id, repo, if(http_status IN (429, 503), greatest(
+        try_cast(regexp_extract(retry_after, '^[0-9]{1,9}$') AS BIGINT),
+        ceil(epoch(try_strptime(retry_after, '%a, %d %b %Y %H:%M:%S GMT') - fetched_at))::BIGINT,
+        0), NULL) AS pause
+    FROM recorded_replies
+)
+GROUP BY repo
+"""
+
+
+def moved_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the repositories that say they have moved for good, so that their URL can be changed."""
+    replies = read_table(spark, data_dir, "recorded_replies")
+    return moved_endpoints(replies, read_table(spark, data_dir, "endpoints"))
+
+
+MOVED_REPOSITORIES_SQL = """
+SELECT repo, url, location, fetched_at,
+       coalesce(lower(request_redirect) IN ('true', 'on'), false) AS is_followed
+FROM recorded_replies JOIN endpoints USING (repo, url)
+WHERE http_status < 400
+QUALIFY row_number() OVER (PARTITION BY repo ORDER BY reply_id DESC) = 1
+    AND http_status IN (301, 308) AND location != ''
+"""

@@ -6,13 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.functions.datestamps import parse_datestamp
 from gleanery.functions.protocol import is_success
 from gleanery.functions.text import ascii_lower, is_digits
-from gleanery.operators.ordering import Sequencer, in_sequence
+from gleanery.operators.ordering import Sequencer, in_sequence, latest
 from gleanery.operators.pages import distinct_responses
 from gleanery.schema import REQUEST_KEY
 from gleanery.sources.client import EXCERPT_BYTES, XML_CONTENT_TYPES
-from gleanery.sources.options import DEFAULT_RETRIES
+from gleanery.sources.options import DEFAULT_RETRIES, TRUE_WORDS
+
+_THROTTLING_STATUSES = (429, 503)
+_MOVED_STATUSES = (301, 308)
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_HTTP_DATE = r"\A[A-Z][a-z]{2}, ([0-9]{2}) ([A-Z][a-z]{2}) ([0-9]{4}) ([0-9:]{8}) GMT\z"
 
 
 def replay_attempts(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -103,3 +109,49 @@ def health_by_endpoint(responses: DataFrame) -> DataFrame:
 
     times = histogram.groupBy(*group).agg(percentile(50), percentile(95))
     return volumes.join(times, group, "left")
+
+
+def asked_pause() -> Column:
+    """The seconds that a reply's `retry_after` asks for, as a number or an HTTP date; else 0."""
+    asked = F.col("retry_after")
+    day, month, year, clock = (F.regexp_extract(asked, _HTTP_DATE, part) for part in (1, 2, 3, 4))
+    month_no = F.lpad(F.array_position(F.lit(_MONTHS), month), 2, "0")
+    moment = parse_datestamp(F.concat_ws(" ", F.concat_ws("-", year, month_no, day), clock))
+    until_then = F.ceil((moment - F.col("fetched_at")).cast("decimal(19, 6)")).cast("bigint")
+    seconds = F.when(asked.rlike(r"\A[0-9]{1,9}\z"), asked).cast("bigint")
+    return F.greatest(seconds, until_then, F.lit(0))
+
+
+def throttling_by_endpoint(replies: DataFrame) -> DataFrame:
+    """Per repository: its replies, those that say it is busy, and the pauses that these ask for."""
+    is_busy = F.col("http_status").isin(*_THROTTLING_STATUSES)
+    pauses = replies.select("reply_id", "repo", F.when(is_busy, asked_pause()).alias("pause"))
+    return (
+        pauses.distinct()
+        .groupBy("repo")
+        .agg(
+            F.count("*").alias("n_replies"),
+            F.count("pause").alias("n_throttled"),
+            F.coalesce(F.sum("pause"), F.lit(0)).alias("pause_seconds"),
+            F.max("pause").alias("longest_pause"),
+        )
+    )
+
+
+def moved_endpoints(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """The endpoints whose own URL last answered with a permanent redirect, and its `location`.
+
+    `is_followed` tells whether the endpoint's options still let scans get there.
+    """
+    answered = replies.where(is_success(F.col("http_status")))
+    at_home = answered.join(endpoints, ["repo", "url"], "left_semi")
+    last = latest(at_home, ["repo"], ["reply_id"])
+    moved = last.where(F.col("http_status").isin(*_MOVED_STATUSES) & (F.col("location") != ""))
+    return moved.join(endpoints, ["repo", "url"]).select(
+        "repo", "url", "location", "fetched_at", follows_redirects().alias("is_followed")
+    )
+
+
+def follows_redirects() -> Column:
+    """Whether an endpoint's options say to follow redirects."""
+    return F.coalesce(ascii_lower(F.col("request_redirect")).isin(*TRUE_WORDS), F.lit(False))

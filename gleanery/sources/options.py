@@ -25,6 +25,8 @@ SCOPE_OPTIONS = {
 URL_PATTERN = r"[A-Za-z]+://(?![/?#])[^ \t\n\x0B\f\r]+"
 HTTP_PATTERN = r"(?i)^https?://"
 
+TRUE_WORDS, FALSE_WORDS = ("true", "on"), ("false", "off")
+
 DEFAULT_CONNECT_TIMEOUT = 300
 DEFAULT_RETRIES = 3
 
@@ -58,9 +60,9 @@ def number_option(options: Mapping[str, str], name: str) -> int:
 def flag_option(options: Mapping[str, str], name: str) -> bool:
     """A switch that is off unless set."""
     value = options.get(name, "false").lower()
-    if value not in ("true", "false"):
+    if value not in TRUE_WORDS + FALSE_WORDS:
         raise DefinitionError(f"option {name!r} must be 'true' or 'false'")
-    return value == "true"
+    return value in TRUE_WORDS
 
 
 def scope_of(options: Mapping[str, str]) -> Scope:

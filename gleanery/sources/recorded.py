@@ -10,26 +10,27 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import StructType
 
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.protocol import is_follow_up, is_success, request_argument
-from gleanery.functions.text import ascii_lower
-from gleanery.operators.attempts import count_option
+from gleanery.operators.attempts import count_option, follows_redirects
 from gleanery.operators.chains import COMPLETE, Listings
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.skew import lookup_join
 from gleanery.sources.options import DEFAULT_RETRIES, HTTP_PATTERN
-from gleanery.workspace import stage, stage_measuring
+from gleanery.workspace import stage_measuring
 
 log = logging.getLogger(__name__)
 
 _REQUEST = ["repo", "request"]
 _QUEUE = [*_REQUEST, "url"]
+_FIRST_REPLIES = 64
 
 
 class RecordedFetches:
@@ -47,7 +48,7 @@ class RecordedFetches:
             kinds = requests.select("repo", F.explode(F.array("verb", "request")).alias("kind"))
             kind = F.when(is_follow_up(F.col("request")), F.col("verb")).otherwise(F.col("request"))
             wanted = replies.withColumn("kind", kind).join(kinds, ["repo", "kind"], "left_semi")
-        answers = replies.join(stage(_successes(wanted, endpoints), "successes"), "reply_id")
+        answers = replies.join(_successes(wanted, endpoints), "reply_id")
         missing = {"call_id": "bigint", "metadataprefix": "string"}
         answers = answers.withColumns({n: F.lit(None).cast(kind) for n, kind in missing.items()})
         listings = Listings(answers.withColumnRenamed("reply_id", "response_id"))
@@ -66,40 +67,40 @@ class RecordedFetches:
 
 
 def _successes(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """The `reply_id` with which each request succeeds, if it does."""
-    reachable = endpoints.where(F.col("url").rlike(HTTP_PATTERN)).select(
+    """The `reply_id` with which each request succeeds, if it does.
+
+    However often a request was recorded, only each URL's first few replies are gathered. Those
+    requests whose attempts use them all up are tried again with more.
+    """
+    options = endpoints.where(F.col("url").rlike(HTTP_PATTERN)).select(
         "repo",
         F.col("url").alias("home"),
         (1 + count_option("connect_retry", DEFAULT_RETRIES)).alias("tries"),
-        ascii_lower(F.col("request_redirect")).isin("true", "on").alias("follows"),
+        follows_redirects().alias("follows"),
         count_option("request_max_redirect", math.inf).alias("most_redirects"),
     )
-    reachable, most_tries = stage_measuring(reachable, "endpoints", F.max("tries"))
-    is_followed = F.expr("follows AND http_status BETWEEN 300 AND 399 AND location != ''")
-    short = replies.join(reachable, "repo").select(
-        *_QUEUE,
-        "reply_id",
-        is_success(F.col("http_status")).alias("answered"),
-        F.when(is_followed, F.col("location")).alias("location"),
-    )
-    # However often a request was recorded, no attempt gets beyond a URL's first success, or beyond
-    # as many failures as there are tries.
-    final = F.min(F.when(F.expr("answered AND location IS NULL"), F.col("reply_id")))
-    finals = short.groupBy(*_QUEUE).agg(final.alias("final"))
-    within = lookup_join(short, finals, _QUEUE).where("final IS NULL OR reply_id <= final")
-    within = within.distinct()
-    count = int(min(most_tries or 1, 2**31 - 1))
-    failures = top_per_group(within.where("NOT answered"), _QUEUE, ["reply_id"], count)
-    reached = within.where("answered").unionByName(failures.drop("rank_no"))
-
-    listed = F.collect_list(F.struct("reply_id", "url", "answered", "location"))
-    queues = reached.groupBy(*_REQUEST).agg(F.sort_array(listed, asc=False).alias("replies"))
-    success = over_batches(_success, LongType())("replies", "home", "tries", "most_redirects")
-    return queues.join(reachable, "repo").select(success.alias("reply_id")).dropna()
-
-
-def _success(replies: Iterable[dict], home: str, tries: float, most_redirects: float) -> int | None:
-    """Make the attempts at one request, given its replies from the last to the first."""
+    location = F.when(F.expr("http_status BETWEEN 300 AND 399"), F.col("location"))
+    answered = is_success(F.col("http_status")).alias("answered")
+    left = replies.select(*_QUEUE, "reply_id", answered, location.alias("location")).distinct()
+    attempt = over_batches(_attempt_all, StructType.fromDDL("reply_id bigint, is_open boolean"))
+
+    found, depth, is_open = [], _FIRST_REPLIES, True
+    while is_open:
+        is_last = (F.col("rank_no") == depth).alias("is_last")
+        listed = F.collect_list(F.struct("reply_id", "url", "answered", "location", is_last))
+        first = top_per_group(left, _QUEUE, ["reply_id"], depth).groupBy(*_REQUEST)
+        queues = first.agg(F.sort_array(listed, asc=False).alias("replies")).join(options, "repo")
+        ends = queues.select(*_REQUEST, attempt("replies", *options.columns[1:]).alias("end"))
+        ends, is_open = stage_measuring(ends, "attempts", F.bool_or("end.is_open"))
+        found.append(ends.select("end.reply_id").dropna())
+        left, depth = left.join(ends.where("end.is_open"), _REQUEST, "left_semi"), 8 * depth
+    return reduce(DataFrame.union, found)
+
+
+def _attempt_all(
+    replies: Iterable[dict], home: str, tries: float, follows: bool, most_redirects: float
+) -> tuple[int | None, bool]:
+    """The success of one request, given its replies from the last, or whether more are needed."""
     queues = defaultdict(list)
     for reply in replies:
         queues[reply["url"]].append(reply)
@@ -107,12 +108,14 @@ def _success(replies: Iterable[dict], home: str, tries: float, most_redirects: f
         tries, url, redirects = tries - 1, home, 0
         while queues[url] and redirects <= most_redirects and re.match(HTTP_PATTERN, url):
             reply = queues[url].pop()
+            if reply["is_last"]:
+                return None, True
             if not reply["answered"]:
                 break
-            if reply["location"] is None:
-                return reply["reply_id"]
+            if not (follows and reply["location"]):
+                return reply["reply_id"], False
             url, redirects = _resolved(url, reply["location"]), redirects + 1
-    return None
+    return None, False
 
 
 def _resolved(url: str, location: str) -> str:

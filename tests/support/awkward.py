@@ -54,6 +54,8 @@ DATESTAMP_TEXTS += [
     "٢٠٢٤-01-01",
 ]
 TOKENS = ["t1", "t2", "a=1&b 2", "+~*é", " "]
+RETRY_AFTERS = [None, "7", "007", "1" * 10, "-1", "7\n", "soon", "Mon, 01 Apr 2024 00:00:01 GMT"]
+RETRY_AFTERS += ["Sun, 31 Mar 2024 02:30:00 GMT", "Fri, 30 Feb 2024 00:00:00 GMT"]
 NODES = {
     "identifier": "text",
     "content": "xml",
@@ -151,6 +153,9 @@ class _Maker(random.Random):
             if (request := first_request(query, source))
         }
         replies = [row for key, item in asked.items() for row in self.replies(*key, item)]
+        for repo, status in (("web0", 308), ("web1", 302), ("web2", 301)):
+            moved = {"repo": repo, "url": HOME, "http_status": status, "location": "/new"}
+            replies.append(replies[-1] | moved | {"reply_id": next(self.response_ids)})
         return tables | {"recorded_replies": self.with_copies(replies)}
 
     def replies(self, repo: str, first: str, identifier: str | None):
@@ -171,7 +176,8 @@ class _Maker(random.Random):
         sizes = self.choice([[0], [3], [9], [4, 0, 5]])
         for row in self.chain({"repo": repo, "verb": verb}, first, entry, sizes, odds=0.85):
             del row["response_id"], row["verb"]
-            reply = row | {"url": HOME, "location": self.maybe("/no", 0.02), "retry_after": None}
+            reply = row | {"url": HOME, "location": self.maybe("/no", 0.02)}
+            reply["retry_after"] = self.choice(RETRY_AFTERS)
             for location, url in self.maybe(self.choice(detours), 0.25) or []:
                 moved = {"http_status": 301, "location": location, "body": b"moved"}
                 yield {"reply_id": next(self.response_ids)} | reply | moved

@@ -11,7 +11,7 @@ from gleanery.plans.bindings import IMPORT_BINDINGS
 from gleanery.sources.recorded import RecordedFetches
 from gleanery.sources.sql_scan import register_live_scan, register_recorded_scan
 from tests.support import pages
-from tests.support.compare import executed_plan, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.frames import frame
 from tests.support.network import Network
 
@@ -74,6 +74,12 @@ def test_unknown_sources_and_failed_fetches_are_errors(spark, network):
         spark.sql("FROM scan_source('maps', 'unheard')").collect()
 
 
+def test_requests_with_long_runs_of_replies_end_the_same(spark, awkward, monkeypatch):
+    expected = rows_of(fetching.answer_sql_queries(spark, awkward.folder))
+    monkeypatch.setattr("gleanery.sources.recorded._FIRST_REPLIES", 2)
+    assert_same_rows(rows_of(fetching.answer_sql_queries(spark, awkward.folder)), expected)
+
+
 def test_stored_queries_are_answered_by_equi_joins(spark, awkward, tmp_path, configure, caplog):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     answers = fetching.answer_sql_queries(spark, awkward.folder, out_dir=str(tmp_path))
