@@ -7,15 +7,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from gleanery import jobs
 from gleanery.session import build_session
 from gleanery.workspace import Output
 
 
-def all_jobs() -> dict[str, Callable]:
-    """The public functions of the modules in `gleanery.jobs`, by name."""
-    modules = [
+def all_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    """The public functions of `modules`, by default those in `gleanery.jobs`, by name."""
+    modules = modules or [
         import_module(f"{jobs.__name__}.{found.name}")
         for found in pkgutil.iter_modules(jobs.__path__)
     ]
@@ -35,10 +36,10 @@ def _argument(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """List the jobs, or run one and show or store its result."""
-    known = all_jobs()
-    parser = argparse.ArgumentParser(prog="python -m gleanery", description=main.__doc__)
+    known = all_jobs(modules)
+    parser = argparse.ArgumentParser(description=main.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
     run = commands.add_parser("run", help="run one job")
