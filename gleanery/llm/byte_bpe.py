@@ -23,8 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import batch_udf, over_batches
-from gleanery.functions.text import quoted
-from gleanery.llm.tables import free_name
+from gleanery.llm.tables import free_name, text_of
 from gleanery.llm.workers import FromFile, use_small_batches
 from gleanery.operators.ordering import latest
 
@@ -67,7 +66,7 @@ class BytePairCodec:
             return vocabulary.get().encode(piece)
 
         encode = batch_udf(encode_piece, BinaryType())
-        text = F.coalesce(F.col(quoted(text_column)), F.lit(""))
+        text = text_of(text_column)
         is_long = F.length(text) > chunk_chars + overlap_chars
         digest = F.unhex(F.sha2(text, 256))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from gleanery.functions.arrow import over_batches
-from gleanery.functions.text import quoted
+from gleanery.llm.tables import text_of
 from gleanery.llm.workers import use_small_batches
 
 # HTML elements by their part in a page.
@@ -60,6 +60,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _MOST_LINK_SHARE = 0.8
 _TITLE_REACH = 3
+# Text counts so many times if it is marked as the main content, and again if it has the title.
+_HINT_WEIGHT = 5
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -74,27 +76,27 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
     strong regions the first is taken. A column named `text` is replaced.
     """
 
-    def page_text(html: str | None) -> str:
-        return main_text(html or "", sigma)
+    def page_text(html: str) -> str:
+        return main_text(html, sigma)
 
     use_small_batches(pages.sparkSession)
-    return pages.withColumn("text", over_batches(page_text, StringType())(quoted(html_column)))
+    return pages.withColumn("text", over_batches(page_text, StringType())(text_of(html_column)))
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     page = _LineReader(html)
-    eligible = _outside_furniture(page)
-    ratios = np.array([line.plain_chars / line.tags for line in page.lines]) * eligible
-    if not ratios.any():
+    weights = _markup_weights(page)
+    chars = weights * [line.plain_chars for line in page.lines]
+    if not chars.any():
         return ""
+    ratios = chars / [line.tags for line in page.lines]
     smoothed = np.where(ratios > 0, smooth(ratios, sigma), 0)
-    content = np.flatnonzero(smoothed >= content_threshold(smoothed))
-    region = _region(page.lines, content.tolist())
+    region = _region(page, chars * (smoothed >= content_threshold(smoothed)))
     before = range(max(0, region.start - _TITLE_REACH), region.start)
     if not any(page.lines[number].block == "h1" for number in region):
         region = [*(number for number in before if page.lines[number].block == "h1"), *region]
-    lines = (page.lines[number] for number in region if eligible[number])
+    lines = (page.lines[number] for number in region if weights[number])
     return "\n".join(line.text for line in lines if line.block in _HEADINGS or not line.is_links)
 
 
@@ -235,8 +237,8 @@ def _is_named_furniture(tag: str, values: dict) -> bool:
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 
-def _outside_furniture(page: _LineReader) -> np.ndarray:
-    """For each line, whether the markup leaves it possible that it belongs to the article."""
+def _markup_weights(page: _LineReader) -> np.ndarray:
+    """How much each line's text counts: not at all in furniture, and more where markup hints."""
     chars = np.cumsum([0, *(line.plain_chars for line in page.lines)])
     titles = np.cumsum([0, *(line.block == "h1" for line in page.lines)])
 
@@ -250,10 +252,12 @@ def _outside_furniture(page: _LineReader) -> np.ndarray:
     # An article's own header holds its title.
     headers = [b for b in furniture if b.article and "header" in f"{b.tag} {b.classes}"]
     depth -= _cover(headers, len(page.lines)) * np.diff(titles)
-    outside = depth == 0
+    is_kept = depth == 0
     marked = [block for block in page.blocks if block.tag in ("article", "main")]
-    inside_marked = outside & (_cover(marked, len(page.lines)) > 0)
-    return inside_marked if inside_marked.any() else outside
+    titled = {page.lines[number].holder for number in np.flatnonzero(np.diff(titles) * is_kept)}
+    hints = np.sign(_cover(marked, len(page.lines)))
+    hints += np.array([line.holder in titled for line in page.lines], int)
+    return is_kept * _HINT_WEIGHT**hints
 
 
 def _cover(blocks: list[_Block], count: int) -> np.ndarray:
@@ -265,15 +269,20 @@ def _cover(blocks: list[_Block], count: int) -> np.ndarray:
     return steps.cumsum()[:-1]
 
 
-def _region(lines: list[_Line], content: list[int]) -> range:
+def _region(page: _LineReader, content_chars: np.ndarray) -> range:
     """The lines of the element with most content, and of its like siblings that have some."""
     votes = Counter()
-    for number in content:
-        votes[lines[number].holder] += lines[number].plain_chars
+    for number in np.flatnonzero(content_chars):
+        votes[page.lines[number].holder] += content_chars[number]
     best = max(votes, key=votes.get)
+    is_paragraph, parent = best.end - best.first == 1, page.blocks[best.parent]
     holders = {best}
-    if best.classes or best.tag == "article" or best.end - best.first == 1:
+    if best.classes or best.tag == "article" or is_paragraph:
+        # Where each paragraph has a container of its own, the short ones belong to the text too.
+        around = page.lines[parent.first : parent.end]
+        is_text = is_paragraph and parent.tag != "body" and not any(n.is_links for n in around)
+        siblings = [*votes, *(line.holder for line in around if is_text)]
         kind = (best.tag, best.classes, best.parent)
-        holders = {block for block in votes if (block.tag, block.classes, block.parent) == kind}
-    own = [number for number, line in enumerate(lines) if line.holder in holders]
+        holders = {block for block in siblings if (block.tag, block.classes, block.parent) == kind}
+    own = [number for number, line in enumerate(page.lines) if line.holder in holders]
     return range(own[0], own[-1] + 1)

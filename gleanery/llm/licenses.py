@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import over_batches
-from gleanery.functions.text import quoted
-from gleanery.llm.tables import free_name
+from gleanery.llm.tables import free_name, text_of
 from gleanery.llm.workers import use_small_batches
 
 
@@ -78,7 +77,7 @@ def scan_licenses(
     use_small_batches(docs.sparkSession)
     scan = over_batches(_Scanner(notices).scan, StructType.fromDDL(_SCAN_SCHEMA))
     found = free_name(docs, "found")
-    scanned = docs.withColumn(found, scan(F.col(quoted(text_column))))
+    scanned = docs.withColumn(found, scan(text_of(text_column)))
     added = {name: F.col(found)[name] for name in ("n_words", "notices")}
     return scanned.withColumns(added).drop(found)
 
@@ -111,8 +110,8 @@ class _Scanner:
             for _, phrase, max_edits in self._notices
         ]
 
-    def scan(self, text: str | None) -> tuple[int, list[tuple]]:
-        folded = _folded(text or "")
+    def scan(self, text: str) -> tuple[int, list[tuple]]:
+        folded = _folded(text)
         words = folded.split()
         line = b" ".join([b"", *words, b""]).decode()
         candidates = {

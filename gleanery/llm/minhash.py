@@ -54,9 +54,9 @@ class Similarity:
         factors = np.random.default_rng(seed).integers(2**32, size=n_hashes, dtype=np.uint32)
         self._factors = factors | 1
 
-    def shingles(self, text: str | None) -> np.ndarray:
+    def shingles(self, text: str) -> np.ndarray:
         """The set of a text, in ascending order."""
-        words = (text or "").encode().lower().split()
+        words = text.encode().lower().split()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         if not words:
             return hashes.view(np.int64)

@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, StructType
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.text import quoted
 from gleanery.llm.minhash import SIGNATURE_TYPE, Similarity
-from gleanery.llm.tables import free_name
+from gleanery.llm.tables import free_name, text_of
 from gleanery.llm.workers import use_small_batches
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.ordering import top_per_group
@@ -56,10 +56,8 @@ def find_near_duplicates(
     """
     similarity = similarity or Similarity()
     use_small_batches(docs.sparkSession)
-    texts = docs.select(
-        F.col(quoted(id_column)).cast("bigint").alias("id"),
-        F.col(quoted(text_column)).alias("text"),
-    )
+    identifier = F.col(quoted(id_column)).cast("bigint")
+    texts = docs.select(identifier.alias("id"), text_of(text_column).alias("text"))
     sketches = stage(_sketches(texts, similarity), "sketches")
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     members = stage(_bucket_members(linkable, similarity), "buckets")
@@ -111,7 +109,7 @@ def _with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def sketch(text: str | None) -> tuple:
+    def sketch(text: str) -> tuple:
         shingles = similarity.shingles(text)
         return len(shingles), xxhash.xxh3_128_digest(shingles), similarity.signature(shingles)
 
@@ -121,7 +119,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def full_set(text: str | None) -> tuple:
+    def full_set(text: str) -> tuple:
         shingles = similarity.shingles(text)
         return similarity.signature(shingles), shingles.tobytes()
 

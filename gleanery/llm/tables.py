@@ -1,6 +1,10 @@
 """The corpus tables: one Parquet file or folder each, under one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gleanery.functions.text import quoted
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +18,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def text_of(name: str) -> Column:
+    """The column `name` as text that Python can read: empty for null, broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(quoted(name)).cast("string")), F.lit(""))
+
+
+def stored_order(rows: DataFrame) -> Column:
+    """A key that sorts the rows of a Parquet table as they were written, others as they come."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+        file, row = metadata.file_name, metadata.row_index
+    except AnalysisException:
+        file, row = F.lit(""), F.monotonically_increasing_id()
+    return F.struct(file.alias("file"), row.alias("row"))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}

@@ -31,6 +31,7 @@ from tokenizers import AddedToken, Tokenizer
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import batch_udf
 from gleanery.functions.text import quoted
+from gleanery.llm.tables import text_of
 from gleanery.llm.workers import FromFile, use_small_batches
 
 _CHUNK_SCHEMA = """shard int, offset bigint, n_ids int, n_bytes int, plane_bits int,
@@ -118,7 +119,7 @@ class TokenStore:
 
         texts = docs.select(
             F.col(quoted(id_column)).cast("bigint").alias("doc_id"),
-            F.coalesce(F.col(quoted(text_column)), F.lit("")).alias("text"),
+            text_of(text_column).alias("text"),
         )
         chunks = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write_shard, _CHUNK_SCHEMA)
         chunks.write.options(**_CHUNK_FILE_OPTIONS).parquet(f"{self.path}/chunks")

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import quoted
 from gleanery.operators.ordering import latest, top_per_group
-from gleanery.workspace import stage
+from gleanery.workspace import stage_measuring
 
 SHARD_ROWS = 8_192
 BLOCK_ROWS = 4_096
@@ -48,12 +48,9 @@ def prepare(rows: DataFrame, id_column: str, vector: Column, usable: Column) ->
     identifier = F.col(quoted(id_column)).cast("bigint")
     chosen = rows.where(identifier.isNotNull() & usable)
     named = chosen.select(identifier.alias("id"), vector.alias("vector"))
-    sizes = Observation()
-    measured = latest(named, ["id"], ["vector"]).observe(
-        sizes, F.count("*").alias("count"), F.max(F.size("vector")).alias("width")
-    )
-    stored = stage(measured, "vectors")
-    return Vectors(stored, sizes.get["count"], sizes.get["width"] or 1)
+    sizes = F.struct(F.count("*"), F.max(F.size("vector")))
+    stored, (count, width) = stage_measuring(latest(named, ["id"], ["vector"]), "vectors", sizes)
+    return Vectors(stored, count, width or 1)
 
 
 def part_of(identifier: str, parts: int) -> Column:

@@ -33,6 +33,9 @@ LAYOUTS = {
     "one form": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "own header": "<article>"
     + ARTICLE.replace("<h1>", "<header><h1>").replace("</h1>", "</h1>By somebody</header>"),
+    "teasers": f"<div>{ARTICLE}</div><div>{f'<article><p>{CHATTER}</p></article>' * 3}</div>",
+    "long comments": f"<div>{ARTICLE}</div><div>{f'<p>{prose(6, 100)}</p>' * 4}</div>",
+    "no paragraphs": f"<div>{MENU}</div><div>{re.sub(r'(p|h1)>', 'div>', ARTICLE)}</div>{CHATTER}",
     "title above": ARTICLE.replace("</h1>", "</h1><div>") + f"</div><div>{MENU}</div>",
 }
 
