@@ -13,16 +13,18 @@ from gleanery.llm.jobs import BYTE_RANKS_FILE
 from gleanery.llm.language_id import fit_profiles, identify_languages
 from gleanery.llm.mixing import damped_weights, mix_sources
 from gleanery.llm.near_duplicates import drop_near_duplicates
-from gleanery.llm.tables import read_corpus, spread
+from gleanery.llm.tables import read_corpus, spread, stored_order
 from gleanery.llm.workers import tokenizer_file
 from gleanery.workspace import stage
 
 # Below this score, about three quarters of a text's n-grams are foreign to the nearest language.
 LEAST_LANGUAGE_SCORE = 0.25
+# Below this margin, a text is about as near to a second language.
+LEAST_LANGUAGE_MARGIN = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that resemble none of the languages with which the corpus is labelled.
+    """Drop documents that are not clearly in one of the languages that the corpus is labelled with.
 
     Texts that are null or have no letter go. A document's own label plays no part, and may be
     null. If no document has a label and letters there is nothing to judge by, and all stay.
@@ -32,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not profiles.languages:
         return docs
     judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), profiles)
-    return judged.where(F.col("lang_score") >= LEAST_LANGUAGE_SCORE).select("doc.*")
+    is_known = F.col("lang_score") >= LEAST_LANGUAGE_SCORE
+    return judged.where(is_known & (F.col("lang_margin") >= LEAST_LANGUAGE_MARGIN)).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +56,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text.
+    """Add `mix_order`, `token_ids`, `n_tokens` and `round_trip`: whether the ids give the text.
 
-    A null text is empty. Every row stays, and columns named like the added ones are replaced.
+    Sorting by `mix_order` restores the order in which `docs` were stored. A null text is empty.
+    Every row stays, and columns named like the added ones are replaced.
     """
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS_FILE))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return codec.encode(spread(docs)).withColumns(
+    return codec.encode(spread(docs.withColumn("mix_order", stored_order(docs)))).withColumns(
         {"n_tokens": token_count("token_ids"), "round_trip": codec.decode("token_ids") == original}
     )
 

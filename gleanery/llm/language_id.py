@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.text import quoted
-from gleanery.llm.tables import free_name
+from gleanery.llm.tables import free_name, text_of
 from gleanery.llm.workers import use_small_batches
 from gleanery.operators.ordering import top_per_group
 
@@ -41,18 +41,20 @@ class LanguageProfiles:
             rows = np.searchsorted(self._grams, ranked[language])
             self._ranks[rows, column] = np.arange(len(rows))
 
-    def nearest(self, text: str | None, document_grams: int) -> tuple[str, float]:
-        """The language at the least distance, and 1 minus that distance over its maximum."""
-        grams, counts = count_ngrams(text or "")
+    def nearest(self, text: str, document_grams: int) -> tuple[str, float, float]:
+        """The language at the least distance, with its score and margin."""
+        grams, counts = count_ngrams(text)
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[:document_grams]]
         rows = np.searchsorted(self._grams, profile)
         rows[self._grams.take(rows, mode="clip") != profile] = -1
         out_of_place = np.abs(self._ranks[rows] - np.arange(len(profile))[:, None])
         distances = np.minimum(out_of_place, self._size).sum(axis=0)
-        best = distances.argmin()
-        return self.languages[best], 1 - distances[best] / (len(profile) * self._size)
+        greatest = len(profile) * self._size
+        least, second, *_ = sorted([*distances.tolist(), greatest])
+        margin = (second - least) / max(second, 1)
+        return self.languages[distances.argmin()], 1 - least / greatest, margin
 
 
 def fit_profiles(
@@ -67,7 +69,7 @@ def fit_profiles(
     use_small_batches(docs.sparkSession)
     labelled = docs.select(
         F.col(quoted(language_column)).cast("string").alias("lang"),
-        F.col(quoted(text_column)).alias("text"),
+        text_of(text_column).alias("text"),
     ).dropna()
     counted = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
     totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -84,21 +86,24 @@ def identify_languages(
     text_column: str = "text",
     document_grams: int = 400,
 ) -> DataFrame:
-    """Add `lang_pred` and `lang_score`, from 0 (no n-gram in common) to 1 (the same order).
+    """Add `lang_pred`, the nearest language, with a `lang_score` and a `lang_margin`.
+
+    The score runs from 0 (no n-gram in common) to 1 (the same order). The margin is the share by
+    which the nearest language is nearer than the next; it is small for a text that mixes them.
 
     A document's profile has the `document_grams` most frequent n-grams of its whole text. Of
     equally near languages the first by name wins. A text that is null or has no letter gives
-    `und` and 0, as does any text if no language was learned. Each row is judged by itself, so
+    `und` and zeros, as does any text if no language was learned. Each row is judged by itself, so
     repeated rows stay repeated. Columns named like the added ones are replaced.
     """
 
-    def nearest_language(text: str | None) -> tuple[str, float]:
+    def nearest_language(text: str) -> tuple[str, float, float]:
         return profiles.nearest(text, document_grams)
 
     use_small_batches(docs.sparkSession)
-    schema = StructType.fromDDL("lang_pred string, lang_score double")
+    schema = StructType.fromDDL("lang_pred string, lang_score double, lang_margin double")
     found = free_name(docs, "found")
-    judged = docs.withColumn(found, over_batches(nearest_language, schema)(quoted(text_column)))
+    judged = docs.withColumn(found, over_batches(nearest_language, schema)(text_of(text_column)))
     return judged.withColumns({name: F.col(found)[name] for name in schema.names}).drop(found)
 
 

@@ -53,12 +53,13 @@ def test_distances_equal_brute_force(spark, as_if_huge):
     found = identify_languages(docs, fit_profiles(labelled, size=60), document_grams=40)
     for row in dicts_of(found):
         own = ranked_ngrams(row["text"] or "")[:40]
-        distance, language = min(
+        (distance, language), (second, _), _ = sorted(
             (sum(abs(its.index(g) - n) if g in its else 60 for n, g in enumerate(own)), language)
             for language, its in profiles.items()
         )
         expected = (language, 1 - distance / (60 * len(own))) if own else ("und", 0)
         assert (row["lang_pred"], row["lang_score"]) == pytest.approx(expected)
+        assert row["lang_margin"] == pytest.approx(1 - distance / second if own else 0)
 
 
 def test_ties_repeated_rows_and_clashing_columns(spark):

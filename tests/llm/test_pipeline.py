@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -32,6 +33,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     shares = Counter(row["source"] for row in mixed)
     assert (shares["a"], shares["b"], shares[None]) == (8, 8, 8) and 40 <= shares["hot"] <= 45
     assert len(encoded) == len(mixed) and all(row["round_trip"] for row in encoded)
+    encoded.sort(key=lambda row: tuple(row["mix_order"].values()))
+    hot_so_far = accumulate(row["source"] == "hot" for row in encoded)
+    assert all(abs(hot - n * 40 / 64) < 1 for n, hot in enumerate(hot_so_far, 1))
 
 
 def test_the_corpus_keeps_its_distinct_documents(spark, data_root):
