@@ -165,9 +165,9 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             self._end_line()
         self._tags += 1
-        if tag in _VOID or tag in ("html", "head"):
-            return
         values = {name: value or "" for name, value in attrs}
+        if tag in _VOID or tag in ("html", "head") or (tag == "a" and "href" not in values):
+            return
         named_furniture = tag not in ("body", "main") and _is_named_furniture(tag, values)
         hides = tag in _NOT_PROSE or _is_hidden(values) or (named_furniture and tag not in _BLOCKS)
         self._open.append((tag, hides))
@@ -247,17 +247,15 @@ def _markup_weights(page: _LineReader) -> np.ndarray:
         has_title = titles[block.end] > titles[block.first]
         return has_most and has_title and block.end - block.first > _TITLE_REACH
 
+    count, is_title = len(page.lines), np.diff(titles)
+    is_marked = np.sign(_cover([b for b in page.blocks if b.tag in ("article", "main")], count))
     furniture = [block for block in page.blocks if block.is_furniture and not wraps_page(block)]
-    depth = _cover(furniture, len(page.lines))
-    # An article's own header holds its title.
-    headers = [b for b in furniture if b.article and "header" in f"{b.tag} {b.classes}"]
-    depth -= _cover(headers, len(page.lines)) * np.diff(titles)
-    is_kept = depth == 0
-    marked = [block for block in page.blocks if block.tag in ("article", "main")]
-    titled = {page.lines[number].holder for number in np.flatnonzero(np.diff(titles) * is_kept)}
-    hints = np.sign(_cover(marked, len(page.lines)))
-    hints += np.array([line.holder in titled for line in page.lines], int)
-    return is_kept * _HINT_WEIGHT**hints
+    # The main content's own header holds its title.
+    headers = [block for block in furniture if "header" in f"{block.tag} {block.classes}"]
+    is_kept = _cover(furniture, count) == _cover(headers, count) * is_title * is_marked
+    titled = {page.lines[number].holder for number in np.flatnonzero(is_title * is_kept)}
+    is_titled = np.array([line.holder in titled for line in page.lines], int)
+    return is_kept * _HINT_WEIGHT ** (is_marked + is_titled)
 
 
 def _cover(blocks: list[_Block], count: int) -> np.ndarray:

@@ -74,8 +74,9 @@ def test_the_ratios_alone_find_nearly_all_articles(corpus):
         ("<p>seen<span hidden>unseen</span></p><script>never closed", "seen"),
         (f"<![odd[ x ]]><p>a&#{'9' * 5_000};b&#000000000065;", "a\ufffdbA"),
         (f"<nav>{MENU}</nav>", ""),
+        ("<a name=top><p>after an open anchor", "after an open anchor"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
