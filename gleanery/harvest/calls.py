@@ -130,8 +130,8 @@ class Harvester:
         Each window is a call of its own, with a new id, so one that fails holds up no other.
         Later windows take effect later.
         """
-        order = ["range_start", "range_end", "source_name"]
-        calls = number_across_tasks(as_plan(windows).distinct(), [], order).select(
+        plan = as_plan(windows, self.sources).distinct()
+        calls = number_across_tasks(plan, [], ["range_start", "range_end", "source_name"]).select(
             (F.col("position") + time.time_ns() // 1000).alias("call_id"),
             "source_name",
             *(F.lit(value).alias(name) for name, value in _ENDLESS_STEP.items()),

@@ -16,10 +16,16 @@ from gleanery.schema import HEADER_COLUMNS, RECORD_COLUMNS, VERSION_ORDER
 from gleanery.workspace import stage, stage_measuring
 
 
-def as_plan(windows: DataFrame) -> DataFrame:
-    """The first three columns of any table as `source_name`, `range_start` and `range_end`."""
+def as_plan(windows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The first three columns of any table as `source_name`, `range_start` and `range_end`.
+
+    If the first is called `repo`, a window is planned for every source of that repository.
+    """
     bounds = (windows[number].cast("timestamp_ntz") for number in (1, 2))
-    return windows.select(windows[0], *bounds).toDF("source_name", "range_start", "range_end")
+    plan = windows.select(windows[0], *bounds).toDF("source_name", "range_start", "range_end")
+    if windows.columns[0] != "repo":
+        return plan
+    return plan.withColumnRenamed("source_name", "repo").join(sources, "repo").select(plan.columns)
 
 
 def window_verdicts(windows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def window_verdicts(windows: DataFrame, sources: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     known = sources.select("source_name", binds("datestamp").alias("is_dated"))
-    joined = as_plan(windows).join(known, "source_name", "left")
+    joined = as_plan(windows, sources).join(known, "source_name", "left")
     return joined.withColumn("verdict", verdict).drop("is_dated")
 
 

@@ -11,6 +11,7 @@ the answer to its follow-up request, within the same repository and harvest call
 Only a few short columns per page take part; bodies and entries are never shuffled here.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate, count, islice, pairwise
 
@@ -23,7 +24,7 @@ from gleanery.functions.protocol import follow_up_request, is_follow_up
 from gleanery.operators.graphs import find_roots
 from gleanery.operators.pages import answers, answers_to_parse, page_records, read_record_pages
 from gleanery.operators.skew import by_weight, heavy_groups, lookup_join, max_group_rows
-from gleanery.workspace import checkpoint, checkpoint_measuring, stage
+from gleanery.workspace import checkpoint, checkpoint_measuring, stage_measuring
 
 COMPLETE = "complete"
 CALL = ("repo", "call_id")
@@ -42,7 +43,7 @@ _LINK_COLUMNS = (
 _STEPS_PER_BATCH = 10_000
 
 
-def follow_chains(pages: DataFrame) -> DataFrame:
+def follow_chains(pages: DataFrame, n_pages: float = math.inf) -> DataFrame:
     """One row for each page that each chain reaches, a final unusable page included.
 
     `pages` are classified pages, attempts and copies included. A row has
@@ -51,14 +52,15 @@ def follow_chains(pages: DataFrame) -> DataFrame:
     - of the page: `page_no`, `is_last`, `entries_before`, and the page's own short columns.
 
     The pages of an ordinary call are walked in one task. Calls too large for that are followed
-    with joins, in a number of passes that is at most logarithmic in the length of a chain.
+    with joins, in a number of passes that is at most logarithmic in the length of a chain. If
+    `n_pages` is known to be small, the calls need not be counted to tell which is which.
     """
     links = pages.select(
         *_LINK_COLUMNS,
         (~is_follow_up(F.col("request"))).alias("is_first"),
         follow_up_request(F.col("verb"), F.col("token")).alias("next_request"),
     )
-    is_heavy = heavy_groups(links, CALL)
+    is_heavy = heavy_groups(links, CALL) if n_pages > max_group_rows(links) else None
     if is_heavy is not None:
         links = checkpoint(links)
     steps = by_weight(links, is_heavy, _walk_in_task, _walk_with_joins)
@@ -115,10 +117,11 @@ class Listings:
             *_LINK_COLUMNS, "verb", "metadataprefix", "entries"
         )
         entries = page_records(pages, keep_empty=True).drop("raw_datestamp")
-        parsed = stage(entries.where(opens_page | wanted), "pages")
+        kept = entries.where(opens_page | wanted)
+        parsed, n_pages = stage_measuring(kept, "pages", F.count_if(opens_page))
         self._entries = parsed.where(F.col("entry_no").isNotNull() & wanted)
         self.steps, self.n_empty = checkpoint_measuring(
-            follow_chains(parsed.where(opens_page)), F.count_if(F.col("outcome") == "empty")
+            follow_chains(parsed.where(opens_page), n_pages), F.expr("count_if(outcome = 'empty')")
         )
 
     def records(self, steps: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError, RepositoryError, TargetError
 from gleanery.harvest.calls import Harvester
+from gleanery.harvest.planned import as_plan
 from gleanery.harvest.publishing import publish_sources, publish_table
 from gleanery.harvest.records import load_period, merge_live
 from gleanery.harvest.target import Target
@@ -147,6 +148,12 @@ def test_ready_made_windows_are_harvested_each_by_itself(spark, harvester, targe
     assert rows_of(log.orderBy("call_id").select("verdict", "loaded_windows")) == outcomes
 
 
+def test_windows_of_a_repository_are_planned_for_all_its_sources(spark, harvester):
+    windows = frame(spark, "repo string, a string, b string", [("repo", "2024-01-01", None)])
+    expected = [(name, datetime(2024, 1, 1), None) for name in ("keyless", "maps", "undated")]
+    assert_same_rows(rows_of(as_plan(windows, harvester.sources)), expected)
+
+
 def test_a_plan_may_be_a_table_or_a_period_with_any_step(spark, awkward, tmp_path):
     source = max(rows_of(harvest_window_plan(spark, awkward.folder).select("source_name")))[0]
     start, end = datetime(2024, 1, 1), datetime(2024, 3, 1)
