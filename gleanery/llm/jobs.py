@@ -93,10 +93,10 @@ def byte_pair_round_trip(
     )
 
 
-def source_schedule(spark: SparkSession, data_dir: str, *, block_rows: int = 1) -> DataFrame:
+def source_schedule(spark: SparkSession, data_dir: str, *, block_size: int = 1) -> DataFrame:
     """Each document's block, release, deadline and position in a mix that damps large sources."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
-    return schedule_sources(docs, damped_weights(docs), block_rows=block_rows)
+    return schedule_sources(docs, damped_weights(docs), block_size=block_size)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ is DataFrame and SQL expressions.
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.errors import DefinitionError
@@ -56,7 +56,8 @@ def schedule_sources(
     *,
     source_column: str = "source",
     id_column: str = "doc_id",
-    block_rows: int = 1,
+    size_column: str | None = None,
+    block_size: int = 1,
     epochs: int = 1,
     seed: int = 0,
 ) -> DataFrame:
@@ -67,6 +68,10 @@ def schedule_sources(
     share, `release`, `deadline` and `slot` are those of the document's block, and `position`, from
     0, orders the mix. Equal deadlines go to the first source by name, and None comes last.
 
+    A block has `block_size` documents. With a `size_column`, such as a number of tokens, it has
+    that many units instead, and weights and positions count units too. A document then has at least
+    one unit and belongs to the block in which it begins, so it can add its own size to the bound.
+
     The mix ends at the first slot whose source has no document left after `epochs` passes over
     them; a source's last block may be short. Documents that come too late have a null `position`.
     Those of a source without weight have only nulls. A document has a further row for each later
@@ -78,8 +83,8 @@ def schedule_sources(
     """
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise DefinitionError("weights must be whole numbers, and not negative")
-    if min(block_rows, epochs) < 1:
-        raise DefinitionError("block_rows and epochs must be at least 1")
+    if min(block_size, epochs) < 1:
+        raise DefinitionError("block_size and epochs must be at least 1")
     names = sorted(name for name in weights if name is not None)
     source = F.col(quoted(source_column)).cast("string")
     named = F.nullif(F.array_position(F.lit(names).cast("array<string>"), source), F.lit(0))
@@ -87,9 +92,10 @@ def schedule_sources(
         F.struct("*").alias("doc"),
         F.coalesce(named - 1, F.lit(len(names))).cast("int").alias("lane"),
         F.xxhash64(F.lit(seed), quoted(id_column)).alias("draw"),
+        _units(size_column).alias("units"),
     )
-    counted = dict(rows.groupBy("lane").count().collect())
-    sizes = [counted.get(lane, 0) for lane in range(len(names) + 1)]
+    totals = dict(rows.groupBy("lane").agg(F.expr("(count(*), sum(units))")).collect())
+    counts, sizes = zip(*(totals.get(lane, (0, 0)) for lane in range(len(names) + 1)))
     shares = [weights.get(name, 0) if size else 0 for name, size in zip([*names, None], sizes)]
     divisor = math.gcd(*shares) or 1
     shares = [share // divisor for share in shares]
@@ -99,16 +105,16 @@ def schedule_sources(
 
     cycle = stage(pfair_cycle(docs.sparkSession, shares), "cycle")
     share = f"nullif({_of_lane(shares)}, 0)"
-    blocks = _of_lane(-(-size * epochs // block_rows) for size in sizes)
+    blocks = _of_lane(-(-size * epochs // block_size) for size in sizes)
     first_unfilled = f"({blocks} - turn + {share} - 1) DIV {share} * {length} + cycle_slot"
     end = cycle.selectExpr(f"coalesce(min({first_unfilled}), 0)").first()[0]
 
     slot = F.expr(f"block_no DIV {share} * {length} + cycle_slot")
     placed = (
-        _number_in_lanes(rows, sizes)
+        _number_in_lanes(rows, counts)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("number", F.expr(f"number + epoch * {_of_lane(sizes)}"))
-        .withColumn("block_no", F.expr(f"number DIV {block_rows:d}"))
+        .withColumn("block_no", F.expr(f"number DIV {block_size:d}"))
         .withColumn("turn", F.expr(f"block_no % {share}"))
         .join(F.broadcast(cycle), ["lane", "turn"], "left")
         .where((F.col("epoch") == 0) | (slot < end))
@@ -120,7 +126,7 @@ def schedule_sources(
         "release": F.expr(f"block_no * {length} DIV {share}"),
         "deadline": F.expr(f"((block_no + 1) * {length} + {share} - 1) DIV {share}"),
         "slot": slot,
-        "position": F.when(slot < end, slot * block_rows + F.col("number") % block_rows),
+        "position": F.when(slot < end, slot * block_size + F.col("number") % block_size),
     }
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in schedule]
     return placed.select(*kept, *(schedule[name].alias(name) for name in SCHEDULE_COLUMNS))
@@ -132,6 +138,7 @@ def mix_sources(
     *,
     source_column: str = "source",
     id_column: str = "doc_id",
+    size_column: str | None = None,
     **options: int,
 ) -> DataFrame:
     """The mix itself: the rows that `schedule_sources` places, unchanged and in its order."""
@@ -139,9 +146,10 @@ def mix_sources(
         F.struct("*").alias("original"),
         F.col(quoted(source_column)).alias("source"),
         F.col(quoted(id_column)).alias("doc_id"),
+        _units(size_column).alias("units"),
     )
-    placed = schedule_sources(packed, weights, **options).where("position IS NOT NULL")
-    return placed.orderBy("position").select("original.*")
+    placed = schedule_sources(packed, weights, size_column="units", **options)
+    return placed.where("position IS NOT NULL").orderBy("position").select("original.*")
 
 
 def pfair_cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
@@ -168,20 +176,28 @@ def pfair_cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     return taken.select("cycle_slot", "taken.*").dropna()
 
 
-def _number_in_lanes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add `number`: each row's place in its lane by `draw`, from 0.
+def _units(size_column: str | None) -> Column:
+    one = F.lit(1).cast("bigint")
+    return F.greatest(F.col(quoted(size_column)).cast("bigint"), one) if size_column else one
+
+
+def _number_in_lanes(rows: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """Add `number`: the `units` of the rows that come before each in its lane, by `draw`.
 
-    A lane is cut into stripes of the hash range, small enough for one task each. The counts of
-    the earlier stripes, which need no wide column, give each stripe its offset.
+    A lane is cut into stripes of the hash range, small enough for one task each. The sums of the
+    earlier stripes, which need no wide column, give each stripe its offset.
     """
-    stripes = _of_lane(max(_LEAST_STRIPES, size // max_group_rows(rows)) for size in sizes)
+    stripes = _of_lane(max(_LEAST_STRIPES, count // max_group_rows(rows)) for count in counts)
     striped = rows.withColumn("stripe", F.expr(f"floor(draw / pow(2, 64) * {stripes})"))
-    through = F.sum("count").over(Window.partitionBy("lane").orderBy("stripe"))
-    counts = striped.groupBy("lane", "stripe").count()
-    offsets = counts.select("lane", "stripe", (through - F.col("count")).alias("offset"))
-    in_stripe = F.row_number().over(Window.partitionBy("lane", "stripe").orderBy("draw"))
+    sums = striped.groupBy("lane", "stripe").agg(F.sum("units").alias("units"))
+    offsets = sums.select("lane", "stripe", _units_before(["lane"], "stripe").alias("offset"))
     joined = striped.join(stage(offsets, "offsets"), ["lane", "stripe"], "left")
-    return joined.withColumn("number", F.col("offset") + in_stripe - 1)
+    return joined.withColumn("number", F.col("offset") + _units_before(["lane", "stripe"], "draw"))
+
+
+def _units_before(group: Sequence[str], order: str) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(order)
+    return F.sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
 
 
 def _array(values: Iterable[int]) -> str:

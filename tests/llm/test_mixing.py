@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
@@ -61,7 +62,7 @@ def test_the_corpus_is_scheduled_without_python(spark, corpus):
 def test_the_mix_ends_when_a_source_runs_out(spark, as_if_huge):
     docs = documents(spark, {"hot": 900, "b": 61, "c": 40, "unweighted": 2})
     weights = {"hot": 10, "b": 6, "c": 2, "absent": 9}
-    rows = dicts_of(schedule_sources(docs, weights, block_rows=4))
+    rows = dicts_of(schedule_sources(docs, weights, block_size=4))
     assert len(rows) == 1_003
     assert_proportionate(rows)
     mixed = [row for row in rows if row["position"] is not None]
@@ -70,6 +71,14 @@ def test_the_mix_ends_when_a_source_runs_out(spark, as_if_huge):
     assert {row["slot"] for row in rows if row["source"] == "unweighted"} == {None}
 
 
+def test_weights_can_count_tokens_instead_of_documents(spark):
+    rows = [(n, "long", 40) for n in range(50)] + [(n, "short", n % 4 or None) for n in range(400)]
+    docs = frame(spark, f"{SOURCED}, n_tokens int", rows)
+    mixed = mix_sources(docs, {"long": 1, "short": 1}, size_column="n_tokens", block_size=100)
+    signed = [(size or 1) * (1 if source == "long" else -1) for _, source, size in rows_of(mixed)]
+    assert len(signed) > 400 and all(abs(lead) < 100 + 40 for lead in accumulate(signed))
+
+
 def test_small_sources_repeat_for_their_epochs(spark):
     docs = documents(spark, {"a": 30, "b": 5})
     mixed = rows_of(mix_sources(docs, {"a": 1, "b": 1}, epochs=3))

@@ -2,11 +2,13 @@ from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from gleanery.llm.tables import read_corpus
 from gleanery.workspace import stage
 from tests.llm.support import dicts_of, edited, prose, read_rows, write_table
+from tests.support.frames import frame
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -50,3 +52,20 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     texts = {name: pa.array([], pa.string()) for name in ("text", "lang", "source")}
     folder = write_table(tmp_path, "documents", doc_id=pa.array([], pa.int64()), **texts)
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 1, 1]),
+        ("near_dedup", [None, None, 1, 2]),
+        ("source_mixing", [None, None, 1, 1, 2]),
+        ("byte_bpe", [None, None, 1, 1, 2]),
+    ],
+)
+def test_each_stage_by_itself_takes_nulls_and_repeated_rows(spark, name, expected):
+    layout = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    rows = [(None,) * 5, (None, prose(1, 50), "en", None, None), (2, "", None, None, 0)]
+    rows += [(1, prose(2, 50), "en", "a", 9)] * 2
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, layout, rows), "")
+    assert Counter(row["doc_id"] for row in dicts_of(result)) == Counter(expected)
