@@ -1,7 +1,9 @@
 """Every job with an exact result, against its SQL or its brute-force version."""
 
 import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gleanery.cli import all_jobs
@@ -85,3 +87,14 @@ def test_result(spark, tables, name):
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
 def test_result_on_the_paths_for_large_data(spark, awkward, as_if_huge, name):
     check(spark, awkward, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """answer_sql_queries find_vanished_records harvest_window_plan import_repository limit_records
+    publish_source_tables scan_records stream_responses""".split(),
+)
+def test_empty_tables_give_no_rows(spark, awkward, tmp_path, name):
+    for table in Path(awkward.folder).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    assert JOBS[name](spark, str(tmp_path)).count() == 0
