@@ -72,8 +72,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
     `sigma` is the width of the smoothing, in lines.
 
     A page that is null, empty or without an article gives an empty text, and broken markup is read
-    as far as it goes. Each row is handled by itself, so repeated rows stay repeated. Of two equally
-    strong regions the first is taken. A column named `text` is replaced.
+    as far as it goes. Each row is handled by itself, so repeated rows stay repeated and an empty
+    table gives none. Of two equally strong regions the first is taken. A column `text` is replaced.
     """
 
     def page_text(html: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.text import quoted
-from gleanery.llm.tables import free_name, text_of
+from gleanery.llm.tables import text_of, with_fields
 from gleanery.llm.workers import use_small_batches
 from gleanery.operators.ordering import top_per_group
 
@@ -94,7 +94,8 @@ def identify_languages(
     A document's profile has the `document_grams` most frequent n-grams of its whole text. Of
     equally near languages the first by name wins. A text that is null or has no letter gives
     `und` and zeros, as does any text if no language was learned. Each row is judged by itself, so
-    repeated rows stay repeated. Columns named like the added ones are replaced.
+    repeated rows stay repeated and an empty table gives none. Columns named like the added ones
+    are replaced.
     """
 
     def nearest_language(text: str) -> tuple[str, float, float]:
@@ -102,9 +103,8 @@ def identify_languages(
 
     use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL("lang_pred string, lang_score double, lang_margin double")
-    found = free_name(docs, "found")
-    judged = docs.withColumn(found, over_batches(nearest_language, schema)(text_of(text_column)))
-    return judged.withColumns({name: F.col(found)[name] for name in schema.names}).drop(found)
+    nearest = over_batches(nearest_language, schema)
+    return with_fields(docs, nearest(text_of(text_column)), schema.names)
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -14,12 +14,11 @@ import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import over_batches
-from gleanery.llm.tables import free_name, text_of
+from gleanery.llm.tables import text_of, with_fields
 from gleanery.llm.workers import use_small_batches
 
 
@@ -71,15 +70,13 @@ def scan_licenses(
     into the original text. Places come in text order. An inexact place is left out if it overlaps
     a better one of the same phrase.
 
-    Each row is scanned whole and by itself, so repeated rows stay repeated. A null text is empty.
-    Columns named like the added ones are replaced.
+    Each row is scanned whole and by itself, so repeated rows stay repeated. A null text is empty,
+    and an empty table gives no rows. Columns named like the added ones are replaced.
     """
     use_small_batches(docs.sparkSession)
-    scan = over_batches(_Scanner(notices).scan, StructType.fromDDL(_SCAN_SCHEMA))
-    found = free_name(docs, "found")
-    scanned = docs.withColumn(found, scan(text_of(text_column)))
-    added = {name: F.col(found)[name] for name in ("n_words", "notices")}
-    return scanned.withColumns(added).drop(found)
+    schema = StructType.fromDDL(_SCAN_SCHEMA)
+    scan = over_batches(_Scanner(notices).scan, schema)
+    return with_fields(docs, scan(text_of(text_column)), schema.names)
 
 
 def _folded(text: str) -> bytes:

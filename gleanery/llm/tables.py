@@ -1,5 +1,7 @@
 """The corpus tables: one Parquet file or folder each, under one data folder."""
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,13 @@ def stored_order(rows: DataFrame) -> Column:
     return F.struct(file.alias("file"), row.alias("row"))
 
 
+def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
+    """Add fields of `struct` as columns, evaluating it once. They replace those of equal name."""
+    packed = free_name(rows, "found")
+    fields = {name: F.col(packed)[name] for name in names}
+    return rows.withColumn(packed, struct).withColumns(fields).drop(packed)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}

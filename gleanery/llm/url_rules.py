@@ -46,10 +46,10 @@ def judge_urls(
     longer host wins, and of equal rules `block`. Where none fits, `rule` is null and the verdict is
     `default`.
 
-    A URL that is null or lacks `://` has an empty host and path and fits no rule. A rule's null
-    path is empty; a rule without a host, or with another verdict, is ignored. Every row of `pages`
-    stays, repeated ones too, and either table may be empty. Columns named like the added ones are
-    replaced.
+    A URL may have any length. One that is null or lacks `://` has an empty host and path and fits
+    no rule. A rule's null path is empty; a rule without a host, or with another verdict, is
+    ignored. Every row of `pages` stays, repeated ones too, and either table may be empty. Columns
+    named like the added ones are replaced.
     """
     url = F.coalesce(F.col(quoted(url_column)), F.lit(""))
     address = F.struct(
