@@ -97,8 +97,10 @@ def drop_near_duplicates(
     )
     surplus = found.where("doc_id != component_id").select(F.col("doc_id").alias(key))
     kept = _with_ids(keyed, surplus, "left_anti")
-    single = top_per_group(kept, [key, text_key], [F.xxhash64(text)], 1, rank)
-    return single.drop(key, text_key, rank)
+    # Counting the ids is far cheaper than the shuffle of all texts that repeated ones need.
+    if not keyed.groupBy(key).count().where("count > 1").isEmpty():
+        kept = top_per_group(kept, [key, text_key], [F.xxhash64(text)], 1, rank)
+    return kept.drop(key, text_key, rank)
 
 
 def _with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
