@@ -59,13 +59,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add `mix_order`, `token_ids`, `n_tokens` and `round_trip`: whether the ids give the text.
 
     Sorting by `mix_order` restores the order in which `docs` were stored. A null text is empty.
-    Every row stays, and columns named like the added ones are replaced.
+    Every row stays. Columns named like the added ones are replaced, and one named `decoded` goes.
     """
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS_FILE))
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return codec.encode(spread(docs.withColumn("mix_order", stored_order(docs)))).withColumns(
-        {"n_tokens": token_count("token_ids"), "round_trip": codec.decode("token_ids") == original}
-    )
+    ordered = spread(docs.withColumn("mix_order", stored_order(docs)))
+    is_same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    checks = {"n_tokens": token_count("token_ids"), "round_trip": is_same}
+    return codec.encode(ordered, with_decoded=True).withColumns(checks).drop("decoded")
 
 
 STAGES = [

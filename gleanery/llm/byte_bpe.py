@@ -19,11 +19,11 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import batch_udf, over_batches
-from gleanery.llm.tables import free_name, text_of
+from gleanery.llm.tables import free_name, text_of, with_fields
 from gleanery.llm.workers import FromFile, use_small_batches
 from gleanery.operators.ordering import latest
 
@@ -48,6 +48,7 @@ class BytePairCodec:
         *,
         chunk_chars: int = 32_768,
         overlap_chars: int = 256,
+        with_decoded: bool = False,
     ) -> DataFrame:
         """Add `token_ids`: the ids of the whole text, without special tokens.
 
@@ -55,8 +56,12 @@ class BytePairCodec:
         where it is read, without a shuffle. Where two chunks share no boundary, as inside a word
         longer than the overlap, the rest of that text is encoded as one piece.
 
+        `with_decoded` also adds `decoded`, the result of `decode`, without a second Python worker
+        in each task.
+
         A null text is empty and has no ids. Every row stays, repeated ones too, and copies of a
-        long text are encoded once. A column named `token_ids` is replaced.
+        long text are encoded once. An empty table gives no rows. Columns named like the added ones
+        are replaced.
         """
         if not 0 < 2 * overlap_chars <= chunk_chars:
             raise DefinitionError("the overlap must be positive and at most half of a chunk")
@@ -65,6 +70,10 @@ class BytePairCodec:
         def encode_piece(piece: str) -> bytes:
             return vocabulary.get().encode(piece)
 
+        def encode_and_decode(whole: str) -> tuple[bytes, bytes]:
+            packed = encode_piece(whole)
+            return packed, vocabulary.get().decode(packed)
+
         encode = batch_udf(encode_piece, BinaryType())
         text = text_of(text_column)
         is_long = F.length(text) > chunk_chars + overlap_chars
@@ -83,7 +92,12 @@ class BytePairCodec:
         # A key in a struct gets a shuffle of its own, in which Spark can split a text's copies.
         keyed = long_docs.withColumn(key, F.struct(digest.alias("digest")))
         joined = keyed.join(encoded, key, "left").withColumn("token_ids", F.col(ids)).drop(key, ids)
-        return docs.where(~is_long).withColumn("token_ids", encode(text)).union(joined)
+        if not with_decoded:
+            return docs.where(~is_long).withColumn("token_ids", encode(text)).union(joined)
+        schema = StructType.fromDDL("token_ids binary, decoded binary")
+        both = over_batches(encode_and_decode, schema)(text)
+        short = with_fields(docs.where(~is_long), both, schema.names)
+        return short.union(joined.withColumn("decoded", self.decode("token_ids")))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The raw bytes that packed ids stand for; null for null. An unknown id is an error.
@@ -93,7 +107,7 @@ class BytePairCodec:
         vocabulary = self._vocabulary
 
         def decode_ids(packed: bytes | None) -> bytes | None:
-            return packed and vocabulary.get().decode(packed)
+            return None if packed is None else vocabulary.get().decode(packed)
 
         return batch_udf(decode_ids, BinaryType())(token_ids)
 

@@ -85,11 +85,11 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded bytes."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    return codec.encode(_texts(spark, data_dir)).select(
+    return codec.encode(_texts(spark, data_dir), with_decoded=True).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -71,6 +71,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, codec, packed):
     docs = frame(spark, schema, [(None, text, 1, "old", 2, 3)] * 2 + [(None, "a", 4, None, 5, 6)])
     expected = [(None, text, 1, packed(text), 2, 3)] * 2 + [(None, "a", 4, packed("a"), 5, 6)]
     assert_same_rows(rows_of(codec.encode(docs, chunk_chars=64, overlap_chars=32)), expected)
+    both = codec.encode(docs, chunk_chars=64, overlap_chars=32, with_decoded=True)
+    assert_same_rows(rows_of(both), [(*row, row[1].encode()) for row in expected])
     assert dicts_of(codec.encode(frame(spark, schema, []))) == []
 
 
