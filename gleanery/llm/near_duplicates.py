@@ -126,7 +126,9 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return similarity.signature(shingles), shingles.tobytes()
 
     schema = StructType.fromDDL("signature binary, shingles binary")
-    sets = texts.select("id", over_batches(full_set, schema)("text").alias("set"))
+    keyed = texts.withColumn("text_key", F.sha2("text", 256))
+    distinct = top_per_group(keyed, ["id", "text_key"], ["id"], 1)
+    sets = distinct.select("id", over_batches(full_set, schema)("text").alias("set"))
     return sets.select("id", "set.*").where("length(shingles) > 0")
 
 

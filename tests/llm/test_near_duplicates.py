@@ -7,7 +7,7 @@ import pytest
 from gleanery.errors import DefinitionError
 from gleanery.llm import jobs
 from gleanery.llm.minhash import SIGNATURE_TYPE, Similarity
-from gleanery.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from gleanery.llm.near_duplicates import _full_sets, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import DOCUMENT, ODD_TEXTS, edited, prose, read_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import frame
@@ -85,6 +85,11 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
     assert_same_rows(rows_of(find_near_duplicates(frame(spark, DOCUMENT, docs))), expected)
 
 
+def test_a_row_that_is_repeated_often_is_compared_once(spark):
+    texts = frame(spark, "id bigint, text string", [(1, "a b")] * 500 + [(1, "c")])
+    assert _full_sets(texts, Similarity()).count() == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(find_near_duplicates(frame(spark, DOCUMENT, []))) == []
 
