@@ -165,7 +165,8 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, similarity: Similarity
 
     pairs = members.where("id != first").selectExpr("id AS a", "first AS b").distinct()
     is_possible = F.arrow_udf(survives, BooleanType()).asNondeterministic()("of_a", "of_b")
-    survivors = with_both(pairs, "signature").where(is_possible).select("a", "b")
+    # This shuffle also keeps the two tests in separate stages, so a task needs one Python worker.
+    survivors = with_both(pairs, "signature").where(is_possible).select("a", "b").distinct()
     is_proven = over_batches(is_linked, BooleanType())("of_a", "of_b")
     return with_both(survivors, "shingles").where(is_proven).select("a", "b")
 
