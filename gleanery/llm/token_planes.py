@@ -46,7 +46,7 @@ _CHUNK_FILE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.enable.dictionary": False,
 }
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 200
 
 
@@ -210,30 +210,31 @@ class _WordEncoder(_TextEncoder):
         super().__init__(content)
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._line_end = self._tokenizer.token_to_id("\n")
-        self._known = {}
+        self._known = self._encode_words(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[start : start + _WORDS_PER_CALL]
-            for number, ids in zip(numbers, self._each([distinct[n] for n in numbers])):
-                packed[number] = self._known[distinct[number]] = ids
+        distinct = words.dictionary
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = self._encode_words(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
         # The words that were met last are, on the whole, the rarest.
-        if len(self._known) > _CACHED_WORDS:
-            for _ in range(len(self._known) - 3 * _CACHED_WORDS // 4):
-                self._known.popitem()
-        ids = pa.array(packed, pa.binary()).take(words.indices)
+        if self._known.num_rows > _CACHED_WORDS:
+            self._known = self._known.slice(0, 3 * _CACHED_WORDS // 4)
+        self._known = pa.concat_tables([self._known, new])
+
+        needed = pa.concat_tables([known, new])
+        rows = pc.index_in(distinct, needed["word"]).take(words.indices)
+        ids = needed["ids"].combine_chunks().take(rows)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _each(self, words: list[str]) -> list[bytes]:
-        ids = self._ids("\n".join(words))
-        ends = (4 * np.flatnonzero(ids == self._line_end)).tolist()
-        packed = ids.tobytes()
-        return [packed[before + 4 : end] for before, end in pairwise([-4, *ends, len(packed)])]
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        listed, each = words.to_numpy(zero_copy_only=False), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids = self._ids("\n".join(listed[start : start + _WORDS_PER_CALL]))
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._line_end)).tolist()
+            each += (packed[before + 4 : end] for before, end in pairwise([-4, *ends, len(packed)]))
+        return pa.table({"word": words, "ids": pa.array(each, pa.binary())})
 
 
 def _blocks(documents: Iterable[tuple], size: int) -> Iterator[tuple[np.ndarray, list[tuple]]]:
