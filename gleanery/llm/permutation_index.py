@@ -36,8 +36,9 @@ _ORDERED_AT_ONCE = 1_024
 class PermutationIndex:
     """The pivots, and per shard its vectors and inverted files.
 
-    `entries` has a row of `id` and `vector` for each vector, and a row of `pivot` and `postings`
-    for each inverted file. Write it to a table and `dataclasses.replace` it to search many times.
+    `entries` has a row of `id` and `vector` for each vector, and a row of `pivot`, `postings` and
+    their `positions` for each inverted file. Write it to a table and `dataclasses.replace` it to
+    search many times.
     `rerank_share` is the share of each shard that a search measures exactly; 1 gives exact results.
     """
 
@@ -110,10 +111,13 @@ def build_index(
     shards = indexed.parts(shard_rows)
     members = indexed.rows.withColumn("shard", vectors.part_of("id", shards))
     files = (
-        _with_nearest_pivots(members.repartition("shard"), pivots, depth)
+        _with_nearest_pivots(members, pivots, depth)
+        .select("shard", "id", "nearest")
+        .repartition("shard")
         .select("shard", "id", F.posexplode("nearest").alias("position", "pivot"))
         .groupBy("shard", "pivot")
-        .agg(F.collect_list(F.struct("id", "position")).alias("postings"))
+        .agg(F.collect_list(F.expr("(id, smallint(position) AS position)")).alias("postings"))
+        .selectExpr("shard", "pivot", "postings.id AS postings", "postings.position AS positions")
     )
     entries = members.unionByName(files, allowMissingColumns=True)
     share = _share_for_recall(others, pivots, depth, target_recall)
@@ -164,7 +168,7 @@ def footrule_distances(nearest: np.ndarray, files: InvertedFiles, size: int) ->
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> Vectors:
-    vector = F.col(quoted(vector_column)).cast("array<double>")
+    vector = F.col(quoted(vector_column))
     usable = vectors.is_finite(vector) & F.exists(vector, lambda x: x != 0)
     return vectors.prepare(rows, id_column, vector, usable)
 
@@ -195,13 +199,13 @@ def _share_for_recall(sample: np.ndarray, pivots: np.ndarray, depth: int, target
 def _search_shard(
     blocks: Iterator[pa.Table], shard: pa.Table, k: int, share: float, width: int
 ) -> Iterator[tuple]:
-    members = shard.filter(pc.is_valid(shard["id"])).select(["id", "vector"]).sort_by("id")
+    members = shard.select(["id", "vector"]).drop_null().sort_by("id")
     ids, matrix = np.asarray(members["id"]), as_matrix(members["vector"], width)
-    posted = shard.filter(pc.is_valid(shard["pivot"]))
-    files = {}
-    for pivot, postings in zip(posted["pivot"].to_pylist(), posted["postings"]):
-        posted_ids, positions = map(np.asarray, postings.values.flatten())
-        files[pivot] = np.searchsorted(ids, posted_ids), positions
+    posted = shard.select(["pivot", "postings", "positions"]).drop_null()
+    files = {
+        pivot.as_py(): (np.searchsorted(ids, postings.values), np.asarray(positions.values, int))
+        for pivot, postings, positions in zip(*posted.columns)
+    }
     wanted = max(math.ceil(share * len(ids)), _LEAST_CANDIDATES_PER_NEIGHBOUR * k)
     last = min(wanted, len(ids)) - 1
 

@@ -158,9 +158,10 @@ def _search_shard(
     blocks: Iterator[pa.Table], shard: pa.Table, phase: Callable, k: int, slices: int, width: int
 ) -> Iterator[tuple]:
     """Apply a phase to each block of queries, and keep each query's k best cells."""
-    ids, rows = np.asarray(shard["id"]), as_matrix(shard["vector"], width)
+    ids, rows = np.asarray(shard["id"]), as_matrix(shard["vector"], width, np.int64)
     for block in blocks:
-        query_ids, queries = np.asarray(block["query_id"]), as_matrix(block["query"], width)
+        query_ids = np.asarray(block["query_id"])
+        queries = as_matrix(block["query"], width, np.int64)
         lists = _ScoreLists(queries, rows, query_ids[:, None] == ids, slices)
         cells, scores = phase(lists, block, k)
         query, row = np.divmod(cells, len(ids))

@@ -98,9 +98,9 @@ def ranked(found: DataFrame, best_first: Column, k: int) -> DataFrame:
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:
     """Vectors as the rows of a matrix. Shorter ones are filled up with zeros."""
     values = np.asarray(pc.list_flatten(vectors))
-    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix = np.zeros((len(vectors), width), dtype)
     matrix[np.arange(width) < np.asarray(pc.list_value_length(vectors))[:, None]] = values
     return matrix
