@@ -17,6 +17,8 @@ from gleanery.errors import DefinitionError
 
 OUTPUT_SETTING = "spark.gleanery.outputDir"
 
+_DEFAULT_WAREHOUSE = "spark-warehouse"
+
 log = logging.getLogger(__name__)
 
 
@@ -42,13 +44,15 @@ def output_root(spark: SparkSession) -> str:
     """Where results go unless a job is told otherwise. Unlike the shared root, it must not expire.
 
     It is the folder named by `spark.gleanery.outputDir`, or else the session's warehouse. A local
-    session without a checkpoint folder is taken for a trial, and gets a temporary one.
+    session that has chosen neither is taken for a trial. It gets a temporary folder instead of
+    filling the working directory.
     """
     if root := spark.conf.get(OUTPUT_SETTING, None):
         return root.rstrip("/")
-    if _is_local(spark) and not spark.conf.get("spark.checkpoint.dir", None):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if _is_local(spark) and warehouse.endswith(f"/{_DEFAULT_WAREHOUSE}"):
         return tempfile.mkdtemp(prefix="gleanery-output-")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gleanery-output"
+    return f"{warehouse}/gleanery-output"
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -287,6 +287,9 @@ def test_outputs_do_not_go_to_the_folder_that_expires(spark, configure, tmp_path
     conf = {"spark.checkpoint.dir": "hdfs:///work", "spark.sql.warehouse.dir": "hdfs:///tables"}
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf)
     assert Output(cluster, "job").folder.startswith("hdfs:///tables/")
+    conf["spark.sql.warehouse.dir"] = "file:/project/spark-warehouse"
+    trial = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]"), conf=conf)
+    assert "/project/" not in Output(trial, "job").folder
     configure({"spark.gleanery.outputDir": str(tmp_path)})
     assert Output(spark, "job").folder.startswith(f"{tmp_path}/job-")
 
