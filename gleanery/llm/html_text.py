@@ -8,57 +8,26 @@ content lines is then kept whole, so that its short paragraphs and headings are
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from gleanery.functions.arrow import over_batches
+from gleanery.llm.html_lines import Block, Page
 from gleanery.llm.tables import text_of
 from gleanery.llm.workers import use_small_batches
 
-# HTML elements by their part in a page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_PROSE = frozenset(
-    """audio button canvas datalist iframe label noscript object script select style svg template
-    textarea title video""".split()
+# Headings above readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(\d+\ )?(reader\S*\ )?(comments|kommentare|commentaires|comentarios)(\ \(\d+\))?:?
+    |\d+\ (comment|reply|replies|responses?)|leave\ a\ (comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE | set("article body center div main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = frozenset(
-    """address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre
-    summary table th tr ul""".split()
-)
-_BLOCKS = _CONTAINERS | _HEADINGS | _PARAGRAPHS
-# Elements whose end tag may be left out, and the start tags that end them.
-_ENDED_BY = {
-    "p": _BLOCKS - {"br"},
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
-}
-# Words in a class, id or role that mark the furniture around an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A class such as "has-sidebar" describes a layout, not the element that bears it.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# What the standard parser raises errors on: unknown marked sections and endless numbers.
-_MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-_MOST_LINK_SHARE = 0.8
+
+_HEADING_LEVELS = range(1, 7)
+_LEAST_MENU_LINES = 2
 _TITLE_REACH = 3
 # Text counts so many times if it is marked as the main content, and again if it has the title.
 _HINT_WEIGHT = 5
@@ -85,19 +54,16 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = _LineReader(html)
-    weights = _markup_weights(page)
+    page = Page(html)
+    weights, titles = _markup_hints(page)
     chars = weights * [line.plain_chars for line in page.lines]
     if not chars.any():
         return ""
     ratios = chars / [line.tags for line in page.lines]
     smoothed = np.where(ratios > 0, smooth(ratios, sigma), 0)
-    region = _region(page, chars * (smoothed >= content_threshold(smoothed)))
-    before = range(max(0, region.start - _TITLE_REACH), region.start)
-    if not any(page.lines[number].block == "h1" for number in region):
-        region = [*(number for number in before if page.lines[number].block == "h1"), *region]
+    region = _region(page, chars * (smoothed >= content_threshold(smoothed)), titles)
     lines = (page.lines[number] for number in region if weights[number])
-    return "\n".join(line.text for line in lines if line.block in _HEADINGS or not line.is_links)
+    return "\n".join(line.text for line in lines if line.level or not line.is_links)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -116,171 +82,147 @@ def content_threshold(values: np.ndarray) -> float:
     return previous
 
 
-@dataclass(eq=False)
-class _Block:
-    """A block element, which holds the lines from `first` to just before `end`."""
-
-    tag: str
-    classes: str = ""
-    is_furniture: bool = False
-    first: int = 0
-    end: int = 0
-    parent: int = 0
-    container: int = 0
-    article: int = 0
-
-
-@dataclass
-class _Line:
-    text: str
-    plain_chars: int
-    tags: int
-    block: str
-    holder: _Block
-
-    @property
-    def is_links(self) -> bool:
-        return self.plain_chars < (1 - _MOST_LINK_SHARE) * len(self.text)
-
-
-class _LineReader(HTMLParser):
-    """Turns the events of one page into `lines` and the `blocks` that span them."""
-
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.lines, self.blocks = [], [_Block("html")]
-        self._block, self._open, self._depth = 0, [], Counter()
-        self._text, self._link_chars, self._tags, self._hiding = [], 0, 0, 0
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<! [", html)))
-        # What is left of a tag or comment that the page's end cut off is no text.
-        if not re.match("<[a-zA-Z/!?]", self.rawdata):
-            self.close()
-        while self._open:
-            self._close_innermost()
-        self._end_line()
-
-    def handle_starttag(self, tag, attrs):
-        while tag in _ENDED_BY.get(self.blocks[self._block].tag, ()):
-            self._close(self.blocks[self._block].tag)
-        if tag in _BLOCKS:
-            self._end_line()
-        self._tags += 1
-        values = {name: value or "" for name, value in attrs}
-        if tag in _VOID or tag in ("html", "head") or (tag == "a" and "href" not in values):
-            return
-        named_furniture = tag not in ("body", "main") and _is_named_furniture(tag, values)
-        hides = tag in _NOT_PROSE or _is_hidden(values) or (named_furniture and tag not in _BLOCKS)
-        self._open.append((tag, hides))
-        self._depth[tag] += 1
-        self._hiding += hides
-        if tag in _BLOCKS:
-            self._open_block(tag, values, named_furniture or tag in _FURNITURE)
-
-    def handle_endtag(self, tag):
-        self._tags += 1
-        if self._depth[tag]:
-            self._close(tag)
-        elif tag in _BLOCKS:
-            self._end_line()
-
-    def handle_data(self, data):
-        if not self._hiding:
-            self._text.append(data)
-            if self._depth["a"]:
-                self._link_chars += len(" ".join(data.split()))
-
-    def _open_block(self, tag: str, values: dict, is_furniture: bool) -> None:
-        number, parent = len(self.blocks), self.blocks[self._block]
-        block = _Block(tag, values.get("class", ""), is_furniture, len(self.lines))
-        # A bare section is a chapter of whatever holds it.
-        contains = tag in _CONTAINERS and (tag != "section" or bool(values))
-        block.parent = self._block
-        block.container = number if contains else parent.container
-        block.article = number if tag == "article" else parent.article
-        self.blocks.append(block)
-        self._block = number
-
-    def _close(self, tag: str) -> None:
-        while self._close_innermost() != tag:
-            pass
-
-    def _close_innermost(self) -> str:
-        tag, hides = self._open.pop()
-        self._depth[tag] -= 1
-        self._hiding -= hides
-        if tag in _BLOCKS:
-            self._end_line()
-            block = self.blocks[self._block]
-            block.end, self._block = len(self.lines), block.parent
-        return tag
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            block = self.blocks[self._block]
-            holder = self.blocks[block.article or block.container]
-            plain_chars = max(0, len(text) - self._link_chars)
-            self.lines.append(_Line(text, plain_chars, max(1, self._tags), block.tag, holder))
-            self._tags = 0
-        self._text, self._link_chars = [], 0
-
-
-def _is_hidden(values: dict) -> bool:
-    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-
-
-def _is_named_furniture(tag: str, values: dict) -> bool:
-    # The id of a heading usually repeats its words.
-    if tag in _HEADINGS or not values.keys() & {"class", "id", "role"}:
-        return False
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-
-
-def _markup_weights(page: _LineReader) -> np.ndarray:
-    """How much each line's text counts: not at all in furniture, and more where markup hints."""
-    chars = np.cumsum([0, *(line.plain_chars for line in page.lines)])
-    titles = np.cumsum([0, *(line.block == "h1" for line in page.lines)])
-
-    def wraps_page(block: _Block) -> bool:
-        has_most = 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-        has_title = titles[block.end] > titles[block.first]
-        return has_most and has_title and block.end - block.first > _TITLE_REACH
-
-    count, is_title = len(page.lines), np.diff(titles)
-    is_marked = np.sign(_cover([b for b in page.blocks if b.tag in ("article", "main")], count))
-    furniture = [block for block in page.blocks if block.is_furniture and not wraps_page(block)]
-    # The main content's own header holds its title.
-    headers = [block for block in furniture if "header" in f"{block.tag} {block.classes}"]
-    is_kept = _cover(furniture, count) == _cover(headers, count) * is_title * is_marked
-    titled = {page.lines[number].holder for number in np.flatnonzero(is_title * is_kept)}
+def _markup_hints(page: Page) -> tuple[np.ndarray, list[int]]:
+    """How much each line's text counts, and the numbers of the lines that may be the title.
+
+    Text counts not at all in furniture, and more where markup hints at the main content.
+    """
+    count = len(page.lines)
+    levels = np.array([line.level for line in page.lines], int)
+    is_links = np.array([line.is_links for line in page.lines], bool)
+    is_inner = np.array([not line.holder.is_root for line in page.lines], bool)
+    is_marked = _cover((block.span for block in page.blocks if block.is_main), count) > 0
+    is_named = _is_named_in_head(page)
+    # A top heading that is only a link is usually the name of the site.
+    is_title = is_named | ((levels == 1) & (is_marked | ~is_links))
+
+    furniture = _furniture(page, is_title, is_named if is_named.any() else is_title)
+    unwanted = [*(block.span for block in furniture), *_appendices(page, is_title, is_links)]
+    headers = (block.span for block in furniture if block.is_header)
+    # The article's own header holds its title.
+    is_spared = (is_marked & (levels > 0) & (levels <= 2)) | (is_named & is_inner)
+    is_kept = _cover(unwanted, count) == _cover(headers, count) * is_spared
+
+    titles = np.flatnonzero(is_title & is_kept).tolist()
+    titled = {page.lines[number].holder for number in titles}
+    titled |= _framed_parts(page, titled)
     is_titled = np.array([line.holder in titled for line in page.lines], int)
-    return is_kept * _HINT_WEIGHT ** (is_marked + is_titled)
+    return is_kept * _HINT_WEIGHT ** (is_marked + is_titled), titles
+
+
+def _is_named_in_head(page: Page) -> np.ndarray:
+    """For each line, whether it is the longest heading that is a good part of the page's title."""
+    headings = (line.text for line in page.lines if line.level)
+    named = (text for text in headings if 3 * len(text) >= len(page.title) and text in page.title)
+    longest = max(named, key=len, default=None)
+    return np.array([line.level and line.text == longest for line in page.lines], bool)
+
+
+def _furniture(page: Page, is_title: np.ndarray, is_best_title: np.ndarray) -> list[Block]:
+    """The blocks around the article, without those that look like them but wrap the article."""
+    chars = np.cumsum([0, *(line.plain_chars for line in page.lines)])
+    titles, best_titles = np.cumsum([0, *is_title]), np.cumsum([0, *is_best_title])
+
+    def within(sums: np.ndarray, block: Block) -> int:
+        return sums[block.end] - sums[block.first]
+
+    marked = (block for block in page.blocks if block.is_main and within(best_titles, block))
+    main = max(marked, key=lambda block: within(chars, block), default=None)
+
+    def wraps_article(block: Block) -> bool:
+        if (block.is_main and within(best_titles, block)) or (main and block.holds(main)):
+            return block.tag not in ("aside", "footer", "nav")
+        has_most = 2 * within(chars, block) > chars[-1]
+        return has_most and within(titles, block) > 0 and len(block.span) > _TITLE_REACH
+
+    return [block for block in page.blocks if block.is_furniture and not wraps_article(block)]
+
+
+def _appendices(page: Page, is_title: np.ndarray, is_links: np.ndarray) -> Iterator[range]:
+    """The sections, with their headings, that hold readers' comments or nothing but links."""
+    links = np.cumsum([0, *is_links])
+    next_heading = dict.fromkeys(_HEADING_LEVELS, len(page.lines))
+    for number in reversed([number for number, line in enumerate(page.lines) if line.level]):
+        heading = page.lines[number]
+        ends = (next_heading[level] for level in _HEADING_LEVELS[: heading.level])
+        end = min(page.blocks[heading.block.parent].end, *ends)
+        next_heading[heading.level] = number
+        is_menu = links[end] - links[number + 1] == end - number - 1 >= _LEAST_MENU_LINES
+        if not is_title[number] and (is_menu or _COMMENTS_HEADING.fullmatch(heading.text)):
+            yield range(number, end)
+
+
+def _framed_parts(page: Page, titled: set[Block]) -> set[Block]:
+    """The containers just inside those `titled` elements that hold at most a lead themselves."""
+    paragraphs = Counter(line.holder for line in page.lines if not line.level)
+    frames = {block for block in titled if paragraphs[block] <= 1 and not block.is_root}
+    return {block for block in paragraphs if page.around(block) in frames and not block.is_main}
 
 
-def _cover(blocks: list[_Block], count: int) -> np.ndarray:
-    """For each of `count` lines, how many of `blocks` hold it."""
+def _cover(spans: Iterable[range], count: int) -> np.ndarray:
+    """For each of `count` lines, how many of `spans` hold it."""
     steps = np.zeros(count + 1, int)
-    for block in blocks:
-        steps[block.first] += 1
-        steps[block.end] -= 1
+    for span in spans:
+        steps[span.start] += 1
+        steps[span.stop] -= 1
     return steps.cumsum()[:-1]
 
 
-def _region(page: _LineReader, content_chars: np.ndarray) -> range:
-    """The lines of the element with most content, and of its like siblings that have some."""
+def _region(page: Page, content_chars: np.ndarray, titles: list[int]) -> Sequence[int]:
+    """The lines of the element with most content, of those that continue it, and of its title."""
     votes = Counter()
     for number in np.flatnonzero(content_chars):
         votes[page.lines[number].holder] += content_chars[number]
     best = max(votes, key=votes.get)
-    is_paragraph, parent = best.end - best.first == 1, page.blocks[best.parent]
-    holders = {best}
-    if best.classes or best.tag == "article" or is_paragraph:
-        # Where each paragraph has a container of its own, the short ones belong to the text too.
-        around = page.lines[parent.first : parent.end]
-        is_text = is_paragraph and parent.tag != "body" and not any(n.is_links for n in around)
-        siblings = [*votes, *(line.holder for line in around if is_text)]
-        kind = (best.tag, best.classes, best.parent)
-        holders = {block for block in siblings if (block.tag, block.classes, block.parent) == kind}
-    own = [number for number, line in enumerate(page.lines) if line.holder in holders]
+    title = max((number for number in titles if number < best.end), default=None)
+    holders = {best} | _continuations(page, best, votes, title is not None and title >= best.first)
+
+    if title is not None and _heads(page, title, best):
+        # The article may be cut into parts, such as a lead and chapters, that follow the title.
+        whole = page.lines[title].holder
+        parts = (holders | _framed_parts(page, {whole})).intersection(votes) - {whole}
+        alike = (block for block in _like(page, parts) if block.classes or block in votes)
+        holders |= {block for block in alike if not _has_menu(page, block.span)}
+        region = _span(page, holders | {whole}.intersection(votes))
+        return range(min(title, region.start), region.stop)
+    region = _span(page, holders)
+    is_near = title is not None and 0 < region.start - title <= _TITLE_REACH
+    return [title, *region] if is_near else region
+
+
+def _continuations(page: Page, best: Block, votes: Counter, has_title: bool) -> set[Block]:
+    """The like siblings of the element with most content that go on with its text."""
+    parent, is_paragraph = page.blocks[best.parent], len(best.span) == 1
+    if not (best.classes or is_paragraph or (best.tag == "article" and not has_title)):
+        return set()
+    # Where each paragraph has a container of its own, the short ones belong to the text too.
+    around = page.lines[parent.first : parent.end]
+    is_text = is_paragraph and not parent.is_root and not any(line.is_links for line in around)
+    return {block for block in _like(page, {best}) if is_text or block in votes}
+
+
+def _heads(page: Page, title: int, part: Block) -> bool:
+    """Whether a title stands in `part` or in an element around it, with no menu between them."""
+    whole = page.lines[title].holder
+    is_around = not whole.is_root and whole.holds(part)
+    return is_around and not _has_menu(page, range(title + 1, part.first))
+
+
+def _has_menu(page: Page, span: range) -> bool:
+    return sum(page.lines[number].is_links for number in span) >= _LEAST_MENU_LINES
+
+
+def _like(page: Page, models: set[Block]) -> Iterator[Block]:
+    kinds = {(model.tag, model.classes, model.parent) for model in models}
+    return (block for block in page.blocks if (block.tag, block.classes, block.parent) in kinds)
+
+
+def _span(page: Page, holders: set[Block]) -> range:
+    """From the first to the last line that `holders` hold, themselves or in a table."""
+    inner = {block for block in holders if not block.is_root}
+    own = [
+        number
+        for number, line in enumerate(page.lines)
+        if line.holder in holders or (line.holder.tag == "td" and page.around(line.holder) in inner)
+    ]
     return range(own[0], own[-1] + 1)

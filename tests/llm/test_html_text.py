@@ -46,6 +46,37 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+# In these layouts {0} is the title, {1} to {4} are paragraphs, and {text} is all four.
+PARTED_LAYOUTS = {
+    "closing table": "<div><h1>{0}</h1>{1}{2}{3}<table><tr><td>The end.</table></div>",
+    "lead and body": "<div><h1>{0}</h1><div class=lead>{1}</div><div>{2}{3}{4}</div></div>",
+    "unnamed footer": "<div><h1>{0}</h1><div>{text}</div><div>All rights reserved.</div></div>",
+    "bare lead": "<main><h1>{0}</h1>{1}<div class=text>{2}{3}{4}</div></main>",
+    "chapters": "<main><h1>{0}</h1><section id=a>{1}{2}</section><section id=b>{3}{4}</section>",
+    "cut by an advert": "<div><h1>{0}</h1><div>{1}{2}</div><p class=ad>Buy<div>{3}{4}</div></div>",
+    "short last part": "<div><h1>{0}</h1><div class=a>{1}{2}{3}</div><div class=a>{4}</div></div>",
+    "two headers": "<header><h1>Site</h1></header><div><header><h1>{0}</h1></header>{text}</div>",
+    "second-level title": "<article><header><h2>{0}</h2></header><div>{text}</div></article>",
+    "title outside the text": "<div class=post><h2>{0}</h2><div class=entry>{text}</div></div>",
+    "name of the site": "<div><h1><a href=/>Site</a></h1></div><div><h2>{0}</h2>{text}</div>",
+    "misleading class": "<article class=comments-open><h1>{0}</h1>{text}</article><footer>{long}",
+    "misleading wrapper": """<div class=content-sidebar><main><h1>{0}</h1>{text}</main></div>
+        <div class=comments>{long}</div>""",
+    "headed comments": "<article><h1>{0}</h1>{text}<section><h3>4 Comments</h3>{comments}",
+    "further reading": "<article><h1>{0}</h1>{text}<div><h3>More to read</h3>{menu}</div>",
+    "comments as articles": "<article><h1>{0}</h1>{text}</article><article>{long}</article>",
+    "main by role": "<div>{long}{long}</div><div>{menu}</div><div role=main><h1>{0}</h1>{text}",
+}
+
+
+@pytest.mark.parametrize("layout", PARTED_LAYOUTS)
+def test_all_parts_of_the_article_are_found_and_nothing_else(layout):
+    paragraphs = [f"<p>{block}</p>" for block in BLOCKS[1:]]
+    others = {"long": f"<p>{prose(7, 500)}</p>", "menu": MENU, "comments": COMMENTS}
+    body = PARTED_LAYOUTS[layout].format(BLOCKS[0], *paragraphs, text="".join(paragraphs), **others)
+    assert main_text(f"<title>{BLOCKS[0]} - Site</title><body>{body}").split("\n") == BLOCKS
+
+
 def test_the_pages_give_exactly_their_articles(spark, corpus):
     def article(page):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
