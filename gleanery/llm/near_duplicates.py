@@ -218,7 +218,12 @@ def _tiles() -> Column:
 
 
 def _bridges(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]:
-    """Pairs of groups of one tile that have a link, as few as will connect them."""
+    """Pairs of groups of one tile that have a link, as few as will connect them.
+
+    The choice must not depend on the order in which rows arrive. After the loss of an executor,
+    later tasks may read parts of two attempts, and parts of different choices need not connect.
+    """
+    tile = tile.sort_by([("id", "ascending"), ("shingles", "ascending")])
     groups, blocks = np.asarray(tile["group"]).copy(), np.asarray(tile["block"])
     band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
     rows, columns = np.flatnonzero(blocks == high), np.flatnonzero(blocks == low)

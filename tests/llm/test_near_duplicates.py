@@ -2,12 +2,18 @@ from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gleanery.errors import DefinitionError
 from gleanery.llm import jobs
 from gleanery.llm.minhash import SIGNATURE_TYPE, Similarity
-from gleanery.llm.near_duplicates import _full_sets, drop_near_duplicates, find_near_duplicates
+from gleanery.llm.near_duplicates import (
+    _bridges,
+    _full_sets,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 from tests.llm.support import DOCUMENT, ODD_TEXTS, edited, prose, read_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import frame
@@ -90,6 +96,19 @@ def test_a_row_that_is_repeated_often_is_compared_once(spark):
     assert _full_sets(texts, Similarity()).count() == 2
 
 
+def test_a_repeated_task_gives_the_same_links_however_its_rows_arrive():
+    similarity = Similarity(3, 0.85)
+    place = {"band": 0, "low": 0, "high": 0, "block": 0}
+    rows = [
+        place | {"id": n, "group": n, "signature": similarity.signature(s), "shingles": s.tobytes()}
+        for n in range(30)
+        for s in [similarity.shingles(edited(prose(1, 300), n, 3))]
+    ]
+    forwards, backwards = (pa.Table.from_pylist(rows[::step]) for step in (1, -1))
+    assert len(_bridges(forwards, similarity)) == 29
+    assert _bridges(forwards, similarity) == _bridges(backwards, similarity)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(find_near_duplicates(frame(spark, DOCUMENT, []))) == []
 
