@@ -11,7 +11,7 @@ Ids are packed into one binary value per text, as little-endian unsigned 32-bit
 import base64
 from array import array
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The end of a chunk can change its last two pre-tokens, as when "'ll" is cut to "'" and "l".
 _UNSURE_PRE_TOKENS = 2
+# The character classes of the split pattern, each with an ASCII member that has no further role.
+_STAND_INS = {r"\p{L}": "a", r"\p{N}": "0", r"\s": "\t", r"[^\s\p{L}\p{N}]": "!"}
 
 
 class BytePairCodec:
@@ -81,7 +83,7 @@ class BytePairCodec:
 
         long_docs = docs.where(is_long)
         chunks = _chunks(long_docs.select(digest, text), chunk_chars, overlap_chars)
-        pieces = _stitched(chunks, chunk_chars, overlap_chars)
+        pieces = _stitched(chunks, chunk_chars, overlap_chars, vocabulary)
         key, ids = free_name(docs, "text_key"), free_name(docs, "ids")
         encoded = (
             pieces.withColumn("ids", encode("piece"))
@@ -128,14 +130,30 @@ class _Vocabulary:
         self._splitting = self._encoding(pat_str=SPLIT_PATTERN)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        of_bytes = partial(self._encoding, mergeable_ranks={bytes([n]): n for n in range(256)})
+        self._classes = {member: of_bytes(pat_str=its) for its, member in _STAND_INS.items()}
+
+    def pre_token_ends(self, text: str) -> list[int]:
+        """Where the encoder splits a text.
+
+        `regex` may know another version of Unicode than the encoder, which is therefore asked for
+        the class of each non-ASCII character.
+        """
+        foreign = "".join(character for character in set(text) if not character.isascii())
+        stand_ins = {
+            ord(character): member
+            for member, matcher in self._classes.items()
+            for character in bytes(matcher.encode_ordinary(foreign)).decode()
+        }
+        return list(accumulate(map(len, regex.findall(SPLIT_PATTERN, text.translate(stand_ins)))))
 
     def encode(self, text: str) -> bytes:
         if len(text) <= self._SAFE_CHARS:
             ids = array("I", self._splitting.encode_ordinary(text))
         else:
             ids, unsplit = array("I"), self._encoding(pat_str="(?s).+")
-            for pre_token in regex.finditer(SPLIT_PATTERN, text):
-                ids.extend(unsplit.encode_ordinary(pre_token[0]))
+            for start, end in pairwise([0, *self.pre_token_ends(text)]):
+                ids.extend(unsplit.encode_ordinary(text[start:end]))
         return np.asarray(ids, "<u4").tobytes()
 
     def decode(self, packed: bytes) -> bytes:
@@ -160,17 +178,13 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     return latest(chunks, ["digest", "start"], ["start"])
 
 
-def _stitched(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
+def _stitched(chunks: DataFrame, size: int, overlap: int, vocabulary: FromFile) -> DataFrame:
     """The texts as numbered pieces that begin and end at true pre-token boundaries."""
 
     def overlap_boundaries(chunk: str) -> list[int]:
-        sure = regex.findall(SPLIT_PATTERN, chunk)[:-_UNSURE_PRE_TOKENS]
+        sure = vocabulary.get().pre_token_ends(chunk)[:-_UNSURE_PRE_TOKENS]
         # How white space is split depends on what follows it, so no piece may end with any.
-        return [
-            end
-            for end in accumulate(map(len, sure))
-            if not overlap < end < size and not chunk[end - 1].isspace()
-        ]
+        return [end for end in sure if not overlap < end < size and not chunk[end - 1].isspace()]
 
     in_text = Window.partitionBy("digest").orderBy("start")
     so_far = in_text.rowsBetween(Window.unboundedPreceding, 0)

@@ -50,10 +50,19 @@ def test_ids_do_not_depend_on_the_chunks(spark, as_if_huge, codec, packed, chunk
     assert_same_rows(rows_of(found), expected)
 
 
-def test_prose_is_cut_into_one_piece_per_chunk(spark):
+def test_seams_follow_the_unicode_version_of_the_encoder(spark, codec, packed):
+    # A letter and a digit so recent that only some libraries know them.
+    texts = [f"{'a ' * n}{new}'sand {'b ' * 20}" for new in "\u088f\U00011de0" for n in range(20)]
+    docs = frame(spark, DOCUMENT, list(enumerate(texts)))
+    found = codec.encode(docs, chunk_chars=16, overlap_chars=8).select("doc_id", "token_ids")
+    assert_same_rows(rows_of(found), [(n, packed(text)) for n, text in enumerate(texts)])
+
+
+def test_prose_is_cut_into_one_piece_per_chunk(spark, codec):
     text = prose(1, 2_000)
     chunks = _chunks(frame(spark, "digest binary, text string", [(b"1", text)]), 500, 100)
-    pieces = rows_of(_stitched(chunks, 500, 100).orderBy("piece_no").select("piece"))
+    stitched = _stitched(chunks, 500, 100, codec._vocabulary)
+    pieces = rows_of(stitched.orderBy("piece_no").select("piece"))
     assert len(pieces) == chunks.count() > 20
     assert "".join(piece for (piece,) in pieces) == text
 
