@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.errors import DefinitionError
 from gleanery.functions.arrow import over_batches
 from gleanery.functions.text import quoted
 from gleanery.llm.tables import text_of, with_fields
@@ -34,12 +35,14 @@ class LanguageProfiles:
 
     def __init__(self, ranked: Mapping[str, Sequence[int]], size: int):
         self.languages, self._size = sorted(ranked), size
-        self._grams = np.array(sorted({g for grams in ranked.values() for g in grams}), np.int64)
-        # The extra last row stands for the n-grams that no language has.
-        self._ranks = np.full((len(self._grams) + 1, len(ranked)), -size, np.int32)
-        for column, language in enumerate(self.languages):
-            rows = np.searchsorted(self._grams, ranked[language])
-            self._ranks[rows, column] = np.arange(len(rows))
+        lists = [np.array(ranked[language], np.int64) for language in self.languages]
+        lengths = np.array([len(grams) for grams in lists], np.int64)
+        grams = np.concatenate([np.empty(0, np.int64), *lists])
+        # One entry for each n-gram of each language, in the order of the n-grams.
+        order = np.argsort(grams)
+        owners = np.repeat(np.arange(len(lists)), lengths)[order]
+        self._grams, self._owners = grams[order], owners.astype(np.int32)
+        self._ranks = (order - (np.cumsum(lengths) - lengths)[owners]).astype(np.int32)
 
     def nearest(self, text: str, document_grams: int) -> tuple[str, float, float]:
         """The language at the least distance, with its score and margin."""
@@ -47,24 +50,34 @@ class LanguageProfiles:
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[:document_grams]]
-        rows = np.searchsorted(self._grams, profile)
-        rows[self._grams.take(rows, mode="clip") != profile] = -1
-        out_of_place = np.abs(self._ranks[rows] - np.arange(len(profile))[:, None])
-        distances = np.minimum(out_of_place, self._size).sum(axis=0)
         greatest = len(profile) * self._size
+        distances = greatest - self._savings(profile)
         least, second, *_ = sorted([*distances.tolist(), greatest])
         margin = (second - least) / max(second, 1)
         return self.languages[distances.argmin()], 1 - least / greatest, margin
 
+    def _savings(self, profile: np.ndarray) -> np.ndarray:
+        """For each language, how much less out of place its n-grams are than missing ones."""
+        starts, ends = (np.searchsorted(self._grams, profile, side) for side in ("left", "right"))
+        places = np.repeat(np.arange(len(profile)), ends - starts)
+        entries = np.arange(len(places)) + (ends - np.cumsum(ends - starts))[places]
+        saved = np.maximum(self._size - np.abs(self._ranks[entries] - places), 0)
+        return np.bincount(self._owners[entries], saved, len(self.languages))
+
 
 def fit_profiles(
-    docs: DataFrame, text_column: str = "text", language_column: str = "lang", size: int = 1_000
+    docs: DataFrame,
+    text_column: str = "text",
+    language_column: str = "lang",
+    size: int = 1_000,
+    most_languages: int = 2_000,
 ) -> LanguageProfiles:
     """Count the n-grams of all labelled texts and keep the `size` most frequent of each language.
 
     Rows with a null text or language teach nothing, and repeated rows count repeatedly. Equally
-    frequent n-grams go by length and then by code point. The model has `size` rows per language,
-    whatever the size of the corpus.
+    frequent n-grams go by length and then by code point. The model has 16 bytes for each of a
+    language's n-grams, whatever the size of the corpus. Every task gets a copy, so a column with
+    more than `most_languages` labels is refused.
     """
     use_small_batches(docs.sparkSession)
     labelled = docs.select(
@@ -74,9 +87,10 @@ def fit_profiles(
     counted = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
     totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     top = top_per_group(totals, ["lang"], [F.desc("count"), "gram"], size)
-    ranked = defaultdict(list)
-    for _, language, gram in sorted(top.select("rank_no", "lang", "gram").collect()):
-        ranked[language].append(gram)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "gram")))["gram"]
+    ranked = dict(top.groupBy("lang").agg(in_order).take(most_languages + 1))
+    if len(ranked) > most_languages:
+        raise DefinitionError(f"{language_column} has more than {most_languages} languages")
     return LanguageProfiles(ranked, size)
 
 

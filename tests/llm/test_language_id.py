@@ -1,11 +1,13 @@
+import pickle
 import zlib
 from collections import Counter
 from itertools import groupby
 
 import pytest
 
+from gleanery.errors import DefinitionError
 from gleanery.llm import jobs
-from gleanery.llm.language_id import fit_profiles, identify_languages
+from gleanery.llm.language_id import LanguageProfiles, fit_profiles, identify_languages
 from tests.llm.support import ODD_TEXTS, dicts_of, prose, read_rows, write_table
 from tests.support.frames import frame
 
@@ -69,6 +71,16 @@ def test_ties_repeated_rows_and_clashing_columns(spark):
     assert [(r["lang_pred"], r["lang_score"], r["found"]) for r in rows] == [("a", 1, 1)] * 4
 
 
+def test_the_model_grows_in_proportion_to_the_languages():
+    ranked = {f"language {n}": range(300 * n, 300 * n + 1_000) for n in range(200)}
+    assert len(pickle.dumps(LanguageProfiles(ranked, 1_000))) < 17 * 200 * 1_000
+
+
+def test_too_many_labels_are_refused(spark):
+    with pytest.raises(DefinitionError, match="more than 2 languages"):
+        fit_profiles(frame(spark, LABELLED, [("a", label) for label in "xyz"]), most_languages=2)
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     empty = frame(spark, LABELLED, [])
     profiles = fit_profiles(empty)
