@@ -100,8 +100,7 @@ def build_index(
     Other columns are ignored, and an empty table gives an index that finds nothing.
     """
     indexed = _usable(rows, id_column, vector_column)
-    drawn = indexed.rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector")
-    sample = as_matrix(drawn.toArrow()["vector"], indexed.width)
+    sample = indexed.sample(sample_rows)
     distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     pivots, others = np.split(distinct, [min(n_pivots, len(distinct) // 2)])
     if not len(pivots):

@@ -36,6 +36,16 @@ class Vectors:
         """Into how many shards or blocks of about `part_rows` the rows fall."""
         return max(1, -(-self.count // part_rows))
 
+    def sample(self, size: int) -> np.ndarray:
+        """The `size` vectors whose ids have the least hashes, as the rows of a matrix.
+
+        A generous bound on the hash comes first. Without it, every task would send `size` rows to
+        the one that merges them.
+        """
+        draw, share = F.xxhash64("id"), (2 * size + 100) / max(self.count, 1)
+        likely = self.rows.where(draw / 2.0**64 + 0.5 <= share)
+        return as_matrix(likely.orderBy(draw, "id").limit(size).toArrow()["vector"], self.width)
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is present and all its components are finite numbers."""

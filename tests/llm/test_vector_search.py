@@ -16,6 +16,7 @@ from gleanery.llm.permutation_index import (
     recall,
 )
 from gleanery.llm.threshold_search import quantize, top_inner_products
+from gleanery.llm.vectors import Vectors
 from tests.llm.support import read_rows
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.frames import evaluate, frame
@@ -73,6 +74,13 @@ def test_recall_beyond_the_sample_with_a_hot_cluster(spark):
     assert not re.search("Cartesian|NestedLoop", executed_plan(found))
 
 
+@pytest.mark.parametrize("size", [1, 50])
+def test_the_sample_has_the_least_hashes_of_all_rows(spark, size):
+    rows = spark.range(20_000).selectExpr("id", "array(id) AS vector")
+    least = rows_of(rows.orderBy(F.xxhash64("id")).limit(size))
+    assert Vectors(rows, 20_000, 1).sample(size).tolist() == [vector for _, vector in least]
+
+
 def test_inverted_files_give_the_footrule_distance():
     random = np.random.default_rng(0)
     lists = nearest_pivots(random.normal(size=(50, 4)), random.normal(size=(20, 4)), 5)
