@@ -77,9 +77,9 @@ def schedule_sources(
     Those of a source without weight have only nulls. A document has a further row for each later
     `epoch` in which it is used.
 
-    Texts are not looked at. Repeated rows and null ids are documents like any other, and rows with
-    equal ids follow each other in their source. An empty table gives an empty result. Columns
-    named like the added ones are replaced.
+    Repeated rows and null ids are documents like any other. Rows with equal ids follow each other
+    in their source, ordered by a hash of all columns; otherwise texts play no part. An empty table
+    gives an empty result. Columns named like the added ones are replaced.
     """
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise DefinitionError("weights must be whole numbers, and not negative")
@@ -192,11 +192,14 @@ def _number_in_lanes(rows: DataFrame, counts: Sequence[int]) -> DataFrame:
     sums = striped.groupBy("lane", "stripe").agg(F.sum("units").alias("units"))
     offsets = sums.select("lane", "stripe", _units_before(["lane"], "stripe").alias("offset"))
     joined = striped.join(stage(offsets, "offsets"), ["lane", "stripe"], "left")
-    return joined.withColumn("number", F.col("offset") + _units_before(["lane", "stripe"], "draw"))
+    # Rows with one id have one draw. A repeated task must still put them in the same order.
+    ordered = joined.withColumn("content", F.xxhash64(F.col("doc").cast("string")))
+    before = _units_before(["lane", "stripe"], "draw", "content")
+    return ordered.withColumn("number", F.col("offset") + before)
 
 
-def _units_before(group: Sequence[str], order: str) -> Column:
-    in_order = Window.partitionBy(*group).orderBy(order)
+def _units_before(group: Sequence[str], *order: str) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(*order)
     return F.sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
 
 

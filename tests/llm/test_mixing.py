@@ -10,7 +10,7 @@ from gleanery.errors import DefinitionError
 from gleanery.llm import jobs
 from gleanery.llm.mixing import damped_weights, mix_sources, pfair_cycle, schedule_sources
 from tests.llm.support import dicts_of
-from tests.support.compare import executed_plan, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.frames import frame
 
 SOURCED = "doc_id bigint, source string"
@@ -116,3 +116,12 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(DefinitionError):
         schedule_sources(documents(spark, {"a": 1, "b": 1}), weights)
+
+
+def test_rows_that_share_an_id_get_the_same_places_however_they_arrive(spark):
+    rows = [(doc_id, "a", f"text {n}") for doc_id in (None, 7) for n in range(20)]
+    forwards, backwards = (
+        schedule_sources(frame(spark, "doc_id bigint, source string, text string", docs), {"a": 1})
+        for docs in (rows, rows[::-1])
+    )
+    assert_same_rows(rows_of(forwards), rows_of(backwards))
