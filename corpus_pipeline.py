@@ -49,8 +49,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, with oversized ones damped, and drop what exceeds their weight.
 
-    Rows come in the order of the mix. A null source counts with the very small sources. Texts play
-    no part, and repeated rows are documents like any other.
+    Rows come in the order of the mix. Every source has its own weight, however small, and so has
+    the null source. Texts play no part, and repeated rows are documents like any other.
     """
     return mix_sources(docs, damped_weights(docs))
 

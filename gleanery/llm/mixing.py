@@ -6,48 +6,50 @@ ceil((j + 1) / w). Each slot goes to the released block with the earliest deadli
 then missed, so after any t slots a source has had w * t of them, give or take less than one.
 
 Whole-number weights make the schedule repeat after as many slots as their sum. Only that one cycle
-is worked out slot by slot; every document then finds its slot by arithmetic and a lookup. All of it
-is DataFrame and SQL expressions.
+is worked out, by many tasks at once; every document then finds its slot by arithmetic and a join.
+All of it is DataFrame and SQL expressions.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gleanery.errors import DefinitionError
 from gleanery.functions.text import quoted
+from gleanery.operators.ordering import number_across_tasks
 from gleanery.operators.skew import max_group_rows
 from gleanery.workspace import stage
 
-Weights = Mapping[str | None, int]
+Weights = DataFrame | Mapping[str | None, int]
 
 MAX_CYCLE = 20_000
 SCHEDULE_COLUMNS = ("weight", "epoch", "block_no", "release", "deadline", "slot", "position")
 
 _LEAST_STRIPES = 256
-_LEAST_NAMED_WEIGHT = 10
+# How the work on a cycle is divided. The schedule does not depend on these two.
+_PIECE_SLOTS = 512
+_PARTS = 16
+# A lane is a source's name behind a prefix. So it is never null, and the unnamed one sorts last.
+_NAMED, _UNNAMED = "0", "1"
 
 
 def damped_weights(
-    docs: DataFrame, source_column: str = "source", exponent: float = 0.5, total: int = 4_000
-) -> dict[str | None, int]:
+    docs: DataFrame, source_column: str = "source", exponent: float = 0.5
+) -> DataFrame:
     """Weights that hold back oversized sources and leave the proportions of the others.
 
-    A source with r times the mean number of documents, r > 1, counts as r ** `exponent` times the
-    mean. The weights are rounded down to parts of `total`. Sources with fewer than ten parts share
-    the key None with the null source, so at most `total` / 10 + 1 rows are collected.
+    Every `source`, the null one too, has a row, and its `weight` is its number of documents. A
+    source with r times the mean number, r > 1, counts as r ** `exponent` times the mean, rounded
+    up. In blocks of one document, the mix has at least `weight` documents of each source.
     """
     sizes = docs.groupBy(F.col(quoted(source_column)).cast("string").alias("source")).count()
     sizes = stage(sizes, "source-sizes")
-    mean = sizes.agg(F.avg("count")).first()[0]
-    if mean is None:
-        return {}
+    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
     damped = F.least(F.col("count"), F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
-    whole = sizes.agg(F.sum(damped)).first()[0]
-    key = F.when(damped * total >= _LEAST_NAMED_WEIGHT * whole, F.col("source"))
-    return dict(sizes.groupBy(key).agg(F.floor(F.sum(damped) * total / whole)).collect())
+    return sizes.select("source", damped.alias("weight"))
 
 
 def schedule_sources(
@@ -63,10 +65,14 @@ def schedule_sources(
 ) -> DataFrame:
     """Give every document its place in the mix, in the added `SCHEDULE_COLUMNS`.
 
-    `weights` are relative whole numbers. The key None stands for all unnamed sources together, the
-    null source included. Weights of sources without documents are ignored. `weight` is the source's
-    share, `release`, `deadline` and `slot` are those of the document's block, and `position`, from
-    0, orders the mix. Equal deadlines go to the first source by name, and None comes last.
+    `weights` are relative whole numbers: a table of `source` and `weight` with any number of rows
+    and any sum, or a mapping whose values, in lowest terms, add up to at most `MAX_CYCLE`. The work
+    grows with that sum. The name None stands for all unnamed sources together, the null source
+    included. Weights of sources without documents are ignored.
+
+    `weight` is the source's share, `release`, `deadline` and `slot` are those of the document's
+    block, and `position`, from 0, orders the mix. Equal deadlines go to the first source by name,
+    and None comes last.
 
     A block has `block_size` documents. With a `size_column`, such as a number of tokens, it has
     that many units instead, and weights and positions count units too. A document then has at least
@@ -81,50 +87,41 @@ def schedule_sources(
     in their source, ordered by a hash of all columns; otherwise texts play no part. An empty table
     gives an empty result. Columns named like the added ones are replaced.
     """
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise DefinitionError("weights must be whole numbers, and not negative")
     if min(block_size, epochs) < 1:
         raise DefinitionError("block_size and epochs must be at least 1")
-    names = sorted(name for name in weights if name is not None)
-    source = F.col(quoted(source_column)).cast("string")
-    named = F.nullif(F.array_position(F.lit(names).cast("array<string>"), source), F.lit(0))
     rows = docs.select(
         F.struct("*").alias("doc"),
-        F.coalesce(named - 1, F.lit(len(names))).cast("int").alias("lane"),
+        _own_lane(source_column).alias("source"),
         F.xxhash64(F.lit(seed), quoted(id_column)).alias("draw"),
         _units(size_column).alias("units"),
     )
-    totals = dict(rows.groupBy("lane").agg(F.expr("(count(*), sum(units))")).collect())
-    counts, sizes = zip(*(totals.get(lane, (0, 0)) for lane in range(len(names) + 1)))
-    shares = [weights.get(name, 0) if size else 0 for name, size in zip([*names, None], sizes)]
-    divisor = math.gcd(*shares) or 1
-    shares = [share // divisor for share in shares]
-    length = sum(shares)
-    if length > MAX_CYCLE:
-        raise DefinitionError(f"round the weights so that they add up to at most {MAX_CYCLE}")
-
-    cycle = stage(pfair_cycle(docs.sparkSession, shares), "cycle")
-    share = f"nullif({_of_lane(shares)}, 0)"
-    blocks = _of_lane(-(-size * epochs // block_size) for size in sizes)
-    first_unfilled = f"({blocks} - turn + {share} - 1) DIV {share} * {length} + cycle_slot"
-    end = cycle.selectExpr(f"coalesce(min({first_unfilled}), 0)").first()[0]
-
-    slot = F.expr(f"block_no DIV {share} * {length} + cycle_slot")
+    sources, lanes = _find_lanes(rows, _lane_weights(docs.sparkSession, weights))
+    length = _cycle_length(lanes)
+    if isinstance(weights, Mapping) and length > MAX_CYCLE:
+        raise DefinitionError(f"give weights that add up to more than {MAX_CYCLE} as a table")
+
+    cycle = stage(pfair_cycle(lanes), "cycle")
+    turn = F.expr("block_no % share")
+    slot = F.expr(f"block_no DIV share * {length} + cycle_slot")
+    first_missing = F.expr(f"(size * {epochs:d} + {block_size - 1:d}) DIV {block_size:d}")
+    unfilled = lanes.withColumn("block_no", first_missing).withColumn("turn", turn)
+    end = unfilled.join(cycle, ["lane", "turn"]).agg(F.min(slot)).first()[0] or 0
+
     placed = (
-        _number_in_lanes(rows, counts)
+        _number_in_lanes(rows.join(stage(sources.join(lanes, "lane"), "source-lanes"), "source"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("number", F.expr(f"number + epoch * {_of_lane(sizes)}"))
+        .withColumn("number", F.expr("number + epoch * size"))
         .withColumn("block_no", F.expr(f"number DIV {block_size:d}"))
-        .withColumn("turn", F.expr(f"block_no % {share}"))
-        .join(F.broadcast(cycle), ["lane", "turn"], "left")
+        # Rows without weight match nothing. Their block numbers keep them from being one hot key.
+        .withColumn("turn", F.coalesce(turn, "block_no"))
+        .join(cycle, ["lane", "turn"], "left")
         .where((F.col("epoch") == 0) | (slot < end))
     )
     schedule = {
-        "weight": F.expr(f"try_divide({share}, {length})"),
+        "weight": F.expr(f"try_divide(share, {length})"),
         "epoch": F.when(slot.isNotNull(), F.col("epoch")),
         "block_no": F.when(slot.isNotNull(), F.col("block_no")),
-        "release": F.expr(f"block_no * {length} DIV {share}"),
-        "deadline": F.expr(f"((block_no + 1) * {length} + {share} - 1) DIV {share}"),
+        **_release_and_deadline("block_no", length),
         "slot": slot,
         "position": F.when(slot < end, slot * block_size + F.col("number") % block_size),
     }
@@ -152,28 +149,157 @@ def mix_sources(
     return placed.where("position IS NOT NULL").orderBy("position").select("original.*")
 
 
-def pfair_cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+def pfair_cycle(lanes: DataFrame) -> DataFrame:
     """One cycle of earliest-deadline-first: for each `cycle_slot`, the `lane` and its `turn`.
 
-    A lane is a place in `shares`. There are as many rows as the shares add up to.
+    `lanes` has each `lane` with its `share`. There are as many rows as the shares add up to.
+
+    Going slot by slot gives the same as letting the turns, ranked by deadline and lane, each take
+    the first free slot from their release on. Which slots a band of consecutive ranks takes does
+    not depend on the order within it. So the slots are dealt to ever narrower bands, and only in
+    the narrowest do the turns choose one after another.
     """
-    length, listed = sum(shares), _array(shares)
-    earliest_released = f"""array_min(transform({listed}, (share, lane) -> IF(
-        state.done[lane] * {length} < (slot + 1) * share,
-        struct(((state.done[lane] + 1) * {length} + share - 1) DIV share AS deadline, lane),
-        NULL))).lane"""
-    # A lambda over an array of one element gives the chosen lane a name.
-    take_turn = f"""transform(array({earliest_released}), chosen -> struct(
-        transform(state.done, (done, lane) -> done + IF(lane = chosen, 1, 0)) AS done,
-        concat(state.turns, array(struct(chosen AS lane, state.done[chosen] AS turn))) AS turns
+    length, piece = _cycle_length(lanes), min(_PIECE_SLOTS, max_group_rows(lanes))
+    turns = stage(_ranked_turns(lanes, length, piece), "turns")
+    slots = lanes.sparkSession.range(length).selectExpr("0L AS band", "id AS time")
+    width = piece
+    while width < length:
+        width *= _PARTS
+    while width > piece:
+        width //= _PARTS
+        slots = stage(_deal_slots(turns, slots, width, piece), "slots")
+
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "release", "lane", "turn")))
+    queues = turns.groupBy(F.expr(f"rank DIV {piece}").alias("band")).agg(in_order.alias("queue"))
+    bands = queues.join(slots.groupBy("band").agg(F.collect_list("time").alias("free")), "band")
+    first_free = "array_min(filter(state.free, time -> time >= release))"
+    # A lambda over an array of one element gives the chosen slot a name.
+    take_slot = f"""transform(array({first_free}), chosen -> struct(
+        array_remove(state.free, chosen) AS free, concat(state.taken, array(chosen)) AS taken
         ))[0]"""
-    nothing_done = f"""CAST(struct({_array(0 for _ in shares)}, array())
-        AS struct<done array<bigint>, turns array<struct<lane int, turn bigint>>>)"""
-    slots = f"slice(sequence(0, {length}), 1, {length})"
-    turns = f"aggregate({slots}, {nothing_done}, (state, slot) -> {take_turn}).turns"
-    cycle = spark.range(1, numPartitions=1).selectExpr(f"{turns} AS turns")
-    taken = cycle.selectExpr("posexplode_outer(turns) AS (cycle_slot, taken)")
-    return taken.select("cycle_slot", "taken.*").dropna()
+    all_free = "CAST(struct(free, array()) AS struct<free array<bigint>, taken array<bigint>>)"
+    taken = f"aggregate(queue.release, {all_free}, (state, release) -> {take_slot}).taken"
+    pairs = bands.selectExpr("queue", f"{taken} AS taken").selectExpr(
+        "inline_outer(arrays_zip(queue, taken))"
+    )
+    return pairs.selectExpr("taken AS cycle_slot", "queue.lane", "queue.turn")
+
+
+def _ranked_turns(lanes: DataFrame, length: int, piece: int) -> DataFrame:
+    """Each `lane` and `turn` of a cycle, with its `release` and its `rank` by deadline, from 0."""
+    firsts = F.expr(f"explode(sequence(0L, share - 1L, {piece}L))")
+    turns = (
+        lanes.where("share > 0")
+        .select("lane", "share", firsts.alias("first"))
+        .repartition(lanes.sparkSession.sparkContext.defaultParallelism, "lane", "first")
+        .withColumn("turn", F.expr(f"explode(sequence(first, least(first + {piece}, share) - 1))"))
+        .withColumns(_release_and_deadline("turn", length))
+    )
+    ranked = number_across_tasks(turns.drop("share", "first"), [], ["deadline", "lane"])
+    return ranked.selectExpr("lane", "turn", "release", "position - 1 AS rank")
+
+
+def _deal_slots(turns: DataFrame, slots: DataFrame, width: int, piece: int) -> DataFrame:
+    """Cut each band into `_PARTS` bands of `width` ranks, and give each of them its slots.
+
+    The turns before a cut have a balance: those released so far less the band's slots so far. They
+    leave a slot free exactly where it falls to a new low below zero. The number of cuts that leave
+    a slot free is the part that takes it. Balances run within stretches of `piece` slots, and the
+    sums and lows of the earlier stretches tell how many turns are waiting when one begins.
+    """
+
+    def per_cut(template: str) -> list[Column]:
+        return [F.expr(template.format(n=cut)) for cut in range(1, _PARTS)]
+
+    def over(group: str, order: str, last: str) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
+        return f"OVER (PARTITION BY {group} ORDER BY {order} {frame})"
+
+    so_far = over("band, stretch", "time", "CURRENT ROW")
+    before = over("band, stretch", "time", "1 PRECEDING")
+    earlier = over("band", "stretch", "1 PRECEDING")
+    releases = turns.selectExpr(
+        f"rank DIV {width * _PARTS} AS band",
+        f"rank DIV {width} % {_PARTS} AS part",
+        "release AS time",
+    )
+    balances = (
+        releases.unionByName(slots, allowMissingColumns=True)
+        .groupBy("band", "time")
+        .agg(
+            F.expr("any(part IS NULL) AS is_slot"),
+            *per_cut("count_if(part < {n}) - count_if(part IS NULL) AS step{n}"),
+        )
+        .withColumn("stretch", F.expr(f"time DIV {piece}"))
+        .select("*", *per_cut(f"sum(step{{n}}) {so_far} AS balance{{n}}"))
+    )
+    backlog = f"start{{n}} - least(0, min(start{{n}} + low{{n}}) {earlier}) AS waiting{{n}}"
+    waiting = (
+        balances.groupBy("band", "stretch")
+        .agg(*per_cut("sum(step{n}) AS total{n}"), *per_cut("min(balance{n}) AS low{n}"))
+        .select("*", *per_cut(f"coalesce(sum(total{{n}}) {earlier}, 0) AS start{{n}}"))
+        .select("band", "stretch", *per_cut(backlog))
+    )
+    part = sum(per_cut("int(balance{n} < least(low{n}, -waiting{n}))"))
+    return (
+        balances.select("*", *per_cut(f"min(balance{{n}}) {before} AS low{{n}}"))
+        .where("is_slot")
+        .join(waiting, ["band", "stretch"])
+        .select((F.col("band") * _PARTS + part).alias("band"), "time")
+    )
+
+
+def _release_and_deadline(block: str, length: int) -> dict[str, Column]:
+    # The product can exceed 64 bits when the cycle is as long as the corpus.
+    start = f"CAST({block} AS decimal(19, 0)) * {length}"
+    return {
+        "release": F.expr(f"{start} DIV share"),
+        "deadline": F.expr(f"({start} + {length} + share - 1) DIV share"),
+    }
+
+
+def _cycle_length(lanes: DataFrame) -> int:
+    return lanes.agg(F.sum("share")).first()[0] or 0
+
+
+def _own_lane(source_column: str) -> Column:
+    named = F.concat(F.lit(_NAMED), F.col(quoted(source_column)).cast("string"))
+    return F.coalesce(named, F.lit(_UNNAMED))
+
+
+def _lane_weights(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The checked weights as a table of `lane` and `weight`."""
+    unusable = DefinitionError("weights must be whole numbers, not negative, and one per source")
+    if isinstance(weights, Mapping):
+        if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+            raise unusable
+        names = F.lit(list(weights)).cast("array<string>")
+        values = F.lit(list(weights.values())).cast("array<bigint>")
+        listed = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, values)))
+        return listed.toDF("source", "weight").select(_own_lane("source").alias("lane"), "weight")
+    table = weights.select(_own_lane("source").alias("lane"), "weight")
+    if not isinstance(table.schema[1].dataType, IntegralType):
+        raise unusable
+    is_bad = F.expr("count(*) > 1 OR coalesce(min(weight), -1) < 0")
+    if not table.groupBy("lane").agg(is_bad.alias("is_bad")).where("is_bad").isEmpty():
+        raise unusable
+    return table
+
+
+def _find_lanes(rows: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `lane` of each `source`, and each lane's `count` of rows, `size` in units and `share`.
+
+    Shares are the weights in lowest terms, and null for a lane without weight.
+    """
+    found = rows.groupBy("source").agg(F.count("*").alias("count"), F.sum("units").alias("size"))
+    named = found.join(weights.select("lane"), F.col("source") == F.col("lane"), "left")
+    sources = stage(named.fillna({"lane": _UNNAMED}), "sources")
+    totals = sources.groupBy("lane").agg(*(F.sum(name).alias(name) for name in ("count", "size")))
+    lanes = stage(totals.join(weights.where("weight > 0"), "lane", "left"), "lanes")
+    # Whole numbers that add up to n have fewer than sqrt(2 * n) different values.
+    divisor = math.gcd(*lanes.agg(F.collect_set("weight")).first()[0]) or 1
+    shares = lanes.selectExpr("lane", "count", "size", f"weight DIV {divisor} AS share")
+    return sources.select("source", "lane"), shares
 
 
 def _units(size_column: str | None) -> Column:
@@ -181,13 +307,13 @@ def _units(size_column: str | None) -> Column:
     return F.greatest(F.col(quoted(size_column)).cast("bigint"), one) if size_column else one
 
 
-def _number_in_lanes(rows: DataFrame, counts: Sequence[int]) -> DataFrame:
+def _number_in_lanes(rows: DataFrame) -> DataFrame:
     """Add `number`: the `units` of the rows that come before each in its lane, by `draw`.
 
     A lane is cut into stripes of the hash range, small enough for one task each. The sums of the
     earlier stripes, which need no wide column, give each stripe its offset.
     """
-    stripes = _of_lane(max(_LEAST_STRIPES, count // max_group_rows(rows)) for count in counts)
+    stripes = f"greatest({_LEAST_STRIPES}, count DIV {max_group_rows(rows)})"
     striped = rows.withColumn("stripe", F.expr(f"floor(draw / pow(2, 64) * {stripes})"))
     sums = striped.groupBy("lane", "stripe").agg(F.sum("units").alias("units"))
     offsets = sums.select("lane", "stripe", _units_before(["lane"], "stripe").alias("offset"))
@@ -201,11 +327,3 @@ def _number_in_lanes(rows: DataFrame, counts: Sequence[int]) -> DataFrame:
 def _units_before(group: Sequence[str], *order: str) -> Column:
     in_order = Window.partitionBy(*group).orderBy(*order)
     return F.sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
-
-
-def _array(values: Iterable[int]) -> str:
-    return f"array({', '.join(f'{value:d}L' for value in values)})"
-
-
-def _of_lane(values: Iterable[int]) -> str:
-    return f"{_array(values)}[lane]"

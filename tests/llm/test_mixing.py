@@ -21,6 +21,11 @@ def documents(spark, sizes):
     return frame(spark, SOURCED, list(enumerate(sources)))
 
 
+def cycle_lanes(spark, shares):
+    cycle = pfair_cycle(frame(spark, "lane int, share bigint", list(enumerate(shares))))
+    return [lane for _, lane, _ in sorted(rows_of(cycle))]
+
+
 def earliest_deadline_first(shares, slots):
     """The lane of each slot, worked out one after another."""
     weights, done = [Fraction(share, sum(shares)) for share in shares], Counter()
@@ -47,8 +52,23 @@ def assert_proportionate(rows):
 
 @pytest.mark.parametrize("shares", [[1], [3, 0, 2], [50, 1, 1, 1, 1, 1], [7, 11, 13, 2, 40]])
 def test_the_cycle_is_earliest_deadline_first_and_repeats(spark, shares):
-    lanes = [lane for _, lane, _ in sorted(rows_of(pfair_cycle(spark, shares)))]
-    assert lanes * 3 == list(earliest_deadline_first(shares, 3 * sum(shares)))
+    assert cycle_lanes(spark, shares) * 3 == list(earliest_deadline_first(shares, 3 * sum(shares)))
+
+
+def test_a_cycle_divided_over_many_tasks_is_still_earliest_deadline_first(spark, as_if_huge):
+    shares = [1, 170, 2, 3, 1, 61, 5, 1, 1, 17, 2, 29, 8, 1]
+    assert cycle_lanes(spark, shares) == list(earliest_deadline_first(shares, sum(shares)))
+
+
+def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark):
+    sizes = {f"site {n}": 3 + n % 3 for n in range(600)}
+    docs = documents(spark, {"hot": 1_200, **sizes})
+    rows = dicts_of(schedule_sources(docs, damped_weights(docs)))
+    damped = {"hot": 85, **sizes}
+    shares = {source: size / sum(damped.values()) for source, size in damped.items()}
+    assert {row["source"]: row["weight"] for row in rows} == pytest.approx(shares)
+    assert all(row["position"] is not None for row in rows if row["source"] != "hot")
+    assert_proportionate(rows)
 
 
 def test_the_corpus_is_scheduled_without_python(spark, corpus):
@@ -93,9 +113,10 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert mixed != rows_of(mix_sources(docs, weights, seed=1))
 
 
-def test_damped_weights_hold_back_a_hot_source_and_pool_tiny_ones(spark):
+def test_damped_weights_hold_back_a_hot_source_and_leave_the_others_exact(spark):
     docs = documents(spark, {"hot": 800, "a": 100, "b": 92, "tiny": 5, None: 3})
-    assert damped_weights(docs, total=600) == {"hot": 400, "a": 100, "b": 92, None: 8}
+    weights = dict(rows_of(damped_weights(docs)))
+    assert weights == {"hot": 400, "a": 100, "b": 92, "tiny": 5, None: 3}
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
@@ -118,6 +139,15 @@ def test_unusable_weights_are_refused(spark, weights):
         schedule_sources(documents(spark, {"a": 1, "b": 1}), weights)
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"), [("int", [-1]), ("int", [None]), ("int", [1, 2]), ("double", [0.5])]
+)
+def test_unusable_tables_of_weights_are_refused(spark, kind, values):
+    weights = frame(spark, f"source string, weight {kind}", [("a", value) for value in values])
+    with pytest.raises(DefinitionError):
+        schedule_sources(documents(spark, {"a": 1}), weights)
+
+
 def test_rows_that_share_an_id_get_the_same_places_however_they_arrive(spark):
     rows = [(doc_id, "a", f"text {n}") for doc_id in (None, 7) for n in range(20)]
     forwards, backwards = (
