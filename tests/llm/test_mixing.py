@@ -119,6 +119,15 @@ def test_damped_weights_hold_back_a_hot_source_and_leave_the_others_exact(spark)
     assert weights == {"hot": 400, "a": 100, "b": 92, "tiny": 5, None: 3}
 
 
+def test_rare_sources_are_kept_whole_in_a_large_table(spark):
+    sizes = {"rare": 2, None: 1, **{f"site {n}": 1_100 for n in range(20)}}
+    docs = documents(spark, sizes)
+    mixed = rows_of(mix_sources(docs, damped_weights(docs)))
+    kept = Counter(source for _, source in mixed)
+    assert (kept.pop("rare", 0), kept.pop(None, 0)) == (2, 1)
+    assert len(kept) == 20 and min(kept.values()) >= math.sqrt(1_100 * sum(sizes.values()) / 22)
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     schema = f"{SOURCED}, text string, slot string, doc int, `lane.x` int"
     rows = [(None, None, None, "s", 1, 2)] * 2 + [(1, "a", "long " * 200_000, "s", 1, 2)] * 2
