@@ -3,11 +3,24 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in an Arrow batch, unless the session has chosen a limit of its own.
+
+    A worker needs many times the size of a batch of pages or texts to parse, split, hash or encode
+    it. A value larger than the limit still arrives whole.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def batch_udf(function: Callable, result_type: DataType) -> Callable[..., Column]:
     """Turn a function of plain values into a UDF that works on Arrow batches."""

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from gleanery.errors import DefinitionError
-from gleanery.functions.arrow import batch_udf, over_batches
+from gleanery.functions.arrow import batch_udf, over_batches, use_small_batches
 from gleanery.llm.tables import free_name, text_of, with_fields
-from gleanery.llm.workers import FromFile, use_small_batches
+from gleanery.llm.workers import FromFile
 from gleanery.operators.ordering import latest
 
 # Contractions, words, numbers, punctuation and white space, each with at most one leading space.

@@ -14,10 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from gleanery.functions.arrow import over_batches
+from gleanery.functions.arrow import over_batches, use_small_batches
 from gleanery.llm.html_lines import Block, Page
 from gleanery.llm.tables import text_of
-from gleanery.llm.workers import use_small_batches
 
 # Headings above readers' comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
-from gleanery.functions.arrow import over_batches
+from gleanery.functions.arrow import over_batches, use_small_batches
 from gleanery.functions.text import quoted
 from gleanery.llm.tables import text_of, with_fields
-from gleanery.llm.workers import use_small_batches
 from gleanery.operators.ordering import top_per_group
 
 UNDETERMINED = "und"

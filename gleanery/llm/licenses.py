@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gleanery.errors import DefinitionError
-from gleanery.functions.arrow import over_batches
+from gleanery.functions.arrow import over_batches, use_small_batches
 from gleanery.llm.tables import text_of, with_fields
-from gleanery.llm.workers import use_small_batches
 
 
 class Notice(NamedTuple):

@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from gleanery.functions.arrow import over_batches
+from gleanery.functions.arrow import over_batches, use_small_batches
 from gleanery.functions.text import quoted
 from gleanery.llm.minhash import SIGNATURE_TYPE, Similarity
 from gleanery.llm.tables import free_name, text_of
-from gleanery.llm.workers import use_small_batches
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.skew import lookup_join

@@ -29,10 +29,10 @@ from pyspark.sql.types import BinaryType, StructType
 from tokenizers import AddedToken, Tokenizer
 
 from gleanery.errors import DefinitionError
-from gleanery.functions.arrow import batch_udf
+from gleanery.functions.arrow import batch_udf, use_small_batches
 from gleanery.functions.text import quoted
 from gleanery.llm.tables import text_of
-from gleanery.llm.workers import FromFile, use_small_batches
+from gleanery.llm.workers import FromFile
 
 _CHUNK_SCHEMA = """shard int, offset bigint, n_ids int, n_bytes int, plane_bits int,
     planes array<binary>, documents array<struct<doc_id bigint, offset bigint, n_tokens bigint>>"""

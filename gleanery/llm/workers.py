@@ -1,4 +1,4 @@
-"""Giving Python workers their vocabularies once, and their texts in small batches."""
+"""Giving Python workers their vocabularies once."""
 
 import os
 from collections.abc import Callable
@@ -7,18 +7,6 @@ from pyspark.sql import SparkSession
 
 from gleanery.errors import DefinitionError
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Limit the bytes in an Arrow batch, unless the session has chosen a limit of its own.
-
-    A worker needs many times the size of a batch of texts to split, hash or encode it.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.arrow import use_small_batches
 from gleanery.functions.datestamps import parse_datestamp
 from gleanery.functions.envelope import discovery_page, record_page
 from gleanery.functions.protocol import FIRST_ERROR_STATUS
@@ -40,6 +41,9 @@ def read_record_pages(responses: DataFrame, with_content: bool = True) -> DataFr
     and `entries`. The outcomes 'ok' and 'empty' are usable. 'transport_error', 'http_error',
     'bad_xml' and 'protocol_error' are not; such pages have neither entries nor token, and only
     they keep their `body`.
+
+    Pages reach the parser a few megabytes at a time, unless the session has chosen a batch size
+    in bytes; see `use_small_batches`.
     """
     return _classified(responses, record_page(_delivered_body(), F.col("verb"), with_content))
 
@@ -54,6 +58,7 @@ def _delivered_body() -> Column:
 
 
 def _classified(responses: DataFrame, parsed: Column) -> DataFrame:
+    use_small_batches(responses.sparkSession)
     failures = f"filter(page.errors, e -> e.code IS NULL OR e.code NOT IN {EMPTY_RESULT_CODES})"
     verdicts = responses.withColumn("page", parsed).selectExpr(
         "*",
